@@ -1,0 +1,139 @@
+"""Measure groups and tables, so that plans rest on checked sizes rather than on assumptions."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS, MAX_SORT_ROWS
+from probeloom.sources.scratch import materialize
+
+# Fewer rows than this are not worth a task of their own, and more tasks only load the scheduler.
+_MIN_TASK_ROWS = 20_000
+_MAX_TASKS = 100_000
+
+_FIELD_BYTES = 8
+
+
+def broadcast_within_limit(frame: DataFrame, n_bytes: float) -> DataFrame:
+    """Mark a table of known size for broadcast. Beyond the limit it stays a shuffle join."""
+    return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else frame
+
+
+def broadcast_numbers(frame: DataFrame, n_rows: int) -> DataFrame:
+    """`broadcast_within_limit` for a table of numeric columns with at most `n_rows` rows."""
+    return broadcast_within_limit(frame, n_rows * _FIELD_BYTES * (len(frame.columns) + 1))
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    """Size in Spark's row format of a row of numbers, strings, lists of numbers and structs."""
+
+    def field_bytes(path: str, kind: DataType) -> str:
+        if isinstance(kind, StringType):
+            return f"{_FIELD_BYTES} + coalesce(octet_length({path}), 0)"
+        if isinstance(kind, ArrayType):
+            return f"{_FIELD_BYTES}L * (2 + coalesce(array_size({path}), 0))"
+        if isinstance(kind, StructType):
+            return " + ".join(field_bytes(f"{path}.`{f.name}`", f.dataType) for f in kind)
+        return str(_FIELD_BYTES)
+
+    fields = (field_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(" + ".join([f"{_FIELD_BYTES}L", *fields]))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast if it is small enough."""
+    return broadcast_within_limit(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0)
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, so that its size is known before any shuffle."""
+    return broadcast_if_small(materialize(frame))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
+    needed = math.ceil(n_rows / max(MAX_MEMORY_ROWS.get(spark), _MIN_TASK_ROWS))
+    return min(max(1, busy, needed), _MAX_TASKS)
+
+
+@dataclass(frozen=True)
+class GroupSizes:
+    """Upper bounds on a table's groups. They also hold after rows are filtered or merged."""
+
+    spark: SparkSession
+    rows: int
+    groups: int
+    largest: int
+    key_bytes: float
+
+    @property
+    def tasks(self) -> int:
+        return task_count(self.spark, self.rows)
+
+    @property
+    def fit_in_memory(self) -> bool:
+        return self.largest <= MAX_MEMORY_ROWS.get(self.spark)
+
+    @property
+    def sortable(self) -> bool:
+        """Whether each group can go to one task without that task holding up all others."""
+        fair_share = self.rows // self.spark.sparkContext.defaultParallelism
+        balanced = self.fit_in_memory or self.largest <= fair_share
+        return balanced and self.largest <= MAX_SORT_ROWS.get(self.spark)
+
+    def narrowed(self, frame: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        """Bounds for subgroups of these groups, which are only measured if that could matter."""
+        if self.fit_in_memory:
+            return replace(self, groups=self.rows, key_bytes=math.inf)
+        return measure_groups(frame, keys)
+
+    def broadcast(self, per_group: DataFrame, value_bytes: int = 64) -> DataFrame:
+        """`broadcast_within_limit` for a table with at most one row for each of these groups."""
+        return broadcast_within_limit(per_group, self.key_bytes + self.groups * value_bytes)
+
+
+def sizes_from_counts(counts: DataFrame, count: str) -> GroupSizes:
+    """Group sizes from a table with one row per group."""
+    totals = counts.agg(F.sum(count), F.count("*"), F.max(count), F.sum(_row_bytes(counts)))
+    return GroupSizes(counts.sparkSession, *(total or 0 for total in totals.first()))
+
+
+def measure_groups(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Group sizes from one pass over the key columns, combined before the shuffle."""
+    return sizes_from_counts(frame.groupBy(*keys).count(), "count")
+
+
+def oversized_groups(frame: DataFrame, key: str) -> DataFrame:
+    """The keys whose groups are too large for the memory of one task."""
+    limit = MAX_MEMORY_ROWS.get(frame.sparkSession)
+    return lookup_table(frame.groupBy(key).count().where(F.col("count") > limit).select(key))
+
+
+def apply_to_bundles(
+    frame: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    n_rows: int,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Hand bundles of whole groups, each checked to fit in memory, to a vectorized function.
+
+    One call per bundle rather than per group keeps Python's overhead away from small groups.
+    Bundles average a quarter of the memory limit, which leaves room for uneven ones.
+    """
+    spark = frame.sparkSession
+    tasks = tasks or task_count(spark, n_rows)
+    bundles = tasks * max(1, math.ceil(4 * n_rows / MAX_MEMORY_ROWS.get(spark) / tasks))
+    return (
+        frame.withColumn("bundle", F.pmod(F.xxhash64(key), F.lit(bundles)).cast("int"))
+        .repartitionById(tasks, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(function, schema)
+    )
