@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import is_decimal
+from probeloom.operators.sizing import lookup_table
 from probeloom.schema import Level
 
 FIELDS = ("sample", "probe", "target", "intensity_value")
@@ -99,7 +100,7 @@ def rejected_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
     reason = F.when(_text() == F.col("header"), "repeated_header").otherwise(F.col("reason"))
     return (
         parse_lines(lines, delimiter)
-        .join(headers, "file_name", "left")
+        .join(lookup_table(headers), "file_name", "left")
         .select(*lines.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

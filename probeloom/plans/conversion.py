@@ -13,9 +13,9 @@ from probeloom.operators.flat_lines import (
     FIELD_TYPES,
     FIELDS,
     Delimiter,
+    bad_lines,
     good_lines,
     header_names,
-    rejected_lines,
 )
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.session import map_concurrently
@@ -66,7 +66,7 @@ def convert_lines(
     output_names = _output_names(spark, file_names)
     lines = lines.join(local_table(spark, _NAMES_SCHEMA, list(output_names.items())), "file_name")
     with OutputFolder(spark, f"{output_folder}/{_REJECTED}").staging() as staged:
-        rejected_lines(lines, delimiter).write.parquet(staged.path, partitionBy="output_name")
+        bad_lines(lines, delimiter).write.parquet(staged.path, partitionBy="output_name")
 
     headers = _usable_headers(lines, delimiter)
     layouts: dict[Columns, dict[str, str]] = defaultdict(dict)

@@ -1,11 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,20 @@ def sql_rows(data_dir: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_frame(data_dir: str | Path, statement: str) -> pd.DataFrame:
+    return sql_rows(data_dir, statement).to_pandas()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding noise cannot change the order of rows."""
     plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
