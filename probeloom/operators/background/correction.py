@@ -40,7 +40,7 @@ def background_correct(
     raw = conform(raw, cel_path="string", probe="bigint", intensity="double")
     sizes = sizes or measure_groups(raw, ["cel_path"])
     # With the same filter under the estimate and the correction, both read one shared shuffle.
-    readings = annotate(distinct_readings(raw.where(F.isnotnull("cel_path"))), annotation)
+    readings = annotate(distinct_readings(raw.where(F.isnotnull("cel_path")), sizes), annotation)
     parameters = estimate_background(readings, sizes=sizes)
     return remove_background(readings, sizes.broadcast(parameters)).select(
         "cel_path", sample_name(), "probe", level.column, "intensity_value"

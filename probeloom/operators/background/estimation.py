@@ -27,7 +27,7 @@ from probeloom.operators.background.density import (
     search_grid,
 )
 from probeloom.operators.quantiles import group_quantiles
-from probeloom.operators.sizing import GroupSizes, measure_groups, oversized_groups
+from probeloom.operators.sizing import GroupSizes, lookup_table, measure_groups
 from probeloom.sources.scratch import materialize
 
 _SCHEMA = "cel_path string, n_values bigint, peak double, mu double, sigma double, alpha double"
@@ -62,13 +62,12 @@ def estimate_background(
         arrays = short.repartition(sizes.tasks, "cel_path").groupBy("cel_path")
         return arrays.applyInArrow(lambda table: _from_histogram(table, approximate), _SCHEMA)
 
-    if sizes.fit_in_memory:
-        return in_tasks(histogram)
-    long_arrays = oversized_groups(histogram, "cel_path")
-    long_values = materialize(values.dropna().join(long_arrays, "cel_path", "left_semi"))
-    return in_tasks(histogram.join(long_arrays, "cel_path", "left_anti")).unionByName(
-        _from_distributed_passes(long_values, approximate)
-    )
+    def in_passes(long: DataFrame) -> DataFrame:
+        arrays = lookup_table(long.select("cel_path").distinct())
+        long_values = materialize(values.dropna().join(arrays, "cel_path", "left_semi"))
+        return _from_distributed_passes(long_values, approximate)
+
+    return sizes.route(histogram, sizes.memory_limit, in_tasks, in_passes)
 
 
 def _from_histogram(histogram: pa.Table, approximate: bool) -> pa.Table:

@@ -47,7 +47,7 @@ def fit_background(readings: DataFrame) -> DataFrame:
             (F.max("intensity") - F.min("intensity")).alias("span"),
         )
     )
-    sizes = sizes_from_counts(arrays, "n_distinct")
+    sizes = sizes_from_counts(arrays, ["cel_path"], "n_distinct")
     fittable = sizes.broadcast(arrays.where(F.col("n_distinct") >= MIN_DISTINCT_VALUES))
 
     share = (F.col("intensity") - F.col("low")) / F.col("span")

@@ -1,8 +1,6 @@
 """Quantiles and normalization from mergeable sketches: no array is sorted or shuffled."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import interpolate, is_finite
@@ -18,14 +16,14 @@ _SEARCH_STEPS = 9
 _KNOTS = 2**_SEARCH_STEPS
 
 
-def _sketch(rows: DataFrame, fractions: Sequence[float]) -> DataFrame:
+def _sketch(rows: DataFrame, fractions: Column) -> DataFrame:
     quantiles = F.percentile_approx("intensity_value", fractions, _SKETCH_ACCURACY)
     return rows.groupBy("sample").agg(
         F.count("*").alias("n_values"), F.sort_array(quantiles).alias("knots")
     )
 
 
-def _fractions(first: int, last: int, denominator: int):
+def _fractions(first: int, last: int, denominator: int) -> Column:
     return F.expr(f"array({', '.join(f'{k / denominator!r}D' for k in range(first, last + 1))})")
 
 
@@ -57,14 +55,14 @@ def approximate_normalize(corrected: DataFrame) -> DataFrame:
 
     value, knots, knot = F.col("intensity_value"), F.col("knots"), F.col("knot")
     first_equal = F.transform(knots, lambda x: (F.array_position(knots, x) - 1).cast("int"))
-    curves = sizes_from_counts(sketches, "n_values").broadcast(
+    curves = sizes_from_counts(sketches, ["sample"], "n_values").broadcast(
         sketches.withColumns({"first_equal": first_equal, "means": common}), 20 * _KNOTS
     )
     # A binary search for the last knot at or below the value, unrolled so that it is compiled.
     located = rows.join(curves, "sample").withColumn("knot", F.lit(0))
     for power in reversed(range(_SEARCH_STEPS)):
-        probe = knot + 2**power
-        located = located.withColumn("knot", F.when(knots[probe] <= value, probe).otherwise(knot))
+        ahead = knot + 2**power
+        located = located.withColumn("knot", F.when(knots[ahead] <= value, ahead).otherwise(knot))
 
     lower, upper = F.get("means", knot), F.get("means", knot + 1)
     fraction = (value - knots[knot]) / (F.get(knots, knot + 1) - knots[knot])

@@ -61,9 +61,9 @@ def quantile_normalize(
         runs = value_runs(count_values(rows, cohort), sizes)
         per_value = (
             with_mean(runs.withColumn("rank_no", runs.dense_rank if ties == "dense" else middles))
-            .groupBy("sample", "intensity_value")
+            .groupBy("sample", "intensity_value", "count")
             .agg(F.avg("mean_intensity").alias("mean_intensity"))
         )
-        normalized = join_by_value(rows, per_value)
+        normalized = join_by_value(rows, per_value, sizes)
     value = F.col("mean_intensity").alias("normalized_intensity_value")
     return normalized.select(*cohort, "sample", "probe", target, value)

@@ -18,7 +18,7 @@ def learn_distribution(corrected: DataFrame) -> DataFrame:
     """
     rows = conform_corrected(corrected)[0].where(is_finite("intensity_value"))
     lengths = rows.groupBy("sample").agg(F.count("*").alias("length"))
-    sizes = sizes_from_counts(lengths, "length")
+    sizes = sizes_from_counts(lengths, ["sample"], "length")
     last_point = max(sizes.largest, 2) - 1
     curves = rank_totals(rows.join(sizes.broadcast(lengths), "sample"), ["length"], sizes)
 

@@ -6,12 +6,20 @@ before anything is shuffled or sorted, and a run of ties is handled as one range
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.operators.ordering import expand_ranges, with_position, with_running_sums
-from probeloom.operators.sizing import GroupSizes, measure_groups
+from probeloom.operators.sizing import (
+    GroupSizes,
+    broadcast_if_small,
+    join_matching_nulls,
+    measure_groups,
+)
 from probeloom.schema import conform, infer_level
+from probeloom.sources.scratch import materialize
+
+_SALTS_PER_LIMIT = 4
 
 
 def conform_corrected(corrected: DataFrame) -> tuple[DataFrame, str]:
@@ -34,16 +42,13 @@ def count_values(corrected: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def value_runs(counts: DataFrame, sizes: GroupSizes) -> DataFrame:
     """Give each counted value its `first_rank`, `last_rank` and `dense_rank` in its sample."""
     terms = {"last_rank": F.col("count"), "dense_rank": F.lit(1)}
-    return (
-        with_running_sums(counts, ["sample"], ["intensity_value"], terms, sizes)
-        .withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)
-        .drop("count")
-    )
+    runs = with_running_sums(counts, ["sample"], ["intensity_value"], terms, sizes)
+    return runs.withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)
 
 
 def ranked_values(counts: DataFrame, sizes: GroupSizes) -> DataFrame:
     """One row for each sample and `rank_no`, laid out for aggregation by rank."""
-    runs = value_runs(counts, sizes).drop("dense_rank")
+    runs = value_runs(counts, sizes).drop("count", "dense_rank")
     return expand_ranges(runs, "first_rank", "last_rank", "rank_no", sizes.rows)
 
 
@@ -78,22 +83,47 @@ def mean_by_rank(
     return totals.select(*within, "rank_no", "n_samples", "n_values", mean_intensity())
 
 
-def join_by_value(rows: DataFrame, per_value: DataFrame) -> DataFrame:
-    """Join on sample and intensity, matching nulls with nulls."""
-    keys = ("sample", "intensity_value")
-    renamed = per_value.withColumnsRenamed({key: f"_{key}" for key in keys})
-    joined = rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-    return joined.drop(*(f"_{key}" for key in keys))
+def join_by_value(rows: DataFrame, runs: DataFrame, sizes: GroupSizes) -> DataFrame:
+    """Join rows to a table with one row, and the `count`, for each sample and intensity.
+
+    If a sample is hot, so may be one of its values. Long runs are then salted: their row is
+    repeated, and each repeat meets the rows from some of the input partitions.
+    """
+    keys = ["sample", "intensity_value"]
+    if sizes.sortable:
+        return join_matching_nulls(rows, runs, keys, "inner")
+    salts = F.ceil(F.col("count") * _SALTS_PER_LIMIT / sizes.sort_limit)
+    runs = materialize(runs.withColumn("_salts", salts))
+    long_runs = broadcast_if_small(runs.where("_salts > 1").select(*keys, "_salts"))
+    salted = join_matching_nulls(rows.withColumn("_salt", F.spark_partition_id()), long_runs, keys, "left")
+    salted = salted.withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1)))
+    repeated = runs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return join_matching_nulls(salted, repeated, [*keys, "_salt"], "inner").drop("_salt", "_salts")
 
 
 def with_ranks(corrected: DataFrame) -> DataFrame:
     """Add `rank_first`, `rank_dense` and `rank_average` within each sample."""
     rows, target = conform_corrected(corrected)
     sizes = measure_groups(rows, ["sample"])
-    numbered = with_position(rows, ["sample"], ["intensity_value", "probe", target], sizes)
-    return join_by_value(numbered, value_runs(count_values(rows), sizes)).select(
-        *rows.columns,
-        F.col("position").alias("rank_first"),
-        F.col("dense_rank").alias("rank_dense"),
-        ((F.col("first_rank") + F.col("last_rank")) / 2).alias("rank_average"),
-    )
+    order = ["intensity_value", "probe", target]
+
+    def in_windows(arrays: DataFrame) -> DataFrame:
+        by_value = Window.partitionBy("sample").orderBy("intensity_value")
+        return (
+            with_position(arrays, ["sample"], order, sizes.up_to(sizes.sort_limit))
+            .select(*rows.columns, F.col("position").alias("rank_first"))
+            .withColumn("rank_dense", F.dense_rank().over(by_value).cast("long"))
+            .withColumn("rank_average", (F.rank().over(by_value) + F.count("*").over(by_value)) / 2)
+        )
+
+    def from_runs(arrays: DataFrame) -> DataFrame:
+        hot = sizes.beyond(sizes.sort_limit)
+        numbered = with_position(arrays, ["sample"], order, hot)
+        return join_by_value(numbered, value_runs(count_values(arrays), hot), hot).select(
+            *rows.columns,
+            F.col("position").alias("rank_first"),
+            F.col("dense_rank").alias("rank_dense"),
+            ((F.col("first_rank") + F.col("last_rank")) / 2).alias("rank_average"),
+        )
+
+    return sizes.route(rows, sizes.sort_limit, in_windows, from_runs)

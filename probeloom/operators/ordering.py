@@ -1,19 +1,20 @@
 """Positions and running totals within groups of any size.
 
-A window function gives each group to one task. That is used while groups are moderate. Otherwise
-the rows are cut into ordered slices of about equal size, each slice is handled alone, and a small
-table of per-slice totals tells every slice what came before it.
+A window function gives each group to one task, which is right for groups of moderate size. The rows
+of hot groups are instead cut into ordered slices of about equal size. Each slice is handled alone,
+and a small table of per-slice totals tells it what came before.
 """
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import whole_quotient
 from probeloom.operators.sizing import (
     GroupSizes,
+    join_matching_nulls,
     lookup_table,
     measure_groups,
     task_count,
@@ -25,35 +26,30 @@ Order = Sequence[Column | str]
 _RANGE_BLOCK = 4096
 
 
-def arrange(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
-    """Partition and sort rows by group and order; a hot group spans consecutive partitions."""
-    if sizes.sortable:
-        return frame.repartition(sizes.tasks, *group).sortWithinPartitions(*group, *order)
-    # The partition of origin spreads identical rows and, unlike a random salt, survives a retry.
+def distribute(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
+    """Partition rows by group. If one is hot, groups may span consecutive partitions, in order."""
+    return _by_group(frame, group, sizes) if sizes.sortable else _by_range(frame, group, order, sizes)
+
+
+def _by_group(frame: DataFrame, group: Sequence[str], sizes: GroupSizes) -> DataFrame:
+    return frame.repartition(sizes.tasks, *group) if group else frame
+
+
+def _by_range(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
     slices = max(sizes.tasks, 2 * frame.sparkSession.sparkContext.defaultParallelism)
-    return (
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *group, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*group, *order)
-    )
+    # The partition of origin spreads identical rows and, unlike a random salt, survives a retry.
+    salted = frame.withColumn("_origin", F.spark_partition_id())
+    return salted.repartitionByRange(slices, *group, *order, "_origin").drop("_origin")
 
 
 def _slices(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
-    """Rows with their slice of their group, and a serial number that rises by one within it.
+    """Rows with their `_slice`, and a `_serial` number that rises by one within it.
 
     Range boundaries come from a sample, so they are fixed by storing the rows.
     """
-    piece = F.struct(*group, F.spark_partition_id().alias("number"))
-    return materialize(
-        arrange(frame, group, order, sizes).withColumns(
-            {"_slice": piece, "_serial": F.monotonically_increasing_id()}
-        )
-    )
-
-
-def _across_slices(group: Sequence[str]):
-    return Window.partitionBy(*(f"_slice.{key}" for key in group)).orderBy("_slice.number")
+    ordered = _by_range(frame, group, order, sizes).sortWithinPartitions(*group, *order)
+    numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(numbers))
 
 
 def with_position(
@@ -62,29 +58,32 @@ def with_position(
     """Add each row's `position` in its group, counted from 1, and the `group_size`."""
     sizes = sizes or measure_groups(frame, group)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    if sizes.sortable:
+
+    def in_windows(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*order)
-        return frame.withColumns(
-            {
-                "position": F.row_number().over(window).cast("long"),
-                "group_size": F.count("*").over(window.rowsBetween(*everything)),
-            }
+        return _by_group(rows, group, sizes).select(
+            "*",
+            F.row_number().over(window).cast("long").alias("position"),
+            F.count("*").over(window.rowsBetween(*everything)).alias("group_size"),
         )
 
-    rows = _slices(frame, group, order, sizes)
-    window = _across_slices(group)
-    offsets = (
-        rows.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-        .select(
-            "_slice",
-            (F.sum("rows").over(window) - F.col("last_serial")).alias("_offset"),
-            F.sum("rows").over(window.rowsBetween(*everything)).alias("group_size"),
+    def in_slices(rows: DataFrame) -> DataFrame:
+        sliced, keys = _slices(rows, group, order, sizes), [*group, "_slice"]
+        window = Window.partitionBy(*group).orderBy("_slice")
+        offsets = (
+            sliced.groupBy(*keys)
+            .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
+            .select(
+                *keys,
+                (F.sum("rows").over(window) - F.col("last_serial")).alias("_offset"),
+                F.sum("rows").over(window.rowsBetween(*everything)).alias("group_size"),
+            )
         )
-    )
-    return rows.join(lookup_table(offsets), "_slice").select(
-        *frame.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
-    )
+        return join_matching_nulls(sliced, lookup_table(offsets), keys, "inner").select(
+            *frame.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
+        )
+
+    return sizes.route(frame, sizes.sort_limit, in_windows, in_slices)
 
 
 def _with_running(
@@ -96,27 +95,29 @@ def _with_running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def running(rows: DataFrame, window) -> DataFrame:
+    sizes = sizes or measure_groups(frame, group)
+
+    def running(rows: DataFrame, window: WindowSpec) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns({name: aggregate(terms[name]).over(so_far) for name in terms})
 
-    sizes = sizes or measure_groups(frame, group)
-    if sizes.sortable:
-        return running(frame, Window.partitionBy(*group).orderBy(*order))
-
-    rows = _slices(frame, group, order, sizes)
-    earlier = _across_slices(group).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("_slice")
-        .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
-        .select("_slice", *(aggregate(F.col(n)).over(earlier).alias(f"_{n}") for n in terms))
-    )
-    totals = [F.coalesce(combine(F.col(n), F.col(f"_{n}")), F.col(n)).alias(n) for n in terms]
-    return (
-        running(rows, Window.partitionBy("_slice").orderBy("_serial"))
-        .join(lookup_table(carried), "_slice")
-        .select(*frame.columns, *totals)
-    )
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return running(_by_group(rows, group, sizes), Window.partitionBy(*group).orderBy(*order))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        sliced, keys = _slices(rows, group, order, sizes), [*group, "_slice"]
+        earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy(*keys)
+            .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
+            .select(*keys, *(aggregate(F.col(n)).over(earlier).alias(f"_{n}") for n in terms))
+        )
+        local = running(_by_group(sliced, keys, sizes), Window.partitionBy(*keys).orderBy("_serial"))
+        totals = [F.coalesce(combine(F.col(n), F.col(f"_{n}")), F.col(n)).alias(n) for n in terms]
+        joined = join_matching_nulls(local, lookup_table(carried), keys, "inner")
+        return joined.select(*frame.columns, *totals)
+
+    return sizes.route(frame, sizes.sort_limit, in_windows, in_slices)
 
 
 def with_running_sums(

@@ -1,6 +1,7 @@
 """Exact medians and quantiles of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class _NumberedRows:
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], value: str, sizes: GroupSizes):
         marked = frame.withColumn("_absent", F.isnull(value))
-        self.groups = with_position(marked, [*keys, "_absent"], [value], sizes).groupBy(*keys)
+        large = sizes.beyond(sizes.memory_limit)
+        self.groups = with_position(marked, [*keys, "_absent"], [value], large).groupBy(*keys)
         self._value = F.col(value)
 
     def quantile(self, fraction: float) -> Column:
@@ -52,11 +54,21 @@ class _NumberedRows:
         return F.coalesce(F.sum(side * self._value), F.lit(0.0))
 
 
-def _order_statistics(
-    frame: DataFrame, keys: Sequence[str], value: str, sizes: GroupSizes | None
-) -> _SortedLists | _NumberedRows:
+def _aggregate(
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    sizes: GroupSizes | None,
+    figures: Callable[[_SortedLists | _NumberedRows], Sequence[Column]],
+) -> DataFrame:
     sizes = sizes or measure_groups(frame, keys)
-    return (_SortedLists if sizes.fit_in_memory else _NumberedRows)(frame, keys, value, sizes)
+
+    def using(method: type, rows: DataFrame) -> DataFrame:
+        statistics = method(rows, keys, value, sizes)
+        return statistics.groups.agg(F.count(value).alias("n_values"), *figures(statistics))
+
+    small, large = partial(using, _SortedLists), partial(using, _NumberedRows)
+    return sizes.route(frame, sizes.memory_limit, small, large)
 
 
 def group_quantiles(
@@ -71,21 +83,23 @@ def group_quantiles(
 
     Null values are skipped; a group that has only nulls gets null quantiles.
     """
-    statistics = _order_statistics(frame, keys, value, sizes)
-    quantiles = [statistics.quantile(share).alias(name) for name, share in fractions.items()]
-    return statistics.groups.agg(F.count(value).alias("n_values"), *quantiles, *others)
+
+    def figures(statistics: _SortedLists | _NumberedRows) -> list[Column]:
+        return [*(statistics.quantile(p).alias(name) for name, p in fractions.items()), *others]
+
+    return _aggregate(frame, keys, value, sizes, figures)
 
 
 def group_medians(
     frame: DataFrame, keys: Sequence[str], value: str, sizes: GroupSizes | None = None
 ) -> DataFrame:
     """Per group: `n_values`, their `median`, and their summed `distance` from that median."""
-    statistics = _order_statistics(frame, keys, value, sizes)
-    return statistics.groups.agg(
-        F.count(value).alias("n_values"),
-        statistics.quantile(0.5).alias("median"),
-        statistics.distance_from_median().alias("distance"),
-    )
+
+    def figures(statistics: _SortedLists | _NumberedRows) -> list[Column]:
+        median, distance = statistics.quantile(0.5), statistics.distance_from_median()
+        return [median.alias("median"), distance.alias("distance")]
+
+    return _aggregate(frame, keys, value, sizes, figures)
 
 
 def with_median_removed(frame: DataFrame, key: str, value: str, result: str) -> DataFrame:

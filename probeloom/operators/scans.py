@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import base_name
+from probeloom.operators.sizing import GroupSizes
 
 
 def sample_name() -> Column:
@@ -11,9 +12,16 @@ def sample_name() -> Column:
     return base_name("cel_path").alias("sample")
 
 
-def distinct_readings(raw: DataFrame) -> DataFrame:
-    """Drop readings that were delivered twice. Copies are merged before the shuffle."""
-    return raw.select("cel_path", "probe", "intensity").distinct()
+def distinct_readings(raw: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+    """Drop readings that were delivered twice.
+
+    Copies are merged before the shuffle. But if `sizes` show that no array is hot, rows are
+    shuffled by array instead, and later steps per array then need no shuffle of their own.
+    """
+    readings = raw.select("cel_path", "probe", "intensity")
+    if sizes and sizes.sortable:
+        readings = readings.repartition(sizes.tasks, "cel_path")
+    return readings.distinct()
 
 
 def first_scans(raw: DataFrame) -> DataFrame:

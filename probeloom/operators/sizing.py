@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +12,18 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS, MAX_SORT_ROWS
 from probeloom.sources.scratch import materialize
 
-# Fewer rows than this are not worth a task of their own, and more tasks only load the scheduler.
+# Tasks aim at this many rows. Fewer than the minimum are not worth a task of their own, and more
+# tasks than the maximum only load the scheduler.
+_TASK_ROWS = 250_000
 _MIN_TASK_ROWS = 20_000
 _MAX_TASKS = 100_000
 
 _FIELD_BYTES = 8
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def broadcast_within_limit(frame: DataFrame, n_bytes: float) -> DataFrame:
+
+def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
     """Mark a table of known size for broadcast. Beyond the limit it stays a shuffle join."""
     return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else frame
 
@@ -41,7 +45,7 @@ def _row_bytes(frame: DataFrame) -> Column:
             return " + ".join(field_bytes(f"{path}.`{f.name}`", f.dataType) for f in kind)
         return str(_FIELD_BYTES)
 
-    fields = (field_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    fields = (field_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
     return F.expr(" + ".join([f"{_FIELD_BYTES}L", *fields]))
 
 
@@ -58,61 +62,90 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    needed = math.ceil(n_rows / max(MAX_MEMORY_ROWS.get(spark), _MIN_TASK_ROWS))
-    return min(max(1, busy, needed), _MAX_TASKS)
+    return min(max(1, busy, math.ceil(n_rows / _TASK_ROWS)), _MAX_TASKS)
+
+
+def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like a join on column names, except that a null key matches a null key."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Upper bounds on a table's groups. They also hold after rows are filtered or merged."""
+    """Upper bounds on a table's groups. They also hold after rows are filtered or merged.
 
-    spark: SparkSession
+    `counts` has the key columns and the `count` of every group.
+    """
+
+    counts: DataFrame
     rows: int
     groups: int
+    smallest: int
     largest: int
-    key_bytes: float
+    key_bytes: int
+    _large_keys: dict[int, DataFrame] = field(default_factory=dict)
 
     @property
     def tasks(self) -> int:
-        return task_count(self.spark, self.rows)
+        return task_count(self.counts.sparkSession, self.rows)
+
+    @property
+    def memory_limit(self) -> int:
+        return MAX_MEMORY_ROWS.get(self.counts.sparkSession)
+
+    @property
+    def sort_limit(self) -> int:
+        """The largest group that one task can sort without holding up all others."""
+        spark = self.counts.sparkSession
+        fair_share = self.rows // spark.sparkContext.defaultParallelism
+        return min(max(self.memory_limit, fair_share), MAX_SORT_ROWS.get(spark))
 
     @property
     def fit_in_memory(self) -> bool:
-        return self.largest <= MAX_MEMORY_ROWS.get(self.spark)
+        return self.largest <= self.memory_limit
 
     @property
     def sortable(self) -> bool:
-        """Whether each group can go to one task without that task holding up all others."""
-        fair_share = self.rows // self.spark.sparkContext.defaultParallelism
-        balanced = self.fit_in_memory or self.largest <= fair_share
-        return balanced and self.largest <= MAX_SORT_ROWS.get(self.spark)
+        return self.largest <= self.sort_limit
+
+    def up_to(self, limit: int) -> "GroupSizes":
+        """The bounds for a frame that holds only the groups of at most `limit` rows."""
+        return replace(self, largest=min(self.largest, limit))
 
-    def narrowed(self, frame: DataFrame, keys: Sequence[str]) -> "GroupSizes":
-        """Bounds for subgroups of these groups, which are only measured if that could matter."""
-        if self.fit_in_memory:
-            return replace(self, groups=self.rows, key_bytes=math.inf)
-        return measure_groups(frame, keys)
+    def beyond(self, limit: int) -> "GroupSizes":
+        """The bounds for a frame that holds only the groups of more than `limit` rows."""
+        return replace(self, smallest=max(self.smallest, limit + 1))
 
     def broadcast(self, per_group: DataFrame, value_bytes: int = 64) -> DataFrame:
         """`broadcast_within_limit` for a table with at most one row for each of these groups."""
         return broadcast_within_limit(per_group, self.key_bytes + self.groups * value_bytes)
 
-
-def sizes_from_counts(counts: DataFrame, count: str) -> GroupSizes:
+    def route(self, frame: DataFrame, limit: int, small: Transform, large: Transform) -> DataFrame:
+        """Handle the groups of up to `limit` rows in one way, and any larger ones in another."""
+        if self.largest <= limit:
+            return small(frame)
+        if self.smallest > limit:
+            return large(frame)
+        if limit not in self._large_keys:
+            oversized = self.counts.where(F.col("count") > limit).drop("count")
+            self._large_keys[limit] = lookup_table(oversized)
+        keys = self._large_keys[limit]
+        few, many = (join_matching_nulls(frame, keys, keys.columns, how) for how in ("anti", "semi"))
+        return small(few).unionByName(large(many))
+
+
+def sizes_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> GroupSizes:
     """Group sizes from a table with one row per group."""
-    totals = counts.agg(F.sum(count), F.count("*"), F.max(count), F.sum(_row_bytes(counts)))
-    return GroupSizes(counts.sparkSession, *(total or 0 for total in totals.first()))
+    counts = table.select(*keys, F.col(count).alias("count"))
+    totals = counts.agg(F.sum("count"), F.count("*"), F.min("count"), F.max("count"), F.sum(_row_bytes(counts)))
+    return GroupSizes(counts, *(total or 0 for total in totals.first()))
 
 
 def measure_groups(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Group sizes from one pass over the key columns, combined before the shuffle."""
-    return sizes_from_counts(frame.groupBy(*keys).count(), "count")
-
-
-def oversized_groups(frame: DataFrame, key: str) -> DataFrame:
-    """The keys whose groups are too large for the memory of one task."""
-    limit = MAX_MEMORY_ROWS.get(frame.sparkSession)
-    return lookup_table(frame.groupBy(key).count().where(F.col("count") > limit).select(key))
+    return sizes_from_counts(frame.groupBy(*keys).count(), keys, "count")
 
 
 def apply_to_bundles(
@@ -120,17 +153,16 @@ def apply_to_bundles(
     key: str,
     function: Callable[[pa.Table], pa.Table],
     schema: str,
-    n_rows: int,
+    sizes: GroupSizes,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Hand bundles of whole groups, each checked to fit in memory, to a vectorized function.
+    """Hand bundles of whole groups, each known to fit in memory, to a vectorized function.
 
     One call per bundle rather than per group keeps Python's overhead away from small groups.
-    Bundles average a quarter of the memory limit, which leaves room for uneven ones.
+    Bundles average at most a quarter of the memory limit, which leaves room for uneven ones.
     """
-    spark = frame.sparkSession
-    tasks = tasks or task_count(spark, n_rows)
-    bundles = tasks * max(1, math.ceil(4 * n_rows / MAX_MEMORY_ROWS.get(spark) / tasks))
+    tasks = tasks or sizes.tasks
+    bundles = tasks * max(1, math.ceil(4 * sizes.rows / sizes.memory_limit / tasks))
     return (
         frame.withColumn("bundle", F.pmod(F.xxhash64(key), F.lit(bundles)).cast("int"))
         .repartitionById(tasks, "bundle")

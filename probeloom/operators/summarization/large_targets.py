@@ -5,14 +5,14 @@ row totals, and the same holds for rows. So the cells are written once, and each
 a table of totals. A target that has converged drops out of the totals, and so of all later work.
 """
 
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.ordering import with_position
 from probeloom.operators.quantiles import group_medians
-from probeloom.operators.summarization.matrix import Axis, NumberedMatrices
+from probeloom.operators.sizing import broadcast_if_small, broadcast_numbers
+from probeloom.operators.summarization.matrix import Axis, LargeMatrices
 from probeloom.operators.summarization.options import PolishOptions
 from probeloom.sources.scratch import materialize
 
@@ -21,25 +21,23 @@ class DistributedPolish:
     """Polishes a frame of (target, sample, probe, value); no row or column needs to fit a task."""
 
     def __init__(self, readings: DataFrame, options: PolishOptions):
-        self._options = options
-        family = ["probe"] if options.align == "probe" else []
-        order = ["probe", F.asc_nulls_last("value")]
-        placed = with_position(readings, ["target", "sample", *family], order).select(
-            *readings.columns, (F.col("position") - 1).alias("column_no")
-        )
-        matrices = NumberedMatrices.store(materialize(placed), [*family, "column_no"])
-        self._cells, self._rows, self._columns = matrices.cells, matrices.rows, matrices.columns
-
-        start = self._rows.lines.select("target_id", "row_id", F.lit(0.0).alias("total"))
+        matrices = LargeMatrices.store(readings, options.align)
+        self._options, self._cells, self._names = options, matrices.cells, matrices.names
+        self._targets, self._rows, self._columns = matrices.targets, matrices.rows, matrices.columns
+        start = self._names.select(*self._rows.keys, F.lit(0.0).alias("total"))
         self._row_history, self._column_history, self._progress = {0: start}, {}, {}
-        self._iterate(start.groupBy("target_id").agg(F.lit(0.0).alias("previous_sum")))
+        targets = start.groupBy("target_id").agg(F.lit(0.0).alias("previous_sum"))
+        self._n_targets = targets.count()
+        self._iterate(targets)
+
+    def _per_target(self, numbers: DataFrame) -> DataFrame:
+        return broadcast_numbers(numbers, self._n_targets)
 
     def _iterate(self, active: DataFrame) -> None:
+        row_totals = self._row_history[0]
         for iteration in range(1, self._options.max_iterations + 1):
-            row_totals = self._row_history[iteration - 1].join(active, "target_id", "left_semi")
             column_totals = self._sweep(self._columns, self._rows, row_totals, with_sums=False)
             row_totals = self._sweep(self._rows, self._columns, column_totals, with_sums=True)
-
             sums = row_totals.groupBy("target_id").agg(F.sum("distance").alias("residual_sum"))
             converged = self._options.has_converged(F.col("residual_sum"), F.col("previous_sum"))
             progress = materialize(
@@ -50,39 +48,39 @@ class DistributedPolish:
             self._column_history[iteration] = column_totals
             self._row_history[iteration] = row_totals.drop("distance")
             self._progress[iteration] = progress
+
             active = progress.where(~F.col("converged")).select(
                 "target_id", F.col("residual_sum").alias("previous_sum")
             )
             if active.isEmpty():
                 break
+            row_totals = row_totals.join(self._per_target(active), "target_id", "left_semi")
 
     def _sweep(self, axis: Axis, across: Axis, totals: DataFrame, with_sums: bool) -> DataFrame:
         """New totals of one axis given those of the other, and maybe each line's residual sum."""
-        keys = ["target_id", axis.id]
         remainders = across.attach(
-            self._cells.where(F.isnotnull("value")), totals.select("target_id", across.id, "total")
-        ).select(*keys, (F.col("value") - F.col("total")).alias("remainder"))
+            self._cells.where(F.isnotnull("value")), totals.select(*across.keys, "total")
+        ).select(*axis.keys, (F.col("value") - F.col("total")).alias("remainder"))
         if self._options.resolution is None:
-            medians = group_medians(remainders, keys, "remainder", axis.sizes)
+            medians = group_medians(remainders, axis.keys, "remainder", axis.sizes)
         else:
             medians = self._binned_medians(remainders, axis, with_sums)
         sums = ["distance"] if with_sums else []
-        return materialize(medians.select(*keys, F.col("median").alias("total"), *sums))
+        return materialize(medians.select(*axis.keys, F.col("median").alias("total"), *sums))
 
     def _binned_medians(self, remainders: DataFrame, axis: Axis, with_sums: bool) -> DataFrame:
         # Spark's median keeps one count per distinct value, so rounding makes it a histogram.
         width = self._options.resolution
         median = F.median(F.rint(F.col("remainder") / width)) * width
-        medians = remainders.groupBy("target_id", axis.id).agg(median.alias("median"))
+        medians = remainders.groupBy(*axis.keys).agg(median.alias("median"))
         if not with_sums:
             return medians
         return (
-            axis.attach(remainders, medians.drop("target_id"))
-            .groupBy("target_id", axis.id, "median")
+            axis.attach(remainders, medians)
+            .groupBy(*axis.keys, "median")
             .agg(F.sum(F.abs(F.col("remainder") - F.col("median"))).alias("distance"))
         )
 
-    @cached_property
     def _outcomes(self) -> DataFrame:
         """Each target's last entry of progress, with the number of `iterations` it took."""
         last = F.col("converged") | (F.col("iterations") == self._options.max_iterations)
@@ -90,17 +88,22 @@ class DistributedPolish:
 
     def _final(self, history: dict[int, DataFrame], steps_back: int = 0) -> DataFrame:
         """Each target's totals as they were when it stopped, or some iterations before."""
-        wanted = (F.col("iterations") - steps_back).alias("iterations")
-        keys = ["target_id", "iterations"]
-        chosen = _stack(history).join(self._outcomes.select("target_id", wanted), keys, "left_semi")
-        return materialize(chosen.drop("iterations"))
+        wanted = self._outcomes().select(
+            "target_id", (F.col("iterations") - steps_back).alias("iterations")
+        )
+        chosen = _stack(history).join(self._per_target(wanted), wanted.columns, "left_semi")
+        return chosen.drop("iterations")
+
+    def _centers(self, totals: DataFrame, name: str) -> DataFrame:
+        medians = group_medians(totals.select("target_id", "total"), ["target_id"], "total")
+        return self._per_target(medians.select("target_id", F.col("median").alias(name)))
 
     def samples(self) -> DataFrame:
         total, row_center, column_center = F.col("total"), F.col("rows"), F.col("columns")
         return (
-            self._rows.lines.join(self._final(self._row_history), ["target_id", "row_id"], "left")
-            .join(_centers(self._final(self._row_history, 1), "rows"), "target_id", "left")
-            .join(_centers(self._final(self._column_history), "columns"), "target_id", "left")
+            self._names.join(self._final(self._row_history), self._rows.keys, "left")
+            .join(self._centers(self._final(self._row_history, 1), "rows"), "target_id", "left")
+            .join(self._centers(self._final(self._column_history), "columns"), "target_id", "left")
             .select(
                 "target",
                 "sample",
@@ -114,8 +117,11 @@ class DistributedPolish:
     def columns(self) -> DataFrame:
         totals = self._final(self._column_history)
         return (
-            self._columns.lines.join(totals, ["target_id", "column_id"], "left")
-            .join(_centers(totals, "center"), "target_id", "left")
+            self._cells.groupBy(*self._columns.keys)
+            .agg(F.min("probe").alias("first_probe"), F.count("value").alias("n_values"))
+            .join(totals, self._columns.keys, "left")
+            .join(self._centers(totals, "center"), "target_id", "left")
+            .join(self._targets, "target_id")
             .select(
                 "target",
                 "column_no",
@@ -126,30 +132,29 @@ class DistributedPolish:
         )
 
     def cells(self) -> DataFrame:
-        cells = self._cells
-        for axis, history, names, total in (
-            (self._rows, self._row_history, ["target", "sample"], "row_total"),
-            (self._columns, self._column_history, ["column_no"], "column_total"),
-        ):
-            lines = axis.lines.join(self._final(history), axis.id, "left")
-            lines = lines.select(axis.id, *names, F.col("total").alias(total))
-            cells = cells.join(axis.sizes.broadcast(lines), axis.id)
-        fitted = F.when(F.isnotnull("value"), F.col("row_total") + F.col("column_total"))
-        return cells.select(
-            "target",
-            "sample",
-            "column_no",
-            "probe",
-            fitted.alias("fitted"),
-            (F.col("value") - fitted).alias("residual"),
+        row_totals = self._final(self._row_history).withColumnRenamed("total", "row_total")
+        cells = self._columns.attach(self._cells, self._final(self._column_history), "left")
+        fitted = F.when(F.isnotnull("value"), F.col("row_total") + F.col("total"))
+        return (
+            self._rows.attach(cells, row_totals, "left")
+            .join(broadcast_if_small(self._names), self._rows.keys)
+            .select(
+                "target",
+                "sample",
+                "column_no",
+                "probe",
+                fitted.alias("fitted"),
+                (F.col("value") - fitted).alias("residual"),
+            )
         )
 
     def targets(self) -> DataFrame:
-        heights = self._rows.lines.groupBy("target_id", "target").count()
-        widths = self._columns.lines.groupBy("target_id").count()
+        heights = self._names.groupBy("target_id", "target").agg(F.count("*").alias("n_samples"))
+        widths = self._columns.sizes.counts.groupBy("target_id").agg(F.count("*").alias("n_columns"))
         return (
-            self._outcomes.join(heights.withColumnRenamed("count", "n_samples"), "target_id")
-            .join(widths.withColumnRenamed("count", "n_columns"), "target_id")
+            self._outcomes()
+            .join(heights, "target_id")
+            .join(widths, "target_id")
             .select("target", "n_samples", "n_columns", "iterations", "converged", "residual_sum")
         )
 
@@ -157,8 +162,3 @@ class DistributedPolish:
 def _stack(history: dict[int, DataFrame]) -> DataFrame:
     labelled = (frame.withColumn("iterations", F.lit(done)) for done, frame in history.items())
     return reduce(DataFrame.unionByName, labelled)
-
-
-def _centers(totals: DataFrame, name: str) -> DataFrame:
-    medians = group_medians(totals.select("target_id", "total"), ["target_id"], "total")
-    return medians.select("target_id", F.col("median").alias(name))

@@ -1,13 +1,21 @@
 """From long probe rows to the cells of each target's matrix."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import log2_or_null
-from probeloom.operators.sizing import GroupSizes, broadcast_numbers, sizes_from_counts
+from probeloom.operators.ordering import with_position
+from probeloom.operators.sizing import (
+    GroupSizes,
+    broadcast_if_small,
+    broadcast_numbers,
+    join_matching_nulls,
+    lookup_table,
+    measure_groups,
+    sizes_from_counts,
+)
 from probeloom.schema import Level, find_column
 from probeloom.sources.scratch import materialize
 
@@ -55,46 +63,52 @@ def matrix_rows(readings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Axis:
-    """The rows, or the columns, of large matrices, each with a number of its own.
+    """The rows, or the columns, of large matrices: the numbers that name a line, and line sizes."""
 
-    `lines` has the key columns, the number in the column `id`, `target_id`, `n_values` and the
-    smallest probe. Iterative fits join and shuffle these numbers instead of long names.
-    """
-
-    id: str
-    keys: Sequence[str]
-    lines: DataFrame
+    keys: list[str]
     sizes: GroupSizes
 
-    def attach(self, cells: DataFrame, numbers: DataFrame) -> DataFrame:
+    def attach(self, cells: DataFrame, per_line: DataFrame, how: str = "inner") -> DataFrame:
         """Join cells to a numeric table with at most one row for each line."""
-        return cells.join(broadcast_numbers(numbers, self.sizes.groups), self.id)
+        return cells.join(broadcast_numbers(per_line, self.sizes.groups), self.keys, how)
 
 
 @dataclass(frozen=True)
-class NumberedMatrices:
-    """Stored cells of large matrices, addressed by `row_id` and `column_id`."""
+class LargeMatrices:
+    """Stored cells of large targets, with numbers in place of names for the many passes of a fit.
+
+    `cells` has target_id, row_id, probe, column_no and value. `names` has the target, sample and
+    n_values of every row_id, and `targets` the target of every target_id.
+    """
 
     cells: DataFrame
+    names: DataFrame
+    targets: DataFrame
     rows: Axis
     columns: Axis
 
     @classmethod
-    def store(cls, cells: DataFrame, column_keys: Sequence[str]) -> "NumberedMatrices":
-        """Number the lines of cells that are cheap to read again."""
+    def store(cls, readings: DataFrame, align: str) -> "LargeMatrices":
+        """Lay out readings that are cheap to read twice, with columns by 'position' or 'probe'."""
         serial = F.monotonically_increasing_id()
-        targets = materialize(cells.select("target").distinct().withColumn("target_id", serial))
-
-        def number(name: str, keys: Sequence[str]) -> Axis:
-            lines = cells.groupBy(*keys).agg(
-                F.count("value").alias("n_values"), F.min("probe").alias("first_probe")
+        pair, row = ["target", "sample"], ["row_id", "target_id"]
+        counted = readings.groupBy(*pair).agg(
+            F.count("*").alias("length"), F.count("value").alias("n_values")
+        )
+        lines = materialize(counted.withColumn("row_id", serial))
+        targets = lookup_table(lines.groupBy("target").agg(F.min("row_id").alias("target_id")))
+        names = join_matching_nulls(lines, targets, ["target"], "inner")
+        rows = Axis(row, sizes_from_counts(lines, ["row_id"], "length"))
+
+        numbered = join_matching_nulls(
+            readings, broadcast_if_small(names.select(*pair, *row)), pair, "inner"
+        ).drop(*pair)
+        family = ["probe"] if align == "probe" else []
+        order = ["probe", F.asc_nulls_last("value")]
+        cells = materialize(
+            with_position(numbered, ["row_id", *family], order, rows.sizes).select(
+                *row, "probe", (F.col("position") - 1).alias("column_no"), "value"
             )
-            lines = materialize(lines.join(targets, "target").withColumn(name, serial))
-            return Axis(name, keys, lines, sizes_from_counts(lines, "n_values"))
-
-        rows = number("row_id", ["target", "sample"])
-        columns = number("column_id", ["target", *column_keys])
-        for axis in (rows, columns):
-            ids = axis.sizes.broadcast(axis.lines.select(*axis.keys, axis.id))
-            cells = cells.join(ids, list(axis.keys))
-        return cls(materialize(cells.select(rows.id, columns.id, "probe", "value")), rows, columns)
+        )
+        column = [*family, "column_no", "target_id"]
+        return cls(cells, names, targets, rows, Axis(column, measure_groups(cells, column)))

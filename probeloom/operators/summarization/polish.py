@@ -4,10 +4,11 @@ Each iteration subtracts column medians and then row medians, skipping gaps. A t
 own once its sum of absolute residuals is zero or barely changes; reaching the limit is no error.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.sizing import apply_to_bundles, measure_groups, oversized_groups
+from probeloom.operators.sizing import apply_to_bundles, measure_groups
 from probeloom.operators.summarization.large_targets import DistributedPolish
 from probeloom.operators.summarization.matrix import log2_readings
 from probeloom.operators.summarization.options import PolishOptions, PolishTable
@@ -24,21 +25,15 @@ def polish_readings(
     """Polish rows of (target, sample, probe, value), routing each target by its measured size."""
     sizes = measure_groups(readings, ["target"])
 
-    def in_tasks(small: DataFrame) -> DataFrame:
-        return apply_to_bundles(
-            small,
-            "target",
-            lambda bundle: table.of(PolishedBundle(bundle, options)),
-            table.value,
-            sizes.rows,
-            tasks,
-        )
+    def polish_bundle(bundle: pa.Table) -> pa.Table:
+        return table.of(PolishedBundle(bundle, options))
 
-    if sizes.fit_in_memory:
-        return in_tasks(readings)
-    large = oversized_groups(readings, "target")
-    distributed = DistributedPolish(readings.join(large, "target", "left_semi"), options)
-    return in_tasks(readings.join(large, "target", "left_anti")).unionByName(table.of(distributed))
+    return sizes.route(
+        readings,
+        sizes.memory_limit,
+        lambda small: apply_to_bundles(small, "target", polish_bundle, table.value, sizes, tasks),
+        lambda large: table.of(DistributedPolish(large, options)),
+    )
 
 
 def median_polish(

@@ -4,20 +4,13 @@ Sample and probe effects take turns in moving by the weighted mean of their resi
 never raises the loss, and it needs only sums, which Spark combines before it shuffles.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.sizing import apply_to_bundles, measure_groups, oversized_groups
-from probeloom.operators.summarization.matrix import (
-    Axis,
-    NumberedMatrices,
-    log2_readings,
-    probe_means,
-)
+from probeloom.operators.sizing import apply_to_bundles, lookup_table, measure_groups
+from probeloom.operators.summarization.matrix import Axis, LargeMatrices, log2_readings, probe_means
 from probeloom.operators.summarization.small_targets import encode, pair_codes
 from probeloom.schema import Level, resolve_level
 from probeloom.sources.scratch import materialize
@@ -44,19 +37,15 @@ def fit_robust_model(
     sizes = measure_groups(readings, ["target"])
 
     def in_tasks(small: DataFrame) -> DataFrame:
-        cells = probe_means(small)
         return apply_to_bundles(
-            cells, "target", lambda bundle: _fit_bundle(bundle, threshold), _SCHEMA, sizes.rows
+            probe_means(small), "target", lambda cells: _fit_bundle(cells, threshold), _SCHEMA, sizes
         )
 
-    if sizes.fit_in_memory:
-        effects = in_tasks(readings)
-    else:
-        large = oversized_groups(readings, "target")
-        large_cells = materialize(probe_means(readings.join(large, "target", "left_semi")))
-        effects = in_tasks(readings.join(large, "target", "left_anti")).unionByName(
-            _fit_distributed(NumberedMatrices.store(large_cells, ["probe"]), threshold)
-        )
+    def distributed(large: DataFrame) -> DataFrame:
+        matrices = LargeMatrices.store(materialize(probe_means(large)), "probe")
+        return _fit_distributed(matrices, threshold)
+
+    effects = sizes.route(readings, sizes.memory_limit, in_tasks, distributed)
     return effects.withColumnRenamed("target", level.column)
 
 
@@ -116,14 +105,15 @@ def _distributed_step(
     cells: DataFrame, axis: Axis, own: DataFrame, across: Axis, other: DataFrame, threshold: float
 ) -> DataFrame:
     """New effects of one axis, each with the `gain` of its step and the `loss` before it."""
-    cells = axis.attach(cells, own.select("target_id", axis.id, "effect"))
-    cells = across.attach(cells, other.select(across.id, F.col("effect").alias("other")))
+    cells = across.attach(cells, other.select(*across.keys, F.col("effect").alias("other")))
+    cells = axis.attach(cells, own.select(*axis.keys, "effect"))
     residual = F.col("value") - F.col("effect") - F.col("other")
     weight = threshold / F.greatest(F.abs(residual), F.lit(threshold))
     clipped = F.least(F.abs(residual), F.lit(threshold))
     pull, mass = F.sum(weight * residual), F.sum(weight)
     return materialize(
-        cells.groupBy("target_id", axis.id).agg(
+        cells.groupBy(*axis.keys).agg(
+            F.count("*").alias("n_cells"),
             (F.max("effect") + pull / mass).alias("effect"),
             (pull * pull / mass / 2).alias("gain"),
             F.sum(clipped * (F.abs(residual) - clipped / 2)).alias("loss"),
@@ -131,29 +121,29 @@ def _distributed_step(
     )
 
 
-def _fit_distributed(matrices: NumberedMatrices, threshold: float) -> DataFrame:
+def _fit_distributed(matrices: LargeMatrices, threshold: float) -> DataFrame:
     cells, rows, columns = matrices.cells, matrices.rows, matrices.columns
-    samples, probes = (axis.lines.withColumn("effect", F.lit(0.0)) for axis in (rows, columns))
-    # No log2 residual reaches the first limit, so the fit starts from plain means.
-    for limit in [1e6] + [threshold] * _DISTRIBUTED_STEPS:
-        probes = _distributed_step(cells, columns, probes, rows, samples, limit)
-        samples = _distributed_step(cells, rows, samples, columns, probes, limit)
-        moving = F.sum("gain") > _DISTRIBUTED_GAIN * (F.sum("loss") + _NEGLIGIBLE_LOSS)
-        targets = samples.union(probes).groupBy("target_id").agg(moving.alias("moving"))
-        if limit == threshold and targets.where("moving").isEmpty():
+    samples = matrices.names.withColumn("effect", F.lit(0.0))
+    probes = materialize(cells.groupBy(*columns.keys).agg(F.avg("value").alias("effect")))
+    moving = F.sum("gain") > _DISTRIBUTED_GAIN * (F.sum("loss") + _NEGLIGIBLE_LOSS)
+    for _ in range(_DISTRIBUTED_STEPS):
+        samples = _distributed_step(cells, rows, samples, columns, probes, threshold)
+        probes = _distributed_step(cells, columns, probes, rows, samples, threshold)
+        steps = samples.unionByName(probes, allowMissingColumns=True)
+        if steps.groupBy("target_id").agg(moving.alias("moving")).where("moving").isEmpty():
             break
 
-    centers = probes.groupBy("target_id").agg(F.avg("effect").alias("center"))
-    tables = (
-        axis.lines.join(effects, ["target_id", axis.id])
-        .join(centers, "target_id")
-        .select(
+    centers = lookup_table(probes.groupBy("target_id").agg(F.avg("effect").alias("center")))
+
+    def centered(named_effects: DataFrame, kind: str, sign: int) -> DataFrame:
+        return named_effects.join(centers, "target_id").select(
             "target",
             F.lit(kind).alias("kind"),
             F.col(kind).cast("string").alias("member"),
-            F.col("n_values").alias("n_cells"),
+            "n_cells",
             (F.col("effect") + sign * F.col("center")).alias("effect"),
         )
-        for kind, axis, effects, sign in (("sample", rows, samples, 1), ("probe", columns, probes, -1))
+
+    return centered(samples.join(matrices.names, rows.keys), "sample", 1).union(
+        centered(probes.join(matrices.targets, "target_id"), "probe", -1)
     )
-    return reduce(DataFrame.unionByName, tables)

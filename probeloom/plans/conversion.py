@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 _REJECTED = "_rejected"
 _NAMES_SCHEMA = "file_name string, output_name string"
 
+# A longer first line is no header, and these cannot be the names of stored columns.
+_MAX_HEADER_BYTES = 1024
+_RESERVED = {"", "output_name"}
+
 Columns = tuple[str, ...]
 
 
@@ -85,15 +89,13 @@ def _output_names(spark: SparkSession, file_names: Iterable[str]) -> dict[str, s
 
 def _usable_headers(lines: DataFrame, delimiter: Delimiter) -> dict[str, Columns]:
     """The column names of the files whose header has one distinct name for each field."""
-    names = F.col("names")
-    distinct = F.array_except(F.transform(names, lambda name: F.lower(name)), F.array(F.lit("")))
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", header_names(F.lit(delimiter.character)).alias("names"))
-        .where((F.size(names) == len(FIELDS)) & (F.size(distinct) == len(FIELDS)))
-        .where(~F.array_contains(distinct, "output_name"))
-    )
-    return {file_name: tuple(columns) for file_name, columns in headers.collect()}
+    names = header_names(F.lit(delimiter.character))
+    first_lines = lines.where((F.col("line_no") == 1) & (F.octet_length("line") <= _MAX_HEADER_BYTES))
+    return {
+        file_name: tuple(columns)
+        for file_name, columns in first_lines.select("file_name", names).collect()
+        if len(FIELDS) == len(columns) == len({name.lower() for name in columns} - _RESERVED)
+    }
 
 
 def _publish(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.text import base_name, portable_file_name, unique_file_name
 from probeloom.operators.background.correction import background_correct
-from probeloom.operators.ordering import arrange
+from probeloom.operators.ordering import distribute
 from probeloom.operators.sizing import sizes_from_counts
 from probeloom.plans.annotation import load_annotation
 from probeloom.schema import Level
@@ -53,15 +53,15 @@ def _write_text(
     text_format: TextFormat,
 ) -> None:
     """Correct the arrays listed as (cel_path, count, output_name), and publish their text."""
-    sizes = sizes_from_counts(arrays, "count")
+    sizes = sizes_from_counts(arrays, ["cel_path"], "count")
     log.info("correcting %d arrays into %s", sizes.groups, folder.root.path)
     with scratch_scope(folder.spark), folder.staging() as staged:
         if not sizes.groups:
             return
         names = sizes.broadcast(arrays.select("cel_path", "output_name"))
         corrected = background_correct(raw.join(names, "cel_path", "left_semi"), annotation, sizes)
-        rows = corrected.join(names, "cel_path").drop("cel_path")
-        ordered = arrange(rows, ["output_name"], ["probe"], sizes)
+        rows = distribute(corrected.join(names, "cel_path"), ["cel_path"], ["probe"], sizes)
+        ordered = rows.drop("cel_path").sortWithinPartitions("output_name", "probe")
         write_tab_text(ordered, staged.path, "output_name", text_format.compression)
 
 

@@ -100,7 +100,7 @@ class StoredRankTotals:
         with scratch_scope(self.tables.spark):
             lengths = corrected.groupBy("sample").agg(F.count("*").alias("n_rows"))
             arrivals = materialize(lengths.join(self.samples(), "sample", "left_anti"))
-            sizes = sizes_from_counts(arrivals, "n_rows")
+            sizes = sizes_from_counts(arrivals, ["sample"], "n_rows")
             if not sizes.groups:
                 return
             rows = corrected.join(sizes.broadcast(arrivals), "sample", "left_semi")

@@ -59,7 +59,8 @@ def check_completeness(raw: DataFrame, pmfeature: DataFrame) -> DataFrame:
 
 def intensity_box_plots(raw: DataFrame) -> DataFrame:
     """Quartiles, extremes, mean and deviation of each scan's log2 intensities."""
-    logs = distinct_readings(raw).select("cel_path", log2_or_null("intensity").alias("log"))
+    sizes = measure_groups(raw, ["cel_path"])
+    logs = distinct_readings(raw, sizes).select("cel_path", log2_or_null("intensity").alias("log"))
     figures = group_quantiles(
         logs,
         ["cel_path"],
@@ -69,7 +70,7 @@ def intensity_box_plots(raw: DataFrame) -> DataFrame:
         F.max("log").alias("maximum"),
         F.avg("log").alias("mean"),
         F.stddev_samp("log").alias("deviation"),
-        sizes=measure_groups(raw, ["cel_path"]),
+        sizes=sizes,
     )
     names = ("minimum", "q1", "median", "q3", "maximum", "mean", "deviation")
     return figures.select("cel_path", "n_values", *denoised(*names))
@@ -138,7 +139,6 @@ def detection_calls(raw: DataFrame, chip: Chip, significance: float = 0.05) -> D
         .select(*keys, ((1 + F.col("brighter")) / (1 + F.col("n_controls"))).alias("p"))
     )
     detected = F.count_if(F.col("p") <= significance).alias("n_detected")
-    calls = group_quantiles(
-        p_values, keys, "p", {"median_p": 0.5}, detected, sizes=sizes.narrowed(rows, keys)
-    )
+    set_sizes = sizes if sizes.fit_in_memory else measure_groups(rows.where(~is_control), keys)
+    calls = group_quantiles(p_values, keys, "p", {"median_p": 0.5}, detected, sizes=set_sizes)
     return calls.select(*keys, F.col("n_values").alias("n_probes"), "n_detected", "median_p")

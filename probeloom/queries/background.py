@@ -25,8 +25,9 @@ from probeloom.sources.tables import load_table, table_path
 def _parameters(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
     raw = load_table(spark, data_dir, "raw_intensities")
     annotation = lookup_table(build_annotation(Chip.load(spark, data_dir), "tc").select("probe"))
-    readings = annotate(distinct_readings(raw), annotation)
-    return estimate_background(readings, approximate, measure_groups(raw, ["cel_path"]))
+    sizes = measure_groups(raw, ["cel_path"])
+    readings = annotate(distinct_readings(raw, sizes), annotation)
+    return estimate_background(readings, approximate, sizes)
 
 
 def background_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeloom.functions.text import portable_file_name
 from probeloom.operators.flat_lines import (
     Delimiter,
     describe_files,
     is_comma_separated,
     rejected_lines,
 )
-from probeloom.operators.sizing import lookup_table
 from probeloom.plans.conversion import conversion_job, read_converted
 from probeloom.plans.workflows import text_to_normalized
 from probeloom.sources.scratch import scratch_path
@@ -18,25 +16,18 @@ from probeloom.sources.tables import load_table, write_table
 from probeloom.sources.text_files import write_lines
 
 
-def _restore_files(lines: DataFrame, folder: str) -> None:
-    write_lines(lines.withColumn("file_name", portable_file_name(F.col("file_name"))), folder)
-
-
-def _with_delivered_names(result: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_delivered_names(result: DataFrame, names: DataFrame) -> DataFrame:
     """Undo the renaming of files whose delivered name could not be stored as it was."""
-    delivered = lines.select(F.col("file_name").alias("delivered")).distinct()
-    names = lookup_table(delivered.withColumn("file_name", portable_file_name(F.col("delivered"))))
-    return result.join(names, "file_name").select(
-        F.col("delivered").alias("file_name"), *result.columns[1:]
-    )
+    stored = result.withColumnRenamed("file_name", "stored_name")
+    return stored.join(names, "stored_name").select(result.columns)
 
 
 def _convert(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
     spark = lines.sparkSession
     files, output = scratch_path(spark, "files"), scratch_path(spark, "converted")
-    _restore_files(lines, files)
+    names = write_lines(lines, files)
     conversion_job(spark, files, output, delimiter)
-    return _with_delivered_names(read_converted(spark, output), lines)
+    return _with_delivered_names(read_converted(spark, output), names)
 
 
 def _tab_separated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +53,18 @@ def convert_folder_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _tab_separated(spark, data_dir)
     files, output = scratch_path(spark, "files"), scratch_path(spark, "converted")
     early = F.col("file_name").endswith(".tsv")
-    _restore_files(lines.where(early), files)
+    names = write_lines(lines.where(early), files)
     conversion_job(spark, files, output)
-    _restore_files(lines.where(~early), files)
+    names = names.union(write_lines(lines.where(~early), files))
     actions = conversion_job(spark, files, output)
     counts = read_converted(spark, output).groupBy("file_name").agg(F.count("*").alias("n_rows"))
-    return _with_delivered_names(actions.join(counts, "file_name", "left").fillna(0), lines)
+    return _with_delivered_names(actions.join(counts, "file_name", "left").fillna(0), names)
 
 
 def flat_files_to_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore all files, then convert and normalize the tab-separated ones of cluster level."""
     files = scratch_path(spark, "files")
-    _restore_files(load_table(spark, data_dir, "flat_lines"), files)
+    write_lines(load_table(spark, data_dir, "flat_lines"), files)
     return text_to_normalized(spark, files, "tc", scratch_path(spark, "work"))
 
 

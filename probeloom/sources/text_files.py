@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probeloom.operators.ordering import arrange
+from probeloom.functions.text import portable_file_name
+from probeloom.operators.ordering import distribute
 from probeloom.operators.sizing import lookup_table, sizes_from_counts
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.session import map_concurrently
@@ -19,6 +20,7 @@ from probeloom.sources.tables import local_table
 
 _OUTPUT_PREFIX = "output_name="
 _HIDDEN_PREFIXES = ("_", ".")
+_MAX_NAME_BYTES = 256
 
 
 def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
@@ -54,6 +56,7 @@ def read_lines(spark: SparkSession, files: Mapping[str, Location]) -> DataFrame:
         text.select(
             "_metadata.file_path",
             "_metadata.file_block_start",
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
         )
@@ -65,39 +68,49 @@ def read_lines(spark: SparkSession, files: Mapping[str, Location]) -> DataFrame:
     names = [(name, file.name) for name, file in files.items()]
     so_far = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
     blocks = (
-        lines.groupBy("file_path", "file_block_start")
+        lines.groupBy("block", "file_path", "file_block_start")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .withColumn("stored_name", stored_name)
         .join(local_table(spark, "file_name string, stored_name string", names), "stored_name")
         .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_serial"))
-        .select("file_path", "file_block_start", "file_name", "shift")
+        .select("block", "file_name", "shift")
     )
-    return lines.join(lookup_table(blocks), ["file_path", "file_block_start"]).select(
+    return lines.join(lookup_table(blocks), "block").select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Restore a table of lines as UTF-8 files. Its names must be portable file names.
+def write_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Restore a table of lines as UTF-8 files, and return each `file_name` with its `stored_name`.
 
-    A file without line 1 gets an empty one, so that no data line is taken for its header.
+    The two differ only where a name cannot be a file name. A file without line 1 gets an empty
+    one, so that no data line is taken for its header.
     """
     spark, destination = lines.sparkSession, Location(lines.sparkSession, folder)
-    files = lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"), F.bool_or(F.col("line_no") == 1).alias("has_header")
+    files = materialize(
+        lines.groupBy("file_name")
+        .agg(F.count("*").alias("n_lines"), F.bool_or(F.col("line_no") == 1).alias("has_header"))
+        .withColumn("stored_name", portable_file_name(F.col("file_name")))
     )
     blank_headers = files.where(~F.col("has_header")).select("file_name", F.lit(1), F.lit(""))
     complete = lines.select("file_name", "line_no", "line").union(blank_headers)
-    ordered = arrange(complete, ["file_name"], ["line_no"], sizes_from_counts(files, "n_lines"))
+    sizes = sizes_from_counts(files, ["file_name"], "n_lines")
+    names = sizes.broadcast(files.select("file_name", "stored_name"), _MAX_NAME_BYTES)
+    ordered = (
+        distribute(complete.join(names, "file_name"), ["stored_name"], ["line_no"], sizes)
+        .sortWithinPartitions("stored_name", "line_no")
+        .select("stored_name", "line")
+    )
 
     with destination.temporary_folder("_staging") as staging:
         staged = staging / "files"
-        ordered.drop("line_no").write.partitionBy("file_name").text(staged.path, lineSep="\n")
+        ordered.write.partitionBy("stored_name").text(staged.path, lineSep="\n")
 
         def publish(partition: str) -> None:
-            name, parts = partition.removeprefix("file_name="), (staged / partition).glob("part-*")
+            name, parts = partition.removeprefix("stored_name="), (staged / partition).glob("part-*")
             is_plain_file = len(parts) == 1 and not name.endswith(".gz")
             written = staged / partition / parts[0] if is_plain_file else staged / partition
             written.move_to(destination / name)
 
-        map_concurrently(spark, publish, staged.glob("file_name=*"))
+        map_concurrently(spark, publish, staged.glob("stored_name=*"))
+    return names

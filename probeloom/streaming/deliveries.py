@@ -4,40 +4,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _BLOCK_BITS = 16
 _BLOCK_PROBES = 1 << _BLOCK_BITS
+_KEY = ["cel_path", "_block"]
 
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
-    """The first row of a stream for each (cel_path, probe); `intensity` passes unchanged.
+    """The first row of a stream for each (cel_path, probe). Only `intensity` may be null.
 
     A repeat can come at any time, so no watermark may expire the state. Instead the state is kept
     small: one bit per probe rather than one entry per reading. It is keyed by array and block of
-    probes, which also spreads a very long array over many tasks.
+    probes, which spreads a very long array over many tasks. Before the shuffle, copies are merged
+    and the readings of a block are packed into lists.
     """
     # pandas has one marker for null and NaN, so the difference travels in a column of its own.
     marked = readings.withColumns(
-        {"_block": F.shiftright("probe", _BLOCK_BITS), "_is_nan": F.isnan("intensity")}
+        {"_block": F.shiftright("probe", _BLOCK_BITS), "_is_null": F.isnull("intensity")}
     )
-    fresh = marked.groupBy("cel_path", "_block").applyInPandasWithState(
-        _unseen_rows, marked.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    lists = {name: kind for name, kind in marked.dtypes if name not in _KEY}
+    packet = ", ".join(
+        ["cel_path string, _block bigint", *(f"{name} array<{kind}>" for name, kind in lists.items())]
     )
-    intensity = F.when(F.col("_is_nan"), float("nan")).otherwise(F.col("intensity"))
-    return fresh.withColumn("intensity", intensity).select(readings.columns)
-
-
-def _unseen_rows(
-    _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    packed = state.get[0] if state.exists else bytes(_BLOCK_PROBES // 8)
-    seen = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
-    for chunk in chunks:
-        places, first_rows = np.unique(chunk["probe"].to_numpy() % _BLOCK_PROBES, return_index=True)
-        fresh_rows = first_rows[~seen[places]]
+    intensity = F.when(~F.col("_is_null"), F.coalesce("intensity", F.lit(float("nan"))))
+    return (
+        marked.mapInArrow(_pack, packet)
+        .groupBy(*_KEY)
+        .applyInPandasWithState(_unseen, packet, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .select("cel_path", F.inline(F.arrays_zip(*lists)))
+        .withColumn("intensity", intensity)
+        .select(readings.columns)
+    )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        lists = [name for name in batch.column_names if name not in _KEY]
+        packets = distinct.group_by(_KEY, use_threads=False).aggregate([(n, "list") for n in lists])
+        yield from packets.rename_columns([*_KEY, *lists]).to_batches()
+
+
+def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    bitmap = state.get[0] if state.exists else bytes(_BLOCK_PROBES // 8)
+    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
+    for packets in chunks:
+        rows = {name: np.concatenate(packets[name].tolist()) for name in packets.columns.drop(_KEY)}
+        places, first_rows = np.unique(rows["probe"] % _BLOCK_PROBES, return_index=True)
+        fresh = first_rows[~seen[places]]
         seen[places] = True
-        yield chunk.iloc[fresh_rows]
+        yield pd.DataFrame([dict(zip(_KEY, key)) | {name: rows[name][fresh] for name in rows}])
     state.update((np.packbits(seen).tobytes(),))

@@ -69,7 +69,8 @@ def _band(value: Column) -> Column:
 
 
 def _contribution(counts: DataFrame, sign: int) -> DataFrame:
-    sizes = sizes_from_counts(counts.groupBy("sample").agg(F.sum("count").alias("n")), "n")
+    lengths = counts.groupBy("sample").agg(F.sum("count").alias("length"))
+    sizes = sizes_from_counts(lengths, ["sample"], "length")
     value = F.col("intensity_value")
     return ranked_values(counts, sizes).select(
         "rank_no",

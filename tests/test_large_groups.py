@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from probeloom.operators.connectivity import connected_components
 from probeloom.operators.ordering import (
-    arrange,
+    distribute,
     expand_ranges,
     with_position,
     with_running_minima,
@@ -83,7 +83,7 @@ def test_a_group_with_a_third_of_the_rows_is_shared_by_tasks(spark, hot_value):
         "if(id % 3 = 0, -1, id % 100) as key", f"if(id % 3 = 0, {hot_value}, id) as x"
     )
     with settings(spark, {MAX_MEMORY_ROWS.key: 1000, MAX_SORT_ROWS.key: 5000}):
-        assert largest_share(arrange(rows, ["key"], ["x"], measure_groups(rows, ["key"]))) < 0.3
+        assert largest_share(distribute(rows, ["key"], ["x"], measure_groups(rows, ["key"]))) < 0.3
 
 
 def test_one_long_range_is_expanded_by_many_tasks(spark):
