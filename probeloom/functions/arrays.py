@@ -1,4 +1,4 @@
-"""From numbered rows to lists in which every value has its own fixed place."""
+"""Expressions that build lists."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def spread_entries(name: str, length: int, filler: float | None) -> Column:
 
     trailing_gap = F.array_repeat(fill, length - 1 - F.element_at(entries, -1)["index"])
     return F.concat(F.flatten(F.transform(entries, with_leading_gap)), trailing_gap)
+
+
+def even_fractions(first: int, last: int, denominator: int) -> Column:
+    """The constant list first/denominator, ..., last/denominator, built in one call to the JVM."""
+    return F.expr(f"array({', '.join(f'{k / denominator!r}D' for k in range(first, last + 1))})")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.functions.arrays import even_fractions
 from probeloom.functions.numeric import interpolate, is_finite
 from probeloom.operators.normalization.ranks import conform_corrected
 from probeloom.operators.sizing import sizes_from_counts
@@ -23,13 +24,9 @@ def _sketch(rows: DataFrame, fractions: Column) -> DataFrame:
     )
 
 
-def _fractions(first: int, last: int, denominator: int) -> Column:
-    return F.expr(f"array({', '.join(f'{k / denominator!r}D' for k in range(first, last + 1))})")
-
-
 def approximate_percentiles(corrected: DataFrame) -> DataFrame:
     """(sample, percent, n_values, intensity) for the percents 1 to 99 of the finite values."""
-    sketches = _sketch(corrected.where(is_finite("intensity_value")), _fractions(1, 99, 100))
+    sketches = _sketch(corrected.where(is_finite("intensity_value")), even_fractions(1, 99, 100))
     return sketches.select(
         "sample", "n_values", F.posexplode("knots").alias("index", "intensity")
     ).select("sample", (F.col("index") + 1).alias("percent"), "n_values", "intensity")
@@ -44,7 +41,7 @@ def approximate_normalize(corrected: DataFrame) -> DataFrame:
     rows, target = conform_corrected(corrected)
     rows = rows.select("sample", "probe", target, "intensity_value")
     rows = rows.where(is_finite("intensity_value"))
-    sketches = materialize(_sketch(rows, _fractions(0, _KNOTS - 1, _KNOTS - 1)))
+    sketches = materialize(_sketch(rows, even_fractions(0, _KNOTS - 1, _KNOTS - 1)))
     common = (
         sketches.select(F.posexplode("knots"))
         .groupBy("pos")

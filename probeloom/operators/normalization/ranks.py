@@ -41,6 +41,10 @@ def count_values(corrected: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def value_runs(counts: DataFrame, sizes: GroupSizes) -> DataFrame:
     """Give each counted value its `first_rank`, `last_rank` and `dense_rank` in its sample."""
+    if not sizes.sortable:
+        # A sample with very many rows often has few distinct values.
+        counts = materialize(counts)
+        sizes = measure_groups(counts, ["sample"])
     terms = {"last_rank": F.col("count"), "dense_rank": F.lit(1)}
     runs = with_running_sums(counts, ["sample"], ["intensity_value"], terms, sizes)
     return runs.withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)

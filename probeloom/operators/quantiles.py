@@ -1,74 +1,141 @@
-"""Exact medians and quantiles of groups of any size."""
+"""Exact medians and quantiles of groups of any size.
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+A group that fits in memory is gathered and sorted. A larger one is never sorted or shuffled:
+mergeable sketches close a bracket around each wanted rank, values outside it are only counted, and
+the few inside are gathered.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.functions.arrays import even_fractions
 from probeloom.functions.numeric import interpolate
-from probeloom.operators.ordering import with_position
-from probeloom.operators.sizing import GroupSizes, measure_groups
+from probeloom.operators.sizing import (
+    GroupSizes,
+    join_matching_nulls,
+    lookup_table,
+    measure_groups,
+)
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A sketch cuts a bracket into this many parts, and misplaces a cut by less than half a part. The
+# next bracket spans the wanted part and one more on each side, so it is at least this much smaller.
+_PARTS = 1000
+_SHRINKAGE = _PARTS // 8
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+@dataclass(frozen=True)
+class _Gathered:
+    """Aggregates over a whole group, for a quantile at `fraction`."""
+
+    value: Column
+    fraction: float
+
+    def _sorted(self) -> Column:
+        return F.sort_array(F.collect_list(self.value))
 
-class _SortedLists:
-    """Order statistics of groups that were measured to fit in memory."""
+    def _offset(self) -> Column:
+        return (F.count(self.value) - 1) * self.fraction
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], value: str, sizes: GroupSizes):
-        self.groups = frame.repartition(sizes.tasks, *keys).groupBy(*keys)
-        self._values = F.sort_array(F.collect_list(value))
+    def _at(self, index: Column) -> Column:
+        return F.get(self._sorted(), index.cast("int"))
 
-    def quantile(self, fraction: float) -> Column:
-        offset = (F.size(self._values) - 1) * fraction
-        below = F.floor(offset).cast("int")
-        lower, upper = F.get(self._values, below), F.get(self._values, below + 1)
-        return interpolate(lower, upper, offset - below)
+    def quantile(self) -> Column:
+        below = F.floor(self._offset())
+        return interpolate(self._at(below), self._at(below + 1), self._offset() - below)
 
     def distance_from_median(self) -> Column:
-        half = (F.size(self._values) / 2).cast("int")
-        lower = F.slice(self._values, 1, half)
-        upper = F.slice(self._values, F.size(self._values) - half + 1, half)
-        spans = F.zip_with(lower, upper, lambda low, high: high - low)
-        return F.aggregate(spans, F.lit(0.0), lambda total, span: total + span)
+        half = (F.count(self.value) / 2).cast("int")
+        ends = (F.slice(values, 1, half) for values in (self._sorted(), F.reverse(self._sorted())))
+        return _total(F.zip_with(*ends, lambda low, high: high - low))
 
 
-class _NumberedRows:
-    """Order statistics of larger groups, picked from rows that know their position."""
+@dataclass(frozen=True)
+class _Bracketed(_Gathered):
+    """The same for rows that carry the `low` and `high` end of a bracket around the quantile."""
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], value: str, sizes: GroupSizes):
-        marked = frame.withColumn("_absent", F.isnull(value))
-        large = sizes.beyond(sizes.memory_limit)
-        self.groups = with_position(marked, [*keys, "_absent"], [value], large).groupBy(*keys)
-        self._value = F.col(value)
+    low: Column
+    high: Column
 
-    def quantile(self, fraction: float) -> Column:
-        beyond = F.col("position") - 1 - F.floor((F.col("group_size") - 1) * fraction)
-        lower, upper = (F.max(F.when(beyond == step, self._value)) for step in (0, 1))
-        offset = (F.count(self._value) - 1) * fraction
-        return interpolate(lower, upper, offset - F.floor(offset))
+    def _inside(self) -> Column:
+        return F.when((self.value > self.low) & (self.value < self.high), self.value)
+
+    def _sorted(self) -> Column:
+        return F.sort_array(F.collect_list(self._inside()))
+
+    def _at(self, index: Column) -> Column:
+        index = index - F.count_if(self.value <= self.low)
+        inner = F.coalesce(F.get(self._sorted(), index.try_cast("int")), F.max(self.high))
+        return F.when(index < 0, F.max(self.low)).otherwise(inner)
+
+    def quantile(self) -> Column:
+        return F.when(F.count(self.value) > 0, super().quantile())
 
     def distance_from_median(self) -> Column:
-        side = F.signum(2 * F.col("position") - F.col("group_size") - 1)
-        return F.coalesce(F.sum(side * self._value), F.lit(0.0))
+        # With values measured from the low end, the upper half counts up and the lower half down.
+        n, n_low = F.count(self.value), F.count_if(self.value <= self.low)
+        n_high = n - n_low - F.size(self._sorted())
+        outside = F.sum(F.greatest(self.low - self.value, self.value - self.high, F.lit(0.0)))
+        inside = F.transform(
+            self._sorted(), lambda x, i: F.signum(2 * (n_low + i) + 1 - n) * (x - F.max(self.low))
+        )
+        return outside + _total(inside) + F.least(n_high, n - n_high) * F.max(self.high - self.low)
+
+    def narrowed(self) -> Column:
+        cuts = F.percentile_approx(self._inside(), even_fractions(0, _PARTS, _PARTS), 4 * _PARTS)
+        index = self._offset() - F.count_if(self.value <= self.low)
+        parts_per_value = F.try_divide(F.lit(_PARTS), F.count(self._inside()))
+        first = F.least(F.floor((index - 2) * parts_per_value) - 1, F.lit(_PARTS))
+        last = F.greatest(F.ceil((index + 3) * parts_per_value) + 1, F.lit(0))
+        return F.struct(
+            F.coalesce(F.get(cuts, first.try_cast("int")), F.max(self.low)).alias("low"),
+            F.coalesce(F.get(cuts, last.try_cast("int")), F.max(self.high)).alias("high"),
+        )
 
 
 def _aggregate(
     frame: DataFrame,
     keys: Sequence[str],
     value: str,
+    fractions: Iterable[float],
     sizes: GroupSizes | None,
-    figures: Callable[[_SortedLists | _NumberedRows], Sequence[Column]],
+    figures: Callable[[list[_Gathered]], Sequence[Column]],
 ) -> DataFrame:
     sizes = sizes or measure_groups(frame, keys)
+    names = {f"_bracket_{number}": fraction for number, fraction in enumerate(fractions)}
+    n_values = F.count(value).alias("n_values")
+
+    def gather(rows: DataFrame) -> DataFrame:
+        whole = [_Gathered(F.col(value), fraction) for fraction in names.values()]
+        return rows.repartition(sizes.tasks, *keys).groupBy(*keys).agg(n_values, *figures(whole))
+
+    def bracket(rows: DataFrame) -> DataFrame:
+        brackets = [
+            _Bracketed(F.col(value), fraction, F.col(f"{name}.low"), F.col(f"{name}.high"))
+            for name, fraction in names.items()
+        ]
+
+        def attach(source: DataFrame, ends: Iterable[Column]) -> DataFrame:
+            found = source.groupBy(*keys).agg(*(end.alias(name) for end, name in zip(ends, names)))
+            return join_matching_nulls(rows, lookup_table(found), keys, "inner")
 
-    def using(method: type, rows: DataFrame) -> DataFrame:
-        statistics = method(rows, keys, value, sizes)
-        return statistics.groups.agg(F.count(value).alias("n_values"), *figures(statistics))
+        extremes = F.struct(F.min(value).alias("low"), F.max(value).alias("high"))
+        marked, inside = attach(rows, [extremes] * len(names)), sizes.largest
+        while inside > sizes.memory_limit:
+            marked = attach(marked, (each.narrowed() for each in brackets))
+            inside //= _SHRINKAGE
+        return marked.groupBy(*keys).agg(n_values, *figures(brackets))
 
-    small, large = partial(using, _SortedLists), partial(using, _NumberedRows)
-    return sizes.route(frame, sizes.memory_limit, small, large)
+    source = frame if sizes.fit_in_memory else materialize(frame)
+    return sizes.route(source, sizes.memory_limit, gather, bracket)
 
 
 def group_quantiles(
@@ -84,10 +151,10 @@ def group_quantiles(
     Null values are skipped; a group that has only nulls gets null quantiles.
     """
 
-    def figures(statistics: _SortedLists | _NumberedRows) -> list[Column]:
-        return [*(statistics.quantile(p).alias(name) for name, p in fractions.items()), *others]
+    def figures(wanted: list[_Gathered]) -> list[Column]:
+        return [*(each.quantile().alias(name) for each, name in zip(wanted, fractions)), *others]
 
-    return _aggregate(frame, keys, value, sizes, figures)
+    return _aggregate(frame, keys, value, fractions.values(), sizes, figures)
 
 
 def group_medians(
@@ -95,11 +162,11 @@ def group_medians(
 ) -> DataFrame:
     """Per group: `n_values`, their `median`, and their summed `distance` from that median."""
 
-    def figures(statistics: _SortedLists | _NumberedRows) -> list[Column]:
-        median, distance = statistics.quantile(0.5), statistics.distance_from_median()
-        return [median.alias("median"), distance.alias("distance")]
+    def figures(wanted: list[_Gathered]) -> list[Column]:
+        (middle,) = wanted
+        return [middle.quantile().alias("median"), middle.distance_from_median().alias("distance")]
 
-    return _aggregate(frame, keys, value, sizes, figures)
+    return _aggregate(frame, keys, value, [0.5], sizes, figures)
 
 
 def with_median_removed(frame: DataFrame, key: str, value: str, result: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw scans: one array per `cel_path`, one reading per probe."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import base_name
@@ -19,9 +19,15 @@ def distinct_readings(raw: DataFrame, sizes: GroupSizes | None = None) -> DataFr
     shuffled by array instead, and later steps per array then need no shuffle of their own.
     """
     readings = raw.select("cel_path", "probe", "intensity")
-    if sizes and sizes.sortable:
-        readings = readings.repartition(sizes.tasks, "cel_path")
-    return readings.distinct()
+    if sizes is None or not sizes.sortable:
+        return readings.dropDuplicates(["cel_path", "probe"])
+    previous = F.lag("probe").over(Window.partitionBy("cel_path").orderBy("probe"))
+    return (
+        readings.repartition(sizes.tasks, "cel_path")
+        .withColumn("is_repeat", previous.eqNullSafe(F.col("probe")))
+        .where(~F.col("is_repeat"))
+        .drop("is_repeat")
+    )
 
 
 def first_scans(raw: DataFrame) -> DataFrame:

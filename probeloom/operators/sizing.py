@@ -61,8 +61,9 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
-    return min(max(1, busy, math.ceil(n_rows / _TASK_ROWS)), _MAX_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / _TASK_ROWS / cores)
+    return max(1, min(waves * cores, math.ceil(n_rows / _MIN_TASK_ROWS), _MAX_TASKS))
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -76,7 +77,8 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 class GroupSizes:
     """Upper bounds on a table's groups. They also hold after rows are filtered or merged.
 
-    `counts` has the key columns and the `count` of every group.
+    `counts` has the key columns and the `count` of every group. `smallest` is the bound of the
+    smallest group, and only serves to skip a plan that no group would take.
     """
 
     counts: DataFrame

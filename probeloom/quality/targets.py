@@ -106,5 +106,6 @@ def score_residuals(normalized: DataFrame, level: Level | str | None = None) ->
             "sample", "n_values", *denoised("residual_spread")
         )
     )
-    typical = group_medians(spreads, [], "residual_spread").select("median").scalar()
+    overall = group_medians(spreads.withColumn("all", F.lit(True)), ["all"], "residual_spread")
+    typical = overall.select("median").scalar()
     return spreads.withColumn("relative_spread", F.try_divide("residual_spread", typical))
