@@ -23,8 +23,12 @@ MISSING = ("", "NA", "NaN")
 REQUIRED_HEADERS = ("SAMPLE", "PROBE", "INTENSITY_VALUE")
 
 _PROBE = r"\A[0-9]{1,18}\z"
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+
+# A field is quoted or free of quotes. A line of them is rewritten with line feeds between the bare
+# fields, since no field can hold one.
+_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _CSV_LINE = r"\A" + ",".join([_CSV_FIELD] * len(FIELDS)) + r"\z"
+_BARE_FIELDS = "$1$2\n$3$4\n$5$6\n$7$8"
 
 
 class Delimiter(Enum):
@@ -33,10 +37,6 @@ class Delimiter(Enum):
     TAB = "tab"
     COMMA = "comma"
 
-    @property
-    def character(self) -> str:
-        return "\t" if self is Delimiter.TAB else ","
-
 
 def is_comma_separated() -> Column:
     """In a mixed delivery, only files named *.csv are comma-separated."""
@@ -48,41 +48,44 @@ def _text() -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(delimiter: Delimiter) -> Column:
+    """The fields of `line`. A line with misplaced quotes comes out as one single field."""
+    text = _text()
+    if delimiter is Delimiter.TAB:
+        return F.split(text, "\t", len(FIELDS) + 1)
+    bare = F.replace(F.regexp_replace(text, _CSV_LINE, _BARE_FIELDS), F.lit('""'), F.lit('"'))
+    plain = F.split(text, ",", len(FIELDS) + 1)
+    return F.when(text.contains('"'), F.split(bare, "\n")).otherwise(plain)
 
 
-def _split(text: Column, delimiter: Delimiter) -> Column:
-    """A line's fields; null if its quotes do not enclose exactly the expected fields."""
-    plain = F.split(text, delimiter.character, len(FIELDS) + 1)
-    if delimiter is Delimiter.TAB:
-        return plain
-    quoted = [_unquoted(F.regexp_extract(text, _CSV_LINE, i + 1)) for i in range(len(FIELDS))]
-    return F.when(~text.contains('"'), plain).when(text.rlike(_CSV_LINE), F.array(*quoted))
+def fault_of(fields: Column) -> Column:
+    """Why a line with these fields is no row of data, or null if it is one."""
+    _, probe, _, value = (F.get(fields, index) for index in range(len(FIELDS)))
+    return (
+        F.when(~F.array_size(fields).eqNullSafe(len(FIELDS)), "field_count")
+        .when(~probe.rlike(_PROBE), "bad_probe")
+        .when(~value.isin(*MISSING) & ~is_decimal(value), "bad_value")
+    )
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") != 1)
 
 
 def parse_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
-    """Data lines with their typed fields and, for a bad line, the `reason` to reject it.
+    """Lines that are not empty, with their typed fields and the `reason` to reject a bad one.
 
     Every line is judged on its own, so this also works on a stream.
     """
-    fields = F.col("fields")
-    sample, probe, target, value = (F.get(fields, index) for index in range(len(FIELDS)))
-    reason = (
-        F.when(fields.isNull() | (F.size(fields) != len(FIELDS)), "field_count")
-        .when(~probe.rlike(_PROBE), "bad_probe")
-        .when(~value.isin(*MISSING) & ~is_decimal(value), "bad_value")
-    )
-    typed = [
-        F.when(~field.isin(*MISSING), field).try_cast(kind).alias(name)
-        for field, name, kind in zip((sample, probe, target, value), FIELDS, FIELD_TYPES)
-    ]
+    typed = []
+    for index, (name, kind) in enumerate(zip(FIELDS, FIELD_TYPES)):
+        field = F.get("fields", index)
+        typed.append(F.when(~field.isin(*MISSING), field).try_cast(kind).alias(name))
     # Filters are not pushed through a generator, so each line is split once, not once per use.
     return (
-        lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r"))
-        .withColumn("fields", F.explode_outer(F.array(_split(_text(), delimiter))))
-        .select(*lines.columns, *typed, reason.alias("reason"))
+        lines.where(~F.col("line").isin("", "\r"))
+        .withColumn("fields", F.explode_outer(F.array(split_fields(delimiter))))
+        .select(*lines.columns, *typed, fault_of(F.col("fields")).alias("reason"))
     )
 
 
@@ -95,28 +98,20 @@ def bad_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
-    """`bad_lines`, with the reason 'repeated_header' for copies of the file's own header."""
+    """The bad lines of whole files, and with the reason 'repeated_header' copies of line 1."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", _text().alias("header"))
     reason = F.when(_text() == F.col("header"), "repeated_header").otherwise(F.col("reason"))
     return (
-        parse_lines(lines, delimiter)
+        parse_lines(without_headers(lines), delimiter)
         .join(lookup_table(headers), "file_name", "left")
         .select(*lines.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
 
 
-def header_names(separator: Column) -> Column:
-    """The names in a header line, each without one pair of enclosing quotes."""
-    names = F.split(_text(), separator)
-    return F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
-
-
-def target_headers(lines: DataFrame) -> DataFrame:
-    """(file_name, target_header): what each tab-separated file calls its target field."""
-    name = F.get(_split(_text(), Delimiter.TAB), FIELDS.index("target"))
-    headers = lines.where((F.col("line_no") == 1) & ~is_comma_separated())
-    return headers.select("file_name", name.alias("target_header"))
+def _header_name(field: Column) -> Column:
+    """A header in upper case, without one pair of enclosing quotes."""
+    return F.upper(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -124,7 +119,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
     separator = F.when(is_comma_separated(), ",").otherwise("\t")
     files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(header_names(separator), lambda x: F.upper(x)).alias("names")
+        "file_name", F.transform(F.split(_text(), separator), _header_name).alias("names")
     )
     names = F.coalesce("names", F.array())
     level = F.coalesce(*(F.when(F.array_contains(names, each.name), each.name) for each in Level))

@@ -30,10 +30,9 @@ def distinct_readings(raw: DataFrame, sizes: GroupSizes | None = None) -> DataFr
     )
 
 
-def first_scans(raw: DataFrame) -> DataFrame:
+def first_scans(arrays: DataFrame) -> DataFrame:
     """The smallest `cel_path` of each sample, for runs that take one scan per sample."""
-    paths = raw.select("cel_path").distinct()
-    return paths.groupBy(sample_name()).agg(F.min("cel_path").alias("cel_path")).select("cel_path")
+    return arrays.groupBy(sample_name()).agg(F.min("cel_path").alias("cel_path")).drop("sample")
 
 
 def newest_scans(raw: DataFrame) -> DataFrame:

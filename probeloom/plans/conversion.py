@@ -1,9 +1,14 @@
-"""Convert delimited text files to Snappy Parquet, one restartable output per file."""
+"""Convert delimited text files to Snappy Parquet, one restartable output per file.
+
+Files are read twice and never shuffled. The first pass finds headers and bad lines. The second
+writes the good lines, in one Spark job for all files that have the same header.
+"""
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,71 +19,57 @@ from probeloom.operators.flat_lines import (
     FIELDS,
     Delimiter,
     bad_lines,
+    fault_of,
     good_lines,
-    header_names,
+    split_fields,
+    without_headers,
 )
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.session import map_concurrently
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import scratch_scope
 from probeloom.sources.storage import Location
-from probeloom.sources.tables import local_table, run_stage, write_table
-from probeloom.sources.text_files import list_text_files, read_lines
+from probeloom.sources.tables import empty_parquet, local_table, run_stage, table_path, write_table
+from probeloom.sources.text_files import TextScan, list_text_files
 
 log = logging.getLogger(__name__)
 
-_REJECTED = "_rejected"
 _NAMES_SCHEMA = "file_name string, output_name string"
 
-# A longer first line is no header, and these cannot be the names of stored columns.
-_MAX_HEADER_BYTES = 1024
+# A longer field is no column name, and neither are these.
+_MAX_NAME_LENGTH = 200
 _RESERVED = {"", "output_name"}
 
-Columns = tuple[str, ...]
+Header = tuple[str, ...]
 
 
 def conversion_job(
-    spark: SparkSession, input_path: str, output_folder: str, delimiter: Delimiter | str = "tab"
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    delimiter: Delimiter | str = "tab",
+    accept: Callable[[str, Header], bool] = lambda file_name, header: True,
 ) -> DataFrame:
     """Convert one array file or a folder of them; files with a finished output are not read.
 
-    Returns (file_name, action) for every input, the action being 'converted' or 'skipped'.
+    Returns (file_name, action) for every input. The action is 'converted', 'skipped', or
+    'left_out' for a file that `accept` turns down by its name and header.
     """
     delimiter = Delimiter(delimiter)
     files = list_text_files(spark, input_path)
-    finished = set(OutputFolder(spark, output_folder).finished())
-    output_names = _output_names(spark, files)
+    folder = OutputFolder(spark, output_folder)
+    folder.root.make_folder()
+    finished, output_names = set(folder.finished()), _output_names(spark, files)
     pending = {name: file for name, file in files.items() if output_names[name] not in finished}
-    log.info("converting %d of %d files into %s", len(pending), len(files), output_folder)
-    Location(spark, output_folder).make_folder()
+    actions = dict.fromkeys(files, "skipped") | dict.fromkeys(pending, "left_out")
     if pending:
         with scratch_scope(spark):
-            convert_lines(read_lines(spark, pending), pending, output_folder, delimiter)
-    actions = [(name, "converted" if name in pending else "skipped") for name in files]
-    return local_table(spark, "file_name string, action string", actions)
-
-
-def convert_lines(
-    lines: DataFrame, file_names: Iterable[str], output_folder: str, delimiter: Delimiter
-) -> None:
-    """Publish the good lines of each named file under its header's column names.
-
-    Bad lines are set aside first, so a finished output implies that its rejects are stored. All
-    files with the same header are written by one Spark job, without a shuffle.
-    """
-    spark = lines.sparkSession
-    output_names = _output_names(spark, file_names)
-    lines = lines.join(local_table(spark, _NAMES_SCHEMA, list(output_names.items())), "file_name")
-    with OutputFolder(spark, f"{output_folder}/{_REJECTED}").staging() as staged:
-        bad_lines(lines, delimiter).write.parquet(staged.path, partitionBy="output_name")
-
-    headers = _usable_headers(lines, delimiter)
-    layouts: dict[Columns, dict[str, str]] = defaultdict(dict)
-    for file_name, output_name in output_names.items():
-        layouts[headers.get(file_name, FIELDS)][output_name] = file_name
-    folder = OutputFolder(spark, output_folder)
-    rows = good_lines(lines, delimiter).select(*FIELDS, "output_name")
-    map_concurrently(spark, lambda layout: _publish(rows, folder, *layout), layouts.items())
+            delivery = _Delivery(spark, pending, delimiter)
+            accepted = [name for name in pending if accept(name, delivery.headers.get(name, ()))]
+            log.info("converting %d of %d files into %s", len(accepted), len(files), output_folder)
+            delivery.convert({name: output_names[name] for name in accepted}, folder)
+        actions |= dict.fromkeys(accepted, "converted")
+    return local_table(spark, "file_name string, action string", list(actions.items()))
 
 
 def _output_names(spark: SparkSession, file_names: Iterable[str]) -> dict[str, str]:
@@ -87,32 +78,68 @@ def _output_names(spark: SparkSession, file_names: Iterable[str]) -> dict[str, s
     return dict(files.select("file_name", output_name).collect())
 
 
-def _usable_headers(lines: DataFrame, delimiter: Delimiter) -> dict[str, Columns]:
-    """The column names of the files whose header has one distinct name for each field."""
-    names = header_names(F.lit(delimiter.character))
-    first_lines = lines.where((F.col("line_no") == 1) & (F.octet_length("line") <= _MAX_HEADER_BYTES))
-    return {
-        file_name: tuple(columns)
-        for file_name, columns in first_lines.select("file_name", names).collect()
-        if len(FIELDS) == len(columns) == len({name.lower() for name in columns} - _RESERVED)
-    }
-
-
-def _publish(
-    rows: DataFrame, folder: OutputFolder, columns: Columns, sources: Mapping[str, str]
-) -> None:
-    receipts = {name: {"file_name": source, "columns": columns} for name, source in sources.items()}
-    wanted = local_table(folder.spark, "output_name string", [(name,) for name in sources])
-    table = rows.join(wanted, "output_name", "left_semi").select(*FIELDS, "output_name")
-    table = table.toDF(*columns, "output_name")
-    with folder.staging(receipts) as staged:
-        table.write.parquet(staged.path, partitionBy="output_name", compression="snappy")
-        expected = {folder.output(name).name for name in sources}
-        for without_rows in expected.difference(staged.glob("*")):
-            empty = local_table(folder.spark, _schema(columns))
-            empty.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-                (staged / without_rows).path, compression="snappy"
-            )
+class _Delivery:
+    """Files after the first pass. Like a folder listing, it holds one short entry per file."""
+
+    def __init__(self, spark: SparkSession, files: Mapping[str, Location], delimiter: Delimiter):
+        self._delimiter = delimiter
+        self._scan = TextScan(spark, files, fault_of(split_fields(delimiter)).isNotNull())
+        self.headers = self._first_lines(self._scan)
+        # A first line that looks like data can only be told from the others by its number.
+        self._lookalikes = {name: file for name, file in files.items() if name not in self.headers}
+        if self._lookalikes:
+            self._full_scan = TextScan(spark, self._lookalikes, F.lit(True))
+            self.headers |= self._first_lines(self._full_scan)
+
+    def _first_lines(self, scan: TextScan) -> dict[str, Header]:
+        names = F.transform(
+            F.coalesce(split_fields(self._delimiter), F.array()),
+            lambda name: F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(""),
+        )
+        first = scan.numbered_lines().where(F.col("line_no") == 1).select("file_name", names)
+        return {file_name: tuple(header) for file_name, header in first.collect()}
+
+    def _columns(self, file_name: str) -> Header:
+        """The file's header if that names every field distinctly, or else the standard names."""
+        header = self.headers.get(file_name, ())
+        distinct = {name.lower() for name in header} - _RESERVED
+        return header if len(header) == len(distinct) == len(FIELDS) else FIELDS
+
+    def _rows(self, file_names: Sequence[str]) -> DataFrame:
+        """The good lines of at least the named files."""
+        parts = []
+        if usual := [name for name in file_names if name not in self._lookalikes]:
+            parts.append(self._scan.all_lines(usual))
+        if len(usual) < len(file_names):
+            parts.append(without_headers(self._full_scan.numbered_lines()).drop("line_no"))
+        return good_lines(reduce(DataFrame.union, parts), self._delimiter)
+
+    def convert(self, outputs: Mapping[str, str], folder: OutputFolder) -> None:
+        """Publish the given output for each file, after setting its bad lines aside."""
+        spark = folder.spark
+        rejects = bad_lines(without_headers(self._scan.numbered_lines()), self._delimiter)
+        names = local_table(spark, _NAMES_SCHEMA, [*outputs.items()])
+        this_run = _quarantine(spark, folder.root.path).output(uuid4().hex)
+        rejects.join(names, "file_name", "left_semi").write.parquet(this_run.path)
+
+        layouts: dict[Header, dict[str, str]] = defaultdict(dict)
+        for file_name, output_name in outputs.items():
+            layouts[self._columns(file_name)][file_name] = output_name
+        map_concurrently(spark, lambda layout: self._publish(*layout, folder), layouts.items())
+
+    def _publish(self, columns: Header, outputs: Mapping[str, str], folder: OutputFolder) -> None:
+        table = (
+            self._rows([*outputs])
+            .join(local_table(folder.spark, _NAMES_SCHEMA, [*outputs.items()]), "file_name")
+            .select(*FIELDS, "output_name")
+            .toDF(*columns, "output_name")
+        )
+        receipts = {outputs[name]: {"file_name": name, "columns": columns} for name in outputs}
+        with folder.staging(receipts) as staged:
+            table.write.parquet(staged.path, partitionBy="output_name", compression="snappy")
+            expected = {folder.output(name).name for name in receipts}
+            for rowless in expected.difference(staged.glob("*")):
+                (staged / rowless / "part-00000.parquet").write_bytes(empty_parquet(_schema(columns)))
 
 
 def _schema(columns: Sequence[str]) -> str:
@@ -124,7 +151,7 @@ def read_converted(spark: SparkSession, output_folder: str) -> DataFrame:
     """All finished outputs as (file_name, sample, probe, target, intensity_value), by position."""
     folder = OutputFolder(spark, output_folder)
     receipts = folder.receipts()
-    layouts: dict[Columns, list[str]] = defaultdict(list, {FIELDS: []})
+    layouts: dict[Header, list[str]] = defaultdict(list, {FIELDS: []})
     for name, receipt in receipts.items():
         layouts[tuple(receipt["columns"])].append(name)
     tables = (
@@ -139,20 +166,32 @@ def read_converted(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
+def _quarantine(spark: SparkSession, output_folder: str) -> OutputFolder:
+    return OutputFolder(spark, f"{output_folder}/_rejected", "run")
+
+
 def read_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The lines that conversions into this folder have set aside, with their reason."""
-    folder = OutputFolder(spark, f"{output_folder}/{_REJECTED}")
-    return folder.read(f"{TABLE_SCHEMAS['flat_lines']}, reason string").drop("output_name")
+    """The lines that conversions into this folder have set aside, each once, with its reason."""
+    runs = _quarantine(spark, output_folder).read(f"{TABLE_SCHEMAS['flat_lines']}, reason string")
+    return runs.drop("run").distinct()
 
 
 def table_conversion_job(
-    spark: SparkSession, input_path: str, output_path: str, delimiter: Delimiter | str = "tab"
-) -> DataFrame:
-    """Convert any other delimited table, such as a sample sheet, inferring its column types."""
-    options = {"sep": Delimiter(delimiter).character, "nullValue": "NA", "escape": '"'}
+    spark: SparkSession, input_path: str, output_folder: str, delimiter: Delimiter | str = "tab"
+) -> dict[str, DataFrame]:
+    """Convert delimited tables of any layout, such as sample sheets, inferring column types.
+
+    Each file becomes `<name>.parquet` unless that is finished already. Returns them by file name.
+    """
+    separator = "\t" if Delimiter(delimiter) is Delimiter.TAB else ","
+    options = {"header": True, "inferSchema": True, "nullValue": "NA", "escape": '"'}
+    files = list_text_files(spark, input_path)
+
+    def convert(name: str) -> tuple[str, DataFrame]:
+        def write(path: str) -> None:
+            table = spark.read.csv(files[name].literal, sep=separator, mode="FAILFAST", **options)
+            write_table(table, path)
 
-    def convert(path: str) -> None:
-        table = spark.read.csv(input_path, header=True, inferSchema=True, mode="FAILFAST", **options)
-        write_table(table, path)
+        return name, run_stage(spark, table_path(output_folder, name), write)
 
-    return run_stage(spark, output_path, convert)
+    return dict(map_concurrently(spark, convert, files))

@@ -122,10 +122,11 @@ def corrected_parquet_job(
     level = Level(level)
     raw, annotation = read_table(spark, input_path), load_annotation(spark, annotation_folder, level)
     texts, tables = OutputFolder(spark, text_folder), OutputFolder(spark, parquet_folder)
+    annotated = raw.join(annotation, "probe", "left_semi").select("cel_path").distinct()
     arrays = materialize(
-        raw.join(annotation, "probe", "left_semi")
-        .groupBy("cel_path")
+        raw.groupBy("cel_path")
         .count()
+        .join(annotated, "cel_path")
         .groupBy(F.concat(_scan_stem(), F.lit(CORRECTED_SUFFIX)).alias("title"))
         .agg(F.min("cel_path").alias("cel_path"), F.min_by("count", "cel_path").alias("count"))
         .withColumn("output_name", portable_file_name(F.col("title")))

@@ -6,21 +6,18 @@ Calling a workflow again with the same folder keeps finished stages and redoes a
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from probeloom.operators.annotation import Chip
 from probeloom.operators.background.correction import background_correct
-from probeloom.operators.flat_lines import Delimiter, target_headers
 from probeloom.operators.normalization.exact import quantile_normalize
 from probeloom.operators.scans import first_scans
-from probeloom.operators.sizing import measure_groups
+from probeloom.operators.sizing import sizes_from_counts
 from probeloom.plans import normalization, summarization
 from probeloom.plans.annotation import annotation_job, load_annotation
-from probeloom.plans.conversion import convert_lines, read_converted
+from probeloom.plans.conversion import Header, conversion_job, read_converted
 from probeloom.schema import Level, upper_case_headers
 from probeloom.sources.scratch import materialize
-from probeloom.sources.tables import local_table, read_table, run_stage, table_path, write_table
-from probeloom.sources.text_files import list_text_files, read_lines
+from probeloom.sources.tables import read_table, run_stage, table_path, write_table
 
 
 def corrected_to_expression(spark: SparkSession, input_path: str, work_folder: str) -> DataFrame:
@@ -46,8 +43,9 @@ def scans_to_expression(
 
     def correct(path: str) -> None:
         raw = read_table(spark, input_path)
-        sizes = measure_groups(raw, ["cel_path"])
-        chosen = raw.join(sizes.broadcast(materialize(first_scans(raw))), "cel_path", "left_semi")
+        arrays = materialize(raw.groupBy("cel_path").count())
+        sizes = sizes_from_counts(arrays, ["cel_path"], "count")
+        chosen = raw.join(sizes.broadcast(first_scans(arrays)), "cel_path", "left_semi")
         corrected = background_correct(chosen, load_annotation(spark, work_folder, level), sizes)
         write_table(corrected.drop("cel_path"), path)
 
@@ -61,21 +59,19 @@ def text_to_normalized(
 ) -> DataFrame:
     """Convert the tab-separated files of one level in a mixed folder, and normalize them together.
 
-    The other files are listed in left_out.parquet with the target header that they have instead.
-    Rows without a sample or target are converted, but take no part in normalization.
+    The other files are listed in left_out.parquet. Rows without a sample or target are converted,
+    but take no part in normalization.
     """
     level = Level(level)
     converted_folder = f"{work_folder}/converted"
 
+    def has_level(file_name: str, header: Header) -> bool:
+        target = [name.lower() for name in header[2:3]]
+        return target == [level.column] and not file_name.endswith(".csv")
+
     def convert(report_path: str) -> None:
-        files = list_text_files(spark, input_folder)
-        lines = read_lines(spark, files)
-        listed = local_table(spark, "file_name string", [(name,) for name in files])
-        headers = materialize(listed.join(target_headers(lines), "file_name", "left"))
-        wanted = F.lower("target_header").eqNullSafe(level.column)
-        kept = [row.file_name for row in headers.where(wanted).select("file_name").collect()]
-        convert_lines(lines, kept, converted_folder, Delimiter.TAB)
-        write_table(headers.where(~wanted), report_path)
+        actions = conversion_job(spark, input_folder, converted_folder, accept=has_level)
+        write_table(actions.where("action = 'left_out'").select("file_name"), report_path)
 
     def normalize(path: str) -> None:
         rows = read_converted(spark, converted_folder).dropna(subset=["sample", "target"])

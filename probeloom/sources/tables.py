@@ -1,9 +1,11 @@
 """Parquet tables: the named inputs, stage outputs, and stages that survive a restart."""
 
+import io
 import logging
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +38,13 @@ def local_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_parquet(schema: str) -> bytes:
+    """A Parquet file without rows, which a partitioned Spark write does not produce."""
+    buffer = io.BytesIO()
+    pq.write_table(to_arrow_schema(StructType.fromDDL(schema)).empty_table(), buffer)
+    return buffer.getvalue()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output would be overwritten."""
     if Location(spark, path).exists():

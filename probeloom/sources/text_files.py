@@ -4,15 +4,14 @@ A file that is too long for one task is a folder of parts, which count as one fi
 their names. Files ending in .gz are decompressed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import portable_file_name
 from probeloom.operators.ordering import distribute
 from probeloom.operators.sizing import lookup_table, sizes_from_counts
-from probeloom.schema import TABLE_SCHEMAS
 from probeloom.session import map_concurrently
 from probeloom.sources.scratch import materialize
 from probeloom.sources.storage import Location
@@ -21,6 +20,8 @@ from probeloom.sources.tables import local_table
 _OUTPUT_PREFIX = "output_name="
 _HIDDEN_PREFIXES = ("_", ".")
 _MAX_NAME_BYTES = 256
+_BLOCK = ["file_path", "file_block_start"]
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
 def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
@@ -41,43 +42,51 @@ def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
     }
 
 
-def read_lines(spark: SparkSession, files: Mapping[str, Location]) -> DataFrame:
-    """Read files of one folder in parallel blocks and number their lines from 1.
+class TextScan:
+    """One parallel pass over files of one folder, which numbers the lines that meet a condition.
 
-    Only line feeds end a line. The lines are stored once with a serial number, and the sizes of
-    the earlier blocks of a file then turn that number into the line's own.
+    Spark reads a file in blocks and knows no line numbers. So the pass stores the wanted lines with
+    a serial number, and only counts the others. The sizes of a file's earlier blocks then turn a
+    serial number into a line number. Only line feeds end a line.
     """
-    if not files:
-        return local_table(spark, TABLE_SCHEMAS["flat_lines"])
-    text = spark.read.text(
-        [file.literal for file in files.values()], lineSep="\n", recursiveFileLookup=True
-    )
-    lines = materialize(
-        text.select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
+
+    def __init__(self, spark: SparkSession, files: Mapping[str, Location], wanted: Column):
+        self._spark, self._files = spark, files
+        self._tallies = materialize(
+            self._read(files)
+            .withColumn("serial", F.monotonically_increasing_id())
+            .groupBy(*_BLOCK, F.when(wanted, F.struct("serial", "line")).alias("kept"))
+            .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        )
+        depth = next(iter(files.values())).absolute_path.count("/")
+        segment = F.split(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""), "/")[depth]
+        names = [(name, file.name) for name, file in files.items()]
+        so_far = Window.partitionBy("file_name").orderBy(*_BLOCK)
+        self._blocks = lookup_table(
+            self._tallies.groupBy(*_BLOCK)
+            .agg(F.sum("n_lines").alias("n_lines"), F.max("last_serial").alias("last_serial"))
+            .withColumn("stored_name", F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))))
+            .join(local_table(spark, "file_name string, stored_name string", names), "stored_name")
+            .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_serial"))
+            .select(*_BLOCK, "file_name", "shift")
         )
-    )
 
-    depth = next(iter(files.values())).absolute_path.count("/")
-    segment = F.split(F.regexp_replace("file_path", r"\A[^/]*(?://[^/]*)?", ""), "/")[depth]
-    stored_name = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    names = [(name, file.name) for name, file in files.items()]
-    so_far = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
-    blocks = (
-        lines.groupBy("block", "file_path", "file_block_start")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .withColumn("stored_name", stored_name)
-        .join(local_table(spark, "file_name string, stored_name string", names), "stored_name")
-        .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_serial"))
-        .select("block", "file_name", "shift")
-    )
-    return lines.join(lookup_table(blocks), "block").select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [self._files[name].literal for name in names]
+        text = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        return text.select(*(f"_metadata.{key}" for key in _BLOCK), F.col("value").alias("line"))
+
+    def numbered_lines(self) -> DataFrame:
+        """(file_name, line_no, line) of the wanted lines, counted from 1."""
+        kept = self._tallies.where(F.isnotnull("kept")).join(self._blocks, _BLOCK)
+        line_no = F.col("kept.serial") + F.col("shift")
+        return kept.select("file_name", line_no.alias("line_no"), "kept.line")
+
+    def all_lines(self, names: Iterable[str]) -> DataFrame:
+        """(file_name, line) of every line of some of the files, read again without a shuffle."""
+        # Blocks may be cut differently this time, so lines are matched by path alone.
+        paths = self._blocks.where(F.col("file_block_start") == 0).select("file_path", "file_name")
+        return self._read(names).join(paths, "file_path").select("file_name", "line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from probeloom.operators.flat_lines import (
     bad_lines,
     good_lines,
     is_comma_separated,
+    without_headers,
 )
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.streaming.runner import append_to_table
@@ -27,7 +28,7 @@ class ConvertedLines:
         self._quarantine_path = f"{folder}/quarantine"
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        lines = lines.where(~is_comma_separated())
+        lines = without_headers(lines).where(~is_comma_separated())
         return [
             append_to_table(good_lines(lines, Delimiter.TAB), self._rows_path, interval),
             append_to_table(bad_lines(lines, Delimiter.TAB), self._quarantine_path, interval),

@@ -2,6 +2,7 @@ import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from probeloom.plans.conversion import (
     conversion_job,
@@ -10,7 +11,7 @@ from probeloom.plans.conversion import (
     table_conversion_job,
 )
 from probeloom.plans.workflows import text_to_normalized
-from probeloom.sources.text_files import list_text_files, read_lines
+from probeloom.sources.text_files import TextScan, list_text_files
 from tests.support import file_stamps, settings
 
 HEADER = "sample\tprobe\tprobeset\tintensity_value\n"
@@ -27,9 +28,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     lines = [f"line {number}\r" if number % 7 else "" for number in range(1, 3001)]
     folder = deliver(tmp_path, {"a b+[1]%20.tsv": "\n".join(lines), "c.gz": "one\ntwo\n"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        found = sorted(map(tuple, read_lines(spark, list_text_files(spark, folder)).collect()))
+        scan = TextScan(spark, list_text_files(spark, folder), ~F.col("line").contains("3"))
     expected = [("a b+[1]%20.tsv", number + 1, line) for number, line in enumerate(lines)]
-    assert found == [*expected, ("c.gz", 1, "one"), ("c.gz", 2, "two")]
+    expected += [("c.gz", 1, "one"), ("c.gz", 2, "two")]
+    assert sorted(scan.numbered_lines().collect()) == [row for row in expected if "3" not in row[2]]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3100}):
+        again = scan.all_lines(["a b+[1]%20.tsv", "c.gz"]).collect()
+    assert sorted(again) == sorted((name, line) for name, _, line in expected)
 
 
 def test_outputs_are_snappy_and_named_after_file_and_header(spark, tmp_path):
@@ -80,7 +85,8 @@ def test_unknown_delimiter_and_missing_input_are_errors(spark, tmp_path):
 
 def test_any_table_can_be_converted_with_inferred_types(spark, tmp_path):
     folder = deliver(tmp_path / "in", {"sheet.csv": 'name,age,dose\n"a ""b""",3,NA\nc,4,0.5\n'})
-    table = table_conversion_job(spark, folder, f"{tmp_path}/out", "comma")
+    table_conversion_job(spark, folder, f"{tmp_path}/out", "comma")
+    table = spark.read.parquet(f"{tmp_path}/out/sheet.csv.parquet")
     assert sorted(table.collect()) == [('a "b"', 3, None), ("c", 4, 0.5)]
 
 
@@ -88,4 +94,4 @@ def test_files_of_another_level_are_reported(spark, tmp_path):
     files = {"a": HEADER.upper() + "s\t1\tP\t2\n", "b": "sample\tprobe\tgene\tx\nt\t1\tG\t9\n"}
     normalized = text_to_normalized(spark, deliver(tmp_path / "in", files), "ps", f"{tmp_path}/work")
     assert normalized.collect() == [("s", 1, "P", 2.0)]
-    assert spark.read.parquet(f"{tmp_path}/work/left_out.parquet").collect() == [("b", "gene")]
+    assert spark.read.parquet(f"{tmp_path}/work/left_out.parquet").collect() == [("b",)]
