@@ -16,8 +16,10 @@ from probeloom.plans.conversion import conversion_job, table_conversion_job
 from probeloom.plans.correction import TextFormat, correction_job
 from probeloom.plans.decoding import decoding_job
 from probeloom.plans.workflows import corrected_to_expression, scans_to_expression
+from probeloom.queries import all_queries
 from probeloom.schema import Level
 from probeloom.session import start_session
+from probeloom.sources.tables import require_absent, write_table
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         corrected_to_expression(spark, args.input, args.output)
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made report or analysis on a folder of the standard tables, into Parquet."""
+    require_absent(spark, args.output)
+    write_table(all_queries()[args.name](spark, args.input), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="probeloom", description="Microarray preprocessing.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -114,6 +122,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("run", _run)
     option("--chip", help="folder with the chip's relations; then the input is raw readings")
     option("-a", "--level", default="tc", choices=levels, help="level for raw readings")
+
+    option = command("query", _query)
+    option("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 

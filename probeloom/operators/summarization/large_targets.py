@@ -28,7 +28,17 @@ class DistributedPolish:
         self._row_history, self._column_history, self._progress = {0: start}, {}, {}
         targets = start.groupBy("target_id").agg(F.lit(0.0).alias("previous_sum"))
         self._n_targets = targets.count()
-        self._iterate(targets)
+        # Kept in the layout of the row totals, cells are shuffled only for the column medians.
+        self._values = (
+            self._cells.where(F.isnotnull("value"))
+            .select(*dict.fromkeys(self._rows.keys + self._columns.keys), "value")
+            .repartition(self._rows.sizes.tasks, *self._rows.keys)
+            .persist()
+        )
+        try:
+            self._iterate(targets)
+        finally:
+            self._values.unpersist()
 
     def _per_target(self, numbers: DataFrame) -> DataFrame:
         return broadcast_numbers(numbers, self._n_targets)
@@ -58,9 +68,9 @@ class DistributedPolish:
 
     def _sweep(self, axis: Axis, across: Axis, totals: DataFrame, with_sums: bool) -> DataFrame:
         """New totals of one axis given those of the other, and maybe each line's residual sum."""
-        remainders = across.attach(
-            self._cells.where(F.isnotnull("value")), totals.select(*across.keys, "total")
-        ).select(*axis.keys, (F.col("value") - F.col("total")).alias("remainder"))
+        remainders = across.attach(self._values, totals.select(*across.keys, "total")).select(
+            *axis.keys, (F.col("value") - F.col("total")).alias("remainder")
+        )
         if self._options.resolution is None:
             medians = group_medians(remainders, axis.keys, "remainder", axis.sizes)
         else:

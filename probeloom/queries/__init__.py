@@ -4,3 +4,21 @@ The folder holds `<table>.parquet` for the tables in `probeloom.schema.TABLE_SCH
 run stores goes to a scratch folder of the application; call the jobs directly to keep it. Most
 runs have a plain SQL statement of their result in `sql/`, which the tests compare them with.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [each.name for each in pkgutil.iter_modules(__path__, f"{__name__}.") if not each.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

@@ -1,22 +1,13 @@
 """Every query that has a SQL statement must return exactly what DuckDB makes of it."""
 
-import inspect
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-import probeloom.queries
+from probeloom.queries import all_queries
 from probeloom.queries.sql import has_statement, statement
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, sql_rows
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(probeloom.queries.__path__, "probeloom.queries.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and not module.ispkg and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sorted(filter(has_statement, QUERIES)))
