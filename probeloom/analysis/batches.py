@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.samples import with_sample_facts
-from probeloom.operators.sizing import lookup_table
 from probeloom.sources.scratch import materialize
 
 _CLUSTER = "transcript_cluster"

@@ -1,12 +1,11 @@
 """A ridge-penalized logistic model that tells cases from controls by their expression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.analysis.vectors import SampleVectors
-from probeloom.operators.sizing import broadcast_if_small
+from probeloom.operators.joins import broadcast_if_small
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-8
@@ -25,9 +24,7 @@ def fit_classifier(expression: DataFrame, labels: DataFrame, penalty: float = 0.
     vectors. Weights and intercept are null unless both labels occur among the measured arrays.
     """
     vectors = SampleVectors.build(expression)
-    training = vectors.rows.join(labels, "sample").select(
-        array_to_vector(F.col("vector")).alias("features"), "label"
-    )
+    training = vectors.for_training().join(broadcast_if_small(labels), "sample")
     if training.select("label").distinct().count() < 2:
         unknown = F.lit(None).cast("double")
         features = vectors.features.select("transcript_cluster", "mean")

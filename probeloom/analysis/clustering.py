@@ -1,14 +1,13 @@
 """Groups of arrays with similar expression, found by k-means."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.analysis.vectors import SampleVectors
-from probeloom.operators.sizing import lookup_table
+from probeloom.operators.joins import lookup_table
 from probeloom.session import map_concurrently
 from probeloom.sources.tables import write_table
 
@@ -25,8 +24,9 @@ def _best_split(points: DataFrame, count: int, attempts: int) -> DataFrame:
 
     models = map_concurrently(points.sparkSession, attempt, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    numbers = np.cumsum(np.array(best.summary.clusterSizes) > 0) - 1
-    return best.transform(points).withColumn("group_no", F.lit(numbers.tolist())[F.col("prediction")])
+    occupied = [number for number, size in enumerate(best.summary.clusterSizes) if size]
+    group_no = F.array_position(F.lit(occupied), F.col("prediction")) - 1
+    return best.transform(points).withColumn("group_no", group_no.cast("int"))
 
 
 def group_arrays(
@@ -37,7 +37,7 @@ def group_arrays(
     There are fewer than `count` groups only if there are fewer distinct vectors.
     """
     vectors = SampleVectors.build(expression)
-    points = vectors.rows.withColumn("features", array_to_vector(F.col("vector")))
+    points = vectors.for_training()
     if vectors.n_samples > 1:
         members = _best_split(points, count, attempts)
     else:

@@ -18,7 +18,8 @@ from probeloom.analysis.vectors import as_lists, as_matrix
 from probeloom.functions.numeric import whole_quotient
 from probeloom.operators.connectivity import connected_components
 from probeloom.operators.expression import number_names
-from probeloom.operators.sizing import broadcast_if_small, measure_groups, task_count
+from probeloom.operators.groups import task_count
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize
 
@@ -86,7 +87,7 @@ def _tiles(values: DataFrame, nodes: DataFrame, height: int) -> DataFrame:
         )
     )
     return (
-        cells.repartition(measure_groups(values, []).tasks, "block", "band")
+        cells.repartition(task_count(spark, values.count()), "block", "band")
         .groupBy("block", "band")
         .applyInArrow(
             lambda tile: _pack_tile(tile, height), "block bigint, band bigint, tile array<double>"
@@ -133,13 +134,14 @@ def find_modules(
         .groupBy(*pair)
         .applyInArrow(condense, "node bigint, other bigint, n_links bigint")
     )
+    return _describe_modules(clusters, nodes, edges)
 
+
+def _describe_modules(clusters: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     members = connected_components(edges.select("node", "other"))
-    modules = (
-        members.groupBy("component")
-        .agg(F.count("*").alias("module_size"))
-        .join(nodes.select(F.col("node").alias("component"), F.col(_CLUSTER).alias("module")), "component")
-    )
+    titles = nodes.select(F.col("node").alias("component"), F.col(_CLUSTER).alias("module"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("module_size"))
+    modules = sizes.join(titles, "component")
     linked_clusters = (
         edges.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))

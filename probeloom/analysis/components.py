@@ -20,7 +20,9 @@ from probeloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-_EXTRA_DIRECTIONS = 29
+# More directions per pass mean fewer passes, within a budget of values for all of them together.
+_DIRECTIONS = 32
+_DIRECTION_VALUES = 4_000_000
 _KEPT_BLOCKS = 5
 _MAX_PASSES = 200
 
@@ -64,7 +66,7 @@ def principal_axes(vectors: SampleVectors, count: int, tolerance: float | None =
     if vectors.n_samples < 2:
         return Axes(np.empty(0), np.empty((length, 0)))
     tolerance = tolerance or 5e-5 / math.sqrt(vectors.n_samples)
-    width = count + _EXTRA_DIRECTIONS
+    width = max(count + 1, min(_DIRECTIONS, _DIRECTION_VALUES // length))
     basis = images = np.empty((length, 0))
     residuals = np.random.default_rng(0).standard_normal((length, width))
     for _ in range(_MAX_PASSES):
@@ -74,14 +76,15 @@ def principal_axes(vectors: SampleVectors, count: int, tolerance: float | None =
         variances, rotation = np.linalg.eigh(basis.T @ images)
         best = np.argsort(-variances)[: _KEPT_BLOCKS * width]
         complete = len(variances) == length
-        variances, basis, images = variances[best], basis @ rotation[:, best], images @ rotation[:, best]
+        variances, rotation = variances[best], rotation[:, best]
+        basis, images = basis @ rotation, images @ rotation
         residuals = (images - basis * variances)[:, :width]
-        wanted = min(count, np.count_nonzero(variances >= NEGLIGIBLE))
         errors = np.linalg.norm(residuals[:, :count], axis=0)
         if complete or (errors <= tolerance * variances[:count] + 1e-13 * variances[0]).all():
             break
     else:
         log.warning("principal axes stopped at relative errors %s", errors / variances[:count])
+    wanted = min(count, np.count_nonzero(variances >= NEGLIGIBLE))
     return Axes(variances[:wanted], basis[:, :wanted])
 
 

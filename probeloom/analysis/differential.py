@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.student import two_sided_p_value
+from probeloom.operators.groups import measure_groups
 from probeloom.operators.ordering import with_position, with_running_minima
 from probeloom.operators.samples import with_sample_facts
-from probeloom.operators.sizing import measure_groups
 from probeloom.sources.scratch import materialize
 
 _SMALLEST_P = 1e-300
@@ -14,7 +14,7 @@ _VARIANCE_DIGITS = 10
 
 
 def adjust_p_values(tests: DataFrame) -> DataFrame:
-    """Add the Benjamini-Hochberg `q_value` of each `p_value`, from a table that is cheap to read."""
+    """Add the Benjamini-Hochberg `q_value` of each `p_value` of a stored table."""
     sizes = measure_groups(tests, [])
     ranked = with_position(tests, [], ["p_value"], sizes)
     scaled = F.col("p_value") * F.col("group_size") / F.col("position")
@@ -74,5 +74,7 @@ def most_variable(expression: DataFrame, sample_sheet: DataFrame, count: int = 2
         .where("n_samples > 1")
         .withColumn("variance_rank", rank)
         .where(F.col("variance_rank") <= count)
-        .select("tissue", "variance_rank", "transcript_cluster", "n_samples", "mean_value", "variance")
+        .select(
+            "tissue", "variance_rank", "transcript_cluster", "n_samples", "mean_value", "variance"
+        )
     )

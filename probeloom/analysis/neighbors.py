@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from probeloom.analysis.components import principal_axes, with_scores
 from probeloom.analysis.vectors import SampleVectors, as_matrix
 from probeloom.functions.numeric import whole_quotient
+from probeloom.operators.groups import task_count
 from probeloom.operators.ordering import with_position, with_running_sums
-from probeloom.operators.sizing import measure_groups, task_count
 from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize
 
@@ -27,28 +27,33 @@ _DISTANCE_DIGITS = 10
 _SAME_PLACE = 1e-5
 
 
-def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """Each query's nearest other candidates. Products shortlist them; differences measure them."""
-    candidates = candidates.sort_by("sample")
-    names = candidates["sample"].to_pylist()
-    points, targets = as_matrix(queries["vector"]), as_matrix(candidates["vector"])
-    # Of many identical vectors only the first names can win, one of which may be the query's own.
+def _contenders(targets: np.ndarray, count: int) -> np.ndarray:
+    """Of many identical vectors only the first few can win, one of which may be the query."""
     copies: dict[bytes, list[int]] = {}
     for index, target in enumerate(targets):
         copies.setdefault(target.tobytes(), []).append(index)
-    usable = np.sort([index for group in copies.values() for index in group[: count + 1]])
-    targets = targets[usable]
+    return np.concatenate([indexes[: count + 1] for indexes in copies.values()])
+
 
+def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Each query's nearest other candidates. Products shortlist them; differences measure them."""
+    candidates = candidates.sort_by("sample")
+    candidates = candidates.take(_contenders(as_matrix(candidates["vector"]), count))
+    names, targets = candidates["sample"].to_numpy(), as_matrix(candidates["vector"])
+    points = as_matrix(queries["vector"])
     norms = np.einsum("ij,ij->i", targets, targets)
+    estimates = norms - 2 * points @ targets.T
+    last = min(count, len(targets) - 1)
+
     found = []
-    for sample, point, rough in zip(queries["sample"].to_pylist(), points, norms - 2 * points @ targets.T):
-        last = min(count, len(rough) - 1)
-        near = rough <= np.partition(rough, last)[last] + 1e-10 * (norms.max() + point @ point)
+    for sample, point, rough in zip(queries["sample"].to_pylist(), points, estimates):
+        bound = np.partition(rough, last)[last] + 1e-10 * (norms.max() + point @ point)
+        near = (rough <= bound) & (names != sample)
         distances = np.linalg.norm(targets[near] - point, axis=1).round(_DISTANCE_DIGITS)
-        ranked = sorted(zip(distances, usable[near]))
-        found += [(sample, names[i], distance) for distance, i in ranked if names[i] != sample][:count]
+        for distance, name in sorted(zip(distances, names[near]))[:count]:
+            found.append({"sample": sample, "neighbor": name, "distance": distance})
     schema = pa.schema({"sample": pa.string(), "neighbor": pa.string(), "distance": pa.float64()})
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+    return pa.Table.from_pylist(found, schema)
 
 
 def _block_size(vectors: SampleVectors, count: int) -> int:
@@ -85,10 +90,11 @@ def nearest_neighbors(expression: DataFrame, count: int = 3) -> DataFrame:
         .applyInArrow(lambda block: search(block, block), _SCHEMA)
     )
 
+    blocks_in_reach = F.sequence(block_of(F.col("first")), block_of(F.col("last")))
     visits = materialize(
         _reach(scores, nearby)
         .join(placed.drop("vector"), "sample")
-        .withColumn("block", F.explode(F.sequence(block_of(F.col("first")), block_of(F.col("last")))))
+        .withColumn("block", F.explode(blocks_in_reach))
         .where("block != home")
         .select("sample", "block", "home")
     )
@@ -119,7 +125,7 @@ def _reach(scores: DataFrame, nearby: DataFrame) -> DataFrame:
     events = marks.unionByName(scores.select("score"), allowMissingColumns=True)
     passed = {"passed": F.isnull("sample").cast("int")}
     return (
-        with_running_sums(events, [], ["score"], passed, measure_groups(events, []))
+        with_running_sums(events, [], ["score"], passed)
         .where(F.isnotnull("sample"))
         .groupBy("sample")
         .agg(F.min("passed").alias("first"), F.max("passed").alias("last"))

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import denoised
 from probeloom.operators.summarization.polish import summarize
-from probeloom.schema import Level
 
 
 def compare_levels(normalized: DataFrame) -> DataFrame:
     """Both expressions and their difference, for each cluster, probeset and sample that meet."""
-    clusters = summarize(normalized, Level.TRANSCRIPT_CLUSTER)
-    probesets = summarize(normalized, Level.PROBESET)
+    clusters = summarize(normalized, "tc").withColumnRenamed("value", "cluster_value")
+    probesets = summarize(normalized, "ps").withColumnRenamed("value", "probeset_value")
     keys = ["transcript_cluster", "probeset", "sample"]
     return (
         normalized.select(*keys)
         .distinct()
-        .join(clusters.withColumnRenamed("value", "cluster_value"), ["transcript_cluster", "sample"])
-        .join(probesets.withColumnRenamed("value", "probeset_value"), ["probeset", "sample"])
+        .join(clusters, ["transcript_cluster", "sample"])
+        .join(probesets, ["probeset", "sample"])
         .withColumn("splicing_index", F.col("probeset_value") - F.col("cluster_value"))
         .select(*keys, *denoised("cluster_value", "probeset_value", "splicing_index"))
     )

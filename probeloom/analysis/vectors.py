@@ -1,18 +1,23 @@
 """Arrays as vectors of centered expression, the input of all multivariate analyses."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.arrays import collect_entries, spread_entries
 from probeloom.operators.expression import number_names
-from probeloom.operators.sizing import broadcast_if_small, task_count
+from probeloom.operators.groups import task_count
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.settings import MAX_VECTOR_LENGTH
 from probeloom.sources.scratch import materialize
 
+_VALUES_PER_TRAINING_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class SampleVectors:
@@ -45,6 +50,11 @@ class SampleVectors:
         )
         return cls(rows, features, rows.count(), length)
 
+    def for_training(self) -> DataFrame:
+        """The rows with MLlib `features`, in partitions large enough for many short passes."""
+        tasks = math.ceil(self.n_samples * self.n_features / _VALUES_PER_TRAINING_TASK)
+        return self.rows.coalesce(max(tasks, 1)).withColumn("features", array_to_vector("vector"))
+
     def label_features(self, matrix: np.ndarray, index: str, value: str) -> DataFrame:
         """A model's matrix, one row per `index` and one column per feature, as a long table."""
         indexes, numbers = np.indices(matrix.shape, dtype=np.int32).reshape(2, -1)

@@ -89,8 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Callable, output: str | None = None) -> Callable:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        sub.add_argument("-i", "--input", required=True, help="file or folder to read")
-        sub.add_argument("-o", "--output", required=not output, default=output, help="where to write")
+        sub.add_argument("-i", "--input", required=True, help="input path")
+        sub.add_argument("-o", "--output", required=not output, default=output, help="output path")
         sub.add_argument("-v", "--verbose", action="store_true", help="log what each stage does")
         sub.set_defaults(job=job)
         return sub.add_argument
@@ -105,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("convert", _convert, ".")
     option("--delimiter", default="tab", choices=[each.value for each in Delimiter])
-    option("--any-columns", action="store_true", help="read one table of any layout, inferring types")
+    option("--any-columns", action="store_true", help="accept any layout, inferring types")
 
     option = command("normalize", _normalize, normalization.DEFAULT_OUTPUT)
     option("--ties", default="first", choices=TIE_METHODS, help="how equal intensities are ranked")

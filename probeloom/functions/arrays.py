@@ -16,7 +16,8 @@ def spread_entries(name: str, length: int, filler: float | None) -> Column:
 
     def with_leading_gap(entry: Column, number: Column) -> Column:
         previous = F.coalesce(F.get(entries, number - 1)["index"], F.lit(-1))
-        return F.concat(F.array_repeat(fill, entry["index"] - previous - 1), F.array(entry["value"]))
+        gap = F.array_repeat(fill, entry["index"] - previous - 1)
+        return F.concat(gap, F.array(entry["value"]))
 
     trailing_gap = F.array_repeat(fill, length - 1 - F.element_at(entries, -1)["index"])
     return F.concat(F.flatten(F.transform(entries, with_leading_gap)), trailing_gap)

@@ -7,8 +7,8 @@ from probeloom.functions.normal import positive_part_mean
 from probeloom.functions.numeric import is_finite
 from probeloom.operators.annotation import annotate
 from probeloom.operators.background.estimation import estimate_background
+from probeloom.operators.groups import GroupSizes, measure_groups
 from probeloom.operators.scans import distinct_readings, sample_name
-from probeloom.operators.sizing import GroupSizes, measure_groups
 from probeloom.schema import conform, infer_level
 
 

@@ -26,8 +26,9 @@ from probeloom.operators.background.density import (
     mode_of_counts,
     search_grid,
 )
+from probeloom.operators.groups import GroupSizes, measure_groups
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.quantiles import group_quantiles
-from probeloom.operators.sizing import GroupSizes, lookup_table, measure_groups
 from probeloom.sources.scratch import materialize
 
 _SCHEMA = "cel_path string, n_values bigint, peak double, mu double, sigma double, alpha double"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.normal import ROOT_TWO_PI, scaled_tail, scaled_tail_of_array
 from probeloom.functions.numeric import is_finite
-from probeloom.operators.sizing import sizes_from_counts
+from probeloom.operators.groups import sizes_from_counts
 from probeloom.sources.scratch import materialize
 
 MIN_DISTINCT_VALUES = 10
@@ -130,10 +130,13 @@ def _fit_bins(bins: pa.Table) -> pa.Table:
     mean = shares @ centers
     deviation = math.sqrt(shares @ ((centers - mean) ** 2 + widths**2))
     low_quantiles = centers[np.searchsorted(np.cumsum(shares), [0.05, 0.4]).clip(min=1)]
-    # The last two starts are the model's limits, pure signal and pure noise.
-    starts = [(quantile, quantile / 2, max(mean - quantile, mean / 4)) for quantile in low_quantiles]
-    starts += [(mean - 0.7 * deviation, 0.7 * deviation, 0.7 * deviation)]
-    starts += [(-5e-6 * mean, 1e-6 * mean, mean), (mean - deviation / 99, deviation, deviation / 99)]
+    # Starts are (mu, sigma, mean signal). The last two are near pure signal and pure noise.
+    starts = [
+        *((quantile, quantile / 2, max(mean - quantile, mean / 4)) for quantile in low_quantiles),
+        (mean - 0.7 * deviation, 0.7 * deviation, 0.7 * deviation),
+        (-5e-6 * mean, 1e-6 * mean, mean),
+        (mean - 0.01 * deviation, deviation, 0.01 * deviation),
+    ]
     with np.errstate(all="ignore"):
         peaks = [
             _climb(objective, np.array([mu, math.log(sigma), -math.log(signal)]))

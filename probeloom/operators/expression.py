@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from probeloom.functions.arrays import collect_entries, spread_entries
 from probeloom.functions.numeric import is_finite
 from probeloom.functions.text import parse_decimal
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.ordering import with_position
-from probeloom.operators.sizing import broadcast_if_small
 from probeloom.sources.scratch import materialize
 
 PAIR = ("transcript_cluster", "sample")

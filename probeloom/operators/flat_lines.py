@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import is_decimal
-from probeloom.operators.sizing import lookup_table
+from probeloom.operators.joins import lookup_table
 from probeloom.schema import Level
 
 FIELDS = ("sample", "probe", "target", "intensity_value")

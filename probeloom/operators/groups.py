@@ -1,16 +1,20 @@
-"""Measure groups and tables, so that plans rest on checked sizes rather than on assumptions."""
+"""Measure a table's groups, so that plans rest on checked sizes rather than on assumptions."""
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS, MAX_SORT_ROWS
-from probeloom.sources.scratch import materialize
+from probeloom.operators.joins import (
+    broadcast_within_limit,
+    join_matching_nulls,
+    lookup_table,
+    row_bytes,
+)
+from probeloom.settings import MAX_MEMORY_ROWS, MAX_SORT_ROWS
 
 # Tasks aim at this many rows. Fewer than the minimum are not worth a task of their own, and more
 # tasks than the maximum only load the scheduler.
@@ -18,47 +22,9 @@ _TASK_ROWS = 250_000
 _MIN_TASK_ROWS = 20_000
 _MAX_TASKS = 100_000
 
-_FIELD_BYTES = 8
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table of known size for broadcast. Beyond the limit it stays a shuffle join."""
-    return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else frame
-
-
-def broadcast_numbers(frame: DataFrame, n_rows: int) -> DataFrame:
-    """`broadcast_within_limit` for a table of numeric columns with at most `n_rows` rows."""
-    return broadcast_within_limit(frame, n_rows * _FIELD_BYTES * (len(frame.columns) + 1))
-
-
-def _row_bytes(frame: DataFrame) -> Column:
-    """Size in Spark's row format of a row of numbers, strings, lists of numbers and structs."""
-
-    def field_bytes(path: str, kind: DataType) -> str:
-        if isinstance(kind, StringType):
-            return f"{_FIELD_BYTES} + coalesce(octet_length({path}), 0)"
-        if isinstance(kind, ArrayType):
-            return f"{_FIELD_BYTES}L * (2 + coalesce(array_size({path}), 0))"
-        if isinstance(kind, StructType):
-            return " + ".join(field_bytes(f"{path}.`{f.name}`", f.dataType) for f in kind)
-        return str(_FIELD_BYTES)
-
-    fields = (field_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
-    return F.expr(" + ".join([f"{_FIELD_BYTES}L", *fields]))
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a table that is cheap to read, and mark it for broadcast if it is small enough."""
-    return broadcast_within_limit(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0)
-
-
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, so that its size is known before any shuffle."""
-    return broadcast_if_small(materialize(frame))
-
-
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
     cores = spark.sparkContext.defaultParallelism
@@ -66,13 +32,6 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(waves * cores, math.ceil(n_rows / _MIN_TASK_ROWS), _MAX_TASKS))
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Like a join on column names, except that a null key matches a null key."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
 @dataclass(frozen=True)
 class GroupSizes:
     """Upper bounds on a table's groups. They also hold after rows are filtered or merged.
@@ -120,7 +79,7 @@ class GroupSizes:
         """The bounds for a frame that holds only the groups of more than `limit` rows."""
         return replace(self, smallest=max(self.smallest, limit + 1))
 
-    def broadcast(self, per_group: DataFrame, value_bytes: int = 64) -> DataFrame:
+    def broadcast(self, per_group: DataFrame, value_bytes: int = 256) -> DataFrame:
         """`broadcast_within_limit` for a table with at most one row for each of these groups."""
         return broadcast_within_limit(per_group, self.key_bytes + self.groups * value_bytes)
 
@@ -134,14 +93,17 @@ class GroupSizes:
             oversized = self.counts.where(F.col("count") > limit).drop("count")
             self._large_keys[limit] = lookup_table(oversized)
         keys = self._large_keys[limit]
-        few, many = (join_matching_nulls(frame, keys, keys.columns, how) for how in ("anti", "semi"))
-        return small(few).unionByName(large(many))
+        usual_rows = join_matching_nulls(frame, keys, keys.columns, "left_anti")
+        hot_rows = join_matching_nulls(frame, keys, keys.columns, "left_semi")
+        return small(usual_rows).unionByName(large(hot_rows))
 
 
 def sizes_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> GroupSizes:
     """Group sizes from a table with one row per group."""
     counts = table.select(*keys, F.col(count).alias("count"))
-    totals = counts.agg(F.sum("count"), F.count("*"), F.min("count"), F.max("count"), F.sum(_row_bytes(counts)))
+    totals = counts.agg(
+        F.sum("count"), F.count("*"), F.min("count"), F.max("count"), F.sum(row_bytes(counts))
+    )
     return GroupSizes(counts, *(total or 0 for total in totals.first()))
 
 

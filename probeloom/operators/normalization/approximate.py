@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.arrays import even_fractions
 from probeloom.functions.numeric import interpolate, is_finite
+from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.normalization.ranks import conform_corrected
-from probeloom.operators.sizing import sizes_from_counts
 from probeloom.sources.scratch import materialize
 
 # A sketch misplaces a quantile by at most one part in this many of the array's length.

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import whole_quotient
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_numbers
 from probeloom.operators.normalization.ranks import (
     conform_corrected,
     count_values,
@@ -14,7 +16,6 @@ from probeloom.operators.normalization.ranks import (
     value_runs,
 )
 from probeloom.operators.ordering import with_position
-from probeloom.operators.sizing import broadcast_numbers, measure_groups
 
 TIE_METHODS = ("first", "dense", "average")
 

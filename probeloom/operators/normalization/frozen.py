@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import interpolate, is_finite
+from probeloom.operators.groups import sizes_from_counts
+from probeloom.operators.joins import broadcast_numbers
 from probeloom.operators.normalization.ranks import conform_corrected, rank_totals
 from probeloom.operators.ordering import expand_ranges, with_position
-from probeloom.operators.sizing import broadcast_numbers, sizes_from_counts
 
 
 def learn_distribution(corrected: DataFrame) -> DataFrame:

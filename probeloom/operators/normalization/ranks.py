@@ -9,13 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probeloom.operators.groups import GroupSizes, measure_groups
+from probeloom.operators.joins import broadcast_if_small, join_matching_nulls
 from probeloom.operators.ordering import expand_ranges, with_position, with_running_sums
-from probeloom.operators.sizing import (
-    GroupSizes,
-    broadcast_if_small,
-    join_matching_nulls,
-    measure_groups,
-)
 from probeloom.schema import conform, infer_level
 from probeloom.sources.scratch import materialize
 
@@ -95,14 +91,14 @@ def join_by_value(rows: DataFrame, runs: DataFrame, sizes: GroupSizes) -> DataFr
     """
     keys = ["sample", "intensity_value"]
     if sizes.sortable:
-        return join_matching_nulls(rows, runs, keys, "inner")
+        return join_matching_nulls(rows, runs, keys)
     salts = F.ceil(F.col("count") * _SALTS_PER_LIMIT / sizes.sort_limit)
     runs = materialize(runs.withColumn("_salts", salts))
     long_runs = broadcast_if_small(runs.where("_salts > 1").select(*keys, "_salts"))
-    salted = join_matching_nulls(rows.withColumn("_salt", F.spark_partition_id()), long_runs, keys, "left")
-    salted = salted.withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1)))
+    salt = F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
+    salted = join_matching_nulls(rows, long_runs, keys, "left").withColumn("_salt", salt)
     repeated = runs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return join_matching_nulls(salted, repeated, [*keys, "_salt"], "inner").drop("_salt", "_salts")
+    return join_matching_nulls(salted, repeated, [*keys, "_salt"]).drop("_salt", "_salts")
 
 
 def with_ranks(corrected: DataFrame) -> DataFrame:

@@ -12,13 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import whole_quotient
-from probeloom.operators.sizing import (
-    GroupSizes,
-    join_matching_nulls,
-    lookup_table,
-    measure_groups,
-    task_count,
-)
+from probeloom.operators.groups import GroupSizes, measure_groups, task_count
+from probeloom.operators.joins import join_matching_nulls, lookup_table
 from probeloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -26,9 +21,13 @@ Order = Sequence[Column | str]
 _RANGE_BLOCK = 4096
 
 
-def distribute(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
+def distribute(
+    frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes
+) -> DataFrame:
     """Partition rows by group. If one is hot, groups may span consecutive partitions, in order."""
-    return _by_group(frame, group, sizes) if sizes.sortable else _by_range(frame, group, order, sizes)
+    if sizes.sortable:
+        return _by_group(frame, group, sizes)
+    return _by_range(frame, group, order, sizes)
 
 
 def _by_group(frame: DataFrame, group: Sequence[str], sizes: GroupSizes) -> DataFrame:
@@ -79,7 +78,7 @@ def with_position(
                 F.sum("rows").over(window.rowsBetween(*everything)).alias("group_size"),
             )
         )
-        return join_matching_nulls(sliced, lookup_table(offsets), keys, "inner").select(
+        return join_matching_nulls(sliced, lookup_table(offsets), keys).select(
             *frame.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
         )
 
@@ -106,15 +105,17 @@ def _with_running(
 
     def in_slices(rows: DataFrame) -> DataFrame:
         sliced, keys = _slices(rows, group, order, sizes), [*group, "_slice"]
-        earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        by_slice = Window.partitionBy(*group).orderBy("_slice")
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             sliced.groupBy(*keys)
             .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
             .select(*keys, *(aggregate(F.col(n)).over(earlier).alias(f"_{n}") for n in terms))
         )
-        local = running(_by_group(sliced, keys, sizes), Window.partitionBy(*keys).orderBy("_serial"))
+        within_slice = Window.partitionBy(*keys).orderBy("_serial")
+        local = running(_by_group(sliced, keys, sizes), within_slice)
         totals = [F.coalesce(combine(F.col(n), F.col(f"_{n}")), F.col(n)).alias(n) for n in terms]
-        joined = join_matching_nulls(local, lookup_table(carried), keys, "inner")
+        joined = join_matching_nulls(local, lookup_table(carried), keys)
         return joined.select(*frame.columns, *totals)
 
     return sizes.route(frame, sizes.sort_limit, in_windows, in_slices)

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.arrays import even_fractions
 from probeloom.functions.numeric import interpolate
-from probeloom.operators.sizing import (
-    GroupSizes,
-    join_matching_nulls,
-    lookup_table,
-    measure_groups,
-)
+from probeloom.operators.groups import GroupSizes, measure_groups
+from probeloom.operators.joins import join_matching_nulls, lookup_table
+from probeloom.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

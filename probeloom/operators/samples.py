@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from probeloom.operators.sizing import broadcast_if_small
+from probeloom.operators.joins import broadcast_if_small
 
 
 def with_sample_facts(frame: DataFrame, sample_sheet: DataFrame, *facts: str) -> DataFrame:

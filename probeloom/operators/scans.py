@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import base_name
-from probeloom.operators.sizing import GroupSizes
+from probeloom.operators.groups import GroupSizes, measure_groups
 
 
 def sample_name() -> Column:
@@ -15,11 +15,12 @@ def sample_name() -> Column:
 def distinct_readings(raw: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Drop readings that were delivered twice.
 
-    Copies are merged before the shuffle. But if `sizes` show that no array is hot, rows are
-    shuffled by array instead, and later steps per array then need no shuffle of their own.
+    Rows are shuffled by array, so that later steps per array need no shuffle of their own. If an
+    array is hot, they are spread by probe as well, and copies are merged before the shuffle.
     """
+    sizes = sizes or measure_groups(raw, ["cel_path"])
     readings = raw.select("cel_path", "probe", "intensity")
-    if sizes is None or not sizes.sortable:
+    if not sizes.sortable:
         return readings.dropDuplicates(["cel_path", "probe"])
     previous = F.lag("probe").over(Window.partitionBy("cel_path").orderBy("probe"))
     return (

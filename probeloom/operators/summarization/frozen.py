@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.quantiles import group_medians
-from probeloom.operators.sizing import broadcast_if_small, measure_groups
 from probeloom.operators.summarization.matrix import log2_readings, probe_means
 from probeloom.operators.summarization.options import PolishOptions, PolishTable
 from probeloom.operators.summarization.polish import polish_readings

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.operators.joins import broadcast_if_small, broadcast_numbers
 from probeloom.operators.quantiles import group_medians
-from probeloom.operators.sizing import broadcast_if_small, broadcast_numbers
 from probeloom.operators.summarization.matrix import Axis, LargeMatrices
 from probeloom.operators.summarization.options import PolishOptions
 from probeloom.sources.scratch import materialize
@@ -160,7 +160,8 @@ class DistributedPolish:
 
     def targets(self) -> DataFrame:
         heights = self._names.groupBy("target_id", "target").agg(F.count("*").alias("n_samples"))
-        widths = self._columns.sizes.counts.groupBy("target_id").agg(F.count("*").alias("n_columns"))
+        columns = self._columns.sizes.counts
+        widths = columns.groupBy("target_id").agg(F.count("*").alias("n_columns"))
         return (
             self._outcomes()
             .join(heights, "target_id")

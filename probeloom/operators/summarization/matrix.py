@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import log2_or_null
-from probeloom.operators.ordering import with_position
-from probeloom.operators.sizing import (
-    GroupSizes,
+from probeloom.operators.groups import GroupSizes, measure_groups, sizes_from_counts
+from probeloom.operators.joins import (
     broadcast_if_small,
     broadcast_numbers,
     join_matching_nulls,
     lookup_table,
-    measure_groups,
-    sizes_from_counts,
 )
+from probeloom.operators.ordering import with_position
 from probeloom.schema import Level, find_column
 from probeloom.sources.scratch import materialize
 
@@ -97,12 +95,11 @@ class LargeMatrices:
         )
         lines = materialize(counted.withColumn("row_id", serial))
         targets = lookup_table(lines.groupBy("target").agg(F.min("row_id").alias("target_id")))
-        names = join_matching_nulls(lines, targets, ["target"], "inner")
+        names = join_matching_nulls(lines, targets, ["target"])
         rows = Axis(row, sizes_from_counts(lines, ["row_id"], "length"))
 
-        numbered = join_matching_nulls(
-            readings, broadcast_if_small(names.select(*pair, *row)), pair, "inner"
-        ).drop(*pair)
+        ids = broadcast_if_small(names.select(*pair, *row))
+        numbered = join_matching_nulls(readings, ids, pair).drop(*pair)
         family = ["probe"] if align == "probe" else []
         order = ["probe", F.asc_nulls_last("value")]
         cells = materialize(

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.sizing import apply_to_bundles, measure_groups
+from probeloom.operators.groups import apply_to_bundles, measure_groups
 from probeloom.operators.summarization.large_targets import DistributedPolish
 from probeloom.operators.summarization.matrix import log2_readings
 from probeloom.operators.summarization.options import PolishOptions, PolishTable

@@ -1,7 +1,8 @@
 """The additive sample-plus-probe model of each target, fitted with Huber's loss.
 
-Sample and probe effects take turns in moving by the weighted mean of their residuals. Such a step
-never raises the loss, and it needs only sums, which Spark combines before it shuffles.
+Sample and probe effects take turns in making a Newton step. A step is held below twice the weighted
+mean of the residuals, so it never raises the loss. It needs only sums, which Spark combines before
+it shuffles.
 """
 
 import numpy as np
@@ -9,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.sizing import apply_to_bundles, lookup_table, measure_groups
+from probeloom.operators.groups import apply_to_bundles, measure_groups
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.summarization.matrix import Axis, LargeMatrices, log2_readings, probe_means
 from probeloom.operators.summarization.small_targets import encode, pair_codes
 from probeloom.schema import Level, resolve_level
@@ -23,6 +25,8 @@ _TASK_GAIN, _TASK_STEPS = 1e-10, 20_000
 _DISTRIBUTED_GAIN, _DISTRIBUTED_STEPS = 1e-6, 500
 _NEGLIGIBLE_LOSS = 1e-4
 
+_MAX_STRIDE = 1.8
+
 
 def fit_robust_model(
     normalized: DataFrame, level: Level | str | None = None, threshold: float = 0.25
@@ -37,8 +41,9 @@ def fit_robust_model(
     sizes = measure_groups(readings, ["target"])
 
     def in_tasks(small: DataFrame) -> DataFrame:
+        present = small.where(F.isnotnull("value"))
         return apply_to_bundles(
-            probe_means(small), "target", lambda cells: _fit_bundle(cells, threshold), _SCHEMA, sizes
+            present, "target", lambda bundle: _fit_bundle(bundle, threshold), _SCHEMA, sizes
         )
 
     def distributed(large: DataFrame) -> DataFrame:
@@ -62,10 +67,13 @@ class _Members:
         self.effects = np.zeros(len(self.n_cells))
 
     def step(self, residuals: np.ndarray, threshold: float) -> np.ndarray:
-        """Move the effects, update the residuals, and return each target's assured gain."""
+        """Move the effects, update the residuals, and return each target's estimated gain."""
         weights = threshold / np.maximum(np.abs(residuals), threshold)
         pull = np.bincount(self.of_cell, weights * residuals, len(self.effects))
-        mass = np.bincount(self.of_cell, weights, len(self.effects))
+        mass = np.maximum(
+            np.bincount(self.of_cell, weights == 1, len(self.effects)),
+            np.bincount(self.of_cell, weights, len(self.effects)) / _MAX_STRIDE,
+        )
         steps = np.divide(pull, mass, out=np.zeros(len(mass)), where=mass > 0)
         self.effects += steps
         residuals -= steps[self.of_cell]
@@ -83,10 +91,12 @@ class _Members:
         )
 
 
-def _fit_bundle(cells: pa.Table, threshold: float) -> pa.Table:
+def _fit_bundle(readings: pa.Table, threshold: float) -> pa.Table:
+    repeats = readings.group_by(["target", "sample", "probe"], use_threads=False)
+    cells = repeats.aggregate([("value", "mean")])
     target, names = encode(cells["target"])
     samples, probes = _Members(cells, "sample", target), _Members(cells, "probe", target)
-    residuals = cells["value"].to_numpy().copy()
+    residuals = cells["value_mean"].to_numpy().copy()
     for _ in range(_TASK_STEPS):
         gains = probes.step(residuals, threshold) + samples.step(residuals, threshold)
         clipped = np.minimum(np.abs(residuals), threshold)
@@ -110,7 +120,8 @@ def _distributed_step(
     residual = F.col("value") - F.col("effect") - F.col("other")
     weight = threshold / F.greatest(F.abs(residual), F.lit(threshold))
     clipped = F.least(F.abs(residual), F.lit(threshold))
-    pull, mass = F.sum(weight * residual), F.sum(weight)
+    pull = F.sum(weight * residual)
+    mass = F.greatest(F.count_if(weight == 1), F.sum(weight) / _MAX_STRIDE)
     return materialize(
         cells.groupBy(*axis.keys).agg(
             F.count("*").alias("n_cells"),

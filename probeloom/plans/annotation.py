@@ -1,11 +1,12 @@
 """Build a chip's annotation once and store it for every later run."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.operators.annotation import Chip, build_annotation
-from probeloom.operators.sizing import broadcast_if_small
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.schema import Level, conform
 from probeloom.session import map_concurrently
 from probeloom.sources.tables import read_table, run_stage, table_path, write_table
@@ -24,7 +25,7 @@ def annotation_job(
 
     def store(level: Level) -> tuple[Level, DataFrame]:
         path = table_path(output_folder, ANNOTATION_TABLES[level])
-        return level, run_stage(spark, path, lambda to: write_table(build_annotation(chip, level), to))
+        return level, run_stage(spark, path, partial(write_table, build_annotation(chip, level)))
 
     return dict(map_concurrently(spark, store, levels))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.operators.expression import PAIR, finite_value, value_status, wide_matrix
-from probeloom.operators.sizing import task_count
+from probeloom.operators.groups import task_count
 from probeloom.session import map_concurrently
 from probeloom.sources.scratch import materialize
 from probeloom.sources.tab_text import NULL_TEXT, text_field
@@ -17,7 +17,8 @@ def typing_job(archive: DataFrame, typed_path: str, quarantine_path: str) -> lis
     Repeated rows count once. Returns both tables as stored.
     """
     judged = archive.withColumn("status", value_status())
-    typed = judged.where("status = 'ok'").select(*PAIR, "released_at", finite_value().alias("value"))
+    number = finite_value().alias("value")
+    typed = judged.where("status = 'ok'").select(*PAIR, "released_at", number)
     others = judged.where("status != 'ok'").select(
         *PAIR, "released_at", F.col("value").alias("text"), "status"
     )
@@ -38,10 +39,9 @@ def matrix_export_job(expression: DataFrame, output_folder: str) -> DataFrame:
     rows = materialize(matrix.rows)
 
     samples = F.sort_array(F.collect_list(F.struct("column_no", "sample")))["sample"]
-    header = matrix.columns.agg(
-        F.lit(None).cast("string").alias("transcript_cluster"),
-        F.concat_ws("\t", F.lit("transcript_cluster"), F.transform(samples, text_field)).alias("line"),
-    )
+    titles = F.concat_ws("\t", F.lit("transcript_cluster"), F.transform(samples, text_field))
+    sorts_first = F.lit(None).cast("string")
+    header = matrix.columns.agg(sorts_first.alias("transcript_cluster"), titles.alias("line"))
     numbers = F.array_join(F.col("sample_values").cast("array<string>"), "\t", NULL_TEXT)
     body = rows.select(
         "transcript_cluster", F.concat_ws("\t", text_field(F.col("transcript_cluster")), numbers)

@@ -139,7 +139,8 @@ class _Delivery:
             table.write.parquet(staged.path, partitionBy="output_name", compression="snappy")
             expected = {folder.output(name).name for name in receipts}
             for rowless in expected.difference(staged.glob("*")):
-                (staged / rowless / "part-00000.parquet").write_bytes(empty_parquet(_schema(columns)))
+                part = staged / rowless / "part-00000.parquet"
+                part.write_bytes(empty_parquet(_schema(columns)))
 
 
 def _schema(columns: Sequence[str]) -> str:

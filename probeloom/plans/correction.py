@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.text import base_name, portable_file_name, unique_file_name
 from probeloom.operators.background.correction import background_correct
+from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.ordering import distribute
-from probeloom.operators.sizing import sizes_from_counts
 from probeloom.plans.annotation import load_annotation
 from probeloom.schema import Level
 from probeloom.sources.outputs import OutputFolder
@@ -120,7 +120,8 @@ def corrected_parquet_job(
     annotated readings counts, so that no sample enters normalization twice.
     """
     level = Level(level)
-    raw, annotation = read_table(spark, input_path), load_annotation(spark, annotation_folder, level)
+    raw = read_table(spark, input_path)
+    annotation = load_annotation(spark, annotation_folder, level)
     texts, tables = OutputFolder(spark, text_folder), OutputFolder(spark, parquet_folder)
     annotated = raw.join(annotation, "probe", "left_semi").select("cel_path").distinct()
     arrays = materialize(

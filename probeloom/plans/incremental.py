@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.operators.expression import PAIR, latest_releases, typed_releases
+from probeloom.operators.groups import sizes_from_counts
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.normalization.ranks import rank_totals
 from probeloom.operators.scans import distinct_readings, newest_scans, sample_name
-from probeloom.operators.sizing import lookup_table, sizes_from_counts
 from probeloom.sources.revisions import RevisedTables
 from probeloom.sources.scratch import materialize, scratch_scope
 

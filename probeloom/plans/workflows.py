@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.operators.annotation import Chip
 from probeloom.operators.background.correction import background_correct
+from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.normalization.exact import quantile_normalize
 from probeloom.operators.scans import first_scans
-from probeloom.operators.sizing import sizes_from_counts
 from probeloom.plans import normalization, summarization
 from probeloom.plans.annotation import annotation_job, load_annotation
 from probeloom.plans.conversion import Header, conversion_job, read_converted

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import denoised, has_logarithm, is_finite
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_numbers, lookup_table
 from probeloom.operators.normalization.ranks import (
     conform_corrected,
     count_values,
@@ -11,7 +13,6 @@ from probeloom.operators.normalization.ranks import (
     ranked_values,
 )
 from probeloom.operators.quantiles import QUARTILES, group_quantiles, with_median_removed
-from probeloom.operators.sizing import broadcast_numbers, lookup_table, measure_groups
 from probeloom.schema import infer_level
 from probeloom.sources.scratch import materialize
 
@@ -125,7 +126,8 @@ def compare_with_median_array(corrected: DataFrame) -> DataFrame:
     return (
         group_quantiles(points, ["sample"], "m", QUARTILES, slope, sizes=sizes)
         .withColumns({"m_median": F.col("median"), "m_iqr": F.col("q3") - F.col("q1")})
-        .select("sample", F.col("n_values").alias("n_probes"), *denoised("m_median", "m_iqr", "slope"))
+        .withColumnRenamed("n_values", "n_probes")
+        .select("sample", "n_probes", *denoised("m_median", "m_iqr", "slope"))
     )
 
 

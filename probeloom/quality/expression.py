@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import denoised
 from probeloom.operators.expression import typed_releases
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.ordering import with_position
 from probeloom.operators.quantiles import QUARTILES, group_quantiles, with_median_removed
-from probeloom.operators.sizing import broadcast_if_small, measure_groups
 from probeloom.sources.scratch import materialize
 
 

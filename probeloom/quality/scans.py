@@ -1,6 +1,6 @@
 """Checks of raw scans, before any correction. Repeated readings count once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import (
@@ -12,6 +12,8 @@ from probeloom.functions.numeric import (
     log2_or_null,
 )
 from probeloom.operators.annotation import Chip, perfect_match_probes, probes_of_set_type
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.ordering import with_running_sums
 from probeloom.operators.quantiles import (
     QUARTILES,
@@ -20,41 +22,51 @@ from probeloom.operators.quantiles import (
     with_median_removed,
 )
 from probeloom.operators.scans import distinct_readings
-from probeloom.operators.sizing import lookup_table, measure_groups
 from probeloom.sources.scratch import materialize
 
 
+def _probe_bits(probe: str, condition: Column | None = None) -> Column:
+    """Aggregate the probes of one word, 64 neighbouring numbers, into one bit each."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(probe, F.lit(64)).cast("int"))
+    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+
+
 def check_completeness(raw: DataFrame, pmfeature: DataFrame) -> DataFrame:
     """Count each scan's missing, unreadable, saturated and twice-delivered cells.
 
-    A probe is expected if the chip lists it and at least one scan has it.
+    A probe is expected if the chip lists it and at least one scan has it. Sets of probes are
+    bitmaps, so distinct counts need a shuffle of only one row per 64 probes.
     """
-    listed = lookup_table(perfect_match_probes(pmfeature).withColumn("expected", F.lit(True)))
-    n_expected = raw.select("probe").distinct().join(listed, "probe").agg(F.count("*")).scalar()
-    expected = F.isnotnull("expected")
-    scans = (
-        raw.groupBy("cel_path", "probe", "intensity")
-        .count()
-        .join(listed, "probe", "left")
+    words = materialize(
+        raw.groupBy("cel_path", F.shiftright("probe", 6).alias("word")).agg(
+            F.count("*").alias("n_rows"),
+            _probe_bits("probe").alias("cells"),
+            _probe_bits("probe", is_unreadable("intensity")).alias("unreadable"),
+            _probe_bits("probe", is_saturated("intensity")).alias("saturated"),
+        )
+    )
+    listed = pmfeature.groupBy(F.shiftright("fid", 6).alias("word")).agg(
+        _probe_bits("fid").alias("listed")
+    )
+
+    def n_listed(bits: str) -> Column:
+        return F.sum(F.bit_count(F.col(bits).bitwiseAND(F.coalesce("listed", F.lit(0)))))
+
+    anywhere = words.groupBy("word").agg(F.bit_or("cells").alias("cells"))
+    n_expected = anywhere.join(listed, "word", "left").agg(n_listed("cells")).scalar()
+    n_cells = F.sum(F.bit_count("cells"))
+    return (
+        words.join(listed, "word", "left")
         .groupBy("cel_path")
         .agg(
-            F.count("*").alias("n_cells"),
-            (F.sum("count") - F.count("*")).alias("n_repeats"),
-            F.count_if(~expected).alias("n_unannotated"),
-            F.count_if(expected).alias("n_present"),
-            F.count_if(expected & is_unreadable("intensity")).alias("n_unreadable"),
-            F.count_if(expected & is_saturated("intensity")).alias("n_saturated"),
+            n_cells.alias("n_cells"),
+            (F.sum("n_rows") - n_cells).alias("n_repeats"),
+            (n_cells - n_listed("cells")).alias("n_unannotated"),
+            (n_expected - n_listed("cells")).alias("n_missing"),
+            n_listed("unreadable").alias("n_unreadable"),
+            n_listed("saturated").alias("n_saturated"),
         )
     )
-    return scans.select(
-        "cel_path",
-        "n_cells",
-        "n_repeats",
-        "n_unannotated",
-        (n_expected - F.col("n_present")).alias("n_missing"),
-        "n_unreadable",
-        "n_saturated",
-    )
 
 
 def intensity_box_plots(raw: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def intensity_histograms(raw: DataFrame, pmfeature: DataFrame, per_octave: int =
         .agg(F.count("*").alias("n_values"))
     )
     # Doubles span about two thousand octaves, which bounds the bins of one scan.
-    total = F.expr("sum(n_values) over (partition by cel_path)")
+    total = F.sum("n_values").over(Window.partitionBy("cel_path"))
     return bins.withColumn("share", F.col("n_values") / total)
 
 
@@ -109,7 +121,8 @@ def spatial_deviations(raw: DataFrame, pmfeature: DataFrame, tile_size: int = 10
     excesses = materialize(with_median_removed(logs, "probe", "value", "value"))
     deviations = with_median_removed(excesses, "cel_path", "value", "value").join(tiles, "probe")
     keys = ["cel_path", "tile_x", "tile_y"]
-    medians = group_medians(deviations, keys, "value", measure_groups(logs.join(tiles, "probe"), keys))
+    tile_sizes = measure_groups(logs.join(tiles, "probe"), keys)
+    medians = group_medians(deviations, keys, "value", tile_sizes)
     return medians.withColumnRenamed("median", "median_deviation").select(
         *keys, F.col("n_values").alias("n_probes"), *denoised("median_deviation")
     )
@@ -124,18 +137,22 @@ def detection_calls(raw: DataFrame, chip: Chip, significance: float = 0.05) -> D
     controls = probes_of_set_type(chip, "background").select("probe").distinct()
     members = probes_of_set_type(chip, "main").dropna().distinct()
     roles = lookup_table(members.unionByName(controls, allowMissingColumns=True))
-    rows = materialize(
-        distinct_readings(raw.where(is_finite("intensity"))).join(roles, "probe").drop("probe")
-    )
+    finite = raw.where(is_finite("intensity"))
+    sizes = measure_groups(finite.join(roles, "probe", "left"), ["cel_path"])
+    rows = distinct_readings(finite, sizes).join(roles, "probe").drop("probe")
     is_control = F.isnull("probeset")
-    sizes = measure_groups(rows, ["cel_path"])
-    n_controls = rows.groupBy("cel_path").agg(F.count_if(is_control).alias("n_controls"))
+    n_controls = (
+        finite.join(roles.where(is_control), "probe")
+        .groupBy("cel_path")
+        .agg(F.count_distinct("probe").alias("n_controls"))
+    )
     order = [F.desc("intensity"), ~is_control]
     keys = ["cel_path", "probeset"]
     p_values = (
         with_running_sums(rows, ["cel_path"], order, {"brighter": is_control.cast("int")}, sizes)
         .where(~is_control)
-        .join(sizes.broadcast(n_controls), "cel_path")
+        .join(sizes.broadcast(n_controls), "cel_path", "left")
+        .fillna(0, "n_controls")
         .select(*keys, ((1 + F.col("brighter")) / (1 + F.col("n_controls"))).alias("p"))
     )
     detected = F.count_if(F.col("p") <= significance).alias("n_detected")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import denoised
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_if_small, lookup_table
 from probeloom.operators.ordering import with_running_sums
 from probeloom.operators.quantiles import group_medians
-from probeloom.operators.sizing import measure_groups
 from probeloom.operators.summarization.options import PolishTable
 from probeloom.operators.summarization.polish import median_polish
 from probeloom.schema import Level, resolve_level
 from probeloom.sources.scratch import materialize
 
-_FINGERPRINT_HASHES = 2
+# Hashes of 24 bits, so that their sums cannot overflow.
+_LAYOUT_HASHES = 5
 
 
 def profile_target_sizes(normalized: DataFrame) -> DataFrame:
@@ -53,31 +55,38 @@ def profile_target_sizes(normalized: DataFrame) -> DataFrame:
 def find_misaligned_samples(normalized: DataFrame, level: Level | str | None = None) -> DataFrame:
     """Samples whose probes in a target differ from those of most samples there.
 
-    Polish by position mixes different probes in such rows. Layouts are compared by an
-    order-free fingerprint, so no sample's probes are ever gathered into a list.
+    Polish by position mixes different probes in such rows. Layouts are compared by sums of probe
+    hashes, which need no shuffle of rows. Only stray samples are then compared probe by probe.
     """
     target = resolve_level(normalized, level).column
     pair = [target, "sample"]
-    counts = materialize(normalized.groupBy(*pair, "probe").count())
-    hashes = (F.xxhash64(F.lit(seed), "probe", "count") for seed in range(_FINGERPRINT_HASHES))
+    hashes = (F.shiftright(F.xxhash64(F.lit(seed), "probe"), 40) for seed in range(_LAYOUT_HASHES))
     layouts = materialize(
-        counts.groupBy(*pair).agg(
-            F.array(*map(F.bit_xor, hashes)).alias("layout"), F.sum("count").alias("length")
+        normalized.groupBy(*pair).agg(
+            F.array(*map(F.sum, hashes)).alias("layout"), F.count("*").alias("length")
         )
     )
-    preference = F.struct(-F.col("holders"), "sample", "layout", "length")
-    usual = materialize(
+    preference = F.struct((-F.col("holders")).alias("rarity"), "sample", "layout", "length")
+    usual = lookup_table(
         layouts.groupBy(target, "layout", "length")
         .agg(F.count("*").alias("holders"), F.min("sample").alias("sample"))
         .groupBy(target)
         .agg(F.min(preference).alias("usual"))
     )
-    strays = layouts.join(usual, target).where(F.col("layout") != F.col("usual.layout"))
-    usual_counts = counts.join(usual.select(target, "usual.sample"), pair, "left_semi").select(
+    strays = materialize(
+        layouts.join(usual, target)
+        .where(F.col("layout") != F.col("usual.layout"))
+        .select(*pair, "length", F.col("usual.length").alias("usual_length"))
+    )
+
+    def probe_counts(samples: DataFrame) -> DataFrame:
+        return normalized.join(samples, pair, "left_semi").groupBy(*pair, "probe").count()
+
+    usual_counts = probe_counts(usual.select(target, "usual.sample")).select(
         target, "probe", F.col("count").alias("usual_count")
     )
     shared = (
-        counts.join(strays, pair, "left_semi")
+        probe_counts(broadcast_if_small(strays))
         .join(usual_counts, [target, "probe"])
         .groupBy(*pair)
         .agg(F.sum(F.least("count", "usual_count")).alias("shared"))
@@ -87,7 +96,7 @@ def find_misaligned_samples(normalized: DataFrame, level: Level | str | None = N
         .fillna(0, "shared")
         .select(
             *pair,
-            (F.col("usual.length") - F.col("shared")).alias("n_lacking"),
+            (F.col("usual_length") - F.col("shared")).alias("n_lacking"),
             (F.col("length") - F.col("shared")).alias("n_extra"),
         )
     )

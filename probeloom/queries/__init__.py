@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
-    modules = [each.name for each in pkgutil.iter_modules(__path__, f"{__name__}.") if not each.ispkg]
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = [module.name for module in found if not module.ispkg]
     return {
         name: function
         for module in modules

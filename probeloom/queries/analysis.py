@@ -11,7 +11,7 @@ from probeloom.analysis.components import principal_components
 from probeloom.analysis.differential import compare_diagnoses, most_variable
 from probeloom.analysis.neighbors import nearest_neighbors
 from probeloom.operators.expression import current_expression
-from probeloom.sources.scratch import scratch_path
+from probeloom.sources.scratch import materialize, scratch_path
 from probeloom.sources.tables import load_table, write_table
 
 
@@ -60,7 +60,8 @@ def cluster_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled `is_reference` arrays, store the model, and score every array."""
-    expression, labels = _expression(spark, data_dir), training_labels(_sheet(spark, data_dir))
+    expression = materialize(_expression(spark, data_dir))
+    labels = training_labels(_sheet(spark, data_dir))
     model = write_table(fit_classifier(expression, labels), scratch_path(spark, "classifier"))
     scores = score_arrays(expression, model).join(labels, "sample", "left")
     return scores.select("sample", F.isnotnull("label").alias("trained_on"), "case_probability")

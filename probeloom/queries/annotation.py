@@ -9,8 +9,8 @@ from probeloom.operators.annotation import (
     full_mapping,
     stack_levels,
 )
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.scans import distinct_readings, sample_name
-from probeloom.operators.sizing import lookup_table
 from probeloom.plans.annotation import annotation_job
 from probeloom.quality.annotation import audit_feature_sets, find_multi_mapped_probes
 from probeloom.schema import Level
@@ -34,7 +34,8 @@ def annotate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     chip = Chip.load(spark, data_dir)
     targets = lookup_table(stack_levels({level: build_annotation(chip, level) for level in Level}))
     readings = distinct_readings(load_table(spark, data_dir, "raw_intensities"))
-    return annotate(readings, targets).select(sample_name(), "probe", "level", "target", "intensity")
+    labelled = annotate(readings, targets)
+    return labelled.select(sample_name(), "probe", "level", "target", "intensity")
 
 
 def annotation_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from probeloom.operators.annotation import Chip, annotate, build_annotation, perfect_match_probes
 from probeloom.operators.background.estimation import estimate_background
 from probeloom.operators.background.likelihood import fit_background
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.samples import split_by_reference
 from probeloom.operators.scans import distinct_readings, sample_name
-from probeloom.operators.sizing import lookup_table, measure_groups
 from probeloom.plans.annotation import annotation_job
 from probeloom.plans.correction import (
     TextFormat,
@@ -61,12 +62,12 @@ def _correct(spark: SparkSession, data_dir: str, level: str, output_format: str)
 
 
 def background_correct_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct every scan at cluster level into its own text output, and return the written rows."""
+    """Correct every scan at cluster level into its own text output, and return its rows."""
     return _correct(spark, data_dir, "tc", "text")
 
 
 def background_correct_probeset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct every scan at probeset level into its own gzip output, and return the written rows."""
+    """Correct every scan at probeset level into its own gzip output, and return its rows."""
     return _correct(spark, data_dir, "ps", "gzip")
 
 

@@ -1,7 +1,6 @@
 """Quantile normalization of the corrected tables, in its exact, frozen and sketched forms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from probeloom.operators.normalization.approximate import (
     approximate_normalize,
@@ -78,9 +77,8 @@ def merge_rank_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merged(load: DataFrame, moment: str) -> DataFrame:
         totals.merge(load)
-        return totals.read().select(
-            "rank_no", F.col("n_values").alias(f"n_{moment}"), mean_intensity().alias(f"mean_{moment}")
-        )
+        means = totals.read().select("rank_no", "n_values", mean_intensity())
+        return means.toDF("rank_no", f"n_{moment}", f"mean_{moment}")
 
     before, after = merged(earlier, "before"), merged(later, "after")
     return before.join(after, "rank_no", "right").fillna(0, "n_before")

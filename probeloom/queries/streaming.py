@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.operators.annotation import Chip, build_annotation
-from probeloom.operators.sizing import lookup_table
+from probeloom.operators.joins import lookup_table
 from probeloom.plans.incremental import CurrentExpression
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.sources.scratch import scratch_path

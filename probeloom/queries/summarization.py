@@ -56,7 +56,8 @@ def approx_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 def polish_sample_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample effect and the grand effect whose sum is the expression."""
     samples = median_polish(_probes(spark, data_dir), PolishTable.SAMPLES)
-    return samples.select("transcript_cluster", "sample", *denoised("sample_effect", "grand_effect"))
+    effects = denoised("sample_effect", "grand_effect")
+    return samples.select("transcript_cluster", "sample", *effects)
 
 
 def polish_probe_effects(spark: SparkSession, data_dir: str) -> DataFrame:

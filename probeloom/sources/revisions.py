@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeloom.operators.sizing import lookup_table
+from probeloom.operators.joins import lookup_table
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.tables import write_table
 

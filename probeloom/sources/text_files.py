@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import portable_file_name
+from probeloom.operators.groups import sizes_from_counts
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.ordering import distribute
-from probeloom.operators.sizing import lookup_table, sizes_from_counts
 from probeloom.session import map_concurrently
 from probeloom.sources.scratch import materialize
 from probeloom.sources.storage import Location
@@ -19,7 +20,6 @@ from probeloom.sources.tables import local_table
 
 _OUTPUT_PREFIX = "output_name="
 _HIDDEN_PREFIXES = ("_", ".")
-_MAX_NAME_BYTES = 256
 _BLOCK = ["file_path", "file_block_start"]
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
@@ -104,7 +104,7 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     blank_headers = files.where(~F.col("has_header")).select("file_name", F.lit(1), F.lit(""))
     complete = lines.select("file_name", "line_no", "line").union(blank_headers)
     sizes = sizes_from_counts(files, ["file_name"], "n_lines")
-    names = sizes.broadcast(files.select("file_name", "stored_name"), _MAX_NAME_BYTES)
+    names = sizes.broadcast(files.select("file_name", "stored_name"))
     ordered = (
         distribute(complete.join(names, "file_name"), ["stored_name"], ["line_no"], sizes)
         .sortWithinPartitions("stored_name", "line_no")
@@ -116,7 +116,8 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
         ordered.write.partitionBy("stored_name").text(staged.path, lineSep="\n")
 
         def publish(partition: str) -> None:
-            name, parts = partition.removeprefix("stored_name="), (staged / partition).glob("part-*")
+            name = partition.removeprefix("stored_name=")
+            parts = (staged / partition).glob("part-*")
             is_plain_file = len(parts) == 1 and not name.endswith(".gz")
             written = staged / partition / parts[0] if is_plain_file else staged / partition
             written.move_to(destination / name)

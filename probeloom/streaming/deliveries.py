@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _BLOCK_BITS = 16
 _BLOCK_PROBES = 1 << _BLOCK_BITS
 _KEY = ["cel_path", "_block"]
+_STATE = "seen binary"
 
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
@@ -27,14 +28,13 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
         {"_block": F.shiftright("probe", _BLOCK_BITS), "_is_null": F.isnull("intensity")}
     )
     lists = {name: kind for name, kind in marked.dtypes if name not in _KEY}
-    packet = ", ".join(
-        ["cel_path string, _block bigint", *(f"{name} array<{kind}>" for name, kind in lists.items())]
-    )
+    fields = ", ".join(f"{name} array<{kind}>" for name, kind in lists.items())
+    packet = f"cel_path string, _block bigint, {fields}"
     intensity = F.when(~F.col("_is_null"), F.coalesce("intensity", F.lit(float("nan"))))
     return (
         marked.mapInArrow(_pack, packet)
         .groupBy(*_KEY)
-        .applyInPandasWithState(_unseen, packet, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_unseen, packet, _STATE, "append", GroupStateTimeout.NoTimeout)
         .select("cel_path", F.inline(F.arrays_zip(*lists)))
         .withColumn("intensity", intensity)
         .select(readings.columns)
@@ -49,7 +49,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from packets.rename_columns([*_KEY, *lists]).to_batches()
 
 
-def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _unseen(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     bitmap = state.get[0] if state.exists else bytes(_BLOCK_PROBES // 8)
     seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
     for packets in chunks:

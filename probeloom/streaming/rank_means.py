@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probeloom.functions.numeric import is_finite
+from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.normalization.ranks import count_values, ranked_values
-from probeloom.operators.sizing import sizes_from_counts
 from probeloom.sources.revisions import RevisedTables
 from probeloom.streaming.runner import revise_per_batch
 

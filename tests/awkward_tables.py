@@ -30,7 +30,8 @@ START = datetime(2024, 3, 4, 23, 30, tzinfo=timezone.utc)
 
 def _chip() -> dict[str, list[tuple]]:
     pmfeature = [(probe, probe % 14, probe % 25 - 4, probe // 5) for probe in range(1, 71)]
-    pmfeature += [(3, 4, 3, 0), (5, 6, None, 1), (80, 1, None, None), (81, 99, 0, 0), (2**40, 2, 1, 1)]
+    pmfeature += [(3, 4, 3, 0), (5, 6, None, 1), (80, 1, None, None)]
+    pmfeature += [(81, 99, 0, 0), (2**40, 2, 1, 1)]
     names = ["P0", "P1", "P1", "p1", None, "NA", "", "P\t7", "P8", "P9", "P10", None, "P12", "P13"]
     types = ["main"] * 8 + ["background", "background", "Main", "background", None, "spike"]
     core_mps = [(fsetid, CLUSTERS[fsetid % 5]) for fsetid in range(12)]
@@ -80,12 +81,14 @@ def _raw_intensities(chance: random.Random) -> list[tuple]:
 
 def _flat_lines() -> list[tuple]:
     header = "sample\tprobe\ttranscript_cluster\tintensity_value"
-    values = ["1", "+2.", ".5e-3", "1e999", "NA", "NaN", "", "nan", "1,5", " 1", "1d", "0x1p3", "-0", "."]
+    values = ["1", "+2.", ".5e-3", "1e999", "NA", "NaN", ""]
+    values += ["nan", "1,5", " 1", "1d", "0x1p3", "-0", "."]
     tabbed = [f"s\t{number}\tT{number % 3}\t{value}" for number, value in enumerate(values)]
     tabbed += ["", "\r", " ", "\t\t\t", "NA\t007\t\t3\r", "s\t1\tT\t3\r\r", '"s"\t1\t"T\t4', header]
     tabbed += ["s\t-1\tT\t1", "s\t١\tT\t1", f"s\t{'9' * 18}\tT\t1", f"s\t{'9' * 19}\tT\t1"]
     tabbed += ["s\t1\tT", "s\t1\tT\t1\t", "a\rb\t2\tT\t5", "検体 \t3\tT\t6 ", "7" * 20_000]
-    quoted = ['"a,b","1","T""x""",2', '"",1,"NA","NaN"', 'a"b,1,T,2', '"a"b,1,T,2', '"a,1,T,2', ",,,"]
+    quoted = ['"a,b","1","T""x""",2', '"",1,"NA","NaN"', 'a"b,1,T,2', '"a"b,1,T,2']
+    quoted += ['"a,1,T,2', ",,,"]
     quoted += ["a,1,T,2\r", "a,1,T", 'a,1,T,"2",', '"a", 1,T,2', '"' + '""' * 9000 + '",1,T,2', ""]
     files = {
         "plain.tsv": [header, *tabbed],

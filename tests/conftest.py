@@ -41,7 +41,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The delivered tables, and then the awkward ones."""
     return request.getfixturevalue(request.param)

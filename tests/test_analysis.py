@@ -97,7 +97,8 @@ def test_flat_components_are_left_out_and_the_model_is_stored(spark, tmp_path):
     scores = principal_components(on_a_line, f"{tmp_path}/model").collect()
     assert [(row.component, round(row.explained_variance, 9)) for row in scores] == [(1, 25)] * 3
     model = to_pandas(spark.read.parquet(f"{tmp_path}/model")).sort_values("transcript_cluster")
-    np.testing.assert_allclose(model[["mean", "loading"]].abs(), [[3, 0.6], [4, 0.8], [7, 0]], atol=1e-9)
+    np.testing.assert_allclose(model["mean"], [3, 4, 7])
+    np.testing.assert_allclose(model.loading.abs(), [0.6, 0.8, 0], atol=1e-9)
 
 
 def best_of_many_splits(points, count=4):
@@ -145,7 +146,8 @@ def test_classifier_matches_newtons_method(spark, data_dir):
 
     found = to_pandas(analysis.diagnosis_classifier(spark, data_dir)).sort_values("sample")
     assert (found.trained_on == trained).all()
-    np.testing.assert_allclose(found.case_probability, 1 / (1 + np.exp(-design @ weights)), atol=0.002)
+    ideal = 1 / (1 + np.exp(-design @ weights))
+    np.testing.assert_allclose(found.case_probability, ideal, atol=0.002)
 
 
 def test_one_diagnosis_alone_gives_no_probabilities(spark):
@@ -161,11 +163,13 @@ def integrated_p_value(t, freedom):
     end = math.atan2(math.sqrt(freedom), abs(t))
     shares = (nodes + 1) / 2
     area = weights @ (np.sin(end * shares**2) ** (freedom - 1) * end * shares)
-    return 2 * area * math.exp(math.lgamma(freedom / 2 + 0.5) - math.lgamma(freedom / 2)) / math.pi**0.5
+    gamma_ratio = math.exp(math.lgamma(freedom / 2 + 0.5) - math.lgamma(freedom / 2))
+    return 2 * area * gamma_ratio / math.sqrt(math.pi)
 
 
 def stepped_up(p_values):
-    return [min(q * len(p_values) / (p_values <= q).sum() for q in p_values if q >= p) for p in p_values]
+    scaled = np.array([p / (p_values <= p).mean() for p in p_values])
+    return [scaled[p_values >= p].min() for p in p_values]
 
 
 def test_differential_expression_matches_the_formulas(spark, data_dir):
@@ -178,7 +182,7 @@ def test_differential_expression_matches_the_formulas(spark, data_dir):
     expected["t_statistic"] = expected.log2_fold_change / np.sqrt(a + b)
     expected = expected[(cases.nunique() > 1) | (controls.nunique() > 1)].dropna()
     freedom = (a + b) ** 2 / (a**2 / (cases.count() - 1) + b**2 / (controls.count() - 1))
-    expected["p_value"] = [integrated_p_value(t, freedom[c]) for c, t in expected.t_statistic.items()]
+    expected["p_value"] = [*map(integrated_p_value, expected.t_statistic, freedom[expected.index])]
     expected["q_value"] = stepped_up(expected.p_value.to_numpy())
 
     found = to_pandas(analysis.differential_expression(spark, data_dir))
@@ -202,7 +206,8 @@ def test_batch_effects_go_and_tissue_differences_stay(spark, confounded):
     if confounded:
         offsets[1::2] += offsets[::2].mean(axis=0) - offsets[1::2].mean(axis=0)
     scales = np.where(np.arange(12) < 6, 0.1, 0.3)[batch, None]
-    observed = truth + (offsets - offsets.mean(axis=0))[batch] + scales * chance.normal(size=truth.shape)
+    noise = scales * chance.normal(size=truth.shape)
+    observed = truth + (offsets - offsets.mean(axis=0))[batch] + noise
     observed[chance.random(truth.shape) < 0.03] = np.nan
     sheet = spark.createDataFrame(
         [(f"s{n}", f"b{batch[n]}", f"t{tissue[n]}", None) for n in range(47)],

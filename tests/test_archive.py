@@ -4,7 +4,7 @@ from datetime import datetime
 from probeloom.plans.archive import matrix_export_job, typing_job
 from probeloom.queries.quality import approx_input_census
 from probeloom.schema import TABLE_SCHEMAS
-from tests.support import sql_rows
+from tests.support import sql_frame
 
 
 def test_exported_parts_join_into_one_gzip_matrix(spark, tmp_path):
@@ -25,7 +25,8 @@ def test_quarantined_values_keep_their_text(spark, tmp_path):
     archive = spark.createDataFrame(rows, TABLE_SCHEMAS["expression_archive"])
     typed, others = typing_job(archive, f"{tmp_path}/typed", f"{tmp_path}/others")
     assert [row.value for row in typed.collect()] == [7.5]
-    assert dict(others.select("text", "status").collect()) == {" 7,5 ": "malformed", "NA": "missing"}
+    statuses = dict(others.select("text", "status").collect())
+    assert statuses == {" 7,5 ": "malformed", "NA": "missing"}
 
 
 def test_census_estimates_are_close(spark, data_dir):
@@ -34,6 +35,6 @@ def test_census_estimates_are_close(spark, data_dir):
     for table, level, n_rows, *estimates in rows:
         keys = ("sample", "probe", level, f"({level}, sample)")
         counts = ", ".join(f"count(DISTINCT {key})" for key in keys)
-        total, *exact = sql_rows(data_dir, f"SELECT count(*), {counts} FROM {table}").to_pylist()[0].values()
+        total, *exact = sql_frame(data_dir, f"SELECT count(*), {counts} FROM {table}").iloc[0]
         assert n_rows == total
         assert all(abs(guess - n) <= 0.02 * n for guess, n in zip(estimates, exact))

@@ -122,7 +122,7 @@ def test_approximate_modes_of_long_arrays_are_nearly_as_dense(spark):
 
 def test_corrected_values_are_positive_and_rise(spark):
     readings = scans(spark, known=[-1e6, *range(-200, 600, 5), NAN, INF], unknown=[50])
-    parameters = spark.createDataFrame([("known", 100.0, 10.0, 0.01)], ["cel_path", "mu", "sigma", "alpha"])
+    parameters = spark.createDataFrame([dict(cel_path="known", mu=100.0, sigma=10.0, alpha=0.01)])
     corrected = remove_background(readings, parameters)
     values = [row.intensity_value for row in corrected.orderBy("cel_path", "probe").collect()]
     assert values[0] > 0 and (np.diff(values[:-3]) > 0).all() and values[-3:] == [None] * 3
@@ -173,7 +173,7 @@ def test_likelihood_fit_is_the_best_found(spark, data_dir):
 
 
 def test_likelihood_fit_recovers_parameters_and_handles_the_limits_of_the_model(spark):
-    arrays = {"both": simulated(6, 20_000), "signal": simulated(7, sigma=0), "skewed": -simulated(8)}
+    arrays = dict(both=simulated(6, 20_000), signal=simulated(7, sigma=0), skewed=-simulated(8))
     rows = fit_background(scans(spark, **arrays)).orderBy("cel_path").collect()
     assert rows[0][2:5] == pytest.approx((100, 10, 0.01), rel=0.05)
     check_likelihood_fits(rows, arrays)
@@ -186,11 +186,11 @@ def test_job_rejects_unknown_choices_before_any_work(spark, tmp_path, level, out
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("text_format, opener", [(TextFormat.TEXT, open), (TextFormat.GZIP, gzip.open)])
+@pytest.mark.parametrize("text_format, opener", [("text", open), ("gzip", gzip.open)])
 def test_text_is_unquoted_with_a_header_and_na(spark, tmp_path, text_format, opener):
     raw = scans(spark, **{'/x/#a "b", c.CEL': [5], "/y/d.CEL": [6]})
     annotation = spark.createDataFrame([(0, " P ")], "probe long, probeset string")
-    correct_to_text(raw, annotation, f"{tmp_path}/new/folder", text_format)
+    correct_to_text(raw, annotation, f"{tmp_path}/new/folder", TextFormat(text_format))
     texts = []
     for part in tmp_path.glob("new/folder/*/part-*"):
         with opener(part, "rt") as text:

@@ -20,7 +20,8 @@ HEADER = "sample\tprobe\tprobeset\tintensity_value\n"
 def deliver(folder, files):
     folder.mkdir(exist_ok=True)
     for name, text in files.items():
-        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith("gz") else text.encode())
+        content = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
+        (folder / name).write_bytes(content)
     return str(folder)
 
 
@@ -92,6 +93,7 @@ def test_any_table_can_be_converted_with_inferred_types(spark, tmp_path):
 
 def test_files_of_another_level_are_reported(spark, tmp_path):
     files = {"a": HEADER.upper() + "s\t1\tP\t2\n", "b": "sample\tprobe\tgene\tx\nt\t1\tG\t9\n"}
-    normalized = text_to_normalized(spark, deliver(tmp_path / "in", files), "ps", f"{tmp_path}/work")
+    folder = deliver(tmp_path / "in", files)
+    normalized = text_to_normalized(spark, folder, "ps", f"{tmp_path}/work")
     assert normalized.collect() == [("s", 1, "P", 2.0)]
     assert spark.read.parquet(f"{tmp_path}/work/left_out.parquet").collect() == [("b",)]

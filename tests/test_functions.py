@@ -39,7 +39,7 @@ def test_positive_part_mean_survives_extreme_scores(spark):
 def test_student_tails_agree_with_closed_forms():
     t = np.array([0, 0.01, 0.9, -2.5, 40, 1e9])
     root = np.sqrt(2 + t * t)
-    np.testing.assert_allclose(two_sided_tail(t, np.full(6, 1.0)), np.arctan2(1, abs(t)) * 2 / np.pi)
+    np.testing.assert_allclose(two_sided_tail(t, np.ones(6)), np.arctan2(1, abs(t)) * 2 / np.pi)
     np.testing.assert_allclose(two_sided_tail(t, np.full(6, 2.0)), 2 / (root * (root + abs(t))))
 
 
@@ -50,7 +50,8 @@ def test_only_decimal_numbers_are_parsed(spark):
 
 
 def test_portable_names_are_distinct_visible_and_short(spark):
-    names = ["a b,c.tsv", "_a", ".a", "-a", "a/b", "a:b", "ü.csv", "ö.csv", "", "x" * 300, "x" * 301]
+    names = ["a b,c.tsv", "_a", ".a", "-a", "a/b", "a:b", "ü.csv", "ö.csv", ""]
+    names += ["x" * 300, "x" * 301]
     stored = evaluate(spark, portable_file_name, names, "string")
     assert stored[0] == names[0] and stored[6].endswith(".csv")
     assert len(set(stored)) == len(names)

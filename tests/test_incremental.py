@@ -22,7 +22,8 @@ def merge_in_three_loads(store, table, unit, folder):
 
 def test_rescans_replace_whole_scans(spark, awkward_dir, tmp_path):
     scans = CurrentScans(spark, str(tmp_path))
-    merge_in_three_loads(scans, load_table(spark, awkward_dir, "raw_intensities"), "cel_path", tmp_path)
+    raw = load_table(spark, awkward_dir, "raw_intensities")
+    merge_in_three_loads(scans, raw, "cel_path", tmp_path)
     assert_same_rows(scans.read(), sql_rows(awkward_dir, statement("upsert_rescanned_arrays")))
 
 

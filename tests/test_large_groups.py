@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from probeloom.operators.connectivity import connected_components
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.ordering import (
     distribute,
     expand_ranges,
@@ -16,7 +18,6 @@ from probeloom.operators.ordering import (
     with_running_sums,
 )
 from probeloom.operators.quantiles import QUARTILES, group_medians, group_quantiles
-from probeloom.operators.sizing import broadcast_if_small, measure_groups
 from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS, MAX_SORT_ROWS
 from tests.support import plan_of, settings
 
@@ -106,5 +107,5 @@ def test_tables_are_broadcast_only_below_the_limit(spark):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(7).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(200, 260)), (900, 900)]
-    found = dict(connected_components(spark.createDataFrame(edges, "node long, other long")).collect())
+    found = dict(connected_components(spark.createDataFrame(edges, ["node", "other"])).collect())
     assert found == dict.fromkeys(chain, 0) | dict.fromkeys([500, *range(200, 260)], 200)

@@ -6,6 +6,7 @@ from probeloom import HeaderError, quantile_normalize
 from probeloom.operators.normalization.frozen import learn_distribution, normalize_to
 from probeloom.plans.normalization import normalization_job, study_normalization_job
 from probeloom.queries.normalization import approx_array_quantiles, approx_quantile_normalize
+from probeloom.sources.tables import load_table
 from tests.support import plan_of, sql_frame, to_pandas
 
 SCHEMA = "sample string, probe long, transcript_cluster string, intensity_value double"
@@ -66,7 +67,7 @@ def test_unknown_tie_method_is_rejected(spark):
 
 
 def test_rank_means_reach_the_rows_without_a_second_shuffle(spark, small_dir):
-    plan = plan_of(quantile_normalize(spark.read.parquet(f"{small_dir}/corrected_probesets.parquet")))
+    plan = plan_of(quantile_normalize(load_table(spark, small_dir, "corrected_probesets")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Python" not in plan
 
 
@@ -125,7 +126,7 @@ def test_sketched_normalization_keeps_its_rank_error(spark, data_dir):
     curves = {sample: np.sort(values) for sample, values in given}
 
     def mean_quantiles(shares):
-        picks = (v[np.ceil(shares * len(v)).clip(1, len(v)).astype(int) - 1] for v in curves.values())
+        picks = (np.quantile(v, shares.clip(0, 1), method="inverted_cdf") for v in curves.values())
         return sum(picks) / len(curves)
 
     assert set(found["sample"]) == set(curves)

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement must return exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from probeloom.queries import all_queries
@@ -10,9 +12,22 @@ from tests.support import assert_same_rows, sql_rows
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side because each mostly waits on small inputs."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(filter(has_statement, QUERIES)))
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(data_dir, statement(name)))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), sql_rows(data_dir, statement(name)))
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,8 @@ def test_corrected_parquet_is_one_table_and_never_rewritten(spark, small_dir, an
 
 
 def test_workflow_keeps_finished_stages_and_redoes_the_last(spark, small_dir, tmp_path):
-    arguments = (f"{small_dir}/raw_intensities.parquet", Chip.load(spark, small_dir), "tc", tmp_path)
+    scans, chip = f"{small_dir}/raw_intensities.parquet", Chip.load(spark, small_dir)
+    arguments = (scans, chip, "tc", str(tmp_path))
     expected = scans_to_expression(spark, *arguments).toArrow()
     (tmp_path / "expression.parquet" / "_SUCCESS").unlink()
     stages = ["transcript_annotation", "background_corrected", "quantile_normalized"]

@@ -19,16 +19,17 @@ READINGS = [(1, 101.0), (2, 65535.0), (3, 0.0), (4, 7.5), (6, 88.25)]
 
 
 def binary_file():
-    texts = b"".join(struct.pack("<i", len(text)) + text for text in (b"Cols=3", b"Percentile", b""))
-    cells = b"".join(struct.pack("<ffh", mean, 1.5, pixels) for mean, pixels in CELLS)
-    return struct.pack("<5i", 64, 4, 3, 2, 6) + texts + struct.pack("<4i", 2, 0, 0, 0) + cells
+    texts = [struct.pack("<i", len(text)) + text for text in (b"Cols=3", b"Percentile", b"")]
+    cells = [struct.pack("<ffh", mean, 1.5, pixels) for mean, pixels in CELLS]
+    grid, counts = struct.pack("<5i", 64, 4, 3, 2, 6), struct.pack("<4i", 2, 0, 0, 0)
+    return b"".join([grid, *texts, counts, *cells])
 
 
 def text_file():
-    cells = [f"{n % 3:3}\t{n // 3:3}\t{mean}\t1.5\t{pixels}" for n, (mean, pixels) in enumerate(CELLS)]
+    cells = [f"{n % 3:3}\t{n // 3:3}\t{mean}\t1.5\t{size}" for n, (mean, size) in enumerate(CELLS)]
     lines = ["[CEL]", "Version=3", "", "[HEADER]", "Cols=3", "Rows=2", "", "[INTENSITY]"]
-    lines += ["NumberCells=6", "CellHeader=X\tY\tMEAN\tSTDV\tNPIXELS", *reversed(cells), "", "[MASKS]"]
-    return "\r\n".join(lines).encode()
+    lines += ["NumberCells=6", "CellHeader=X\tY\tMEAN\tSTDV\tNPIXELS", *reversed(cells)]
+    return "\r\n".join([*lines, "", "[MASKS]"]).encode()
 
 
 def generic_file():
@@ -36,8 +37,10 @@ def generic_file():
         return struct.pack(">i", len(text)) + text.encode("utf-16-be")
 
     means, pixels = zip(*CELLS)
-    content = struct.pack(">BBiI", 59, 1, 1, 30) + bytes(20) + struct.pack(">IIi", 0, 46, 3) + wide("")
-    for name, code, values in (("Intensity", "f", means), ("StdDev", "f", means), ("Pixel", "h", pixels)):
+    data_sets = [("Intensity", "f", means), ("StdDev", "f", means), ("Pixel", "h", pixels)]
+    content = struct.pack(">BBiI", 59, 1, 1, 30) + bytes(20)
+    content += struct.pack(">IIi", 0, 46, len(data_sets)) + wide("")
+    for name, code, values in data_sets:
         header = wide(name) + struct.pack(">iI", 0, 1) + wide(name) + struct.pack(">biI", 6, 4, 6)
         data = struct.pack(f">6{code}", *values)
         start = len(content) + 8 + len(header)
@@ -51,7 +54,8 @@ FORMS |= {f"{name}.gz": gzip.compress(content, mtime=0) for name, content in FOR
 
 def test_every_form_is_decoded_and_corrupt_files_are_set_aside(spark, tmp_path):
     corrupt = {f"cut {name}": content[:-30] for name, content in FORMS.items()}
-    corrupt |= {"letter": b"Dear all", "large": bytes(5000), "inflating": gzip.compress(bytes(5000))}
+    corrupt |= {"letter": b"Dear all", "large": bytes(5000)}
+    corrupt["inflating"] = gzip.compress(bytes(5000))
     (folder := tmp_path / "in" / "day 1").mkdir(parents=True)
     for name, content in (FORMS | corrupt).items():
         (folder / name).write_bytes(content)

@@ -3,7 +3,7 @@
 import pytest
 
 from probeloom import Chip, build_annotation
-from probeloom.operators.sizing import lookup_table
+from probeloom.operators.joins import lookup_table
 from probeloom.plans.incremental import CurrentExpression
 from probeloom.queries.sql import statement
 from probeloom.schema import TABLE_SCHEMAS
@@ -51,7 +51,8 @@ def test_lines_are_converted_or_quarantined_once(spark, awkward_dir, tmp_path):
     landing.deliver_with_a_crash(job.start)
     assert_same_rows(job.read(), sql_rows(awkward_dir, statement("stream_convert_flat_lines")))
     judged = f"SELECT file_name, line_no, line, reason FROM ({statement('tab_lines')})"
-    assert_same_rows(job.read_quarantine(), sql_rows(awkward_dir, f"{judged} WHERE reason IS NOT NULL"))
+    rejected = sql_rows(awkward_dir, f"{judged} WHERE reason IS NOT NULL")
+    assert_same_rows(job.read_quarantine(), rejected)
 
 
 def test_readings_are_annotated_once(spark, awkward_dir, tmp_path):

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,13 +32,14 @@ def test_known_decomposition(spark):
     samples = polish_readings(readings, PolishTable.SAMPLES)
     assert column(samples, "value") == [14, 7, 8, 12, 0]
     assert column(samples, "grand_effect") == [8] * 5
-    assert column(polish_readings(readings, PolishTable.COLUMNS), "probe_effect", "probe") == [0, -3, 0]
+    columns = polish_readings(readings, PolishTable.COLUMNS)
+    assert column(columns, "probe_effect", "probe") == [0, -3, 0]
     assert tuple(polish_readings(readings, PolishTable.TARGETS).first()) == ("T", 5, 3, 3, True, 19)
 
 
 def test_known_log2_expression(spark):
-    expected = [3.807355, 2.786918, 2.979563, 3.886453]
-    assert column(summarize(matrix(spark, DEATHS[:4])), "value") == pytest.approx(expected, abs=1e-6)
+    expected = pytest.approx([3.807355, 2.786918, 2.979563, 3.886453], abs=1e-6)
+    assert column(summarize(matrix(spark, DEATHS[:4])), "value") == expected
 
 
 def test_known_first_iteration_with_an_infinite_row(spark):
@@ -110,7 +112,8 @@ def test_job_hints_change_no_value(spark, tmp_path):
     both.write.parquet(source := f"{tmp_path}/in")
     plain = summarization_job(spark, source, f"{tmp_path}/plain")
     hinted = summarization_job(spark, source, f"{tmp_path}/hinted", n_samples=5, partitions=3)
-    assert spark.read.parquet(f"{tmp_path}/plain").columns == ["TRANSCRIPT_CLUSTER", "SAMPLE", "VALUE"]
+    headers = spark.read.parquet(f"{tmp_path}/plain").columns
+    assert headers == ["TRANSCRIPT_CLUSTER", "SAMPLE", "VALUE"]
     assert_same_rows(plain, hinted)
     with pytest.raises(FileExistsError):
         summarization_job(spark, source, f"{tmp_path}/plain")
@@ -125,7 +128,7 @@ def huber_loss(residuals):
 
 def least_huber_loss(cells):
     """Reweighted least squares on the full design matrix, run far past convergence."""
-    design = np.hstack([cells[[key]].to_numpy() == cells[key].unique() for key in ("sample", "probe")])
+    design = pd.get_dummies(cells[["sample", "probe"]]).to_numpy(float)
     residuals = np.zeros(len(cells))
     for _ in range(60):
         weighted = design.T * (0.25 / np.maximum(np.abs(residuals), 0.25))
