@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from probeloom.functions.normal import positive_part_mean
 from probeloom.functions.numeric import is_finite
 from probeloom.operators.annotation import annotate
-from probeloom.operators.background.estimation import estimate_background
+from probeloom.operators.background.estimation import estimate_background, histogram_sizes
 from probeloom.operators.groups import GroupSizes, measure_groups
 from probeloom.operators.scans import distinct_readings, sample_name
 from probeloom.schema import conform, infer_level
@@ -41,7 +41,7 @@ def background_correct(
     sizes = sizes or measure_groups(raw, ["cel_path"])
     # With the same filter under the estimate and the correction, both read one shared shuffle.
     readings = annotate(distinct_readings(raw.where(F.isnotnull("cel_path")), sizes), annotation)
-    parameters = estimate_background(readings, sizes=sizes)
+    parameters = estimate_background(readings, sizes=histogram_sizes(raw, sizes))
     return remove_background(readings, sizes.broadcast(parameters)).select(
         "cel_path", sample_name(), "probe", level.column, "intensity_value"
     )

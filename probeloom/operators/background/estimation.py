@@ -36,6 +36,13 @@ _QUARTILES = {"q1": 0.25, "q3": 0.75}
 _SKETCH_ACCURACY = 100_000
 
 
+def histogram_sizes(raw: DataFrame, lengths: GroupSizes) -> GroupSizes:
+    """Bounds on each array's distinct values. Long arrays cost a scan, but no shuffle of rows."""
+    if lengths.fit_in_memory:
+        return lengths
+    return measure_groups(raw.select("cel_path", "intensity").distinct(), ["cel_path"])
+
+
 def estimate_background(
     readings: DataFrame, approximate: bool = False, sizes: GroupSizes | None = None
 ) -> DataFrame:
@@ -46,7 +53,7 @@ def estimate_background(
     estimated by distributed passes instead.
 
     `approximate` searches fewer grid points, and takes the quartiles of very long arrays from a
-    sketch rather than a sort. `sizes` may bound the number of distinct values per array.
+    sketch rather than a sort. Known `histogram_sizes` save storing and measuring the histogram.
     """
     finite = F.when(is_finite("intensity"), F.col("intensity"))
     values = readings.select("cel_path", finite.alias("intensity"))

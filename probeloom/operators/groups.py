@@ -29,7 +29,8 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(n_rows / _TASK_ROWS / cores)
-    return max(1, min(waves * cores, math.ceil(n_rows / _MIN_TASK_ROWS), _MAX_TASKS))
+    # Spark forgets the keys of a single partition, so two keep plans alike at every size.
+    return max(2, min(waves * cores, math.ceil(n_rows / _MIN_TASK_ROWS), _MAX_TASKS))
 
 
 @dataclass(frozen=True)

@@ -36,12 +36,16 @@ def first_scans(arrays: DataFrame) -> DataFrame:
     return arrays.groupBy(sample_name()).agg(F.min("cel_path").alias("cel_path")).drop("sample")
 
 
-def newest_scans(raw: DataFrame) -> DataFrame:
-    """(sample, cel_path, scanned_at) of each sample's newest scan.
+def scan_times(raw: DataFrame) -> DataFrame:
+    """(cel_path, scanned_at) with the latest time of each scan's readings."""
+    return raw.groupBy("cel_path").agg(F.max("scanned_at").alias("scanned_at"))
+
+
+def newest_scans(scans: DataFrame) -> DataFrame:
+    """(sample, cel_path, scanned_at) of each sample's newest scan, given `scan_times`.
 
     A scan without a time is older than any other, and ties go to the smallest path.
     """
-    scans = raw.groupBy("cel_path").agg(F.max("scanned_at").alias("scanned_at"))
     age = F.struct(F.isnull("scanned_at"), -F.unix_micros("scanned_at"), "cel_path")
     return scans.groupBy(sample_name()).agg(
         F.min_by("cel_path", age).alias("cel_path"), F.max("scanned_at").alias("scanned_at")

@@ -26,6 +26,7 @@ from probeloom.operators.flat_lines import (
 )
 from probeloom.schema import TABLE_SCHEMAS
 from probeloom.session import map_concurrently
+from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import scratch_scope
 from probeloom.sources.storage import Location
@@ -60,12 +61,14 @@ def conversion_job(
     folder = OutputFolder(spark, output_folder)
     folder.root.make_folder()
     finished, output_names = set(folder.finished()), _output_names(spark, files)
-    pending = {name: file for name, file in files.items() if output_names[name] not in finished}
+    pending = [name for name in files if output_names[name] not in finished]
     actions = dict.fromkeys(files, "skipped") | dict.fromkeys(pending, "left_out")
-    if pending:
+    limit = OUTPUTS_PER_STEP.get(spark)
+    for start in range(0, len(pending), limit):
+        step = {name: files[name] for name in pending[start : start + limit]}
         with scratch_scope(spark):
-            delivery = _Delivery(spark, pending, delimiter)
-            accepted = [name for name in pending if accept(name, delivery.headers.get(name, ()))]
+            delivery = _Delivery(spark, step, delimiter)
+            accepted = [name for name in step if accept(name, delivery.headers.get(name, ()))]
             log.info("converting %d of %d files into %s", len(accepted), len(files), output_folder)
             delivery.convert({name: output_names[name] for name in accepted}, folder)
         actions |= dict.fromkeys(accepted, "converted")

@@ -1,17 +1,20 @@
 """Background-correct raw scans into one restartable output per array."""
 
 import logging
+from collections.abc import Iterator
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probeloom.functions.numeric import whole_quotient
 from probeloom.functions.text import base_name, portable_file_name, unique_file_name
 from probeloom.operators.background.correction import background_correct
-from probeloom.operators.groups import sizes_from_counts
-from probeloom.operators.ordering import distribute
+from probeloom.operators.groups import GroupSizes, sizes_from_counts
+from probeloom.operators.ordering import distribute, with_position
 from probeloom.plans.annotation import load_annotation
 from probeloom.schema import Level
+from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import materialize, scratch_scope
 from probeloom.sources.tab_text import read_tab_text, write_tab_text
@@ -45,6 +48,20 @@ def _scan_stem() -> Column:
     return F.regexp_replace(base_name("cel_path"), SCAN_SUFFIX_PATTERN, "")
 
 
+def _steps(arrays: DataFrame) -> Iterator[tuple[Column, GroupSizes]]:
+    """Ranges of paths with a limited number of arrays each, as filters that Parquet can skip by."""
+    sizes = sizes_from_counts(arrays, ["cel_path"], "count")
+    limit = OUTPUTS_PER_STEP.get(arrays.sparkSession)
+    if sizes.groups > limit:
+        step = whole_quotient(F.col("position") - 1, limit)
+        ranges = with_position(arrays, [], ["cel_path"]).groupBy(step)
+        for _, first, last in sorted(ranges.agg(F.min("cel_path"), F.max("cel_path")).collect()):
+            in_step = F.col("cel_path").between(first, last)
+            yield in_step, sizes_from_counts(arrays.where(in_step), ["cel_path"], "count")
+    elif sizes.groups:
+        yield F.lit(True), sizes
+
+
 def _write_text(
     raw: DataFrame,
     annotation: DataFrame,
@@ -53,16 +70,16 @@ def _write_text(
     text_format: TextFormat,
 ) -> None:
     """Correct the arrays listed as (cel_path, count, output_name), and publish their text."""
-    sizes = sizes_from_counts(arrays, ["cel_path"], "count")
-    log.info("correcting %d arrays into %s", sizes.groups, folder.root.path)
-    with scratch_scope(folder.spark), folder.staging() as staged:
-        if not sizes.groups:
-            return
-        names = sizes.broadcast(arrays.select("cel_path", "output_name"))
-        corrected = background_correct(raw.join(names, "cel_path", "left_semi"), annotation, sizes)
-        rows = distribute(corrected.join(names, "cel_path"), ["cel_path"], ["probe"], sizes)
-        ordered = rows.drop("cel_path").sortWithinPartitions("output_name", "probe")
-        write_tab_text(ordered, staged.path, "output_name", text_format.compression)
+    folder.root.make_folder()
+    for in_step, sizes in _steps(arrays):
+        log.info("correcting %d arrays into %s", sizes.groups, folder.root.path)
+        with scratch_scope(folder.spark), folder.staging() as staged:
+            names = sizes.broadcast(arrays.where(in_step).select("cel_path", "output_name"))
+            scans = raw.where(in_step).join(names, "cel_path", "left_semi")
+            corrected = background_correct(scans, annotation, sizes).join(names, "cel_path")
+            rows = distribute(corrected, ["cel_path"], ["probe"], sizes).drop("cel_path")
+            ordered = rows.sortWithinPartitions("output_name", "probe")
+            write_tab_text(ordered, staged.path, "output_name", text_format.compression)
 
 
 def correction_job(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from probeloom.operators.expression import PAIR, latest_releases, typed_releases
 from probeloom.operators.groups import sizes_from_counts
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.normalization.ranks import rank_totals
-from probeloom.operators.scans import distinct_readings, newest_scans, sample_name
+from probeloom.operators.scans import distinct_readings, newest_scans, sample_name, scan_times
 from probeloom.sources.revisions import RevisedTables
 from probeloom.sources.scratch import materialize, scratch_scope
 
@@ -29,17 +29,25 @@ class CurrentScans:
         return self.tables.read("readings")
 
     def merge(self, raw: DataFrame) -> None:
-        """Take in a load of whole scans. Only those that win are shuffled and written."""
+        """Take in new scans, or late readings of stored ones. Losing scans are never shuffled."""
         with scratch_scope(self.tables.spark):
             stored = self.tables.read("scans").drop("sample")
-            newest = newest_scans(raw.select(stored.columns).union(stored))
-            winners = lookup_table(newest.join(stored, "cel_path", "left_anti"))
-            if winners.isEmpty():
-                return
-            readings = distinct_readings(raw.join(winners, "cel_path", "left_semi"))
-            with self.tables.revise(winners) as write:
-                write("scans", winners)
-                write("readings", readings.withColumn("sample", sample_name()))
+            offered = materialize(scan_times(raw))
+            newest = newest_scans(offered.union(stored))
+            winners = materialize(newest.join(offered, "cel_path", "left_semi"))
+            paths = broadcast_if_small(winners.select("cel_path"))
+            readings = distinct_readings(raw.join(paths, "cel_path", "left_semi"))
+
+            continued = winners.join(stored, "cel_path", "left_semi")
+            if not continued.isEmpty():
+                earlier = self.tables.read("readings", continued).drop("sample")
+                fresh = materialize(readings.join(earlier, ["cel_path", "probe"], "left_anti"))
+                winners = winners.join(fresh.select("cel_path").distinct(), "cel_path")
+                readings = fresh.unionByName(earlier.join(winners, "cel_path", "left_semi"))
+            if not winners.isEmpty():
+                with self.tables.revise(winners) as write:
+                    write("scans", winners)
+                    write("readings", readings.withColumn("sample", sample_name()))
 
 
 class CurrentExpression:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.operators.annotation import Chip, annotate, build_annotation, perfect_match_probes
-from probeloom.operators.background.estimation import estimate_background
+from probeloom.operators.background.estimation import estimate_background, histogram_sizes
 from probeloom.operators.background.likelihood import fit_background
 from probeloom.operators.groups import measure_groups
 from probeloom.operators.joins import lookup_table
@@ -28,7 +28,7 @@ def _parameters(spark: SparkSession, data_dir: str, approximate: bool) -> DataFr
     annotation = lookup_table(build_annotation(Chip.load(spark, data_dir), "tc").select("probe"))
     sizes = measure_groups(raw, ["cel_path"])
     readings = annotate(distinct_readings(raw, sizes), annotation)
-    return estimate_background(readings, approximate, sizes)
+    return estimate_background(readings, approximate, histogram_sizes(raw, sizes))
 
 
 def background_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,6 @@ MAX_VECTOR_LENGTH = Limit("spark.probeloom.maxVectorLength", 1_000_000)
 
 # The largest scanner file, after decompression, that a task decodes. Larger ones are reported.
 MAX_SCAN_BYTES = Limit("spark.probeloom.maxScanBytes", 1024 * 1024 * 1024)
+
+# Per-array jobs publish their outputs in steps of this many, so a stop loses at most one step.
+OUTPUTS_PER_STEP = Limit("spark.probeloom.outputsPerStep", 10_000)

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.sources.outputs import OutputFolder
+from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import write_table
 
 _GROUPS = "groups"
@@ -46,9 +47,10 @@ class RevisedTables:
         owners = self._owners(revisions)
         if groups is not None:
             owners = owners.join(groups, self.key, "left_semi")
-        owners = lookup_table(owners)
+        owners = materialize(owners)
         rows = self._read(table, _distinct_revisions(owners))
-        return rows.join(owners, owners.columns, "left_semi").select(rows.columns[:-1])
+        current = rows.join(broadcast_if_small(owners), owners.columns, "left_semi")
+        return current.select(rows.columns).drop("revision")
 
     def read_summary(self, table: str) -> DataFrame:
         """A table that every revision writes in full, as of the last one."""

@@ -7,10 +7,12 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from probeloom import Chip, background_correct, build_annotation
 from probeloom.operators.background.correction import remove_background
 from probeloom.operators.background.density import mode_of_counts
 from probeloom.operators.background.estimation import estimate_background
 from probeloom.operators.background.likelihood import fit_background
+from probeloom.operators.joins import lookup_table
 from probeloom.plans.correction import TextFormat, correct_to_text, correction_job
 from probeloom.queries.background import (
     approx_background_parameters,
@@ -18,6 +20,7 @@ from probeloom.queries.background import (
 )
 from probeloom.queries.sql import statement
 from probeloom.settings import MAX_MEMORY_ROWS
+from probeloom.sources.tables import load_table
 from tests.support import INF, NAN, assert_same_rows, plan_of, settings, sql_frame
 
 
@@ -129,6 +132,14 @@ def test_corrected_values_are_positive_and_rise(spark):
     assert "Python" not in plan_of(corrected)
 
 
+def test_estimate_and_correction_share_one_shuffle(spark, small_dir):
+    annotation = lookup_table(build_annotation(Chip.load(spark, small_dir), "ps"))
+    corrected = background_correct(load_table(spark, small_dir, "raw_intensities"), annotation)
+    corrected.collect()
+    final_plan = plan_of(corrected).partition("Initial Plan")[0]
+    assert final_plan.count("+- Exchange") == 1 and "ReusedExchange" in final_plan
+
+
 def mean_log_likelihood(values, mu, sigma, alpha):
     def log_distribution(z):
         if z > -30:

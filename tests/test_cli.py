@@ -25,6 +25,12 @@ def test_single_commands_add_up_to_a_whole_run(spark, small_dir, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/work/expression.parquet"), expected)
 
 
+def test_a_ready_made_query_is_stored(spark, small_dir, tmp_path):
+    main(f"query infer_file_levels -i {small_dir} -o {tmp_path}/levels".split())
+    expected = sql_rows(small_dir, statement("infer_file_levels"))
+    assert_same_rows(read_table(spark, f"{tmp_path}/levels"), expected)
+
+
 def test_default_outputs():
     parse = build_parser().parse_args
     assert parse(["normalize", "-i", "x"]).output == "quantile_normalized.parquet"

@@ -11,6 +11,7 @@ from probeloom.plans.conversion import (
     table_conversion_job,
 )
 from probeloom.plans.workflows import text_to_normalized
+from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.text_files import TextScan, list_text_files
 from tests.support import file_stamps, settings
 
@@ -67,7 +68,8 @@ def test_a_restart_converts_exactly_the_unfinished_files(spark, tmp_path):
     deliver(tmp_path / "in", {"torn": HEADER + "t\t1\tP\t2\n", "new": HEADER + "n\t1\tP\t3\n"})
     deliver(output / "output_name=torn.parquet", {"part-0.parquet": "PAR1"})
 
-    actions = dict(conversion_job(spark, folder, str(output)).collect())
+    with settings(spark, {OUTPUTS_PER_STEP.key: 1}):
+        actions = dict(conversion_job(spark, folder, str(output)).collect())
     assert actions == {"done": "skipped", "torn": "converted", "new": "converted"}
     assert sorted(row["sample"] for row in spark.read.parquet(str(output)).collect()) == list("dnt")
     complete = file_stamps(output)

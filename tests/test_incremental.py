@@ -20,10 +20,11 @@ def merge_in_three_loads(store, table, unit, folder):
     assert file_stamps(folder) == before
 
 
-def test_rescans_replace_whole_scans(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("unit", ["cel_path", "probe"], ids=["whole scans", "late readings"])
+def test_rescans_replace_whole_scans(spark, awkward_dir, tmp_path, unit):
     scans = CurrentScans(spark, str(tmp_path))
     raw = load_table(spark, awkward_dir, "raw_intensities")
-    merge_in_three_loads(scans, raw, "cel_path", tmp_path)
+    merge_in_three_loads(scans, raw, unit, tmp_path)
     assert_same_rows(scans.read(), sql_rows(awkward_dir, statement("upsert_rescanned_arrays")))
 
 

@@ -11,9 +11,11 @@ from probeloom.plans.annotation import annotation_job
 from probeloom.plans.correction import corrected_parquet_job, correction_job, read_corrected_text
 from probeloom.plans.workflows import scans_to_expression
 from probeloom.queries.sql import statement
+from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, file_stamps, sql_rows
+from probeloom.sources.tab_text import write_tab_text
+from tests.support import assert_same_rows, file_stamps, settings, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,24 @@ def test_correction_redoes_only_a_half_written_array(spark, small_dir, annotatio
     )
 
 
+def test_a_stop_keeps_the_steps_before_it(spark, small_dir, annotation, tmp_path, monkeypatch):
+    def write_once(*arguments):
+        if list(tmp_path.glob("output_name=*")):
+            raise RuntimeError("stopped")
+        write_tab_text(*arguments)
+
+    arguments = (f"{small_dir}/raw_intensities.parquet", str(tmp_path), annotation, "tc")
+    with settings(spark, {OUTPUTS_PER_STEP.key: 2}):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr("probeloom.plans.correction.write_tab_text", write_once)
+            correction_job(spark, *arguments)
+        assert correction_job(spark, *arguments).where("action = 'skipped'").count() == 2
+    assert_same_rows(
+        read_corrected_text(spark, str(tmp_path), "tc").drop("output_name"),
+        sql_rows(small_dir, statement("background_correct_transcript")),
+    )
+
+
 def test_corrected_parquet_is_one_table_and_never_rewritten(spark, small_dir, annotation, tmp_path):
     scans = f"{small_dir}/raw_intensities.parquet"
     arguments = (scans, f"{tmp_path}/text", f"{tmp_path}/parquet", annotation, "tc")
