@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.numeric import whole_quotient
-from probeloom.operators.groups import measure_groups
-from probeloom.operators.joins import broadcast_numbers
+from probeloom.operators.groups import GroupSizes, measure_groups
+from probeloom.operators.joins import broadcast_numbers, join_matching_nulls, lookup_table
 from probeloom.operators.normalization.ranks import (
     conform_corrected,
     count_values,
@@ -19,6 +19,8 @@ from probeloom.operators.ordering import with_position
 
 TIE_METHODS = ("first", "dense", "average")
 
+_BLOCKS_PER_TASK = 4
+
 
 def quantile_normalize(
     corrected: DataFrame,
@@ -43,19 +45,21 @@ def quantile_normalize(
     rows, target = conform_corrected(corrected)
     cohort = [within] if within else []
     sizes = measure_groups(rows, ["sample"])
-    means = mean_by_rank(rows, cohort, sizes).select(*cohort, "rank_no", "mean_intensity")
 
     def with_mean(ranked: DataFrame) -> DataFrame:
-        if within is None:
-            return ranked.join(broadcast_numbers(means, sizes.largest), "rank_no")
-        key = F.struct(within, "rank_no")
-        keyed_means = means.select(key.alias("_key"), "mean_intensity")
-        return ranked.withColumn("_key", key).join(keyed_means, "_key")
+        means = mean_by_rank(rows, cohort, sizes).select(*cohort, "rank_no", "mean_intensity")
+        if within:
+            return join_matching_nulls(ranked, means, ["rank_no", within])
+        return ranked.join(broadcast_numbers(means, sizes.largest), "rank_no")
 
     if ties == "first":
         order = ["intensity_value", *(tie_break or ("probe", target))]
         ranked = with_position(rows, ["sample"], order, sizes)
-        normalized = with_mean(ranked.withColumnRenamed("position", "rank_no"))
+        ranked = ranked.withColumnRenamed("position", "rank_no")
+        if within and sizes.groups <= sizes.memory_limit:
+            normalized = _with_cohort_means(ranked, rows, within, sizes)
+        else:
+            normalized = with_mean(ranked)
     else:
         ends = F.col("first_rank") + F.col("last_rank")
         middles = F.explode(F.sequence(whole_quotient(ends, 2), whole_quotient(ends + 1, 2)))
@@ -68,3 +72,23 @@ def quantile_normalize(
         normalized = join_by_value(rows, per_value, sizes)
     value = F.col("mean_intensity").alias("normalized_intensity_value")
     return normalized.select(*cohort, "sample", "probe", target, value)
+
+
+def _with_cohort_means(
+    ranked: DataFrame, rows: DataFrame, within: str, sizes: GroupSizes
+) -> DataFrame:
+    """Average by bringing each rank's rows together, at most one row for each sample.
+
+    With many cohorts, a table of means would be nearly as large as the data. The rows travel in
+    blocks of ranks that are sized per cohort, which also leaves them fit to be stored by cohort.
+    """
+    block_rows = sizes.rows / sizes.tasks / _BLOCKS_PER_TASK
+    width = F.ceil(block_rows / F.count_distinct("sample")).alias("_width")
+    widths = lookup_table(rows.groupBy(within).agg(width))
+    same_rank = Window.partitionBy("rank_no", within, "_block")
+    return (
+        join_matching_nulls(ranked, widths, [within])
+        .withColumn("_block", F.floor(F.col("rank_no") / F.col("_width")))
+        .repartition(sizes.tasks, within, "_block")
+        .withColumn("mean_intensity", F.avg("intensity_value").over(same_rank))
+    )

@@ -171,7 +171,7 @@ def with_median_removed(frame: DataFrame, key: str, value: str, result: str) ->
     sizes = measure_groups(frame, [key])
     medians = group_medians(frame.select(key, value), [key], value, sizes).select(key, "median")
     return (
-        frame.join(sizes.broadcast(medians), key)
+        frame.join(sizes.broadcast(materialize(medians), 8), key)
         .withColumn(result, F.col(value) - F.col("median"))
         .drop("median")
     )

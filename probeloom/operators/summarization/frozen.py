@@ -27,12 +27,16 @@ def summarize_with_effects(normalized: DataFrame, stored_effects: DataFrame) ->
     effects = broadcast_if_small(stored_effects.withColumnRenamed(level.column, "target"))
     readings = log2_readings(normalized, level)
     keys = ["target", "sample"]
+    sizes = measure_groups(readings, keys)
+    if sizes.fit_in_memory:
+        # This one shuffle then serves both the means and the medians.
+        readings = readings.repartition(sizes.tasks, *keys)
     adjusted = (
         probe_means(readings)
         .join(effects, ["target", "probe"])
         .select(*keys, (F.col("value") - F.col("probe_effect")).alias("value"))
     )
-    return group_medians(adjusted, keys, "value", measure_groups(readings, keys)).select(
+    return group_medians(adjusted, keys, "value", sizes).select(
         F.col("target").alias(level.column),
         "sample",
         F.col("n_values").alias("n_probes"),

@@ -40,5 +40,5 @@ def study_normalization_job(
         table = quantile_normalize(labelled, within="study").withColumn(
             "study_folder", F.when(F.isnotnull("study"), portable_file_name(F.col("study")))
         )
-        table.hint("rebalance", "sample").write.parquet(output_path, partitionBy="study_folder")
+        table.write.parquet(output_path, partitionBy="study_folder")
     return spark.read.schema(table.schema).parquet(output_path).drop("study_folder")

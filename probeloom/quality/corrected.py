@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.functions.bitmaps import collect_bits, word_of
 from probeloom.functions.numeric import denoised, has_logarithm, is_finite
 from probeloom.operators.groups import measure_groups
 from probeloom.operators.joins import broadcast_numbers, lookup_table
@@ -39,17 +40,20 @@ def validate_arrays(corrected: DataFrame) -> DataFrame:
         rows.select("sample", "probe", target)
         .distinct()
         .groupBy("sample")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_distinct("probe").alias("n_probes"),
-            F.count_distinct(target).alias("n_targets"),
-        )
+        .agg(F.count("*").alias("n_pairs"), F.count_distinct(target).alias("n_targets"))
+    )
+    probes = (
+        rows.groupBy("sample", word_of("probe"))
+        .agg(collect_bits("probe").alias("probes"))
+        .groupBy("sample")
+        .agg(F.sum(F.bit_count("probes")).alias("n_probes"))
     )
     lengths = values.groupBy("n_rows").count()
     usual_rows = lengths.agg(F.max_by("n_rows", F.struct("count", "n_rows"))).scalar()
     faults = ("n_null", "n_not_finite", "n_not_positive")
     return (
         values.join(layouts, "sample")
+        .join(probes, "sample")
         .select(
             "sample",
             "n_rows",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probeloom.functions.bitmaps import collect_bits, word_of
 from probeloom.functions.numeric import (
     denoised,
     has_logarithm,
@@ -25,29 +26,20 @@ from probeloom.operators.scans import distinct_readings
 from probeloom.sources.scratch import materialize
 
 
-def _probe_bits(probe: str, condition: Column | None = None) -> Column:
-    """Aggregate the probes of one word, 64 neighbouring numbers, into one bit each."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(probe, F.lit(64)).cast("int"))
-    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
-
-
 def check_completeness(raw: DataFrame, pmfeature: DataFrame) -> DataFrame:
     """Count each scan's missing, unreadable, saturated and twice-delivered cells.
 
-    A probe is expected if the chip lists it and at least one scan has it. Sets of probes are
-    bitmaps, so distinct counts need a shuffle of only one row per 64 probes.
+    A probe is expected if the chip lists it and at least one scan has it.
     """
     words = materialize(
-        raw.groupBy("cel_path", F.shiftright("probe", 6).alias("word")).agg(
+        raw.groupBy("cel_path", word_of("probe")).agg(
             F.count("*").alias("n_rows"),
-            _probe_bits("probe").alias("cells"),
-            _probe_bits("probe", is_unreadable("intensity")).alias("unreadable"),
-            _probe_bits("probe", is_saturated("intensity")).alias("saturated"),
+            collect_bits("probe").alias("cells"),
+            collect_bits("probe", is_unreadable("intensity")).alias("unreadable"),
+            collect_bits("probe", is_saturated("intensity")).alias("saturated"),
         )
     )
-    listed = pmfeature.groupBy(F.shiftright("fid", 6).alias("word")).agg(
-        _probe_bits("fid").alias("listed")
-    )
+    listed = pmfeature.groupBy(word_of("fid")).agg(collect_bits("fid").alias("listed"))
 
     def n_listed(bits: str) -> Column:
         return F.sum(F.bit_count(F.col(bits).bitwiseAND(F.coalesce("listed", F.lit(0)))))
@@ -118,7 +110,7 @@ def spatial_deviations(raw: DataFrame, pmfeature: DataFrame, tile_size: int = 10
         .join(tiles, "probe", "left_semi")
         .select("cel_path", "probe", F.log2("intensity").alias("value"))
     )
-    excesses = materialize(with_median_removed(logs, "probe", "value", "value"))
+    excesses = with_median_removed(logs, "probe", "value", "value")
     deviations = with_median_removed(excesses, "cel_path", "value", "value").join(tiles, "probe")
     keys = ["cel_path", "tile_x", "tile_y"]
     tile_sizes = measure_groups(logs.join(tiles, "probe"), keys)

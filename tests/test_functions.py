@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probeloom.functions.normal import positive_part_mean, scaled_tail, scaled_tail_of_array
+from probeloom.functions.numeric import denoised
 from probeloom.functions.student import two_sided_tail
 from probeloom.functions.text import parse_decimal, portable_file_name
 from tests.support import INF
@@ -43,6 +44,11 @@ def test_student_tails_agree_with_closed_forms():
     np.testing.assert_allclose(two_sided_tail(t, np.full(6, 2.0)), 2 / (root * (root + abs(t))))
 
 
+def test_negligible_magnitudes_become_exactly_zero(spark):
+    values = [1e-10, -1e-12, 2e-9, None]
+    assert evaluate(spark, lambda _: denoised("x"), values, "double") == [0, 0, 2e-9, None]
+
+
 def test_only_decimal_numbers_are_parsed(spark):
     cases = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1E3": 1000.0, "1e999": INF}
     cases |= dict.fromkeys(["", ".", "1d", "inf", "NaN", "0x1p3", " 1", "1\n", "1e", "١"])
