@@ -5,6 +5,8 @@ mean of the residuals, so it never raises the loss. It needs only sums, which Sp
 it shuffles.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from probeloom.operators.summarization.small_targets import encode, pair_codes
 from probeloom.schema import Level, resolve_level
 from probeloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "target string, kind string, member string, n_cells bigint, effect double"
 
 # A target is done when a step gains less than this share of its loss. Steps inside a task are
@@ -26,6 +30,7 @@ _DISTRIBUTED_GAIN, _DISTRIBUTED_STEPS = 1e-6, 500
 _NEGLIGIBLE_LOSS = 1e-4
 
 _MAX_STRIDE = 1.8
+_MOMENTUM_DELAY = 5
 
 
 def fit_robust_model(
@@ -65,6 +70,17 @@ class _Members:
         self.a_cell[self.of_cell] = np.arange(len(cells))
         self.target = target_of_cell[self.a_cell]
         self.effects = np.zeros(len(self.n_cells))
+        self._previous = self.effects.copy()
+
+    def _move(self, steps: np.ndarray, residuals: np.ndarray) -> None:
+        self.effects += steps
+        residuals -= steps[self.of_cell]
+
+    def coast(self, residuals: np.ndarray, momentum: np.ndarray) -> None:
+        """Repeat a share, given per target, of the movement since the last call."""
+        steps = momentum[self.target] * (self.effects - self._previous)
+        self._previous = self.effects.copy()
+        self._move(steps, residuals)
 
     def step(self, residuals: np.ndarray, threshold: float) -> np.ndarray:
         """Move the effects, update the residuals, and return each target's estimated gain."""
@@ -75,8 +91,7 @@ class _Members:
             np.bincount(self.of_cell, weights, len(self.effects)) / _MAX_STRIDE,
         )
         steps = np.divide(pull, mass, out=np.zeros(len(mass)), where=mass > 0)
-        self.effects += steps
-        residuals -= steps[self.of_cell]
+        self._move(steps, residuals)
         return np.bincount(self.target, pull * steps / 2)
 
     def table(self, cells: pa.Table, shifts: np.ndarray) -> pa.Table:
@@ -97,11 +112,17 @@ def _fit_bundle(readings: pa.Table, threshold: float) -> pa.Table:
     target, names = encode(cells["target"])
     samples, probes = _Members(cells, "sample", target), _Members(cells, "probe", target)
     residuals = cells["value_mean"].to_numpy().copy()
+    losses, streaks = np.zeros((2, len(names)))
     for _ in range(_TASK_STEPS):
+        # Momentum builds up while a target's loss falls, and carries thin matrices over long ways.
+        for members in (probes, samples):
+            members.coast(residuals, streaks / (streaks + _MOMENTUM_DELAY))
         gains = probes.step(residuals, threshold) + samples.step(residuals, threshold)
         clipped = np.minimum(np.abs(residuals), threshold)
-        losses = np.bincount(target, clipped * (np.abs(residuals) - clipped / 2), len(names))
-        moving = (gains > _TASK_GAIN * (losses + _NEGLIGIBLE_LOSS))[target]
+        new_losses = np.bincount(target, clipped * (np.abs(residuals) - clipped / 2), len(names))
+        unsettled = gains > _TASK_GAIN * (new_losses + _NEGLIGIBLE_LOSS)
+        streaks = np.where(unsettled & (new_losses < losses), streaks + 1, 0)
+        losses, moving = new_losses, unsettled[target]
         if not moving.any():
             break
         if moving.mean() < 0.75:
@@ -143,6 +164,8 @@ def _fit_distributed(matrices: LargeMatrices, threshold: float) -> DataFrame:
         steps = samples.unionByName(probes, allowMissingColumns=True)
         if steps.groupBy("target_id").agg(moving.alias("moving")).where("moving").isEmpty():
             break
+    else:
+        log.warning("the robust fit was still improving after %d steps", _DISTRIBUTED_STEPS)
 
     centers = lookup_table(probes.groupBy("target_id").agg(F.avg("effect").alias("center")))
 

@@ -7,6 +7,7 @@ from probeloom import HeaderError, Level, PolishOptions, PolishTable, median_pol
 from probeloom.operators.summarization.large_targets import DistributedPolish
 from probeloom.operators.summarization.matrix import log2_readings
 from probeloom.operators.summarization.polish import polish_readings
+from probeloom.operators.summarization.robust import fit_robust_model
 from probeloom.plans.summarization import summarization_job
 from probeloom.queries.sql import statement
 from probeloom.queries.summarization import approx_summarize, robust_probe_model
@@ -159,6 +160,16 @@ def test_robust_model_reaches_the_least_loss(spark, data_dir):
     check_robust_model(robust_probe_model(spark, data_dir), data_dir)
 
 
+def test_robust_model_fits_a_long_chain_of_cells_exactly(spark):
+    levels = np.random.default_rng(3).normal(8, 3, (120, 2))
+    cells = {(f"s{row}", row + step): level for (row, step), level in np.ndenumerate(levels)}
+    rows = [("T", *cell, float(2**level)) for cell, level in cells.items()]
+    model = fit_robust_model(spark.createDataFrame(rows, ["probeset", "sample", "probe", "value"]))
+    effects = {row.member: row.effect for row in model.collect()}
+    residuals = [x - effects[sample] - effects[str(probe)] for (sample, probe), x in cells.items()]
+    assert huber_loss(residuals) < 1e-6
+
+
 def test_distributed_robust_model_reaches_the_least_loss(spark, medium_dir):
     with settings(spark, {MAX_MEMORY_ROWS.key: 2000}):
         check_robust_model(robust_probe_model(spark, medium_dir), medium_dir)
