@@ -15,11 +15,12 @@ from probeloom.plans.annotation import annotation_job
 from probeloom.plans.conversion import conversion_job, table_conversion_job
 from probeloom.plans.correction import TextFormat, correction_job
 from probeloom.plans.decoding import decoding_job
+from probeloom.plans.frozen import freezing_job, frozen_expression_job
 from probeloom.plans.workflows import corrected_to_expression, scans_to_expression
 from probeloom.queries import all_queries
 from probeloom.schema import Level
 from probeloom.session import start_session
-from probeloom.sources.tables import require_absent, write_table
+from probeloom.sources.tables import read_table, require_absent, write_table
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +77,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         corrected_to_expression(spark, args.input, args.output)
 
 
+def _freeze(spark: SparkSession, args: Arguments) -> None:
+    """Store the distribution and probe effects of corrected arrays as a frozen model."""
+    freezing_job(read_table(spark, args.input), args.output)
+
+
+def _apply(spark: SparkSession, args: Arguments) -> None:
+    """Take new corrected arrays to expression with a frozen model."""
+    frozen_expression_job(read_table(spark, args.input), args.model, args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report or analysis on a folder of the standard tables, into Parquet."""
     require_absent(spark, args.output)
@@ -123,6 +134,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--chip", help="folder with the chip's relations; then the input is raw readings")
     option("-a", "--level", default="tc", choices=levels, help="level for raw readings")
 
+    command("freeze", _freeze)
+    option = command("apply", _apply)
+    option("-m", "--model", required=True, help="folder written by the freeze command")
+
     option = command("query", _query)
     option("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -74,7 +74,13 @@ class _Bracketed(_Gathered):
         return F.when(index < 0, F.max(self.low)).otherwise(inner)
 
     def quantile(self) -> Column:
-        return F.when(F.count(self.value) > 0, super().quantile())
+        starts_late = F.count_if(self.value < self.low) > F.floor(self._offset())
+        ends_early = F.count_if(self.value <= self.high) <= F.ceil(self._offset())
+        return (
+            F.when(F.count(self.value) == 0, None)
+            .when(starts_late | ends_early, F.raise_error("a sketch exceeded its error bound"))
+            .otherwise(super().quantile())
+        )
 
     def distance_from_median(self) -> Column:
         # With values measured from the low end, the upper half counts up and the lower half down.
@@ -122,7 +128,7 @@ def _aggregate(
 
         def attach(source: DataFrame, ends: Iterable[Column]) -> DataFrame:
             found = source.groupBy(*keys).agg(*(end.alias(name) for end, name in zip(ends, names)))
-            return join_matching_nulls(rows, lookup_table(found), keys, "inner")
+            return join_matching_nulls(rows, lookup_table(found), keys)
 
         extremes = F.struct(F.min(value).alias("low"), F.max(value).alias("high"))
         marked, inside = attach(rows, [extremes] * len(names)), sizes.largest
@@ -171,7 +177,7 @@ def with_median_removed(frame: DataFrame, key: str, value: str, result: str) ->
     sizes = measure_groups(frame, [key])
     medians = group_medians(frame.select(key, value), [key], value, sizes).select(key, "median")
     return (
-        frame.join(sizes.broadcast(materialize(medians), 8), key)
+        frame.join(sizes.broadcast(materialize(medians), value_bytes=8), key)
         .withColumn(result, F.col(value) - F.col("median"))
         .drop("median")
     )

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.operators.annotation import Chip
+from probeloom.operators.samples import split_by_reference
+from probeloom.plans.frozen import freezing_job, frozen_expression_job
 from probeloom.plans.workflows import corrected_to_expression, scans_to_expression
+from probeloom.schema import lower_case_headers
 from probeloom.sources.scratch import scratch_path
-from probeloom.sources.tables import table_path
+from probeloom.sources.tables import load_table, table_path
 
 
 def scans_to_expression_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,14 @@ def corrected_to_expression_probeset(spark: SparkSession, data_dir: str) -> Data
     """Normalize and then summarize the corrected arrays of probeset level."""
     corrected = table_path(data_dir, "corrected_probesets")
     return corrected_to_expression(spark, corrected, scratch_path(spark, "work"))
+
+
+def corrected_to_frozen_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze a model of the `is_reference` arrays, and take all others to expression with it."""
+    known, new = split_by_reference(
+        load_table(spark, data_dir, "corrected_transcripts"),
+        load_table(spark, data_dir, "sample_sheet"),
+    )
+    model = scratch_path(spark, "model")
+    freezing_job(known, model)
+    return lower_case_headers(frozen_expression_job(new, model, scratch_path(spark, "expression")))

@@ -13,6 +13,9 @@ from probeloom.sources.tables import write_table
 
 _GROUPS = "groups"
 
+# Stores rows under a table name in the revision being made, and returns them as stored.
+TableWriter = Callable[[str, DataFrame], DataFrame]
+
 
 class RevisedTables:
     """Tables whose rows are replaced in whole groups, such as all rows of one array.
@@ -57,10 +60,8 @@ class RevisedTables:
         return self._read(table, self._revisions.finished()[-1:]).drop("revision")
 
     @contextmanager
-    def revise(
-        self, groups: DataFrame, number: int | None = None
-    ) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """Replace the given groups. Yields `write(table, rows)`, which returns them as stored."""
+    def revise(self, groups: DataFrame, number: int | None = None) -> Iterator[TableWriter]:
+        """Replace the given groups by the rows that the block writes."""
         if number is None:
             number = 1 + max(map(int, self._revisions.finished()), default=-1)
         with self._revisions.staging() as staged:

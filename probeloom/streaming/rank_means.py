@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from probeloom.functions.numeric import is_finite
 from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.normalization.ranks import count_values, ranked_values
-from probeloom.sources.revisions import RevisedTables
+from probeloom.sources.revisions import RevisedTables, TableWriter
 from probeloom.streaming.runner import revise_per_batch
 
 _OCTAVES_PER_BAND = 20
@@ -48,7 +48,7 @@ class RunningRankMeans:
             .agg(F.sum("n_samples").alias("n_samples"), (total / n_values).alias("mean_intensity"))
         )
 
-    def _update(self, arrivals: DataFrame, touched: DataFrame, write) -> None:
+    def _update(self, arrivals: DataFrame, touched: DataFrame, write: TableWriter) -> None:
         before = self.tables.read("counts", touched)
         merged = arrivals.unionByName(before).groupBy("sample", "intensity_value")
         after = write("counts", merged.agg(F.sum("count").alias("count")))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from probeloom.sources.revisions import RevisedTables
+from probeloom.sources.revisions import RevisedTables, TableWriter
 from probeloom.sources.scratch import materialize, scratch_scope
 from probeloom.sources.storage import Location
 
@@ -51,7 +51,7 @@ def revise_per_batch(
     stream: DataFrame,
     tables: RevisedTables,
     condense: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame, DataFrame, Callable[[str, DataFrame], DataFrame]], None],
+    update: Callable[[DataFrame, DataFrame, TableWriter], None],
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:

@@ -10,7 +10,7 @@ from probeloom.operators.background.correction import background_correct
 from probeloom.operators.scans import distinct_readings, sample_name
 from probeloom.plans.correction import corrected_schema
 from probeloom.schema import infer_level
-from probeloom.sources.revisions import RevisedTables
+from probeloom.sources.revisions import RevisedTables, TableWriter
 from probeloom.streaming.deliveries import first_deliveries
 from probeloom.streaming.runner import append_to_table, revise_per_batch
 
@@ -55,7 +55,7 @@ class CorrectedScans:
         self._folder = folder
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        def update(arrivals: DataFrame, touched: DataFrame, write) -> None:
+        def update(arrivals: DataFrame, touched: DataFrame, write: TableWriter) -> None:
             earlier = self.tables.read("readings", touched)
             fresh = arrivals.join(earlier, ["cel_path", "probe"], "left_anti")
             readings = write("readings", fresh.unionByName(earlier))
@@ -104,7 +104,7 @@ class DailyScanMonitor:
             F.sum(F.when(is_finite("intensity"), F.col("intensity"))).alias("total"),
         )
 
-    def _update(self, arrivals: DataFrame, touched: DataFrame, write) -> None:
+    def _update(self, arrivals: DataFrame, touched: DataFrame, write: TableWriter) -> None:
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
         arrays = (
             arrivals.unionByName(self.tables.read("arrays"))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from probeloom.cli import build_parser, main
 from probeloom.operators.scans import first_scans
@@ -25,6 +26,18 @@ def test_single_commands_add_up_to_a_whole_run(spark, small_dir, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/work/expression.parquet"), expected)
 
 
+def test_a_frozen_model_treats_each_array_alone(spark, small_dir, tmp_path):
+    cohort = f"{small_dir}/corrected_probesets.parquet"
+    one_array = F.col("sample") == read_table(spark, cohort).first()["sample"]
+    read_table(spark, cohort).where(one_array).write.parquet(f"{tmp_path}/one")
+    main(f"freeze -i {cohort} -o {tmp_path}/model".split())
+    main(f"apply -i {cohort} -m {tmp_path}/model -o {tmp_path}/together".split())
+    main(f"apply -i {tmp_path}/one -m {tmp_path}/model -o {tmp_path}/alone".split())
+    alone = read_table(spark, f"{tmp_path}/alone")
+    assert not alone.isEmpty()
+    assert_same_rows(alone, read_table(spark, f"{tmp_path}/together").where(one_array))
+
+
 def test_a_ready_made_query_is_stored(spark, small_dir, tmp_path):
     main(f"query infer_file_levels -i {small_dir} -o {tmp_path}/levels".split())
     expected = sql_rows(small_dir, statement("infer_file_levels"))
