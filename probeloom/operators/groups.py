@@ -53,6 +53,10 @@ class GroupSizes:
     def tasks(self) -> int:
         return task_count(self.counts.sparkSession, self.rows)
 
+    @property
+    def task_rows(self) -> int:
+        return math.ceil(self.rows / self.tasks)
+
     @property
     def memory_limit(self) -> int:
         return MAX_MEMORY_ROWS.get(self.counts.sparkSession)

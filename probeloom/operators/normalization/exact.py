@@ -82,7 +82,7 @@ def _with_cohort_means(
     With many cohorts, a table of means would be nearly as large as the data. The rows travel in
     blocks of ranks that are sized per cohort, which also leaves them fit to be stored by cohort.
     """
-    block_rows = sizes.rows / sizes.tasks / _BLOCKS_PER_TASK
+    block_rows = sizes.task_rows / _BLOCKS_PER_TASK
     width = F.ceil(block_rows / F.count_distinct("sample")).alias("_width")
     widths = lookup_table(rows.groupBy(within).agg(width))
     same_rank = Window.partitionBy("rank_no", within, "_block")

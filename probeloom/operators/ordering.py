@@ -36,19 +36,21 @@ def _by_group(frame: DataFrame, group: Sequence[str], sizes: GroupSizes) -> Data
 
 def _by_range(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
     slices = max(sizes.tasks, 2 * frame.sparkSession.sparkContext.defaultParallelism)
-    # The partition of origin spreads identical rows and, unlike a random salt, survives a retry.
-    salted = frame.withColumn("_origin", F.spark_partition_id())
-    return salted.repartitionByRange(slices, *group, *order, "_origin").drop("_origin")
+    return frame.repartitionByRange(slices, *group, *order)
 
 
-def _slices(frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes) -> DataFrame:
+def cut_into_slices(
+    frame: DataFrame, group: Sequence[str], order: Order, sizes: GroupSizes
+) -> DataFrame:
     """Rows with their `_slice`, and a `_serial` number that rises by one within it.
 
-    Range boundaries come from a sample, so they are fixed by storing the rows.
+    Identical rows are told apart by the file they are first stored in, a salt that stays the same
+    when a task is run again. Range boundaries come from a sample, so the result is stored as well.
     """
-    ordered = _by_range(frame, group, order, sizes).sortWithinPartitions(*group, *order)
+    salted = materialize(frame, sizes.task_rows).withColumn("_salt", F.hash("_metadata.file_name"))
+    ranges = _by_range(salted, group, [*order, "_salt"], sizes).drop("_salt")
     numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(numbers))
+    return materialize(ranges.sortWithinPartitions(*group, *order).withColumns(numbers))
 
 
 def with_position(
@@ -67,7 +69,7 @@ def with_position(
         )
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        sliced, keys = _slices(rows, group, order, sizes), [*group, "_slice"]
+        sliced, keys = cut_into_slices(rows, group, order, sizes), [*group, "_slice"]
         window = Window.partitionBy(*group).orderBy("_slice")
         offsets = (
             sliced.groupBy(*keys)
@@ -104,7 +106,7 @@ def _with_running(
         return running(_by_group(rows, group, sizes), Window.partitionBy(*group).orderBy(*order))
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        sliced, keys = _slices(rows, group, order, sizes), [*group, "_slice"]
+        sliced, keys = cut_into_slices(rows, group, order, sizes), [*group, "_slice"]
         by_slice = Window.partitionBy(*group).orderBy("_slice")
         earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carried = (

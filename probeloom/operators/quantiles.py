@@ -137,7 +137,7 @@ def _aggregate(
             inside //= _SHRINKAGE
         return marked.groupBy(*keys).agg(n_values, *figures(brackets))
 
-    source = frame if sizes.fit_in_memory else materialize(frame)
+    source = frame if sizes.fit_in_memory else materialize(frame, sizes.task_rows)
     return sizes.route(source, sizes.memory_limit, gather, bracket)
 
 

@@ -28,13 +28,12 @@ class DistributedPolish:
         self._row_history, self._column_history, self._progress = {0: start}, {}, {}
         targets = start.groupBy("target_id").agg(F.lit(0.0).alias("previous_sum"))
         self._n_targets = targets.count()
-        # Kept in the layout of the row totals, cells are shuffled only for the column medians.
-        self._values = (
-            self._cells.where(F.isnotnull("value"))
-            .select(*dict.fromkeys(self._rows.keys + self._columns.keys), "value")
-            .repartition(self._rows.sizes.tasks, *self._rows.keys)
-            .persist()
-        )
+        keys = dict.fromkeys(self._rows.keys + self._columns.keys)
+        self._values = self._cells.where(F.isnotnull("value")).select(*keys, "value")
+        if self._rows.sizes.fit_in_memory:
+            # Kept in the layout of the row totals, cells are shuffled only for column medians.
+            by_row = self._values.repartition(self._rows.sizes.tasks, *self._rows.keys)
+            self._values = by_row.persist()
         try:
             self._iterate(targets)
         finally:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.sources.storage import Location
 
+# Small row groups let several tasks share what a single task wrote.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -51,9 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage by writing it as Parquet."""
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute a frame once and cut its lineage by writing it as Parquet.
+
+    Spark splits its reads by bytes, and copies compress to almost none. A number of
+    `rows_per_file` spreads even those over many readers.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    options = {"parquet.block.size": _ROW_GROUP_BYTES, "maxRecordsPerFile": rows_per_file}
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

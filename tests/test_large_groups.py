@@ -11,14 +11,14 @@ from probeloom.operators.connectivity import connected_components
 from probeloom.operators.groups import measure_groups
 from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.ordering import (
-    distribute,
+    cut_into_slices,
     expand_ranges,
     with_position,
     with_running_minima,
     with_running_sums,
 )
 from probeloom.operators.quantiles import QUARTILES, group_medians, group_quantiles
-from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS, MAX_SORT_ROWS
+from probeloom.settings import MAX_BROADCAST_BYTES
 from tests.support import plan_of, settings
 
 chance = random.Random(4)
@@ -73,18 +73,18 @@ def test_medians_come_with_their_absolute_distance(values, either_plan):
     assert found == {key: np.abs(group - np.median(group)).sum() for key, group in GROUPS.items()}
 
 
-def largest_share(frame):
-    counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+def largest_share(frame, part):
+    counts = [row["count"] for row in frame.groupBy(part).count().collect()]
     return max(counts) / sum(counts)
 
 
 @pytest.mark.parametrize("hot_value", ["id", "0"], ids=["distinct rows", "identical rows"])
 def test_a_group_with_a_third_of_the_rows_is_shared_by_tasks(spark, hot_value):
-    rows = spark.range(0, 60_000, numPartitions=16).selectExpr(
+    rows = spark.range(0, 300_000, numPartitions=1).selectExpr(
         "if(id % 3 = 0, -1, id % 100) as key", f"if(id % 3 = 0, {hot_value}, id) as x"
     )
-    with settings(spark, {MAX_MEMORY_ROWS.key: 1000, MAX_SORT_ROWS.key: 5000}):
-        assert largest_share(distribute(rows, ["key"], ["x"], measure_groups(rows, ["key"]))) < 0.3
+    slices = cut_into_slices(rows, ["key"], ["x"], measure_groups(rows, ["key"]))
+    assert largest_share(slices, "_slice") < 0.3
 
 
 def test_one_long_range_is_expanded_by_many_tasks(spark):
@@ -92,7 +92,7 @@ def test_one_long_range_is_expanded_by_many_tasks(spark):
     numbers = expand_ranges(ranges, "first", "last", "n", 400_000)
     expected = [*range(5, 400_001), 4095, 4096]
     assert tuple(numbers.agg(F.count("n"), F.sum("n")).first()) == (len(expected), sum(expected))
-    assert largest_share(numbers) < 0.7
+    assert largest_share(numbers, F.spark_partition_id()) < 0.7
 
 
 def test_tables_are_broadcast_only_below_the_limit(spark):
