@@ -29,21 +29,21 @@ _CLUSTER = "transcript_cluster"
 _CONSTANT = 1e-12
 
 
-def _pack_tile(cells: pa.Table, height: int) -> pa.Table:
+def _pack_tile(cells: pa.Table, height: int, width: int) -> pa.Table:
     """One row holding a block of clusters by a band of arrays, with NaN for missing values."""
-    columns = cells["place"].to_numpy()
-    tile = np.full((height, cells["width"][0].as_py()), np.nan)
-    tile[cells["node"].to_numpy() % height, columns] = cells["value"].to_numpy()
+    tile = np.full((height, width), np.nan)
+    tile[cells["node"].to_numpy() % height, cells["column"].to_numpy() % width] = cells["value"]
     packed = as_lists(tile.reshape(1, -1))
     return pa.table({"block": cells["block"][:1], "band": cells["band"][:1], "tile": packed})
 
 
 def _moments(tiles: pa.Table, height: int) -> pa.Table:
     """The six sums of Pearson's formula over the arrays that both clusters have in one band."""
-    stacked = as_matrix(tiles.sort_by("block")["tile"]).reshape(len(tiles), height, -1)
-    if len(tiles) == 1 and tiles["low"][0] != tiles["high"][0]:
-        stacked = np.full_like(stacked, np.nan)
-    (has_x, has_y), (x, y) = np.isfinite(stacked[[0, -1]]) * 1.0, np.nan_to_num(stacked[[0, -1]])
+    matrices = as_matrix(tiles["tile"]).reshape(len(tiles), height, -1)
+    by_block = dict(zip(tiles["block"].to_pylist(), matrices))
+    no_values = np.full_like(matrices[0], np.nan)
+    both = np.array([by_block.get(tiles[side][0].as_py(), no_values) for side in ("low", "high")])
+    (has_x, has_y), (x, y) = np.isfinite(both).astype(float), np.nan_to_num(both)
     factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
     sums = np.array([left @ right.T for left, right in factors]).reshape(1, -1)
     return pa.table({"low": tiles["low"][:1], "high": tiles["high"][:1], "sums": as_lists(sums)})
@@ -79,10 +79,9 @@ def _tiles(values: DataFrame, nodes: DataFrame, height: int) -> DataFrame:
         .join(broadcast_if_small(samples), "sample")
         .select(
             "node",
+            "column",
             whole_quotient(F.col("node"), height).alias("block"),
             whole_quotient(F.col("column"), width).alias("band"),
-            (F.col("column") % width).alias("place"),
-            F.lit(width).alias("width"),
             (F.col("value") - F.col("mean")).alias("value"),
         )
     )
@@ -90,7 +89,8 @@ def _tiles(values: DataFrame, nodes: DataFrame, height: int) -> DataFrame:
         cells.repartition(task_count(spark, values.count()), "block", "band")
         .groupBy("block", "band")
         .applyInArrow(
-            lambda tile: _pack_tile(tile, height), "block bigint, band bigint, tile array<double>"
+            lambda tile: _pack_tile(tile, height, width),
+            "block bigint, band bigint, tile array<double>",
         )
     )
 
@@ -107,6 +107,7 @@ def find_modules(
     values = materialize(expression)
     clusters = values.groupBy(_CLUSTER).agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
     nodes, n_nodes = number_names(clusters.where(F.col("n") >= min_samples), _CLUSTER, "node")
+    # Tiles are 16 times as wide as high, which keeps their sums smaller than the tiles themselves.
     height = max(1, math.isqrt(MAX_MEMORY_ROWS.get(spark) // 16))
     n_blocks = max(1, math.ceil(n_nodes / height))
     tasks = task_count(spark, values.count() * n_blocks)

@@ -1,7 +1,7 @@
 """Convert delimited text files to Snappy Parquet, one restartable output per file.
 
-Files are read twice and never shuffled. The first pass finds headers and bad lines. The second
-writes the good lines, in one Spark job for all files that have the same header.
+Files are read twice. The first pass finds headers and bad lines. The second writes the good lines
+without a shuffle, in one Spark job for all files that have the same header.
 """
 
 import logging
@@ -96,7 +96,7 @@ class _Delivery:
 
     def _first_lines(self, scan: TextScan) -> dict[str, Header]:
         names = F.transform(
-            F.coalesce(split_fields(self._delimiter), F.array()),
+            split_fields(self._delimiter),
             lambda name: F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(""),
         )
         first = scan.numbered_lines().where(F.col("line_no") == 1).select("file_name", names)

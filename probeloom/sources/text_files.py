@@ -27,7 +27,7 @@ _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
     """The file at a path, or the files in that folder, by name.
 
-    Per-array outputs of other jobs count as files once they are finished.
+    Per-array text outputs of other jobs count as files once they are finished.
     """
     source = Location(spark, path)
     if source.is_file():
@@ -38,6 +38,7 @@ def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
         name.removeprefix(_OUTPUT_PREFIX): source / name
         for name in source.glob("*")
         if not name.startswith(_HIDDEN_PREFIXES)
+        and not name.endswith(".parquet")
         and (not name.startswith(_OUTPUT_PREFIX) or (source / name).is_finished())
     }
 
