@@ -27,6 +27,11 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def decode_uri(uri: Column) -> Column:
+    """Undo the percent escapes of a path, in which a plus sign is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def unique_file_name(label: Column, identity: Column) -> Column:
     """A portable file name that shows the label and differs for every identity."""
     plain = F.regexp_replace(label, r"\A[^A-Za-z0-9]|[^A-Za-z0-9._-]", "-")

@@ -6,8 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probeloom.functions.text import decode_uri
 from probeloom.settings import MAX_SCAN_BYTES
 from probeloom.sources.cel_format import CorruptScan, decode_readings
+from probeloom.sources.tables import local_table
 
 _SCHEMA = "cel_path string, probe bigint, intensity double, error string"
 _CELLS_PER_BATCH = 1 << 18
@@ -26,7 +28,15 @@ def read_scan_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("path").alias("cel_path"), F.lit(f"larger than {limit} bytes").alias("error")
     )
     readings = decoded.mapInArrow(lambda batches: _decode_files(batches, limit), _SCHEMA)
-    return readings.unionByName(oversized, allowMissingColumns=True)
+    return readings.unionByName(oversized.union(_empty_files(files)), allowMissingColumns=True)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file without bytes but gives it no row, so it would vanish unreported."""
+    listed = local_table(files.sparkSession, "uri string", [(uri,) for uri in files.inputFiles()])
+    unread = listed.join(files.select(F.input_file_name().alias("uri")), "uri", "left_anti")
+    path = F.replace(decode_uri(F.col("uri")), F.lit(":///"), F.lit(":/"))
+    return unread.select(path.alias("cel_path"), F.lit("empty file").alias("error"))
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probeloom.functions.text import portable_file_name
+from probeloom.functions.text import decode_uri, portable_file_name
 from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.joins import lookup_table
 from probeloom.operators.ordering import distribute
@@ -66,7 +66,7 @@ class TextScan:
         self._blocks = lookup_table(
             self._tallies.groupBy(*_BLOCK)
             .agg(F.sum("n_lines").alias("n_lines"), F.max("last_serial").alias("last_serial"))
-            .withColumn("stored_name", F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))))
+            .withColumn("stored_name", decode_uri(segment))
             .join(local_table(spark, "file_name string, stored_name string", names), "stored_name")
             .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_serial"))
             .select(*_BLOCK, "file_name", "shift")

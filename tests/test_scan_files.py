@@ -54,7 +54,7 @@ FORMS |= {f"{name}.gz": gzip.compress(content, mtime=0) for name, content in FOR
 
 def test_every_form_is_decoded_and_corrupt_files_are_set_aside(spark, tmp_path):
     corrupt = {f"cut {name}": content[:-30] for name, content in FORMS.items()}
-    corrupt |= {"letter": b"Dear all", "large": bytes(5000)}
+    corrupt |= {"letter": b"Dear all", "large": bytes(5000), "empty + 1": b""}
     corrupt["inflating"] = gzip.compress(bytes(5000))
     (folder := tmp_path / "in" / "day 1").mkdir(parents=True)
     for name, content in (FORMS | corrupt).items():
@@ -64,7 +64,8 @@ def test_every_form_is_decoded_and_corrupt_files_are_set_aside(spark, tmp_path):
         readings, failures = decoding_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     expected = [(f"file:{folder}/{name}", *reading) for name in FORMS for reading in READINGS]
     assert sorted(readings.collect()) == sorted(expected)
-    assert sorted(path.rpartition("/")[2] for path, _ in failures.collect()) == sorted(corrupt)
+    reported = sorted(path for path, _ in failures.collect())
+    assert reported == sorted(f"file:{folder}/{name}" for name in corrupt)
 
 
 @pytest.mark.filterwarnings("ignore")
