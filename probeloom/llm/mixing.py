@@ -91,7 +91,7 @@ def _measures(options: MixOptions) -> list[Column]:
 
 
 def _priority(options: MixOptions) -> Column:
-    return F.col("priority" if options.priority else "size")
+    return F.col("priority" if options.priority else "size").cast("double")
 
 
 def _with_size_class(sizes: DataFrame) -> DataFrame:
@@ -100,12 +100,14 @@ def _with_size_class(sizes: DataFrame) -> DataFrame:
 
 def _plan(sizes: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
     """One row per stratum, with its source's target and the highest rank that is still taken."""
-    classed = _with_size_class(sizes)
+    classed, priority = _with_size_class(sizes), _priority(options)
+    drawn_size = F.try_divide(F.sum(priority * F.col("size")), F.sum(priority))
     strata = materialize(
         classed.groupBy(*_STRATUM).agg(
             F.count("*").alias("n_docs"),
             F.sum("size").alias("words"),
-            F.sum(_priority(options)).alias("total_priority"),
+            F.sum(priority).alias("total_priority"),
+            F.coalesce(drawn_size, F.avg("size")).alias("drawn_size"),
         )
     )
     design = materialize(_allocate(strata, _targets(strata, weights, options)))
@@ -140,17 +142,17 @@ def _allocate(strata: DataFrame, targets: DataFrame) -> DataFrame:
     Strata are served from the longest documents down, and each makes up for the rounding of those
     before it. A source has at most 128 strata, since a text has fewer than 2**31 words.
     """
-    figures = F.struct("size_class", "n_docs", "words", "total_priority")
+    figures = F.struct("size_class", "n_docs", "words", "total_priority", "drawn_size")
     longest_first = F.sort_array(F.collect_list(figures), asc=False)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
 
     def serve(state: Column, stratum: Column) -> Column:
         owed = state["owed"] + (rate - F.floor(rate)) * stratum["words"]
-        mean = stratum["words"] / stratum["n_docs"]
-        wanted = F.round(F.try_divide(owed, mean)).cast("long")
+        wanted = F.round(F.try_divide(owed, stratum["drawn_size"])).cast("long")
         drawn = F.least(F.greatest(wanted, F.lit(0)), stratum["n_docs"])
+        given = F.least(drawn * stratum["drawn_size"], stratum["words"])
         so_far = F.concat(state["n_drawn"], F.array(drawn))
-        return F.struct((owed - drawn * mean).alias("owed"), so_far.alias("n_drawn"))
+        return F.struct((owed - given).alias("owed"), so_far.alias("n_drawn"))
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<long>").alias("n_drawn"))
     listed = strata.groupBy("source").agg(longest_first.alias("strata"))
@@ -170,7 +172,7 @@ def _rank(options: MixOptions) -> Column:
     """
     draw = F.xxhash64(F.lit(options.seed), "doc_id", "size")
     uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
-    wanted = F.try_divide(F.col("n_drawn").cast("double") * _priority(options), "total_priority")
+    wanted = F.try_divide(F.col("n_drawn") * _priority(options), "total_priority")
     inclusion = F.least(F.coalesce(wanted, F.col("n_drawn") / F.col("n_docs")), F.lit(1.0))
     against, in_favor = uniform * (1 - inclusion), (1 - uniform) * inclusion
     return F.struct((against / (against + in_favor)).alias("order"), draw.alias("tie"))
