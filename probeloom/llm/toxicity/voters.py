@@ -125,7 +125,8 @@ class _Usage:
         np.maximum.at(self.burst, owners, ends - np.arange(len(places)))
 
     def reaches(self, share: float) -> np.ndarray:
-        return (self.distinct >= 2) & (self.share >= share)
+        """Whether the whole text is that dense, or a passage of it is a burst."""
+        return (self.distinct >= 2) & (self.share >= share) | (self.burst >= _BURST_STEPS[-1])
 
     def features(self) -> list[np.ndarray]:
         return [
