@@ -54,11 +54,12 @@ class Partitioning:
         splitters, bounds, parts = _as_bytes(self.splitters), self.piece_bounds, self.part_of_piece
 
         @F.arrow_udf("int")
-        def part_of(major: pa.Array, minor: pa.Array, serial: pa.Array) -> pa.Array:
+        def part_of(major: pa.Array, minor: pa.Array, salt: pa.Array) -> pa.Array:
             found = _range_numbers(splitters, major, minor)
-            return pa.array(parts[bounds[found] + serial.to_numpy() % np.diff(bounds)[found]])
+            return pa.array(parts[bounds[found] + salt.to_numpy() % np.diff(bounds)[found]])
 
-        placed = rows.withColumn("part", part_of("major", "minor", F.monotonically_increasing_id()))
+        place_in_input = F.xxhash64(F.monotonically_increasing_id())
+        placed = rows.withColumn("part", part_of("major", "minor", place_in_input))
         return placed.repartitionById(self.n_shards * self.parts_per_shard, "part")
 
 
