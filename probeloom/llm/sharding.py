@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probeloom.llm.corpus import whole_text
-from probeloom.llm.splitters import PART_BYTES, plan_partitioning
+from probeloom.llm.splitters import plan_partitioning
 from probeloom.operators.joins import broadcast_if_small
 from probeloom.sources.tables import require_absent
 
@@ -15,14 +15,14 @@ def record_size() -> Column:
 
 
 def write_shards(
-    docs: DataFrame, path: str, n_shards: int, seed: int = 0, part_bytes: int = PART_BYTES
+    docs: DataFrame, path: str, n_shards: int, seed: int = 0, part_bytes: int | None = None
 ) -> DataFrame:
     """Write all documents into `n_shards` folders below a new path, and return `read_shards`.
 
     Documents are ordered by a seeded hash of their text and cut at sampled splitters, so a shard's
     `record_size` is within about 2%, or one document, of the mean. Equal texts are neighbours, and
     share a shard unless they overfill a range. A shard is written by many tasks, as files of about
-    `part_bytes` of text. The texts are shuffled once.
+    `part_bytes` of text, by default the size of a task's input. The texts are shuffled once.
 
     A null text counts as empty. Rows with null or repeated ids are written like any other. All
     columns are kept, whatever their names. With fewer documents than shards, some stay empty.

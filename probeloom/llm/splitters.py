@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from probeloom.llm.words import bounds_of
 from probeloom.sources.scratch import materialize
 
-PART_BYTES = 128 * 1024 * 1024
 _MIN_PART_BYTES = 1024 * 1024
 
 # A range aims at a hundredth of a shard and may hold twice that, so shards differ by about 2%.
@@ -63,15 +62,22 @@ class Partitioning:
         return placed.repartitionById(self.n_shards * self.parts_per_shard, "part")
 
 
-def plan_partitioning(rows: DataFrame, n_shards: int, part_bytes: int = PART_BYTES) -> Partitioning:
-    """Cut rows with `major`, `minor` and a positive `size` into shards of nearly equal size."""
+def plan_partitioning(
+    rows: DataFrame, n_shards: int, part_bytes: int | None = None
+) -> Partitioning:
+    """Cut rows with `major`, `minor` and a positive `size` into shards of nearly equal size.
+
+    By default a part is as large as a task's input, spark.sql.files.maxPartitionBytes.
+    """
+    spark = rows.sparkSession
+    part_bytes = part_bytes or spark._jconf.filesMaxPartitionBytes()
     if n_shards < 1 or part_bytes < 1:
         raise ValueError("the number of shards and the size of a part must be positive")
     keys = materialize(
         rows.groupBy("major", "minor").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     )
     total = keys.agg(F.sum("size")).first()[0] or 1
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     n_parts = max(min(total / part_bytes, _MAX_RANGES), min(total / _MIN_PART_BYTES, 3 * cores))
     parts_per_shard = math.ceil(n_parts / n_shards)
     n_ranges = n_shards * max(_RANGES_PER_SHARD, _RANGES_PER_PART * parts_per_shard)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.llm.corpus import ids_and_texts
-from probeloom.llm.splitters import PART_BYTES, plan_partitioning
+from probeloom.llm.splitters import plan_partitioning
 from probeloom.llm.tokenizing import Encoder
 from probeloom.llm.words import list_array, text_chunks
 from probeloom.operators.joins import broadcast_if_small
@@ -31,14 +31,15 @@ class TokenLayout:
     """How ids are stored. Smaller pages and row groups make selective reads cheaper.
 
     A dictionary packs each id into the bits that the row group's distinct ids need. Delta
-    encoding does without that table, which suits very large vocabularies.
+    encoding does without that table, which suits very large vocabularies. A file holds the ids of
+    about `part_bytes` of text, by default the size of a task's input.
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 16 * 1024 * 1024
     page_bytes: int = 256 * 1024
     page_rows: int = 256
-    part_bytes: int = PART_BYTES
+    part_bytes: int | None = None
 
     def writer_options(self) -> dict[str, object]:
         if self.encoding not in ("dictionary", "delta"):
@@ -75,9 +76,13 @@ def write_token_files(
     spark, options = docs.sparkSession, layout.writer_options()
     require_absent(spark, path)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(definition), 0
+        # A Python worker keeps its copy of a broadcast between tasks, and so all it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, written = shared.value["encoder"], 0
         for chunk in text_chunks(batches, _ENCODED_AT_ONCE_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

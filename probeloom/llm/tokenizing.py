@@ -10,8 +10,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from probeloom.llm.words import bounds_of, chunk_slices, joined_ranges, string_array, utf8_bytes
 
-# About 60 MB of pieces and their ids. A full memory is cut back to its older half.
-_MAX_REMEMBERED_PIECES = 1_000_000
+# About 20 MB of pieces and their ids. A full memory is cut back to its older half.
+_MAX_REMEMBERED_PIECES = 400_000
 _PIECES_PER_CALL = 256
 
 
