@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,26 +114,3 @@ def sizes_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> Grou
 def measure_groups(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Group sizes from one pass over the key columns, combined before the shuffle."""
     return sizes_from_counts(frame.groupBy(*keys).count(), keys, "count")
-
-
-def apply_to_bundles(
-    frame: DataFrame,
-    key: str,
-    function: Callable[[pa.Table], pa.Table],
-    schema: str,
-    sizes: GroupSizes,
-    tasks: int | None = None,
-) -> DataFrame:
-    """Hand bundles of whole groups, each known to fit in memory, to a vectorized function.
-
-    One call per bundle rather than per group keeps Python's overhead away from small groups.
-    Bundles average at most a quarter of the memory limit, which leaves room for uneven ones.
-    """
-    tasks = tasks or sizes.tasks
-    bundles = tasks * max(1, math.ceil(4 * sizes.rows / sizes.memory_limit / tasks))
-    return (
-        frame.withColumn("bundle", F.pmod(F.xxhash64(key), F.lit(bundles)).cast("int"))
-        .repartitionById(tasks, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(function, schema)
-    )

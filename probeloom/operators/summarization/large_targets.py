@@ -80,7 +80,7 @@ class DistributedPolish:
     def _binned_medians(self, remainders: DataFrame, axis: Axis, with_sums: bool) -> DataFrame:
         # Spark's median keeps one count per distinct value, so rounding makes it a histogram.
         width = self._options.resolution
-        median = F.median(F.rint(F.col("remainder") / width)) * width
+        median = F.floor(F.median(F.rint(F.col("remainder") / width))) * width
         medians = remainders.groupBy(*axis.keys).agg(median.alias("median"))
         if not with_sums:
             return medians

@@ -16,8 +16,8 @@ class PolishOptions:
     out left to right by probe and value, so a sample that lacks a probe shifts left. With 'probe',
     the kth smallest reading of a probe meets the kth smallest of the same probe in other samples.
 
-    A `resolution` makes the medians of targets too large for one task approximate: they come from
-    histograms with bins of that width, which are merged instead of shuffling and sorting cells.
+    A `resolution` rounds all values and medians to its multiples, in targets of every size. Those
+    too large for one task can then merge histograms instead of shuffling and sorting cells.
     """
 
     max_iterations: int = 10

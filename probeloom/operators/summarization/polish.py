@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.groups import apply_to_bundles, measure_groups
+from probeloom.operators.bundles import apply_to_bundles
+from probeloom.operators.groups import measure_groups
 from probeloom.operators.summarization.large_targets import DistributedPolish
 from probeloom.operators.summarization.matrix import log2_readings
 from probeloom.operators.summarization.options import PolishOptions, PolishTable
@@ -24,6 +25,8 @@ def polish_readings(
 ) -> DataFrame:
     """Polish rows of (target, sample, probe, value), routing each target by its measured size."""
     sizes = measure_groups(readings, ["target"])
+    if width := options.resolution:
+        readings = readings.withColumn("value", F.rint(F.col("value") / width) * width)
 
     def polish_bundle(bundle: pa.Table) -> pa.Table:
         return table.of(PolishedBundle(bundle, options))

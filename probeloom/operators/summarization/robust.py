@@ -1,34 +1,32 @@
 """The additive sample-plus-probe model of each target, fitted with Huber's loss.
 
-Sample and probe effects take turns in making a Newton step. A step is held below twice the weighted
-mean of the residuals, so it never raises the loss. It needs only sums, which Spark combines before
-it shuffles.
+Every target is fitted until its loss is provably near the least possible, however long that takes.
+Inside a task, sample and probe effects take turns in making a Newton step. Larger targets, for
+which a step is a Spark job, follow conjugate gradients instead and so need far fewer steps.
 """
 
-import logging
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.groups import apply_to_bundles, measure_groups
-from probeloom.operators.joins import lookup_table
-from probeloom.operators.summarization.matrix import Axis, LargeMatrices, log2_readings, probe_means
+from probeloom.operators.bundles import apply_to_bundles
+from probeloom.operators.groups import measure_groups
+from probeloom.operators.joins import broadcast_numbers, lookup_table
+from probeloom.operators.summarization.matrix import LargeMatrices, log2_readings, probe_means
 from probeloom.operators.summarization.small_targets import encode, pair_codes
 from probeloom.schema import Level, resolve_level
 from probeloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _SCHEMA = "target string, kind string, member string, n_cells bigint, effect double"
+_MEMBER = ["target_id", "is_sample", "member"]
 
-# A target is done when a step gains less than this share of its loss. Steps inside a task are
-# cheap, and small matrices can be thinly connected, so they are taken much further.
-_TASK_GAIN, _TASK_STEPS = 1e-10, 20_000
-_DISTRIBUTED_GAIN, _DISTRIBUTED_STEPS = 1e-6, 500
-_NEGLIGIBLE_LOSS = 1e-4
+# A fit may exceed the least loss by this share of its own, plus this amount.
+_RELATIVE_GAP, _ABSOLUTE_GAP = 9e-4, 9e-7
 
+# A step of less than twice that of reweighted least squares never raises the loss.
 _MAX_STRIDE = 1.8
 _MOMENTUM_DELAY = 5
 
@@ -59,6 +57,18 @@ def fit_robust_model(
     return effects.withColumnRenamed("target", level.column)
 
 
+def _is_unsettled(loss, total_pull, n_members, threshold: float):
+    """Whether a loss may still be too far above the least, given as columns or NumPy arrays.
+
+    By convexity the excess is at most the summed magnitudes of the gradient, `total_pull`, times
+    the furthest that an effect has yet to move. Two effects can move apart by no more than the
+    present and the final residuals along a path of cells between them, which the loss bounds.
+    """
+    furthest = loss / threshold + (2 * loss * n_members) ** 0.5
+    allowed = _RELATIVE_GAP * loss + _ABSOLUTE_GAP
+    return (loss > allowed) & (total_pull * furthest > allowed)
+
+
 class _Members:
     """The samples, or the probes, of all targets in a bundle."""
 
@@ -82,8 +92,12 @@ class _Members:
         self._previous = self.effects.copy()
         self._move(steps, residuals)
 
-    def step(self, residuals: np.ndarray, threshold: float) -> np.ndarray:
-        """Move the effects, update the residuals, and return each target's estimated gain."""
+    def total_pull(self, clipped: np.ndarray) -> np.ndarray:
+        pull = np.bincount(self.of_cell, clipped, len(self.effects))
+        return np.bincount(self.target, np.abs(pull))
+
+    def step(self, residuals: np.ndarray, threshold: float) -> None:
+        """Move the effects, and update the residuals."""
         weights = threshold / np.maximum(np.abs(residuals), threshold)
         pull = np.bincount(self.of_cell, weights * residuals, len(self.effects))
         mass = np.maximum(
@@ -92,7 +106,6 @@ class _Members:
         )
         steps = np.divide(pull, mass, out=np.zeros(len(mass)), where=mass > 0)
         self._move(steps, residuals)
-        return np.bincount(self.target, pull * steps / 2)
 
     def table(self, cells: pa.Table, shifts: np.ndarray) -> pa.Table:
         return pa.table(
@@ -113,14 +126,17 @@ def _fit_bundle(readings: pa.Table, threshold: float) -> pa.Table:
     samples, probes = _Members(cells, "sample", target), _Members(cells, "probe", target)
     residuals = cells["value_mean"].to_numpy().copy()
     losses, streaks = np.zeros((2, len(names)))
-    for _ in range(_TASK_STEPS):
+    n_members = np.bincount(samples.target) + np.bincount(probes.target)
+    while True:
         # Momentum builds up while a target's loss falls, and carries thin matrices over long ways.
         for members in (probes, samples):
             members.coast(residuals, streaks / (streaks + _MOMENTUM_DELAY))
-        gains = probes.step(residuals, threshold) + samples.step(residuals, threshold)
-        clipped = np.minimum(np.abs(residuals), threshold)
-        new_losses = np.bincount(target, clipped * (np.abs(residuals) - clipped / 2), len(names))
-        unsettled = gains > _TASK_GAIN * (new_losses + _NEGLIGIBLE_LOSS)
+        for members in (probes, samples):
+            members.step(residuals, threshold)
+        clipped = np.clip(residuals, -threshold, threshold)
+        new_losses = np.bincount(target, clipped * (residuals - clipped / 2), len(names))
+        pull = probes.total_pull(clipped) + samples.total_pull(clipped)
+        unsettled = _is_unsettled(new_losses, pull, n_members, threshold)
         streaks = np.where(unsettled & (new_losses < losses), streaks + 1, 0)
         losses, moving = new_losses, unsettled[target]
         if not moving.any():
@@ -132,52 +148,117 @@ def _fit_bundle(readings: pa.Table, threshold: float) -> pa.Table:
     return pa.concat_tables([samples.table(cells, centers), probes.table(cells, -centers)])
 
 
-def _distributed_step(
-    cells: DataFrame, axis: Axis, own: DataFrame, across: Axis, other: DataFrame, threshold: float
-) -> DataFrame:
-    """New effects of one axis, each with the `gain` of its step and the `loss` before it."""
-    cells = across.attach(cells, other.select(*across.keys, F.col("effect").alias("other")))
-    cells = axis.attach(cells, own.select(*axis.keys, "effect"))
-    residual = F.col("value") - F.col("effect") - F.col("other")
-    weight = threshold / F.greatest(F.abs(residual), F.lit(threshold))
-    clipped = F.least(F.abs(residual), F.lit(threshold))
-    pull = F.sum(weight * residual)
-    mass = F.greatest(F.count_if(weight == 1), F.sum(weight) / _MAX_STRIDE)
-    return materialize(
-        cells.groupBy(*axis.keys).agg(
-            F.count("*").alias("n_cells"),
-            (F.max("effect") + pull / mass).alias("effect"),
-            (pull * pull / mass / 2).alias("gain"),
-            F.sum(clipped * (F.abs(residual) - clipped / 2)).alias("loss"),
+class _ConjugateDescent:
+    """Preconditioned Polak-Ribière steps for all large targets at once.
+
+    The state is one row for each sample and probe. A step takes two passes over the cells, which
+    are never shuffled while that state is small enough to broadcast.
+    """
+
+    def __init__(self, matrices: LargeMatrices, threshold: float):
+        self._cells = matrices.cells.select("target_id", "row_id", "probe", "value")
+        self._n_members = matrices.rows.sizes.groups + matrices.columns.sizes.groups
+        self._n_targets = matrices.targets.count()
+        self._threshold = threshold
+
+    def run(self, members: DataFrame) -> DataFrame:
+        """From (target_id, is_sample, member, effect) to the same with settled effects."""
+        at_rest = dict.fromkeys(("heading", "last_pull", "last_step"), F.lit(0.0))
+        state = members.withColumns(at_rest)
+        while True:
+            state = materialize(self._slopes(state).join(state, _MEMBER))
+            turns = materialize(self._turns(state))
+            if turns.isEmpty():
+                return state.select(*_MEMBER, "effect")
+            state = materialize(self._advance(state, turns))
+
+    def _residuals(self, state: DataFrame) -> DataFrame:
+        """The cells with their `residual`, and its `change` along the heading."""
+        cells = self._cells
+        for key, is_sample in (("row_id", True), ("probe", False)):
+            own = state.where(F.col("is_sample") == is_sample)
+            own = own.select("target_id", "member", "effect", "heading")
+            own = own.toDF("target_id", key, f"{key}_effect", f"{key}_heading")
+            cells = cells.join(broadcast_numbers(own, self._n_members), ["target_id", key])
+        return cells.selectExpr(
+            "*",
+            "value - row_id_effect - probe_effect AS residual",
+            "row_id_heading + probe_heading AS change",
         )
-    )
+
+    def _weight(self) -> Column:
+        size = F.abs("residual")
+        return F.when(size > self._threshold, self._threshold / size).otherwise(1.0)
+
+    def _curvature(self, squares: Column) -> Column:
+        exact = F.sum(F.when(self._weight() == 1, squares))
+        return F.greatest(exact, F.sum(self._weight() * squares) / _MAX_STRIDE)
+
+    def _slopes(self, state: DataFrame) -> DataFrame:
+        clipped = self._weight() * F.col("residual")
+        by_member = _once_per_member(self._residuals(state)).groupBy(*_MEMBER)
+        return by_member.agg(
+            F.sum(clipped).alias("pull"),
+            (F.sum(clipped) / self._curvature(F.lit(1.0))).alias("step"),
+            F.sum(clipped * (F.col("residual") - clipped / 2) / 2).alias("loss"),
+        )
+
+    def _turns(self, state: DataFrame) -> DataFrame:
+        """For each unsettled target, the share of its last heading that the next one keeps."""
+        pull, step = F.col("pull"), F.col("step")
+        last_size = F.sum(F.col("last_pull") * F.col("last_step"))
+        share = F.try_divide(F.sum((pull - F.col("last_pull")) * step), last_size)
+        descends = share * F.sum(pull * F.col("heading")) > -F.sum(pull * step) / 2
+        unsettled = _is_unsettled(F.sum("loss"), F.sum(F.abs(pull)), F.count("*"), self._threshold)
+        turns = state.groupBy("target_id").agg(
+            F.when((share > 0) & descends, share).otherwise(0.0).alias("share"),
+            unsettled.alias("unsettled"),
+        )
+        return turns.where("unsettled").drop("unsettled")
+
+    def _advance(self, state: DataFrame, turns: DataFrame) -> DataFrame:
+        heading = F.coalesce(F.col("step") + F.col("share") * F.col("heading"), F.lit(0.0))
+        turned = state.join(broadcast_numbers(turns, self._n_targets), "target_id", "left")
+        turned = turned.withColumn("heading", heading)
+        change = F.col("change")
+        gain = F.sum(self._weight() * F.col("residual") * change)
+        stride = F.coalesce(F.try_divide(gain, self._curvature(change * change)), F.lit(0.0))
+        strides = self._residuals(turned).groupBy("target_id").agg(stride.alias("stride"))
+        return turned.join(broadcast_numbers(strides, self._n_targets), "target_id").selectExpr(
+            *_MEMBER,
+            "effect + stride * heading AS effect",
+            "heading",
+            "pull AS last_pull",
+            "step AS last_step",
+        )
+
+
+def _once_per_member(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "stack(2, true, row_id, false, probe) AS (is_sample, member)")
 
 
 def _fit_distributed(matrices: LargeMatrices, threshold: float) -> DataFrame:
-    cells, rows, columns = matrices.cells, matrices.rows, matrices.columns
-    samples = matrices.names.withColumn("effect", F.lit(0.0))
-    probes = materialize(cells.groupBy(*columns.keys).agg(F.avg("value").alias("effect")))
-    moving = F.sum("gain") > _DISTRIBUTED_GAIN * (F.sum("loss") + _NEGLIGIBLE_LOSS)
-    for _ in range(_DISTRIBUTED_STEPS):
-        samples = _distributed_step(cells, rows, samples, columns, probes, threshold)
-        probes = _distributed_step(cells, columns, probes, rows, samples, threshold)
-        steps = samples.unionByName(probes, allowMissingColumns=True)
-        if steps.groupBy("target_id").agg(moving.alias("moving")).where("moving").isEmpty():
-            break
-    else:
-        log.warning("the robust fit was still improving after %d steps", _DISTRIBUTED_STEPS)
+    by_member = _once_per_member(matrices.cells).groupBy(*_MEMBER)
+    start = F.when(F.col("is_sample"), 0.0).otherwise(F.avg("value"))
+    members = materialize(by_member.agg(F.count("*").alias("n_cells"), start.alias("effect")))
+    # Least squares come first: there, conjugate gradients cross even a chain of cells in one go.
+    effects = members.drop("n_cells")
+    for limit in (math.inf, threshold):
+        effects = _ConjugateDescent(matrices, limit).run(effects)
 
+    probes = effects.where(~F.col("is_sample"))
     centers = lookup_table(probes.groupBy("target_id").agg(F.avg("effect").alias("center")))
-
-    def centered(named_effects: DataFrame, kind: str, sign: int) -> DataFrame:
-        return named_effects.join(centers, "target_id").select(
+    samples = matrices.names.selectExpr("true AS is_sample", "row_id AS member", "sample")
+    return (
+        effects.join(members.drop("effect"), _MEMBER)
+        .join(samples, ["is_sample", "member"], "left")
+        .join(centers, "target_id")
+        .join(matrices.targets, "target_id")
+        .selectExpr(
             "target",
-            F.lit(kind).alias("kind"),
-            F.col(kind).cast("string").alias("member"),
+            "if(is_sample, 'sample', 'probe') AS kind",
+            "if(is_sample, sample, string(member)) AS member",
             "n_cells",
-            (F.col("effect") + sign * F.col("center")).alias("effect"),
+            "effect + if(is_sample, center, -center) AS effect",
         )
-
-    return centered(samples.join(matrices.names, rows.keys), "sample", 1).union(
-        centered(probes.join(matrices.targets, "target_id"), "probe", -1)
     )

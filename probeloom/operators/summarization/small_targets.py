@@ -49,10 +49,13 @@ class _Lines:
         self.empty = self.n_values == 0
         self._by_target = _Groups(self.target[~self.empty], target_of.max() + 1)
 
-    def sweep(self, residuals: np.ndarray, active_targets: np.ndarray) -> None:
+    def sweep(self, residuals: np.ndarray, active_targets: np.ndarray, width: float | None) -> None:
         """Move each line's median from the residuals into its total."""
         self._values.keep(active_targets[self.target])
-        medians = self._values.medians(residuals)
+        if width:
+            medians = np.floor(self._values.medians(np.rint(residuals / width))) * width
+        else:
+            medians = self._values.medians(residuals)
         residuals -= medians[self._of_value]
         self.totals += medians
 
@@ -110,8 +113,8 @@ class PolishedBundle:
         self._row_centers = np.zeros(n_targets)
         for _ in range(options.max_iterations):
             self._row_centers[self._active] = self._rows.median_totals()[self._active]
-            self._columns.sweep(self._residuals, self._active)
-            self._rows.sweep(self._residuals, self._active)
+            self._columns.sweep(self._residuals, self._active, options.resolution)
+            self._rows.sweep(self._residuals, self._active, options.resolution)
             sums = np.bincount(target_of_value, np.abs(self._residuals), n_targets).astype(float)
             self._iterations += self._active
             self._active &= ~options.has_converged(sums, self._residual_sums)

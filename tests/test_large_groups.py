@@ -4,9 +4,11 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from probeloom.operators.bundles import apply_to_bundles
 from probeloom.operators.connectivity import connected_components
 from probeloom.operators.groups import measure_groups
 from probeloom.operators.joins import broadcast_if_small
@@ -18,7 +20,7 @@ from probeloom.operators.ordering import (
     with_running_sums,
 )
 from probeloom.operators.quantiles import QUARTILES, group_medians, group_quantiles
-from probeloom.settings import MAX_BROADCAST_BYTES
+from probeloom.settings import MAX_BROADCAST_BYTES, MAX_MEMORY_ROWS
 from tests.support import plan_of, settings
 
 chance = random.Random(4)
@@ -109,3 +111,16 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(200, 260)), (900, 900)]
     found = dict(connected_components(spark.createDataFrame(edges, ["node", "other"])).collect())
     assert found == dict.fromkeys(chain, 0) | dict.fromkeys([500, *range(200, 260)], 200)
+
+
+def test_no_bundle_exceeds_the_memory_limit(spark):
+    rows = spark.range(200).select("id", F.explode(F.sequence(F.lit(0), F.col("id") % 100)))
+
+    def measure(bundle: pa.Table) -> pa.Table:
+        return pa.table({"rows": [len(bundle)], "groups": [len(bundle["id"].unique())]})
+
+    with settings(spark, {MAX_MEMORY_ROWS.key: 100}):
+        sizes = measure_groups(rows, ["id"])
+        bundles = apply_to_bundles(rows, "id", measure, "rows long, groups long", sizes).collect()
+    assert max(bundle.rows for bundle in bundles) <= 100
+    assert np.sum(bundles, axis=0).tolist() == [sizes.rows, 200]

@@ -83,8 +83,10 @@ def test_small_targets_need_one_shuffle_and_only_their_columns(spark, small_dir)
 
 
 def test_binned_medians_stay_close_to_the_exact_polish(spark, medium_dir):
+    in_tasks = approx_summarize(spark, medium_dir).toArrow()
     with settings(spark, {MAX_MEMORY_ROWS.key: 800}):
-        found = to_pandas(approx_summarize(spark, medium_dir))
+        assert_same_rows(approx_summarize(spark, medium_dir), in_tasks)
+    found = in_tasks.to_pandas()
     exact = sql_frame(medium_dir, statement("summarize_transcript"))
     both = found.merge(exact, on=["transcript_cluster", "sample"], validate="1:1")
     assert len(both) == len(exact) and (both.value_x.isna() == (both.n_values == 0)).all()
@@ -160,11 +162,14 @@ def test_robust_model_reaches_the_least_loss(spark, data_dir):
     check_robust_model(robust_probe_model(spark, data_dir), data_dir)
 
 
-def test_robust_model_fits_a_long_chain_of_cells_exactly(spark):
-    levels = np.random.default_rng(3).normal(8, 3, (120, 2))
+@pytest.mark.parametrize("length, limit", [(120, 1000), (6, 10)], ids=["in a task", "distributed"])
+def test_robust_model_fits_a_chain_of_cells_exactly(spark, length, limit):
+    levels = np.random.default_rng(3).normal(8, 3, (length, 2))
     cells = {(f"s{row}", row + step): level for (row, step), level in np.ndenumerate(levels)}
     rows = [("T", *cell, float(2**level)) for cell, level in cells.items()]
-    model = fit_robust_model(spark.createDataFrame(rows, ["probeset", "sample", "probe", "value"]))
+    normalized = spark.createDataFrame(rows, ["probeset", "sample", "probe", "value"])
+    with settings(spark, {MAX_MEMORY_ROWS.key: limit}):
+        model = fit_robust_model(normalized)
     effects = {row.member: row.effect for row in model.collect()}
     residuals = [x - effects[sample] - effects[str(probe)] for (sample, probe), x in cells.items()]
     assert huber_loss(residuals) < 1e-6
