@@ -33,7 +33,6 @@ from probeloom.sources.scratch import materialize
 
 _SCHEMA = "cel_path string, n_values bigint, peak double, mu double, sigma double, alpha double"
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
-_SKETCH_ACCURACY = 100_000
 
 
 def histogram_sizes(raw: DataFrame, lengths: GroupSizes) -> GroupSizes:
@@ -52,8 +51,8 @@ def estimate_background(
     per array and is finished in one task. Arrays with too many distinct values for that are
     estimated by distributed passes instead.
 
-    `approximate` searches fewer grid points, and takes the quartiles of very long arrays from a
-    sketch rather than a sort. Known `histogram_sizes` save storing and measuring the histogram.
+    `approximate` searches fewer grid points. Known `histogram_sizes` save storing and measuring
+    the histogram.
     """
     finite = F.when(is_finite("intensity"), F.col("intensity"))
     values = readings.select("cel_path", finite.alias("intensity"))
@@ -123,22 +122,14 @@ def _from_distributed_passes(values: DataFrame, approximate: bool) -> DataFrame:
     return parameters.withColumn("alpha", alpha).drop("signal")
 
 
-def _bandwidths(values: DataFrame, approximate: bool, sizes: GroupSizes) -> DataFrame:
+def _bandwidths(values: DataFrame, sizes: GroupSizes) -> DataFrame:
     """(cel_path, low, high, bandwidth) of the arrays that have a bandwidth."""
     spread = (
         F.min("intensity").alias("low"),
         F.max("intensity").alias("high"),
         F.stddev_samp("intensity").alias("deviation"),
     )
-    if approximate:
-        sketch = F.percentile_approx("intensity", list(_QUARTILES.values()), _SKETCH_ACCURACY)
-        figures = values.groupBy("cel_path").agg(
-            F.count("*").alias("n_values"), sketch[0].alias("q1"), sketch[1].alias("q3"), *spread
-        )
-    else:
-        figures = group_quantiles(
-            values, ["cel_path"], "intensity", _QUARTILES, *spread, sizes=sizes
-        )
+    figures = group_quantiles(values, ["cel_path"], "intensity", _QUARTILES, *spread, sizes=sizes)
     scale = F.least("deviation", (F.col("q3") - F.col("q1")) / RULE_IQR_DIVISOR)
     bandwidth = RULE_FACTOR * scale * F.pow("n_values", RULE_EXPONENT)
     return figures.select("cel_path", "low", "high", bandwidth.alias("bandwidth")).where(
@@ -163,7 +154,7 @@ def _distributed_modes(values: DataFrame, approximate: bool, sizes: GroupSizes)
         mode = densest_point(search_grid(low, high, width, approximate), width, *moments)
         return pa.table({"cel_path": cells["cel_path"][:1], "mode": [mode]})
 
-    grids = materialize(_bandwidths(values, approximate, sizes))
+    grids = materialize(_bandwidths(values, sizes))
     return (
         values.join(sizes.broadcast(grids), "cel_path")
         .groupBy(*grids.columns, cell.alias("cell"))

@@ -24,7 +24,6 @@ MIN_DISTINCT_VALUES = 10
 _BINS_PER_OCTAVE = 64
 _OCTAVES = 60
 
-_MAX_STEPS = 200
 _MAX_HALVINGS = 40
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -101,7 +100,7 @@ def _climb(objective: Objective, point: np.ndarray) -> tuple[float, np.ndarray]:
     """The height and place of the maximum that BFGS reaches from a starting point."""
     height, slope = objective(point)
     curvature = np.diag([np.exp(2 * point[1]), 1.0, 1.0])
-    for _ in range(_MAX_STEPS):
+    while True:
         step = curvature @ slope
         step /= max(1.0, np.abs(step[1:]).max())
         for _ in range(_MAX_HALVINGS):

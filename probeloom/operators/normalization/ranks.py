@@ -87,7 +87,7 @@ def join_by_value(rows: DataFrame, runs: DataFrame, sizes: GroupSizes) -> DataFr
     """Join rows to a table with one row, and the `count`, for each sample and intensity.
 
     If a sample is hot, so may be one of its values. Long runs are then salted: their row is
-    repeated, and each repeat meets the rows from some of the input partitions.
+    repeated, and each repeat meets the rows from some of the small files they are stored in.
     """
     keys = ["sample", "intensity_value"]
     if sizes.sortable:
@@ -95,8 +95,11 @@ def join_by_value(rows: DataFrame, runs: DataFrame, sizes: GroupSizes) -> DataFr
     salts = F.ceil(F.col("count") * _SALTS_PER_LIMIT / sizes.sort_limit)
     runs = materialize(runs.withColumn("_salts", salts))
     long_runs = broadcast_if_small(runs.where("_salts > 1").select(*keys, "_salts"))
-    salt = F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
-    salted = join_matching_nulls(rows, long_runs, keys, "left").withColumn("_salt", salt)
+    if long_runs.isEmpty():
+        return join_matching_nulls(rows, runs.drop("_salts"), keys)
+    stored = materialize(rows, sizes.task_rows).withColumn("_salt", F.hash("_metadata.file_name"))
+    salt = F.pmod("_salt", F.coalesce("_salts", F.lit(1)))
+    salted = join_matching_nulls(stored, long_runs, keys, "left").withColumn("_salt", salt)
     repeated = runs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return join_matching_nulls(salted, repeated, [*keys, "_salt"]).drop("_salt", "_salts")
 
