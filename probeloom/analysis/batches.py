@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ from probeloom.sources.scratch import materialize
 
 _CLUSTER = "transcript_cluster"
 
-# Covariates are meant to be a few categories. The limit catches a column of identifiers.
-_MAX_CATEGORIES = 32
+# The terms of a model besides its categories, which are named "<covariate>=<category>".
+_CONSTANT, _RESPONSE = "constant", "response"
 
 # Differences between batches count this little when covariate effects are estimated: they only
 # decide where a covariate never varies within a batch, which would otherwise be removed with it.
 _BETWEEN_BATCH_WEIGHT = 1e-6
 
 _NO_VARIANCE = 1e-12
-_SHRINKAGE_STEPS = 100
+_SCALE_PRECISION = 1e-12
 
 
 def center_batches(expression: DataFrame, sample_sheet: DataFrame) -> DataFrame:
@@ -64,9 +66,10 @@ def shrink_batch_effects(
     Values without a batch, and clusters without variance within batches, stay as they are.
     """
     values = materialize(with_sample_facts(expression, sample_sheet, "batch", *covariates))
-    design = _indicators(values, covariates)
-    models = lookup_table(_fit_clusters(values.where(F.isnotnull("batch")), design))
-    expected = sum((x * F.col("slopes")[i] for i, x in enumerate(design)), F.col("baseline"))
+    categories = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in covariates]
+    models = lookup_table(_fit_clusters(values.where(F.isnotnull("batch")), categories))
+    slopes = (F.coalesce(F.col("slopes")[category], F.lit(0.0)) for category in categories)
+    expected = sum(slopes, F.col("baseline"))
     scored = (
         values.join(models, _CLUSTER, "left")
         .withColumn("expected", expected)
@@ -84,71 +87,68 @@ def shrink_batch_effects(
     return BatchCorrection(adjusted, effects)
 
 
-def _indicators(values: DataFrame, covariates: Sequence[str]) -> list[Column]:
-    """One column of zeros and ones for each category that occurs."""
-    if not covariates:
-        return []
-    named = values.select(*(F.col(name).cast("string") for name in covariates))
-    categories = named.unpivot([], list(covariates), "name", "category").dropna().distinct()
-    found = sorted(categories.take(_MAX_CATEGORIES + 1))
-    if len(found) > _MAX_CATEGORIES:
-        raise ValueError(f"{covariates} have more than {_MAX_CATEGORIES} categories together")
-    return [F.col(n).cast("string").eqNullSafe(category).cast("double") for n, category in found]
-
-
-def _fit_clusters(values: DataFrame, design: Sequence[Column]) -> DataFrame:
-    """Least squares with one intercept per batch, without ever building a column per batch.
+def _fit_clusters(values: DataFrame, categories: Sequence[Column]) -> DataFrame:
+    """Least squares with one intercept per batch, without a column per batch or per category.
 
     Centering within batches eliminates the intercepts, and needs only the sums of products over
-    all values and over the batch totals. What remains is one small system per cluster.
+    all values and over the batch totals. What remains is one system of categories per cluster.
     """
-    terms = [F.lit(1.0), *design, F.col("value")]
-    names = [f"term_{index}" for index in range(len(terms))]
-    rows = values.select(_CLUSTER, "batch", *(x.alias(name) for x, name in zip(terms, names)))
-    batches = rows.groupBy(_CLUSTER, "batch").agg(*(F.sum(name).alias(name) for name in names))
-    upper = np.triu_indices(len(names))
-    sums = ", ".join(f"sum({names[i]} * {names[j]} / {names[0]})" for i, j in zip(*upper))
-    products = F.expr(f"array({sums})")
-
-    @F.pandas_udf("slopes array<double>, baseline double, squares double")
-    def solve(over_values: pd.Series, over_batches: pd.Series) -> pd.DataFrame:
-        raw, between = np.zeros((2, len(over_values), len(names), len(names)))
-        for matrix, packed in ((raw, over_values), (between, over_batches)):
-            matrix[:, upper[0], upper[1]] = matrix[:, upper[1], upper[0]] = np.stack(packed)
-        means = raw[:, 0] / raw[:, 0, :1]
-        within = raw - between
-        scatter = within + _BETWEEN_BATCH_WEIGHT * (between - raw[:, 0, :, None] * means[:, None])
-        inverse = np.linalg.pinv(scatter[:, 1:-1, 1:-1], rcond=1e-10, hermitian=True)
-        slopes = np.einsum("cij,cj->ci", inverse, scatter[:, 1:-1, -1])
-        contrast = np.pad(-slopes, ((0, 0), (1, 1)), constant_values=((0, 0), (0, 1)))
-        return pd.DataFrame(
-            {
-                "slopes": list(slopes),
-                "baseline": np.einsum("ci,ci->c", means, contrast),
-                "squares": np.einsum("ci,cij,cj->c", contrast, within, contrast),
-            }
+    one = F.lit(1.0)
+    entries = [(F.lit(_CONSTANT), one), *((name, one) for name in categories)]
+    entries.append((F.lit(_RESPONSE), F.col("value")))
+    terms = F.array(*(F.struct(name.alias("term"), x.alias("x")) for name, x in entries))
+    known = F.filter(terms, lambda entry: entry["term"].isNotNull())
+    rows = values.select(_CLUSTER, "batch", known.alias("terms"), one.alias("n"))
+    batches = (
+        rows.select(_CLUSTER, "batch", F.inline("terms"))
+        .groupBy(_CLUSTER, "batch", "term")
+        .agg(F.sum("x").alias("x"))
+        .groupBy(_CLUSTER, "batch")
+        .agg(
+            F.collect_list(F.struct("term", "x")).alias("terms"),
+            F.max(F.when(F.col("term") == _CONSTANT, F.col("x"))).alias("n"),
         )
-
-    variance = F.try_divide("fit.squares", F.col("over_values")[0] - F.col("n_batches"))
+    )
     return (
-        rows.groupBy(_CLUSTER)
-        .agg(products.alias("over_values"))
-        .join(
-            batches.groupBy(_CLUSTER).agg(
-                products.alias("over_batches"), F.count("*").alias("n_batches")
-            ),
-            _CLUSTER,
-        )
-        .withColumn("fit", solve("over_values", "over_batches"))
-        .select(
-            _CLUSTER,
-            "fit.slopes",
-            "fit.baseline",
-            F.when(variance > _NO_VARIANCE, F.sqrt(variance)).alias("deviation"),
+        rows.withColumn("of_batches", F.lit(0))
+        .union(batches.withColumn("of_batches", F.lit(1)))
+        .withColumn("left", F.explode("terms"))
+        .withColumn("right", F.explode("terms"))
+        .groupBy(_CLUSTER, "of_batches", "left.term", "right.term")
+        .agg(F.sum(F.col("left.x") * F.col("right.x") / F.col("n")), F.count("*"))
+        .toDF(_CLUSTER, "of_batches", "row", "column", "sum", "count")
+        .groupBy(_CLUSTER)
+        .applyInArrow(
+            _solve,
+            f"{_CLUSTER} string, slopes map<string, double>, baseline double, deviation double",
         )
     )
 
 
+def _solve(products: pa.Table) -> pa.Table:
+    categories = sorted(set(products["row"].to_pylist()) - {_CONSTANT, _RESPONSE})
+    terms = pa.array([_CONSTANT, *categories, _RESPONSE])
+    rows, columns = (pc.index_in(products[side], terms).to_numpy() for side in ("row", "column"))
+    sums, counts = np.zeros((2, 2, len(terms), len(terms)))
+    places = products["of_batches"].to_numpy(), rows, columns
+    sums[places], counts[places] = products["sum"].to_numpy(), products["count"].to_numpy()
+    (raw, between), (n_values, n_batches) = sums, counts[:, 0, 0]
+
+    means, within = raw[0] / n_values, raw - between
+    scatter = within + _BETWEEN_BATCH_WEIGHT * (between - np.outer(raw[0], means))
+    slopes = np.linalg.pinv(scatter[1:-1, 1:-1], rcond=1e-10, hermitian=True) @ scatter[1:-1, -1]
+    contrast = np.r_[0, -slopes, 1]
+    variance = contrast @ within @ contrast / (n_values - n_batches) if n_values > n_batches else 0
+    return pa.table(
+        {
+            _CLUSTER: products[_CLUSTER][:1],
+            "slopes": pa.array([[*zip(categories, slopes)]], pa.map_(pa.string(), pa.float64())),
+            "baseline": [means @ contrast],
+            "deviation": pa.array([variance**0.5 if variance > _NO_VARIANCE else None], "double"),
+        }
+    )
+
+
 def _shrunken_effects(scored: DataFrame) -> DataFrame:
     """Posterior location and scale, under priors fitted per batch by the method of moments."""
     observed = scored.groupBy(_CLUSTER, "batch").agg(
@@ -177,9 +177,9 @@ def _posterior(figures: pd.DataFrame) -> pd.DataFrame:
     usual_variance = np.where(usual_variance > _NO_VARIANCE, usual_variance, 1.0)
     # The weight of one observation against the scale prior, which is 0 if that has no spread.
     weight = variance_spread / (variance_spread + usual_variance**2) / 2
-    scale = usual_variance
-    for _ in range(_SHRINKAGE_STEPS):
+    location, scale, previous = mean, usual_variance, 0.0
+    while (np.abs(scale - previous) > _SCALE_PRECISION * scale).any():
         location = (n * mean_spread * mean + scale * usual_mean) / (n * mean_spread + scale)
         squares = (n - 1) * variance + n * (mean - location) ** 2
-        scale = (usual_variance + weight * squares) / (1 + weight * n)
+        scale, previous = (usual_variance + weight * squares) / (1 + weight * n), scale
     return pd.DataFrame({"location": location, "scale": np.sqrt(scale)})

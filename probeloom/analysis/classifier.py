@@ -1,14 +1,25 @@
-"""A ridge-penalized logistic model that tells cases from controls by their expression."""
+"""A ridge-penalized logistic model that tells cases from controls by their expression.
 
-from pyspark.ml.classification import LogisticRegression
+Each pass over the matrix yields the gradients of several random parts of the training arrays.
+Newton's method then finds the best mix of those and of earlier directions, which needs only their
+products with each array. That takes far fewer passes than following one gradient at a time.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.analysis.vectors import SampleVectors
+from probeloom.analysis.vectors import SampleVectors, Tall, orthonormalizer
 from probeloom.operators.joins import broadcast_if_small
 
-_MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-8
+_PARTS = 48
+_KEPT_DIRECTIONS = 4 * _PARTS
+
+# The fit ends when no array's probability can be further than this from that of the ideal model.
+_PROBABILITY_ERROR = 0.005
+
+# Newton's method ends with the first step that promises less than this gain in the loss.
+_LAST_GAIN = 1e-9
 
 
 def training_labels(sample_sheet: DataFrame) -> DataFrame:
@@ -24,18 +35,92 @@ def fit_classifier(expression: DataFrame, labels: DataFrame, penalty: float = 0.
     vectors. Weights and intercept are null unless both labels occur among the measured arrays.
     """
     vectors = SampleVectors.build(expression)
-    training = vectors.for_training().join(broadcast_if_small(labels), "sample")
-    if training.select("label").distinct().count() < 2:
-        unknown = F.lit(None).cast("double")
-        features = vectors.features.select("transcript_cluster", "mean")
-        return features.withColumns({"weight": unknown, "intercept": unknown})
-
-    # Spark halves its penalty.
-    model = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(training)
-    weights = vectors.label_features(model.coefficientMatrix.toArray(), "class_no", "weight")
-    return weights.drop("class_no").withColumn("intercept", F.lit(model.intercept))
+    samples = vectors.samples.join(broadcast_if_small(labels), "sample", "left")
+    n_labels, n_training, largest = samples.agg(
+        F.count_distinct("label"), F.count("label"), F.sqrt(F.max("squares"))
+    ).first()
+    model = vectors.features.withColumn("weight", F.lit(None).cast("double"))
+    intercept = None
+    if n_labels == 2:
+        known = f"array(coalesce(label, 0D), if(label IS NULL, 0D, 1D / {n_training})) AS values"
+        targets = Tall(samples.selectExpr("index", known), vectors.n_samples, 2)
+        # The penalty bounds the weights' error by the gradient, and a margin's by twice that.
+        small_gradient = _PROBABILITY_ERROR * 4 * penalty / max(largest, 1)
+        weights, intercept = _descend(vectors, targets, penalty, small_gradient)
+        model = model.join(weights.rows, "index").withColumn("weight", F.col("values")[0])
+    model = model.withColumn("intercept", F.lit(intercept).cast("double"))
+    return model.select("transcript_cluster", "mean", "weight", "intercept")
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _descend(
+    vectors: SampleVectors, targets: Tall, penalty: float, small_gradient: float
+) -> tuple[Tall, float]:
+    """The weights, as the first column of a table of directions, and the intercept.
+
+    `arrays` has each array's label, its share of the loss, and its product with each direction.
+    """
+    zeros = vectors.features.selectExpr("index", "array(0D) AS values")
+    directions, intercept = Tall(zeros, vectors.n_features, 1), 0.0
+    arrays, chance = targets.times(np.eye(2, 3)), np.random.default_rng(0)
+    while True:
+        gradients = vectors.transposed_times(_errors_by_part(arrays, intercept, chance.random()))
+        n_earlier, directions = directions.width, directions.beside(gradients).stored()
+        gram = directions.gram()
+        gradient = np.r_[2 * penalty, np.zeros(n_earlier - 1), np.ones(_PARTS)]
+        if n_earlier > 1 and gradient @ gram @ gradient <= small_gradient**2:
+            return directions, intercept
+        arrays = arrays.beside(vectors.times(gradients)).stored()
+        mix, intercept = _best_mix(arrays, gram, intercept, penalty)
+
+        newest_first = np.roll(np.eye(len(mix)), _PARTS, axis=1)
+        kept = np.column_stack([mix, newest_first[:, :_KEPT_DIRECTIONS]])
+        directions, arrays = directions.times(kept), _with_mixed_products(arrays, kept)
+
+
+def _errors_by_part(arrays: Tall, intercept: float, stride: float) -> Tall:
+    def errors(rows: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+        labels, shares, margins = rows[:, :3].T
+        parts = (indexes * stride % 1 * _PARTS).astype(int)
+        return np.eye(_PARTS)[parts] * (shares * (_sigmoid(margins + intercept) - labels))[:, None]
+
+    return arrays.map(errors, _PARTS)
+
+
+def _with_mixed_products(arrays: Tall, mixes: np.ndarray) -> Tall:
+    return arrays.map(lambda rows, _: np.c_[rows[:, :2], rows[:, 2:] @ mixes], 2 + mixes.shape[1])
+
+
+def _best_mix(
+    arrays: Tall, gram: np.ndarray, intercept: float, penalty: float
+) -> tuple[np.ndarray, float]:
+    """The mix of directions and the intercept of least loss, starting from the first direction."""
+    basis = orthonormalizer(gram)
+    point = np.r_[intercept, basis.T @ gram[:, 0]]
+    ridge = np.r_[0, np.full(len(point) - 1, 2 * penalty)]
+
+    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def terms(rows: np.ndarray) -> np.ndarray:
+            design = np.column_stack([np.ones(len(rows)), rows[:, 2:] @ basis])
+            labels, shares, margins = rows[:, 0], rows[:, 1], design @ at
+            loss = shares @ (np.logaddexp(0, margins) - labels * margins)
+            curvature = design.T * (shares * _sigmoid(margins) * _sigmoid(-margins)) @ design
+            return np.r_[loss, shares * (_sigmoid(margins) - labels) @ design, curvature.ravel()]
+
+        (loss,), slope, curvature = np.split(arrays.total(terms), [1, 1 + len(at)])
+        slope, curvature = slope + ridge * at, curvature.reshape(len(at), -1) + np.diag(ridge)
+        return loss + ridge @ at**2 / 2, slope, np.linalg.solve(curvature, slope)
+
+    loss, slope, step = evaluate(point)
+    while slope @ step > _LAST_GAIN:
+        if (outcome := evaluate(point - step))[0] <= loss:
+            point, (loss, slope, step) = point - step, outcome
+        else:
+            step = step / 2
+    return basis @ (point - step)[1:], float((point - step)[0])
 
 
 def score_arrays(expression: DataFrame, stored_model: DataFrame) -> DataFrame:

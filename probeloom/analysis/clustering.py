@@ -1,25 +1,33 @@
-"""Groups of arrays with similar expression, found by k-means."""
+"""Groups of arrays with similar expression, found by k-means on their principal components.
+
+With m components for k groups, the best split of the projections costs at most 1 + k/m times the
+best split of the full vectors (Cohen et al. 2015). Means and distances are those of full vectors.
+"""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probeloom.analysis.components import principal_axes
 from probeloom.analysis.vectors import SampleVectors
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.joins import broadcast_if_small, lookup_table
 from probeloom.session import map_concurrently
+from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import write_table
 
+_COMPONENTS_PER_GROUP = 8
 _SEEDING_STEPS = 3
-_MAX_ITERATIONS = 20
+
+# Each iteration lowers the cost and there are only so many splits, so no limit is needed.
+_UNTIL_SETTLED = 2**31 - 1
 
 
 def _best_split(points: DataFrame, count: int, attempts: int) -> DataFrame:
     """Add `group_no`, from 0 without gaps, of the best of several differently seeded runs."""
 
     def attempt(seed: int) -> KMeansModel:
-        means = KMeans(k=count, seed=seed, initSteps=_SEEDING_STEPS, maxIter=_MAX_ITERATIONS)
+        means = KMeans(k=count, seed=seed, initSteps=_SEEDING_STEPS, maxIter=_UNTIL_SETTLED)
         return means.fit(points)
 
     models = map_concurrently(points.sparkSession, attempt, range(attempts))
@@ -34,22 +42,34 @@ def group_arrays(
 ) -> DataFrame:
     """(sample, n_values, group_no, squared_distance), storing each group's mean vector.
 
-    There are fewer than `count` groups only if there are fewer distinct vectors.
+    There are fewer than `count` groups only if there are fewer distinct vectors. A mean vector is
+    stored as its `offset` from the `mean` of each cluster that the group has a value for.
     """
     vectors = SampleVectors.build(expression)
-    points = vectors.for_training()
-    if vectors.n_samples > 1:
-        members = _best_split(points, count, attempts)
+    axes = principal_axes(vectors, _COMPONENTS_PER_GROUP * count, tolerance=0.3)
+    if len(axes.variances):
+        scores = vectors.times(axes.loadings).rows.withColumn("features", array_to_vector("values"))
+        groups = _best_split(scores, count, attempts).select("index", "group_no")
     else:
-        members = points.withColumn("group_no", F.lit(0))
+        groups = vectors.samples.select("index", F.lit(0).alias("group_no"))
+    members = materialize(vectors.samples.join(groups, "index"))
 
-    center = vector_to_array(Summarizer.mean(F.col("features"))).alias("center")
-    centers = lookup_table(members.groupBy("group_no").agg(center))
-    offsets = centers.select("group_no", F.posexplode("center").alias("feature_no", "offset"))
-    write_table(vectors.features.join(offsets, "feature_no").drop("feature_no"), centers_path)
-
-    squares = F.zip_with("vector", "center", lambda x, mean: (x - mean) * (x - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return members.join(centers, "group_no").select(
-        "sample", "n_values", "group_no", distance.alias("squared_distance")
+    cells = vectors.cells.join(broadcast_if_small(members), "sample")
+    key = ["group_no", "transcript_cluster"]
+    centers = (
+        cells.groupBy(*key)
+        .agg(F.sum("value").alias("total"))
+        .join(lookup_table(members.groupBy("group_no").count()), "group_no")
+        .join(vectors.features, "transcript_cluster")
+        .selectExpr(*key, "mean", "total / count AS offset")
+    )
+    centers, offset = write_table(centers, centers_path), F.col("offset")
+    lengths = centers.groupBy("group_no").agg(F.sum(offset**2).alias("of_center"))
+    over_gaps = F.greatest(F.col("of_center") - F.sum(offset**2), F.lit(0.0))
+    return (
+        cells.join(broadcast_if_small(centers), key)
+        .join(lookup_table(lengths), "group_no")
+        .groupBy("sample", "n_values", "group_no", "of_center")
+        .agg((F.sum((F.col("value") - offset) ** 2) + over_gaps).alias("squared_distance"))
+        .drop("of_center")
     )

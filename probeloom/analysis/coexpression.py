@@ -1,13 +1,15 @@
 """Modules of clusters whose expression is correlated across arrays.
 
-The sums behind all correlations are matrix products. Spark cuts the expression matrix into tiles
-of bounded size, multiplies tiles that cover the same arrays, and adds the products up, so the work
-grows linearly with the number of arrays. Pairs of clusters never become rows: each block of
-correlations is reduced on the spot to link counts and a few edges with the same connectivity.
+The sums behind all correlations are matrix products. The values are shuffled once, into bands of
+arrays that are stored with one Parquet column for each block of clusters. For two blocks, tasks
+read just those columns and add up the products of all their bands, so only sums are shuffled. Pairs
+of clusters never become rows: correlations are reduced on the spot to link counts and a few edges
+with the same connectivity.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +22,32 @@ from probeloom.operators.connectivity import connected_components
 from probeloom.operators.expression import number_names
 from probeloom.operators.groups import task_count
 from probeloom.operators.joins import broadcast_if_small
+from probeloom.session import map_concurrently
 from probeloom.settings import MAX_MEMORY_ROWS
-from probeloom.sources.scratch import materialize
+from probeloom.sources.scratch import materialize, scratch_path
 
 _CLUSTER = "transcript_cluster"
+_EDGE_SCHEMA = "node bigint, other bigint, n_links bigint"
 
-# A variance below this share of the mean square is rounding noise around a constant.
-_CONSTANT = 1e-12
+# With this many arrays per cluster of a block, a task's sums are a twentieth of what it reads.
+_ARRAYS_PER_CLUSTER_AND_TASK = 60
 
+# The tasks' sums are added up in stripes of this many clusters.
+_STRIPE = 50
 
-def _pack_tile(cells: pa.Table, height: int, width: int) -> pa.Table:
-    """One row holding a block of clusters by a band of arrays, with NaN for missing values."""
-    tile = np.full((height, width), np.nan)
-    tile[cells["node"].to_numpy() % height, cells["column"].to_numpy() % width] = cells["value"]
-    packed = as_lists(tile.reshape(1, -1))
-    return pa.table({"block": cells["block"][:1], "band": cells["band"][:1], "tile": packed})
+# A variance below this share of the mean square is rounding noise around a constant.
+_CONSTANT = 1e-12
 
 
-def _moments(tiles: pa.Table, height: int) -> pa.Table:
-    """The six sums of Pearson's formula over the arrays that both clusters have in one band."""
-    matrices = as_matrix(tiles["tile"]).reshape(len(tiles), height, -1)
-    by_block = dict(zip(tiles["block"].to_pylist(), matrices))
-    no_values = np.full_like(matrices[0], np.nan)
-    both = np.array([by_block.get(tiles[side][0].as_py(), no_values) for side in ("low", "high")])
-    (has_x, has_y), (x, y) = np.isfinite(both).astype(float), np.nan_to_num(both)
+def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The six sums of Pearson's formula over the rows that both columns have, for all columns."""
+    has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
+    x, y = np.nan_to_num(x), np.nan_to_num(y)
     factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-    sums = np.array([left @ right.T for left, right in factors]).reshape(1, -1)
-    return pa.table({"low": tiles["low"][:1], "high": tiles["high"][:1], "sums": as_lists(sums)})
+    return np.hstack([left.T @ right for left, right in factors])
 
 
-def _links(sums: np.ndarray, min_samples: int, min_correlation: float) -> np.ndarray:
+def _links(sums: list[np.ndarray], min_samples: int, min_correlation: float) -> np.ndarray:
     n, x, y, xx, yy, xy = sums
     spread_x, spread_y, covariance = n * xx - x * x, n * yy - y * y, n * xy - x * y
     return (
@@ -70,31 +68,42 @@ def _condense(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "other": nodes[roots], "n_links": degrees})
 
 
-def _tiles(values: DataFrame, nodes: DataFrame, height: int) -> DataFrame:
+def _bands(values: DataFrame, nodes: DataFrame, n_blocks: int, side: int) -> DataFrame:
+    """One row per band of arrays, with `block_<n>` as an array-by-cluster matrix, NaN for gaps."""
     spark = values.sparkSession
-    samples, n_samples = number_names(values.select("sample").distinct(), "sample", "column")
-    width = max(1, min(n_samples, MAX_MEMORY_ROWS.get(spark) // height))
-    cells = (
+    samples, _ = number_names(values.select("sample").distinct(), "sample", "row")
+    band_rows = max(1, side // n_blocks)
+
+    def pack(cells: pa.Table) -> pa.Table:
+        rows, nodes = cells["row"].to_numpy() % band_rows, cells["node"].to_numpy()
+        band = np.full((n_blocks, rows.max() + 1, side), np.nan)
+        band[nodes // side, rows, nodes % side] = cells["value"].to_numpy()
+        return pa.table({f"block_{n}": as_lists(band[n].reshape(1, -1)) for n in range(n_blocks)})
+
+    return materialize(
         values.join(broadcast_if_small(nodes), _CLUSTER)
         .join(broadcast_if_small(samples), "sample")
-        .select(
-            "node",
-            "column",
-            whole_quotient(F.col("node"), height).alias("block"),
-            whole_quotient(F.col("column"), width).alias("band"),
-            (F.col("value") - F.col("mean")).alias("value"),
-        )
-    )
-    return (
-        cells.repartition(task_count(spark, values.count()), "block", "band")
-        .groupBy("block", "band")
-        .applyInArrow(
-            lambda tile: _pack_tile(tile, height, width),
-            "block bigint, band bigint, tile array<double>",
-        )
+        .selectExpr("node", "row", f"row div {band_rows} AS band", "value - mean AS value")
+        .repartition(task_count(spark, values.count()), "band")
+        .groupBy("band")
+        .applyInArrow(pack, ", ".join(f"block_{n} array<double>" for n in range(n_blocks)))
     )
 
 
+def _partial_sums(bands: DataFrame, low: int, high: int, side: int) -> DataFrame:
+    """For each task and cluster of the low block, the `_moments` with all of the high block."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((side, 6 * side))
+        for batch in batches:
+            x, y = (block.flatten().to_numpy().reshape(-1, side) for block in batch.columns)
+            sums += _moments(x, y)
+        yield pa.record_batch({"left": np.arange(side), "sums": as_lists(sums)})
+
+    pair = bands.select(f"block_{low}", f"block_{high}").toDF("low", "high")
+    return pair.mapInArrow(add_up, "left bigint, sums array<double>")
+
+
 def find_modules(
     expression: DataFrame, min_correlation: float = 0.7, min_samples: int = 10
 ) -> DataFrame:
@@ -107,35 +116,35 @@ def find_modules(
     values = materialize(expression)
     clusters = values.groupBy(_CLUSTER).agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
     nodes, n_nodes = number_names(clusters.where(F.col("n") >= min_samples), _CLUSTER, "node")
-    # Tiles are 16 times as wide as high, which keeps their sums smaller than the tiles themselves.
-    height = max(1, math.isqrt(MAX_MEMORY_ROWS.get(spark) // 16))
-    n_blocks = max(1, math.ceil(n_nodes / height))
-    tasks = task_count(spark, values.count() * n_blocks)
-
-    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((6, height, height))
-        for batch in batches:
-            low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
-            sums += as_matrix(batch["sums"]).sum(axis=0).reshape(sums.shape)
-        linked = _links(sums, min_samples, min_correlation)
-        left, right = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        yield _condense(left + low * height, right + high * height)
-
-    partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    pair = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    edges = materialize(
-        _tiles(values, nodes, height)
-        .withColumn("partner", partner)
-        .withColumns(pair)
-        .repartition(tasks, *pair, "band")
-        .groupBy(*pair, "band")
-        .applyInArrow(
-            lambda tiles: _moments(tiles, height), "low bigint, high bigint, sums array<double>"
+    side = max(1, min(n_nodes, math.isqrt(MAX_MEMORY_ROWS.get(spark))))
+    n_blocks = max(1, math.ceil(n_nodes / side))
+    n_arrays = clusters.agg(F.max("n")).first()[0] or 1
+    tasks = math.ceil(n_arrays / (_ARRAYS_PER_CLUSTER_AND_TASK * side))
+    bands = _bands(values, nodes, n_blocks, side).coalesce(tasks)
+    path = scratch_path(spark, "edges")
+
+    def link(blocks: tuple[int, int]) -> None:
+        low, high = blocks
+
+        def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((_STRIPE, 6 * side))
+            for batch in batches:
+                stripe, places = np.divmod(batch["left"].to_numpy(), _STRIPE)
+                np.add.at(sums, places, as_matrix(batch["sums"]))
+            left, right = np.nonzero(_links(np.hsplit(sums, 6), min_samples, min_correlation))
+            left, right = left + stripe[0] * _STRIPE + low * side, right + high * side
+            yield _condense(left[left < right], right[left < right])
+
+        (
+            _partial_sums(bands, low, high, side)
+            .withColumn("stripe", whole_quotient(F.col("left"), _STRIPE))
+            .groupBy("stripe")
+            .applyInArrow(condense, _EDGE_SCHEMA)
+            .write.parquet(f"{path}/blocks={low}-{high}")
         )
-        .groupBy(*pair)
-        .applyInArrow(condense, "node bigint, other bigint, n_links bigint")
-    )
-    return _describe_modules(clusters, nodes, edges)
+
+    map_concurrently(spark, link, combinations_with_replacement(range(n_blocks), 2))
+    return _describe_modules(clusters, nodes, spark.read.schema(_EDGE_SCHEMA).parquet(path))
 
 
 def _describe_modules(clusters: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:

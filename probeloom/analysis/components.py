@@ -1,30 +1,26 @@
 """Principal components of arrays, without ever forming the cluster-by-cluster covariance.
 
 A block Krylov iteration needs only products of the covariance with a few directions. Each product
-is one pass over the vectors, and all else is the size of those directions.
+is two passes over the tiles, and all else is a table with one row per cluster.
 """
 
-import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.analysis.vectors import SampleVectors, as_lists, as_matrix
+from probeloom.analysis.vectors import SampleVectors, Tall, orthonormalizer
 from probeloom.functions.numeric import NEGLIGIBLE
 from probeloom.sources.tables import write_table
 
-log = logging.getLogger(__name__)
+# More directions per pass mean fewer passes.
+_DIRECTIONS = 48
+_KEPT_DIRECTIONS = 3 * _DIRECTIONS
 
-# More directions per pass mean fewer passes, within a budget of values for all of them together.
-_DIRECTIONS = 32
-_DIRECTION_VALUES = 4_000_000
-_KEPT_BLOCKS = 5
-_MAX_PASSES = 200
+# A residual below this share of the largest variance is rounding noise.
+_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -32,83 +28,64 @@ class Axes:
     """Unit directions as the columns of `loadings`, by descending `variances`."""
 
     variances: np.ndarray
-    loadings: np.ndarray
-
-
-def _covariance_times(vectors: SampleVectors, directions: np.ndarray) -> np.ndarray:
-    shared = vectors.rows.sparkSession.sparkContext.broadcast(directions)
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (as_matrix(batch["vector"]) for batch in batches)
-        product = sum(block.T @ (block @ shared.value) for block in blocks)
-        if np.ndim(product):
-            yield pa.record_batch({"row": np.arange(len(product)), "terms": as_lists(product)})
-
-    sums = ", ".join(f"sum(terms[{column}])" for column in range(directions.shape[1]))
-    product = (
-        vectors.rows.select("vector")
-        .mapInArrow(partial_product, "row bigint, terms array<double>")
-        .groupBy("row")
-        .agg(F.expr(f"array({sums})").alias("terms"))
-        .toArrow()
-    )
-    shared.destroy()
-    return as_matrix(product.sort_by("row")["terms"]) / (vectors.n_samples - 1)
+    loadings: Tall
 
 
 def principal_axes(vectors: SampleVectors, count: int, tolerance: float | None = None) -> Axes:
     """Up to `count` leading eigenvectors of the sample covariance; flat ones are left out.
 
-    `tolerance` bounds each axis's residual relative to its variance. By default it tightens with
-    the number of samples, since one extreme sample can magnify the error of an axis.
+    Passes go on until each axis's residual, relative to its variance, is within the `tolerance`. By
+    default that tightens with the number of samples, since one extreme sample can magnify an error.
     """
-    length = vectors.n_features
+    draws = ", ".join(f"xxhash64(index, {column}) / 9e18" for column in range(_DIRECTIONS + count))
+    start = vectors.features.selectExpr("index", f"array({draws}) AS values")
+    fresh = Tall(start, vectors.n_features, _DIRECTIONS + count)
     if vectors.n_samples < 2:
-        return Axes(np.empty(0), np.empty((length, 0)))
-    tolerance = tolerance or 5e-5 / math.sqrt(vectors.n_samples)
-    width = max(count + 1, min(_DIRECTIONS, _DIRECTION_VALUES // length))
-    basis = images = np.empty((length, 0))
-    residuals = np.random.default_rng(0).standard_normal((length, width))
-    for _ in range(_MAX_PASSES):
-        fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
-        basis = np.hstack([basis, fresh])
-        images = np.hstack([images, _covariance_times(vectors, fresh)])
-        variances, rotation = np.linalg.eigh(basis.T @ images)
-        best = np.argsort(-variances)[: _KEPT_BLOCKS * width]
-        complete = len(variances) == length
-        variances, rotation = variances[best], rotation[:, best]
-        basis, images = basis @ rotation, images @ rotation
-        residuals = (images - basis * variances)[:, :width]
-        errors = np.linalg.norm(residuals[:, :count], axis=0)
-        if complete or (errors <= tolerance * variances[:count] + 1e-13 * variances[0]).all():
-            break
-    else:
-        log.warning("principal axes stopped at relative errors %s", errors / variances[:count])
-    wanted = min(count, np.count_nonzero(variances >= NEGLIGIBLE))
-    return Axes(variances[:wanted], basis[:, :wanted])
-
-
-def with_scores(vectors: SampleVectors, loadings: np.ndarray) -> DataFrame:
-    """The vectors with `scores`, their projections on the columns of the loadings."""
-    shared = vectors.rows.sparkSession.sparkContext.broadcast(loadings)
-
-    @F.arrow_udf("array<double>")
-    def project(lists: pa.Array) -> pa.Array:
-        return as_lists(as_matrix(lists) @ shared.value)
-
-    return vectors.rows.withColumn("scores", project("vector"))
+        return Axes(np.empty(0), fresh.times(np.empty((fresh.width, 0))))
+    tolerance, freedom = tolerance or 5e-5 / math.sqrt(vectors.n_samples), vectors.n_samples - 1
+
+    # The table holds directions, and then the same number of their images under the covariance.
+    table = None
+    while True:
+        images = vectors.transposed_times(vectors.times(fresh))
+        if table is None:
+            table = fresh.beside(images).stored()
+            directions, mapped = np.hsplit(np.eye(table.width), 2)
+        else:
+            old, new = table.width // 2, fresh.width
+            table = table.beside(fresh).beside(images).stored()
+            parts = np.hsplit(np.eye(table.width), [old, 2 * old, 2 * old + new])
+            directions, mapped = np.hstack(parts[0::2]), np.hstack(parts[1::2])
+        gram = table.gram()
+        basis = orthonormalizer(directions.T @ gram @ directions)
+        squares, rotation = np.linalg.eigh(basis.T @ directions.T @ gram @ mapped @ basis)
+        best = np.argsort(-squares)[:_KEPT_DIRECTIONS]
+        squares, mixtures = squares[best], basis @ rotation[:, best]
+        directions, mapped = directions @ mixtures, mapped @ mixtures
+
+        to_residuals = (mapped - directions * squares)[:, : _DIRECTIONS + count]
+        residual_gram = table.times(to_residuals).gram()
+        errors = np.sqrt(np.diag(residual_gram))[:count]
+        if (errors <= tolerance * squares[:count] + _NOISE * squares[0]).all():
+            wanted = min(count, np.count_nonzero(squares / freedom >= NEGLIGIBLE))
+            return Axes(squares[:wanted] / freedom, table.times(directions[:, :wanted]).stored())
+        strengths, mixtures = np.linalg.eigh(residual_gram)
+        above_noise = strengths > max(1e-14 * strengths[-1], (_NOISE * squares[0] / 2) ** 2)
+        fresh = table.times(to_residuals @ mixtures[:, above_noise]).stored()
+        table = table.times(np.hstack([directions, mapped]))
 
 
 def principal_components(expression: DataFrame, model_path: str, count: int = 3) -> DataFrame:
     """(sample, component, explained_variance, score), storing the cluster means and loadings."""
     vectors = SampleVectors.build(expression)
     axes = principal_axes(vectors, count)
-    from_one = (F.col("component") + 1).alias("component")
-    model = vectors.label_features(axes.loadings.T, "component", "loading")
-    write_table(model.withColumn("component", from_one), model_path)
-    variance = F.lit(axes.variances.tolist()).cast("array<double>")[F.col("component")]
-    return (
-        with_scores(vectors, axes.loadings)
-        .select("sample", F.posexplode("scores").alias("component", "score"))
-        .select("sample", from_one, variance.alias("explained_variance"), "score")
-    )
+
+    def per_component(names: DataFrame, numbers: Tall, name: str) -> DataFrame:
+        spread = names.join(numbers.rows, "index").select("*", F.posexplode("values"))
+        return spread.withColumn("component", F.col("pos") + 1).withColumnRenamed("col", name)
+
+    model = per_component(vectors.features, axes.loadings, "loading")
+    write_table(model.select("component", "transcript_cluster", "mean", "loading"), model_path)
+    variance = F.lit(axes.variances.tolist()).cast("array<double>")[F.col("pos")]
+    scores = per_component(vectors.samples, vectors.times(axes.loadings), "score")
+    return scores.select("sample", "component", variance.alias("explained_variance"), "score")

@@ -1,6 +1,6 @@
 """Which clusters differ between groups of arrays, and which vary most within them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.functions.student import two_sided_p_value
@@ -13,6 +13,11 @@ _SMALLEST_P = 1e-300
 _VARIANCE_DIGITS = 10
 
 
+def flushed(p_value: Column) -> Column:
+    """Zero for a p-value so small that its digits mean nothing."""
+    return F.when(p_value < _SMALLEST_P, 0.0).otherwise(p_value)
+
+
 def adjust_p_values(tests: DataFrame) -> DataFrame:
     """Add the Benjamini-Hochberg `q_value` of each `p_value` of a stored table."""
     sizes = measure_groups(tests, [])
@@ -38,7 +43,6 @@ def compare_diagnoses(expression: DataFrame, sample_sheet: DataFrame) -> DataFra
     t = change / F.sqrt(case + control)
     share = case / (case + control)
     freedom = 1 / (share**2 / (F.col("n_case") - 1) + (1 - share) ** 2 / (F.col("n_control") - 1))
-    p_value = F.col("p_value")
     tests = (
         with_sample_facts(expression, sample_sheet, "diagnosis")
         .groupBy("transcript_cluster")
@@ -50,9 +54,8 @@ def compare_diagnoses(expression: DataFrame, sample_sheet: DataFrame) -> DataFra
             "n_control",
             change.alias("log2_fold_change"),
             t.alias("t_statistic"),
-            two_sided_p_value(t, freedom).alias("p_value"),
+            flushed(two_sided_p_value(t, freedom)).alias("p_value"),
         )
-        .withColumn("p_value", F.when(p_value < _SMALLEST_P, 0.0).otherwise(p_value))
     )
     return adjust_p_values(materialize(tests))
 

@@ -1,132 +1,194 @@
-"""Exact nearest arrays by the projection method (Friedman, Baskett and Shustek 1975).
+"""Exact nearest arrays, where short summaries decide which full vectors have to meet.
 
-Arrays are ordered along the main axis of expression and cut into blocks. An array's neighbours in
-its own block give it a search radius. Two arrays are at least as far apart as their scores on the
-axis, so only the blocks within that radius are searched further. Each search is a matrix product
-of bounded size and emits only its best few candidates.
+A summary holds an array's scores on the main axes and the length of what they leave out. Two arrays
+are at least as far apart as their summaries. Arrays are ordered along the first axis and cut into
+blocks (Friedman, Baskett and Shustek 1975).
+
+1. The closest summaries in and next to an array's block name a few likely neighbours. Their true
+   distances give the array a tight radius.
+2. Its summary visits the blocks within that radius, to find the summaries within it.
+3. Full vectors are fetched for those alone, a block of clusters at a time.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from probeloom.analysis.components import principal_axes, with_scores
-from probeloom.analysis.vectors import SampleVectors, as_matrix
+from probeloom.analysis.components import principal_axes
+from probeloom.analysis.vectors import SampleVectors, as_lists, as_matrix
 from probeloom.functions.numeric import whole_quotient
-from probeloom.operators.groups import task_count
 from probeloom.operators.ordering import with_position, with_running_sums
-from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize
 
-_SCHEMA = "sample string, neighbor string, distance double"
-_DOUBLES_PER_ROW = 16
+_AXES = 16
 _DISTANCE_DIGITS = 10
 _SAME_PLACE = 1e-5
 
-
-def _contenders(targets: np.ndarray, count: int) -> np.ndarray:
-    """Of many identical vectors only the first few can win, one of which may be the query."""
-    copies: dict[bytes, list[int]] = {}
-    for index, target in enumerate(targets):
-        copies.setdefault(target.tobytes(), []).append(index)
-    return np.concatenate([indexes[: count + 1] for indexes in copies.values()])
-
-
-def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """Each query's nearest other candidates. Products shortlist them; differences measure them."""
-    candidates = candidates.sort_by("sample")
-    candidates = candidates.take(_contenders(as_matrix(candidates["vector"]), count))
-    names, targets = candidates["sample"].to_numpy(), as_matrix(candidates["vector"])
-    points = as_matrix(queries["vector"])
-    norms = np.einsum("ij,ij->i", targets, targets)
-    estimates = norms - 2 * points @ targets.T
-    last = min(count, len(targets) - 1)
-
-    found = []
-    for sample, point, rough in zip(queries["sample"].to_pylist(), points, estimates):
-        bound = np.partition(rough, last)[last] + 1e-10 * (norms.max() + point @ point)
-        near = (rough <= bound) & (names != sample)
-        distances = np.linalg.norm(targets[near] - point, axis=1).round(_DISTANCE_DIGITS)
-        for distance, name in sorted(zip(distances, names[near]))[:count]:
-            found.append({"sample": sample, "neighbor": name, "distance": distance})
-    schema = pa.schema({"sample": pa.string(), "neighbor": pa.string(), "distance": pa.float64()})
-    return pa.Table.from_pylist(found, schema)
-
-
-def _block_size(vectors: SampleVectors, count: int) -> int:
-    """As many arrays as fit in memory, with their distances, while all tasks are kept busy."""
-    spark = vectors.rows.sparkSession
-    budget = _DOUBLES_PER_ROW * MAX_MEMORY_ROWS.get(spark)
-    share = math.ceil(vectors.n_samples / task_count(spark, vectors.n_samples * vectors.n_features))
-    return max(count + 1, min(share, budget // max(vectors.n_features, 1), math.isqrt(budget)))
+# A meeting is between some arrays of a `home` block, which ask, and some of a `host` block.
+_MEETING = ["home", "host"]
+_GUEST_SCHEMA = "home bigint, host bigint, index bigint, asks boolean"
+_PAIR_SCHEMA = "home bigint, host bigint, index bigint, neighbor bigint, distance double"
 
 
 def nearest_neighbors(expression: DataFrame, count: int = 3) -> DataFrame:
     """(sample, neighbor_rank, neighbor, distance) by Euclidean distance, then by name."""
     vectors = SampleVectors.build(expression)
-    axis = principal_axes(vectors, 1, tolerance=0.5).loadings
-    score = F.coalesce(F.get("scores", 0), F.lit(0.0)).alias("score")
-    scores = materialize(with_scores(vectors, axis).select("sample", score))
-    size = _block_size(vectors, count)
-    last_block = max(vectors.n_samples // size - 1, 0)
-
-    def block_of(rows_before: Column) -> Column:
-        return F.least(whole_quotient(rows_before, size), F.lit(last_block))
+    size = max(vectors.side, count + 1)
+    summaries = _summaries(vectors, size)
 
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _closest(queries, candidates, count)
-
-    homes = with_position(scores, [], ["score", "sample"]).select(
-        "sample", block_of(F.col("position") - 1).alias("home")
+    adjacent = F.sequence(F.col("home") - 1, F.col("home") + 1)
+    close = _visit(summaries, summaries, adjacent).applyInArrow(
+        lambda guests, hosts: _closest_summaries(guests, hosts, count), _PAIR_SCHEMA
     )
-    placed = materialize(vectors.rows.select("sample", "vector").join(homes, "sample"))
-    tasks = task_count(placed.sparkSession, vectors.n_samples * vectors.n_features)
-    nearby = materialize(
-        placed.repartition(tasks, "home")
-        .groupBy("home")
-        .applyInArrow(lambda block: search(block, block), _SCHEMA)
+    ends = "stack(2, index, true, neighbor, false) AS (index, asks)"
+    likely = _best(close, count).selectExpr(*_MEETING, ends).distinct()
+    so_far = materialize(_best(_measure(vectors, likely, count), count).drop("neighbor_rank"))
+    radii = so_far.groupBy("index").agg(
+        F.max("distance").alias("radius"), F.collect_list("neighbor").alias("measured")
     )
 
-    blocks_in_reach = F.sequence(block_of(F.col("first")), block_of(F.col("last")))
-    visits = materialize(
-        _reach(scores, nearby)
-        .join(placed.drop("vector"), "sample")
-        .withColumn("block", F.explode(blocks_in_reach))
-        .where("block != home")
-        .select("sample", "block", "home")
-    )
-    tile = ["home", "block"]
-    queries = placed.drop("home").join(visits, "sample")
-    hosts = placed.withColumnRenamed("home", "block").join(visits.select(*tile).distinct(), "block")
-    further = (
-        queries.repartition(tasks, *tile)
-        .groupBy(*tile)
-        .cogroup(hosts.toDF(*hosts.columns).repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(search, _SCHEMA)
-    )
+    # The margin covers the rounding of the summaries.
+    radius = F.col("radius") + 1e-6 * (1 + F.col("radius") + F.sqrt("squares"))
+    seekers = materialize(summaries.join(radii, "index").withColumn("radius", radius))
+    in_reach = F.sequence(*(whole_quotient(F.col(end), size) for end in ("first", "last")))
+    visits = _visit(seekers.join(_reach(seekers), "index"), summaries, in_reach)
+    possible = visits.applyInArrow(_within_radius, _GUEST_SCHEMA)
+    pairs = so_far.union(_measure(vectors, possible, count)).groupBy("index", "neighbor")
+    nearest = _best(pairs.agg(F.min("distance").alias("distance")), count)
 
-    rank = F.row_number().over(Window.partitionBy("sample").orderBy("distance", "neighbor"))
+    names = vectors.samples.select("index", "sample")
     distance = F.when(F.col("distance") < _SAME_PLACE, 0.0).otherwise(F.col("distance"))
     return (
-        nearby.union(further)
-        .select("sample", rank.alias("neighbor_rank"), "neighbor", distance.alias("distance"))
-        .where(F.col("neighbor_rank") <= count)
+        nearest.join(names, "index")
+        .join(names.toDF("neighbor", "name"), "neighbor")
+        .select("sample", "neighbor_rank", "name", distance)
+        .toDF("sample", "neighbor_rank", "neighbor", "distance")
     )
 
 
-def _reach(scores: DataFrame, nearby: DataFrame) -> DataFrame:
-    """For each sample, how many arrays lie before the `first` and `last` end of its search."""
-    radii = nearby.groupBy("sample").agg((F.max("distance") * (1 + 1e-9) + 1e-9).alias("radius"))
+def _summaries(vectors: SampleVectors, size: int) -> DataFrame:
+    """(index, summary, score, squares, home), where blocks of `size` arrays ascend by score."""
+    scores = vectors.times(principal_axes(vectors, _AXES, tolerance=0.5).loadings).rows
+    explained = F.aggregate("values", F.lit(0.0), lambda total, score: total + score * score)
+    rest = F.sqrt(F.greatest(F.col("squares") - explained, F.lit(0.0)))
+    summary = F.array_append("values", rest)
+    summaries = vectors.samples.join(scores, "index").select(
+        "index", summary.alias("summary"), summary[0].alias("score"), "squares"
+    )
+    ordered = with_position(materialize(summaries), [], ["score", "index"])
+    home = whole_quotient(F.col("position") - 1, size).alias("home")
+    return materialize(ordered.select(*summaries.columns, home))
+
+
+def _reach(seekers: DataFrame) -> DataFrame:
+    """For each array, how many arrays lie before the `first` and the `last` end of its search."""
     ends = F.array(F.col("score") - F.col("radius"), F.col("score") + F.col("radius"))
-    marks = scores.join(radii, "sample").select("sample", F.explode(ends).alias("score"))
-    events = marks.unionByName(scores.select("score"), allowMissingColumns=True)
-    passed = {"passed": F.isnull("sample").cast("int")}
+    marks = seekers.select("index", F.explode(ends).alias("score"))
+    events = marks.unionByName(seekers.select("score"), allowMissingColumns=True)
     return (
-        with_running_sums(events, [], ["score"], passed)
-        .where(F.isnotnull("sample"))
-        .groupBy("sample")
+        with_running_sums(events, [], ["score"], {"passed": F.isnull("index").cast("int")})
+        .where(F.isnotnull("index"))
+        .groupBy("index")
         .agg(F.min("passed").alias("first"), F.max("passed").alias("last"))
     )
+
+
+def _visit(seekers: DataFrame, summaries: DataFrame, blocks: Column) -> PandasCogroupedOps:
+    """The summaries of each meeting: the seekers of one block, and all arrays of one they visit."""
+    guests = materialize(seekers.withColumn("host", F.explode(blocks)))
+    meetings = guests.select(_MEETING).distinct()
+    hosts = summaries.withColumnRenamed("home", "host").join(meetings, "host")
+    return guests.groupBy(_MEETING).cogroup(hosts.toDF(*hosts.columns).groupBy(_MEETING))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("index").orderBy("distance", "neighbor"))
+    return pairs.withColumn("neighbor_rank", rank).where(F.col("neighbor_rank") <= count)
+
+
+def _squared_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """By a matrix product, and by differences for pairs so close that it would lose digits."""
+    lengths = (points**2).sum(axis=1)[:, None] + (targets**2).sum(axis=1)
+    squares = lengths - 2 * points @ targets.T
+    rows, columns = np.nonzero(squares < 1e-3 * lengths)
+    for start in range(0, len(rows), len(points)):
+        some = slice(start, start + len(points))
+        differences = points[rows[some]] - targets[columns[some]]
+        squares[rows[some], columns[some]] = (differences**2).sum(axis=1)
+    return squares
+
+
+def _summary_squares(guests: pa.Table, hosts: pa.Table) -> np.ndarray:
+    if not len(hosts):
+        return np.empty((len(guests), 0))
+    return _squared_distances(as_matrix(guests["summary"]), as_matrix(hosts["summary"]))
+
+
+def _with_meeting(source: pa.Table | pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Table:
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({name: pa.repeat(source[name][0], n_rows) for name in _MEETING} | columns)
+
+
+def _shortest(
+    meeting: pa.Table, asking: np.ndarray, others: np.ndarray, squares: np.ndarray, count: int
+) -> pa.Table:
+    """Each asking array's nearest others, which are in ascending order of their names."""
+    distances = np.sqrt(squares).round(_DISTANCE_DIGITS)
+    distances[asking[:, None] == others] = np.inf
+    order = np.argsort(distances, axis=1, kind="stable")[:, :count]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(distances, order, axis=1)))
+    columns = order[rows, places]
+    return _with_meeting(
+        meeting, index=asking[rows], neighbor=others[columns], distance=distances[rows, columns]
+    )
+
+
+def _closest_summaries(guests: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
+    hosts = hosts.sort_by("index")
+    asking, others = guests["index"].to_numpy(), hosts["index"].to_numpy()
+    return _shortest(guests, asking, others, _summary_squares(guests, hosts), count)
+
+
+def _within_radius(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+    """The arrays of a meeting that are in any new pair which the summaries cannot rule out."""
+    possible = _summary_squares(guests, hosts) <= guests["radius"].to_numpy()[:, None] ** 2
+    for known in (guests["index"].to_numpy(), *as_matrix(guests["measured"]).T):
+        possible &= known[:, None] != hosts["index"].to_numpy()
+    asking = guests["index"].to_numpy()[possible.any(axis=1)]
+    indexes = np.append(asking, hosts["index"].to_numpy()[possible.any(axis=0)])
+    return _with_meeting(guests, index=indexes, asks=np.arange(len(indexes)) < len(asking))
+
+
+def _measure(vectors: SampleVectors, guests: DataFrame, count: int) -> DataFrame:
+    """The truly nearest pairs of each meeting, from distances added up over blocks of clusters."""
+
+    def over_one_block(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("index")
+        asks, indexes = pieces["asks"].to_numpy(), pieces["index"].to_numpy()
+        points = as_matrix(pieces["piece"])
+        squares = _squared_distances(points[asks], points[~asks])
+        lists = {"asking": indexes[asks], "others": indexes[~asks], "squares": squares}
+        return _with_meeting(pieces, **{k: as_lists(v.reshape(1, -1)) for k, v in lists.items()})
+
+    def over_all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares = 0
+        for batch in batches:
+            squares = squares + as_matrix(batch["squares"]).sum(axis=0)
+        asking, others = as_matrix(batch["asking"])[0], as_matrix(batch["others"])[0]
+        squares = squares.reshape(len(asking), len(others))
+        yield from _shortest(batch, asking, others, squares, count).to_batches()
+
+    pieces = vectors.tiles.select("band", "block", F.posexplode("rows").alias("row", "piece"))
+    lists = "asking array<bigint>, others array<bigint>, squares array<double>"
+    return (
+        pieces.withColumn("index", F.col("band") * vectors.side + F.col("row"))
+        .join(guests, "index")
+        .select(*guests.columns, "block", "piece")
+        .groupBy(*_MEETING, "block")
+        .applyInArrow(over_one_block, f"home bigint, host bigint, {lists}")
+        .groupBy(_MEETING)
+        .applyInArrow(over_all_blocks, _PAIR_SCHEMA)
+    )

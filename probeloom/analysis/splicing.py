@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.functions.numeric import denoised
+from probeloom.analysis.differential import adjust_p_values, flushed
+from probeloom.functions.numeric import NEGLIGIBLE, denoised
+from probeloom.functions.student import f_p_value
+from probeloom.operators.samples import with_sample_facts
 from probeloom.operators.summarization.polish import summarize
+from probeloom.sources.scratch import materialize
 
 
 def compare_levels(normalized: DataFrame) -> DataFrame:
@@ -20,3 +24,39 @@ def compare_levels(normalized: DataFrame) -> DataFrame:
         .withColumn("splicing_index", F.col("probeset_value") - F.col("cluster_value"))
         .select(*keys, *denoised("cluster_value", "probeset_value", "splicing_index"))
     )
+
+
+def compare_tissues(indexes: DataFrame, sample_sheet: DataFrame) -> DataFrame:
+    """Whether each probeset's `splicing_index` differs between tissues, by analysis of variance.
+
+    A probeset is tested if its values cover at least two tissues and vary within them. The
+    `q_value` controls the false discoveries among all tested probesets.
+    """
+    pair, n, mean = ["transcript_cluster", "probeset"], F.col("n"), F.col("mean")
+    values = with_sample_facts(indexes, sample_sheet, "tissue")
+    tissues = materialize(
+        values.dropna(subset=["tissue", "splicing_index"])
+        .groupBy(*pair, "tissue")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("splicing_index").alias("mean"),
+            F.var_pop("splicing_index").alias("variance"),
+        )
+    )
+    totals = tissues.groupBy(*pair).agg(
+        F.sum(n).alias("n_samples"),
+        F.count("*").alias("n_tissues"),
+        (F.max(mean) - F.min(mean)).alias("index_range"),
+        (F.sum(n * mean) / F.sum(n)).alias("grand_mean"),
+        F.sum(n * F.col("variance")).alias("squares"),
+    )
+    between, within = F.col("n_tissues") - 1, F.col("n_samples") - F.col("n_tissues")
+    ratio = F.sum(n * (mean - F.col("grand_mean")) ** 2) / between / (F.col("squares") / within)
+    tests = (
+        tissues.join(totals.where((between > 0) & (F.col("squares") > NEGLIGIBLE)), pair)
+        .groupBy(totals.columns)
+        .agg(ratio.alias("f_statistic"))
+        .select(*pair, "n_samples", "n_tissues", *denoised("index_range", "f_statistic"))
+        .withColumn("p_value", flushed(f_p_value(F.col("f_statistic"), between, within)))
+    )
+    return adjust_p_values(materialize(tests))

@@ -1,66 +1,169 @@
-"""Arrays as vectors of centered expression, the input of all multivariate analyses."""
+"""Arrays as vectors of centered expression, the input of all multivariate analyses.
+
+Neither the number of arrays nor that of clusters is limited. The matrix is stored once, as square
+tiles that fit a task. Models are tables with a few numbers per cluster or per array, and meet the
+tiles in joins. The submitting process sees only totals, whose size depends on neither number.
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.functions.arrays import collect_entries, spread_entries
+from probeloom.functions.numeric import whole_quotient
 from probeloom.operators.expression import number_names
 from probeloom.operators.groups import task_count
-from probeloom.operators.joins import broadcast_if_small
-from probeloom.settings import MAX_VECTOR_LENGTH
+from probeloom.operators.joins import broadcast_if_small, broadcast_within_limit
+from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize
 
-_VALUES_PER_TRAINING_TASK = 500_000
+_TALL_SCHEMA = "index bigint, values array<double>"
+_TILES_PER_FILE = 4
+
+
+@dataclass(frozen=True)
+class Tall:
+    """A matrix of `length` rows and a small `width`, as a table of (index, values)."""
+
+    rows: DataFrame
+    length: int
+    width: int
+
+    def stored(self) -> "Tall":
+        return replace(self, rows=materialize(self.rows))
+
+    def beside(self, other: "Tall") -> "Tall":
+        both = self.rows.join(other.rows.toDF("index", "more"), "index")
+        joined = both.select("index", F.concat("values", "more").alias("values"))
+        return Tall(joined, self.length, self.width + other.width)
+
+    def map(self, function: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int) -> "Tall":
+        """Apply a function of (some rows, their indexes) to all rows."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = function(as_matrix(batch["values"]), batch["index"].to_numpy())
+                yield pa.record_batch({"index": batch["index"], "values": as_lists(values)})
+
+        return Tall(self.rows.mapInArrow(apply, _TALL_SCHEMA), self.length, width)
+
+    def times(self, small: np.ndarray) -> "Tall":
+        return self.map(lambda rows, _: rows @ small, small.shape[1])
+
+    def total(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The flattened sum of a function of some rows, taken over all rows."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms = np.ravel(sum((function(as_matrix(batch["values"])) for batch in batches), 0.0))
+            yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+        terms = self.rows.mapInArrow(add_up, "place bigint, term double")
+        return terms.groupBy("place").sum("term").toArrow().sort_by("place")[1].to_numpy()
+
+    def gram(self) -> np.ndarray:
+        """The products of every two columns."""
+        return self.total(lambda rows: rows.T @ rows).reshape(self.width, self.width)
+
+
+def orthonormalizer(gram: np.ndarray) -> np.ndarray:
+    """The mixtures of some columns that form an orthonormal basis, without dependent directions."""
+    lengths = np.sqrt(np.diag(gram))
+    scales = np.divide(1, lengths, out=np.zeros(len(gram)), where=lengths > 1e-150)
+    strengths, mixtures = np.linalg.eigh(gram * scales * scales[:, None])
+    sound = strengths > 1e-9
+    return scales[:, None] * mixtures[:, sound] / np.sqrt(strengths[sound])
 
 
 @dataclass(frozen=True)
 class SampleVectors:
-    """`rows` of (sample, n_values, vector), and `features` (transcript_cluster, mean, feature_no).
+    """One vector per sample, with each cluster's value minus its mean, or 0 where it has none.
 
-    A vector holds each cluster's value minus the cluster's mean, or 0 where it has none. Its length
-    is a property of the chip and is checked; the number of samples is not limited.
+    `samples` (sample, n_values, squares, index) and `features` (transcript_cluster, mean, index)
+    name the rows and columns. `cells` (sample, transcript_cluster, value) lists the centered
+    values. `tiles` (band, block, rows) holds them densely, `side` samples by `side` clusters.
     """
 
-    rows: DataFrame
+    cells: DataFrame
+    tiles: DataFrame
+    samples: DataFrame
     features: DataFrame
     n_samples: int
     n_features: int
+    side: int
 
     @classmethod
     def build(cls, expression: DataFrame) -> "SampleVectors":
-        spark = expression.sparkSession
-        values = materialize(expression)
+        spark, values = expression.sparkSession, materialize(expression)
         means = values.groupBy("transcript_cluster").agg(F.avg("value").alias("mean"))
-        features, length = number_names(means, "transcript_cluster", "feature_no")
-        if length > MAX_VECTOR_LENGTH.get(spark):
-            raise ValueError(f"{length} clusters are more than {MAX_VECTOR_LENGTH.key} allows")
-        entries = collect_entries(F.col("feature_no"), F.col("value") - F.col("mean"))
-        rows = materialize(
-            values.join(broadcast_if_small(features), "transcript_cluster")
-            .repartition(task_count(spark, values.count()), "sample")
-            .groupBy("sample")
-            .agg(F.count("*").alias("n_values"), entries.alias("vector"))
-            .withColumn("vector", spread_entries("vector", length, 0.0))
+        features, width = number_names(means, "transcript_cluster", "index")
+        cells = values.join(broadcast_if_small(features), "transcript_cluster").selectExpr(
+            "sample", "transcript_cluster", "value - mean AS value", "index AS column"
+        )
+        sizes = F.count("*").alias("n_values"), F.sum(F.col("value") ** 2).alias("squares")
+        samples, height = number_names(cells.groupBy("sample").agg(*sizes), "sample", "index")
+
+        side = math.isqrt(MAX_MEMORY_ROWS.get(spark))
+        n_bands, n_blocks = math.ceil(height / side), math.ceil(width / side)
+        # One zero for each tile makes sure that a tile without any value exists too.
+        corners = spark.range(n_bands * n_blocks).selectExpr(
+            f"id div {n_blocks} * {side}", f"id % {n_blocks} * {side}", "0D"
+        )
+
+        def pack(key: tuple, entries: pa.Table) -> pa.Table:
+            top, left = (part.as_py() * side for part in key)
+            tile = np.zeros((min(side, height - top), min(side, width - left)))
+            places = entries["index"].to_numpy() - top, entries["column"].to_numpy() - left
+            np.add.at(tile, places, entries["value"].to_numpy())
+            rows = pa.ListArray.from_arrays([0, len(tile)], as_lists(tile))
+            return entries.select(["band", "block"])[:1].append_column("rows", rows)
+
+        tiles = (
+            cells.join(broadcast_if_small(samples), "sample")
+            .select("index", "column", "value")
+            .union(corners)
+            .selectExpr("*", f"index div {side} AS band", f"column div {side} AS block")
+            .repartition(task_count(spark, height * width), "band", "block")
+            .groupBy("band", "block")
+            .applyInArrow(pack, "band bigint, block bigint, rows array<array<double>>")
+        )
+        tiles = materialize(tiles, _TILES_PER_FILE)
+        return cls(cells.drop("column"), tiles, samples, features, height, width, side)
+
+    def times(self, per_feature: Tall) -> Tall:
+        """Each sample's products with the columns."""
+        return self._product(per_feature, transposed=False)
+
+    def transposed_times(self, per_sample: Tall) -> Tall:
+        """The sums of all vectors, weighted by each of the columns."""
+        return self._product(per_sample, transposed=True)
+
+    def _product(self, factor: Tall, transposed: bool) -> Tall:
+        side, (inner, outer) = self.side, ("band", "block") if transposed else ("block", "band")
+        strips = factor.rows.groupBy(whole_quotient(F.col("index"), side).alias(inner)).agg(
+            F.sort_array(F.collect_list(F.struct("index", "values")))["values"].alias("strip")
+        )
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, rows, strip in zip(batch[outer], batch["rows"], batch["strip"]):
+                    tile = as_matrix(rows.values)
+                    part = (tile.T if transposed else tile) @ as_matrix(strip.values)
+                    indexes = number.as_py() * side + np.arange(len(part))
+                    yield pa.record_batch({"index": indexes, "values": as_lists(part)})
+
+        sums = ", ".join(f"sum(values[{column}])" for column in range(factor.width))
+        product = (
+            self.tiles.join(broadcast_within_limit(strips, 8 * factor.length * factor.width), inner)
+            .mapInArrow(multiply, _TALL_SCHEMA)
+            .groupBy("index")
+            .agg(F.expr(f"array({sums})").cast("array<double>").alias("values"))
         )
-        return cls(rows, features, rows.count(), length)
-
-    def for_training(self) -> DataFrame:
-        """The rows with MLlib `features`, in partitions large enough for many short passes."""
-        tasks = math.ceil(self.n_samples * self.n_features / _VALUES_PER_TRAINING_TASK)
-        return self.rows.coalesce(max(tasks, 1)).withColumn("features", array_to_vector("vector"))
-
-    def label_features(self, matrix: np.ndarray, index: str, value: str) -> DataFrame:
-        """A model's matrix, one row per `index` and one column per feature, as a long table."""
-        indexes, numbers = np.indices(matrix.shape, dtype=np.int32).reshape(2, -1)
-        table = pa.table({index: indexes, "feature_no": numbers, value: matrix.ravel()})
-        labelled = self.features.join(self.rows.sparkSession.createDataFrame(table), "feature_no")
-        return labelled.select(index, "transcript_cluster", "mean", value)
+        length = self.n_features if transposed else self.n_samples
+        return Tall(product, length, factor.width).stored()
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Two-sided p-values of Student's t distribution, which Spark has no function for."""
+"""P-values of Student's t and Fisher's F distribution, which Spark has no functions for."""
 
 import math
 
@@ -27,12 +27,14 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / value
 
 
-def two_sided_tail(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
-    """P(|T| >= |t|), accurate in relative terms down to the smallest doubles."""
-    a, b = freedom / 2, np.full(len(t), 0.5)
-    log_beta = np.array([math.lgamma(k) + math.lgamma(0.5) - math.lgamma(k + 0.5) for k in a])
+def f_tail(ratio: np.ndarray, between: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """P(F >= ratio) for two degrees of freedom, accurate in relative terms to the least doubles."""
+    a, b = within / 2, between / 2
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    log_beta = log_gamma(a) + log_gamma(b) - log_gamma(a + b)
     with np.errstate(divide="ignore", over="ignore"):
-        log_x, log_rest = -np.log1p(t * t / freedom), -np.log1p(freedom / (t * t))
+        odds = ratio * between / within
+        log_x, log_rest = -np.log1p(odds), -np.log1p(1 / odds)
     front = np.exp(a * log_x + b * log_rest - log_beta)
     # The fraction converges quickly on one side of the beta mean; the other side is mirrored.
     direct = np.exp(log_x) < (a + 1) / (a + b + 2)
@@ -41,6 +43,20 @@ def two_sided_tail(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     return np.where(direct, share, 1 - share)
 
 
+def two_sided_tail(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """P(|T| >= |t|), since the square of T follows an F distribution."""
+    with np.errstate(over="ignore"):
+        return f_tail(t * t, np.ones(len(t)), freedom)
+
+
+def f_p_value(ratio: Column, between: Column, within: Column) -> Column:
+    @F.pandas_udf("double")
+    def p_value(ratios: pd.Series, first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(f_tail(ratios.to_numpy(), first.to_numpy(), second.to_numpy()))
+
+    return p_value(ratio, between, within)
+
+
 def two_sided_p_value(t: Column, freedom: Column) -> Column:
     @F.pandas_udf("double")
     def p_value(statistics: pd.Series, freedoms: pd.Series) -> pd.Series:

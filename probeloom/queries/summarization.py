@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probeloom.analysis.splicing import compare_levels
+from probeloom.analysis.splicing import compare_levels, compare_tissues
 from probeloom.functions.numeric import denoised
 from probeloom.operators.annotation import stack_levels
 from probeloom.operators.samples import split_by_reference
@@ -47,8 +47,8 @@ def summarize_tight_convergence(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize with binned medians for the clusters that are too large for one task."""
-    options = PolishOptions(resolution=2**-9)
+    """Summarize on a grid of values, so that the largest clusters need only histograms."""
+    options = PolishOptions(resolution=2**-12)
     samples = median_polish(_probes(spark, data_dir), PolishTable.SAMPLES, options=options)
     return samples.select("transcript_cluster", "sample", "n_values", "value")
 
@@ -95,6 +95,12 @@ def splicing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_levels(_probes(spark, data_dir))
 
 
+def differential_splicing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probesets whose share of their cluster's expression differs between tissues."""
+    sheet = load_table(spark, data_dir, "sample_sheet")
+    return compare_tissues(compare_levels(_probes(spark, data_dir)), sheet)
+
+
 def frozen_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the probe effects of the `is_reference` arrays, and summarize all others with them."""
     known, new = split_by_reference(

@@ -6,15 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from probeloom.analysis import neighbors as neighbor_search
 from probeloom.analysis.batches import shrink_batch_effects
 from probeloom.analysis.classifier import fit_classifier, score_arrays
 from probeloom.analysis.clustering import group_arrays
 from probeloom.analysis.components import principal_components
 from probeloom.analysis.differential import adjust_p_values
 from probeloom.analysis.neighbors import nearest_neighbors
-from probeloom.queries import analysis
+from probeloom.functions.student import f_tail
+from probeloom.queries import analysis, summarization
 from probeloom.queries.sql import statement
-from tests.support import sql_frame, to_pandas
+from probeloom.settings import MAX_MEMORY_ROWS
+from tests.support import settings, sql_frame, to_pandas
 
 
 def wide(folder):
@@ -54,6 +57,24 @@ def test_nearest_arrays_across_many_blocks(spark, awkward_dir, everything_is_lar
     check_neighbors(analysis.nearest_arrays(spark, awkward_dir), awkward_dir)
 
 
+def test_vectors_of_clustered_arrays_move_only_a_few_times(spark, monkeypatch):
+    chance, measure, moved = np.random.default_rng(0), neighbor_search._measure, []
+    centers = chance.normal(0, 5, (120, 6)) @ chance.normal(size=(6, 20))
+    matrix = np.repeat(centers, 5, axis=0) + chance.normal(0, 0.05, (600, 20))
+
+    def counting(vectors, guests, count):
+        moved.append(guests.count())
+        return measure(vectors, guests, count)
+
+    monkeypatch.setattr(neighbor_search, "_measure", counting)
+    with settings(spark, {MAX_MEMORY_ROWS.key: 225}):
+        found = nearest_neighbors(long_form(spark, matrix)).collect()
+    assert len(found) == 3 * 600
+    assert all(int(row["sample"][1:]) // 5 == int(row.neighbor[1:]) // 5 for row in found)
+    # If all 40 blocks met, each vector would move 80 times.
+    assert sum(moved) < 6 * 600
+
+
 def test_two_arrays_have_one_neighbor_each(spark):
     neighbors = nearest_neighbors(long_form(spark, [[0, 0], [3, 4]]))
     assert sorted(neighbors.collect()) == [("s0", 1, "s1", 5.0), ("s1", 1, "s0", 5.0)]
@@ -79,7 +100,13 @@ def test_modules_across_many_tiles(spark, awkward_dir, everything_is_large):
     check_modules(analysis.coexpression_modules(spark, awkward_dir), awkward_dir)
 
 
-def test_principal_components_match_a_full_decomposition(spark, data_dir):
+@pytest.fixture
+def small_tiles(spark):
+    with settings(spark, {MAX_MEMORY_ROWS.key: 200}):
+        yield
+
+
+def test_principal_components_match_a_full_decomposition(spark, data_dir, small_tiles):
     vectors = centered(wide(data_dir))
     left, singular, _ = np.linalg.svd(vectors, full_matrices=False)
     found = to_pandas(analysis.expression_principal_components(spark, data_dir))
@@ -132,7 +159,7 @@ def test_there_are_as_many_groups_as_distinct_vectors(spark, tmp_path, values, n
     assert spark.read.parquet(f"{tmp_path}/centers").count() == n_groups
 
 
-def test_classifier_matches_newtons_method(spark, data_dir):
+def test_classifier_matches_newtons_method(spark, data_dir, small_tiles):
     vectors = centered(wide(data_dir))
     sheet = sheet_of(data_dir, vectors)
     trained = (sheet.is_reference.eq(True) & sheet.diagnosis.isin(["case", "control"])).to_numpy()
@@ -230,3 +257,47 @@ def test_batch_correction_returns_every_value(spark, data_dir):
     assert len(found) == wide(data_dir).count().sum() and np.isfinite(found.adjusted_value).all()
     assert (found.adjusted_value == found.value)[found.batch.isna()].all()
     assert (found.adjusted_value - found.value).abs().max() < found.value.max() - found.value.min()
+
+
+def test_batch_correction_keeps_a_hundred_tissues_apart(spark):
+    chance, arrays = np.random.default_rng(6), np.arange(400)
+    tissue, batch = arrays % 100, chance.permutation(arrays) // 40
+    truth = chance.normal(8, 2, (100, 6))[tissue]
+    offsets = chance.normal(0, 1, (10, 6))
+    observed = truth + (offsets - offsets.mean(axis=0))[batch] + chance.normal(0, 0.05, truth.shape)
+    rows = [(f"s{n}", f"b{batch[n]}", f"t{tissue[n]}", ("case", "control")[n % 2]) for n in arrays]
+    sheet = spark.createDataFrame(rows, ["sample", "batch", "tissue", "diagnosis"])
+    found = to_pandas(shrink_batch_effects(long_form(spark, observed), sheet).adjusted)
+    places = tuple(found[key].str[1:].astype(int) for key in ("sample", "transcript_cluster"))
+    assert np.std(found.adjusted_value - truth[places]) < 0.07
+
+
+def test_f_tail_matches_its_closed_forms():
+    ratio, freedom, two = np.array([0, 0.3, 4, 900]), np.array([1.0, 7, 30, 200]), np.full(4, 2.0)
+    first_is_two = (1 + 2 * ratio / freedom) ** (-freedom / 2)
+    second_is_two = 1 - (freedom * ratio / (2 + freedom * ratio)) ** (freedom / 2)
+    np.testing.assert_allclose(f_tail(ratio, two, freedom), first_is_two, rtol=1e-10)
+    np.testing.assert_allclose(f_tail(ratio, freedom, two), second_is_two, rtol=1e-10)
+
+
+def test_differential_splicing_matches_the_formulas(spark, data_dir):
+    pair = ["transcript_cluster", "probeset"]
+    values = sql_frame(
+        data_dir,
+        f"""SELECT transcript_cluster, probeset, tissue, splicing_index AS x
+            FROM ({statement("splicing_index")}) JOIN sample_sheet USING (sample)""",
+    ).dropna()
+    values["mean"] = values.groupby([*pair, "tissue"]).x.transform("mean")
+    values["within"] = (values.x - values["mean"]) ** 2
+    values["among"] = (values["mean"] - values.groupby(pair).x.transform("mean")) ** 2
+    tested = values.groupby(pair).filter(lambda g: g.tissue.nunique() > 1 and g.within.sum() > 1e-9)
+    groups = tested.groupby(pair)
+    expected = pd.DataFrame({"n_samples": groups.size(), "n_tissues": groups.tissue.nunique()})
+    first, second = expected.n_tissues - 1, expected.n_samples - expected.n_tissues
+    expected["index_range"] = groups["mean"].max() - groups["mean"].min()
+    expected["f_statistic"] = groups.among.sum() / first / (groups.within.sum() / second)
+    expected["p_value"] = f_tail(*(x.to_numpy() for x in (expected.f_statistic, first, second)))
+    expected["q_value"] = stepped_up(expected.p_value.to_numpy())
+
+    found = to_pandas(summarization.differential_splicing(spark, data_dir))
+    pd.testing.assert_frame_equal(found.set_index(pair).sort_index(), expected, atol=1e-9)
