@@ -11,7 +11,10 @@ from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import write_table
 
-_GROUPS = "groups"
+_GROUPS, _SNAPSHOT = "groups", "snapshot"
+
+# Every so many revisions also store which revision holds each group, and reads start from there.
+_REVISIONS_PER_SNAPSHOT = 16
 
 # Stores rows under a table name in the revision being made, and returns them as stored.
 TableWriter = Callable[[str, DataFrame], DataFrame]
@@ -29,7 +32,8 @@ class RevisedTables:
     def __init__(self, spark: SparkSession, path: str, key: str, schemas: Mapping[str, str]):
         self.spark = spark
         self.key = key
-        self._schemas = {**schemas, _GROUPS: f"{key} string"}
+        listed = f"{key} string"
+        self._schemas = {**schemas, _GROUPS: listed, _SNAPSHOT: f"{listed}, owner string"}
         self._revisions = OutputFolder(spark, path, "revision")
 
     def has_revision(self, number: int) -> bool:
@@ -39,7 +43,10 @@ class RevisedTables:
         return self._revisions.read(self._schemas[table], revisions, subfolder=table)
 
     def _owners(self, revisions: list[str]) -> DataFrame:
-        listed = self._read(_GROUPS, revisions)
+        covered = len(revisions) - len(revisions) % _REVISIONS_PER_SNAPSHOT
+        listed = self._read(_GROUPS, revisions[max(covered - 1, 0) :])
+        if covered:
+            listed = listed.union(self._read(_SNAPSHOT, [revisions[covered - 1]]).drop("revision"))
         return listed.groupBy(self.key).agg(F.max("revision").alias("revision"))
 
     def read(self, table: str, groups: DataFrame | None = None) -> DataFrame:
@@ -62,8 +69,9 @@ class RevisedTables:
     @contextmanager
     def revise(self, groups: DataFrame, number: int | None = None) -> Iterator[TableWriter]:
         """Replace the given groups by the rows that the block writes."""
+        earlier = self._revisions.finished()
         if number is None:
-            number = 1 + max(map(int, self._revisions.finished()), default=-1)
+            number = 1 + max(map(int, earlier), default=-1)
         with self._revisions.staging() as staged:
             folder = staged / self._revisions.output(_label(number)).name
 
@@ -71,6 +79,8 @@ class RevisedTables:
                 return write_table(rows, (folder / table).path)
 
             write(_GROUPS, groups.select(self.key))
+            if (len(earlier) + 1) % _REVISIONS_PER_SNAPSHOT == 0:
+                write(_SNAPSHOT, self._owners(earlier).withColumnRenamed("revision", "owner"))
             yield write
 
     def superseded_paths(self) -> list[str]:

@@ -14,6 +14,9 @@ _BLOCK_PROBES = 1 << _BLOCK_BITS
 _KEY = ["cel_path", "_block"]
 _STATE = "seen binary"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
     """The first row of a stream for each (cel_path, probe). Only `intensity` may be null.
@@ -22,7 +25,11 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
     small: one bit per probe rather than one entry per reading. It is keyed by array and block of
     probes, which spreads a very long array over many tasks. Before the shuffle, copies are merged
     and the readings of a block are packed into lists.
+
+    Since the state only grows, a session that has chosen no state store is set to use RocksDB.
     """
+    settings = readings.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ON_DISK))
     # pandas has one marker for null and NaN, so the difference travels in a column of its own.
     marked = readings.withColumns(
         {"_block": F.shiftright("probe", _BLOCK_BITS), "_is_null": F.isnull("intensity")}

@@ -76,7 +76,7 @@ class DailyScanMonitor:
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         schemas = {
             "arrays": f"cel_path string, scan_day date, {counts}, total double",
-            "days": f"scan_day date, n_arrays bigint, {counts}, mean_intensity double",
+            "days": f"scan_day date, n_arrays bigint, {counts}, total double",
         }
         self.tables = RevisedTables(spark, folder, "cel_path", schemas)
         self._folder = folder
@@ -93,7 +93,8 @@ class DailyScanMonitor:
         )
 
     def read(self) -> DataFrame:
-        return self.tables.read_summary("days")
+        mean = F.try_divide("total", F.col("n_cells") - F.col("n_unreadable"))
+        return self.tables.read_summary("days").withColumn("mean_intensity", mean).drop("total")
 
     @staticmethod
     def _tally(readings: DataFrame) -> DataFrame:
@@ -105,15 +106,11 @@ class DailyScanMonitor:
         )
 
     def _update(self, arrivals: DataFrame, touched: DataFrame, write: TableWriter) -> None:
-        sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        arrays = (
-            arrivals.unionByName(self.tables.read("arrays"))
-            .groupBy("cel_path", "scan_day")
-            .agg(*sums, F.sum("total").alias("total"))
-        )
-        mean = F.try_divide(F.sum("total"), F.sum("n_cells") - F.sum("n_unreadable"))
-        days = arrays.groupBy("scan_day").agg(
-            F.count("*").alias("n_arrays"), *sums, mean.alias("mean_intensity")
-        )
-        write("arrays", arrays.join(touched, "cel_path", "left_semi"))
-        write("days", days)
+        """Add the batch to the days. Only the arrays that it touches are read again."""
+        sums, key = [F.sum(n).alias(n) for n in (*self._COUNTS, "total")], ["cel_path", "scan_day"]
+        earlier = self.tables.read("arrays", touched)
+        write("arrays", arrivals.unionByName(earlier).groupBy(*key).agg(*sums))
+        counted = earlier.select(*key, F.lit(0).alias("n_arrays"))
+        gains = arrivals.join(counted, key, "left").fillna(1, "n_arrays").drop("cel_path")
+        days = self.tables.read_summary("days").unionByName(gains).groupBy("scan_day")
+        write("days", days.agg(F.sum("n_arrays").alias("n_arrays"), *sums))

@@ -7,7 +7,7 @@ from probeloom.operators.normalization.ranks import mean_intensity
 from probeloom.plans.incremental import CurrentExpression, CurrentScans, StoredRankTotals
 from probeloom.queries.sql import statement
 from probeloom.sources.revisions import RevisedTables
-from probeloom.sources.tables import load_table
+from probeloom.sources.tables import load_table, local_table
 from tests.support import assert_same_rows, file_stamps, sql_rows
 
 
@@ -63,3 +63,16 @@ def test_revisions_replace_groups_all_at_once(spark, tmp_path):
     replace("b", [])
     assert sorted(tables.read("rows").collect()) == [("a", 4), ("c", 5)]
     assert tables.superseded_paths() == [f"{tmp_path}/revision=000000000000"]
+
+
+def test_finding_a_group_reads_no_more_files_as_revisions_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("probeloom.sources.revisions._REVISIONS_PER_SNAPSHOT", 3)
+    tables = RevisedTables(spark, str(tmp_path), "key", {"rows": "key string, x long"})
+    current, n_files = {}, []
+    for number, key in enumerate("abcadbeeaf"):
+        rows = local_table(spark, "key string, x long", [(key, number)])
+        with tables.revise(rows) as write:
+            write("rows", rows)
+        current[key] = number
+        n_files.append(len(tables._owners(tables._revisions.finished()).inputFiles()))
+    assert dict(tables.read("rows").collect()) == current and max(n_files) <= 4
