@@ -11,16 +11,20 @@ from probeloom.operators.flat_lines import Delimiter
 from probeloom.operators.normalization.exact import TIE_METHODS
 from probeloom.operators.summarization.options import ALIGNMENTS, PolishOptions
 from probeloom.plans import normalization, summarization
-from probeloom.plans.annotation import annotation_job
-from probeloom.plans.conversion import conversion_job, table_conversion_job
+from probeloom.plans.annotation import annotation_job, load_annotation
+from probeloom.plans.conversion import conversion_job
 from probeloom.plans.correction import TextFormat, correction_job
 from probeloom.plans.decoding import decoding_job
 from probeloom.plans.frozen import freezing_job, frozen_expression_job
+from probeloom.plans.scan_archive import update_expression
+from probeloom.plans.screening import screened_expression_job
+from probeloom.plans.table_conversion import table_conversion_job
 from probeloom.plans.workflows import corrected_to_expression, scans_to_expression
 from probeloom.queries import all_queries
 from probeloom.schema import Level
 from probeloom.session import start_session
-from probeloom.sources.tables import read_table, require_absent, write_table
+from probeloom.sources.storage import Location
+from probeloom.sources.tables import require_absent, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +37,7 @@ def _annotation(spark: SparkSession, args: Arguments) -> None:
 
 
 def _decode(spark: SparkSession, args: Arguments) -> None:
-    """Decode CEL files into a Parquet table of raw readings, setting corrupt files aside."""
+    """Decode new CEL files into a Parquet table of raw readings, setting corrupt files aside."""
     _, corrupt = decoding_job(spark, args.input, args.output)
     if n_corrupt := corrupt.count():
         log.warning("%d files could not be decoded", n_corrupt)
@@ -41,18 +45,24 @@ def _decode(spark: SparkSession, args: Arguments) -> None:
 
 def _correct(spark: SparkSession, args: Arguments) -> None:
     """Annotate and background-correct raw readings into one text output per array."""
-    correction_job(spark, args.input, args.output, args.annotation, args.level, args.format)
+    correction_job(
+        spark, args.input, args.output, args.annotation, args.level, args.format, args.keep_rescans
+    )
 
 
 def _convert(spark: SparkSession, args: Arguments) -> None:
     """Convert a delimited text file, or a folder of them, to Parquet."""
-    job = table_conversion_job if args.any_columns else conversion_job
-    job(spark, args.input, args.output, args.delimiter)
+    if not args.any_columns:
+        conversion_job(spark, args.input, args.output, args.delimiter)
+        return
+    source = Location(spark, args.input)
+    output = f"{source.name}.parquet" if args.output == "." and source.is_file() else args.output
+    table_conversion_job(spark, args.input, output, args.delimiter)
 
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
     """Quantile-normalize corrected arrays against each other."""
-    normalization.normalization_job(spark, args.input, args.output, args.ties)
+    normalization.normalization_job(spark, args.input, args.output, args.ties, args.level)
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
@@ -72,19 +82,31 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run all remaining stages in a work folder, from raw readings or from corrected arrays."""
     if args.chip:
-        scans_to_expression(spark, args.input, Chip.load(spark, args.chip), args.level, args.output)
+        level = args.level or Level.TRANSCRIPT_CLUSTER
+        scans_to_expression(spark, args.input, Chip.load(spark, args.chip), level, args.output)
     else:
-        corrected_to_expression(spark, args.input, args.output)
+        corrected_to_expression(spark, args.input, args.output, args.level)
+
+
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Bring an expression table up to date with a growing folder of CEL files."""
+    annotation = load_annotation(spark, args.annotation, Level(args.level))
+    update_expression(args.input, annotation, args.level, args.output, args.partitions, args.files)
+
+
+def _screen(spark: SparkSession, args: Arguments) -> None:
+    """Take corrected arrays to expression without the copied and the outlying ones."""
+    screened_expression_job(spark, args.input, args.output)
 
 
 def _freeze(spark: SparkSession, args: Arguments) -> None:
     """Store the distribution and probe effects of corrected arrays as a frozen model."""
-    freezing_job(read_table(spark, args.input), args.output)
+    freezing_job(normalization.read_corrected(spark, args.input), args.output)
 
 
 def _apply(spark: SparkSession, args: Arguments) -> None:
     """Take new corrected arrays to expression with a frozen model."""
-    frozen_expression_job(read_table(spark, args.input), args.model, args.output)
+    frozen_expression_job(normalization.read_corrected(spark, args.input), args.model, args.output)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -113,17 +135,19 @@ def build_parser() -> argparse.ArgumentParser:
     option("-p", "--annotation", required=True, help="folder written by the annotation command")
     option("-a", "--level", required=True, choices=levels, help="transcript cluster or probeset")
     option("-f", "--format", default="text", choices=[each.value for each in TextFormat])
+    option("--keep-rescans", action="store_true", help="correct every scan of a sample, not one")
 
     option = command("convert", _convert, ".")
     option("--delimiter", default="tab", choices=[each.value for each in Delimiter])
-    option("--any-columns", action="store_true", help="accept any layout, inferring types")
+    option("--any-columns", action="store_true", help="any layout; one file goes to -o itself")
 
     option = command("normalize", _normalize, normalization.DEFAULT_OUTPUT)
     option("--ties", default="first", choices=TIE_METHODS, help="how equal intensities are ranked")
+    option("-a", "--level", choices=levels, help="the files to take from a folder of both levels")
 
     option = command("summarize", _summarize, summarization.DEFAULT_OUTPUT)
-    option("-ns", "--samples", type=int, help="number of samples, as a hint for partitioning")
-    option("-rn", "--partitions", type=int, help="number of polish tasks and output files")
+    option("-ns", "--samples", type=int, help="number of output files, such as one per sample")
+    option("-rn", "--partitions", type=int, help="number of polish tasks, by default the same")
     option("--max-iterations", type=int, default=defaults.max_iterations)
     option("--tolerance", type=float, default=defaults.tolerance)
     option("--align", default=defaults.align, choices=ALIGNMENTS, help="how columns are matched")
@@ -132,7 +156,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("run", _run)
     option("--chip", help="folder with the chip's relations; then the input is raw readings")
-    option("-a", "--level", default="tc", choices=levels, help="level for raw readings")
+    option("-a", "--level", choices=levels, help="by default tc, or that of the corrected arrays")
+
+    option = command("update", _update)
+    option("-p", "--annotation", required=True, help="folder written by the annotation command")
+    option("-a", "--level", default="tc", choices=levels, help="transcript cluster or probeset")
+    option("--partitions", type=int, help="number of polish tasks")
+    option("--files", type=int, help="number of output files")
+
+    command("screen", _screen)
 
     command("freeze", _freeze)
     option = command("apply", _apply)

@@ -32,6 +32,11 @@ def decode_uri(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def parent_name(uri: Column) -> Column:
+    """The name of the folder that holds a file."""
+    return decode_uri(F.element_at(F.split(uri, "/"), -2))
+
+
 def unique_file_name(label: Column, identity: Column) -> Column:
     """A portable file name that shows the label and differs for every identity."""
     plain = F.regexp_replace(label, r"\A[^A-Za-z0-9]|[^A-Za-z0-9._-]", "-")

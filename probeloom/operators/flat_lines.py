@@ -58,6 +58,26 @@ def split_fields(delimiter: Delimiter) -> Column:
     return F.when(text.contains('"'), F.split(bare, "\n")).otherwise(plain)
 
 
+def all_fields(delimiter: Delimiter) -> Column:
+    """The fields of a `line` of any width, or null if it has misplaced quotes."""
+    text = _text()
+    if delimiter is Delimiter.TAB:
+        return F.split(text, "\t")
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    well_quoted = text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    plain = F.when(~text.contains('"'), F.split(text, ","))
+    return plain.when(well_quoted, F.transform(fields, unquoted))
+
+
+def is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
 def fault_of(fields: Column) -> Column:
     """Why a line with these fields is no row of data, or null if it is one."""
     _, probe, _, value = (F.get(fields, index) for index in range(len(FIELDS)))
@@ -83,7 +103,7 @@ def parse_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
         typed.append(F.when(~field.isin(*MISSING), field).try_cast(kind).alias(name))
     # Filters are not pushed through a generator, so each line is split once, not once per use.
     return (
-        lines.where(~F.col("line").isin("", "\r"))
+        lines.where(~is_blank())
         .withColumn("fields", F.explode_outer(F.array(split_fields(delimiter))))
         .select(*lines.columns, *typed, fault_of(F.col("fields")).alias("reason"))
     )
@@ -98,14 +118,13 @@ def bad_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, delimiter: Delimiter) -> DataFrame:
-    """The bad lines of whole files, and with the reason 'repeated_header' copies of line 1."""
+    """The bad lines of whole files. One that equals line 1 has the reason 'repeated_header'."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", _text().alias("header"))
     reason = F.when(_text() == F.col("header"), "repeated_header").otherwise(F.col("reason"))
     return (
-        parse_lines(without_headers(lines), delimiter)
+        bad_lines(without_headers(lines), delimiter)
         .join(lookup_table(headers), "file_name", "left")
         .select(*lines.columns, reason.alias("reason"))
-        .where(F.isnotnull("reason"))
     )
 
 

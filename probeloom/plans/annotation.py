@@ -9,7 +9,7 @@ from probeloom.operators.annotation import Chip, build_annotation
 from probeloom.operators.joins import broadcast_if_small
 from probeloom.schema import Level, conform
 from probeloom.session import map_concurrently
-from probeloom.sources.tables import read_table, run_stage, table_path, write_table
+from probeloom.sources.tables import read_table, run_stage, source_digest, table_path, write_table
 
 ANNOTATION_TABLES = {
     Level.TRANSCRIPT_CLUSTER: "transcript_annotation",
@@ -17,15 +17,20 @@ ANNOTATION_TABLES = {
 }
 
 
+def chip_recipe(chip: Chip) -> dict[str, str]:
+    return {name: source_digest(relation) for name, relation in vars(chip).items()}
+
+
 def annotation_job(
     chip: Chip, output_folder: str, levels: Iterable[Level] = tuple(Level)
 ) -> dict[Level, DataFrame]:
     """Store a (probe, target) table per level, keeping finished ones; return them as stored."""
-    spark = chip.pmfeature.sparkSession
+    spark, recipe = chip.pmfeature.sparkSession, chip_recipe(chip)
 
     def store(level: Level) -> tuple[Level, DataFrame]:
         path = table_path(output_folder, ANNOTATION_TABLES[level])
-        return level, run_stage(spark, path, partial(write_table, build_annotation(chip, level)))
+        write = partial(write_table, build_annotation(chip, level))
+        return level, run_stage(spark, path, write, recipe)
 
     return dict(map_concurrently(spark, store, levels))
 

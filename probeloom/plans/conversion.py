@@ -5,6 +5,7 @@ without a shuffle, in one Spark job for all files that have the same header.
 """
 
 import logging
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -30,16 +31,14 @@ from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import scratch_scope
 from probeloom.sources.storage import Location
-from probeloom.sources.tables import empty_parquet, local_table, run_stage, table_path, write_table
-from probeloom.sources.text_files import TextScan, list_text_files
+from probeloom.sources.tab_text import name_in
+from probeloom.sources.tables import empty_parquet, local_table
+from probeloom.sources.text_files import TextScan, is_job_output, sort_out_files
 
 log = logging.getLogger(__name__)
 
 _NAMES_SCHEMA = "file_name string, output_name string"
-
-# A longer field is no column name, and neither are these.
-_MAX_NAME_LENGTH = 200
-_RESERVED = {"", "output_name"}
+_MANIFEST_SCHEMA = f"{_NAMES_SCHEMA}, columns array<string>"
 
 Header = tuple[str, ...]
 
@@ -53,16 +52,16 @@ def conversion_job(
 ) -> DataFrame:
     """Convert one array file or a folder of them; files with a finished output are not read.
 
-    Returns (file_name, action) for every input. The action is 'converted', 'skipped', or
-    'left_out' for a file that `accept` turns down by its name and header.
+    Returns (file_name, action) for every input. The action is 'converted', 'skipped', 'left_out'
+    for a file that `accept` turns down by its name and header, or a reason of `sort_out_files`.
     """
     delimiter = Delimiter(delimiter)
-    files = list_text_files(spark, input_path)
+    files, others = sort_out_files(spark, input_path)
     folder = OutputFolder(spark, output_folder)
     folder.root.make_folder()
-    finished, output_names = set(folder.finished()), _output_names(spark, files)
+    finished, output_names = set(folder.finished()), output_names_of(spark, files)
     pending = [name for name in files if output_names[name] not in finished]
-    actions = dict.fromkeys(files, "skipped") | dict.fromkeys(pending, "left_out")
+    actions = others | dict.fromkeys(files, "skipped") | dict.fromkeys(pending, "left_out")
     limit = OUTPUTS_PER_STEP.get(spark)
     for start in range(0, len(pending), limit):
         step = {name: files[name] for name in pending[start : start + limit]}
@@ -75,7 +74,7 @@ def conversion_job(
     return local_table(spark, "file_name string, action string", list(actions.items()))
 
 
-def _output_names(spark: SparkSession, file_names: Iterable[str]) -> dict[str, str]:
+def output_names_of(spark: SparkSession, file_names: Iterable[str]) -> dict[str, str]:
     files = local_table(spark, "file_name string", [(name,) for name in file_names])
     output_name = F.concat(portable_file_name(F.col("file_name")), F.lit(".parquet"))
     return dict(files.select("file_name", output_name).collect())
@@ -85,7 +84,7 @@ class _Delivery:
     """Files after the first pass. Like a folder listing, it holds one short entry per file."""
 
     def __init__(self, spark: SparkSession, files: Mapping[str, Location], delimiter: Delimiter):
-        self._delimiter = delimiter
+        self._files, self._delimiter = files, delimiter
         self._scan = TextScan(spark, files, fault_of(split_fields(delimiter)).isNotNull())
         self.headers = self._first_lines(self._scan)
         # A first line that looks like data can only be told from the others by its number.
@@ -95,18 +94,17 @@ class _Delivery:
             self.headers |= self._first_lines(self._full_scan)
 
     def _first_lines(self, scan: TextScan) -> dict[str, Header]:
-        names = F.transform(
-            split_fields(self._delimiter),
-            lambda name: F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(""),
-        )
-        first = scan.numbered_lines().where(F.col("line_no") == 1).select("file_name", names)
-        return {file_name: tuple(header) for file_name, header in first.collect()}
+        first = scan.numbered_lines().where(F.col("line_no") == 1)
+        headers = first.select("file_name", split_fields(self._delimiter)).collect()
+        return {file_name: tuple(header) for file_name, header in headers}
 
     def _columns(self, file_name: str) -> Header:
-        """The file's header if that names every field distinctly, or else the standard names."""
+        """The names in a file's header, or the standard ones if line 1 does not name the fields."""
         header = self.headers.get(file_name, ())
-        distinct = {name.lower() for name in header} - _RESERVED
-        return header if len(header) == len(distinct) == len(FIELDS) else FIELDS
+        if len(header) == len(FIELDS) and file_name not in self._lookalikes:
+            return storable_names(header)
+        log.warning("line 1 of %s is no header of four names; using %s", file_name, FIELDS)
+        return FIELDS
 
     def _rows(self, file_names: Sequence[str]) -> DataFrame:
         """The good lines of at least the named files."""
@@ -119,33 +117,55 @@ class _Delivery:
 
     def convert(self, outputs: Mapping[str, str], folder: OutputFolder) -> None:
         """Publish the given output for each file, after setting its bad lines aside."""
-        spark = folder.spark
+        spark, run = folder.spark, f"{time.time_ns()}-{uuid4().hex}"
+        entries = [(name, output, self._columns(name)) for name, output in outputs.items()]
+        manifest = local_table(spark, _MANIFEST_SCHEMA, entries).coalesce(1)
         rejects = bad_lines(without_headers(self._scan.numbered_lines()), self._delimiter)
-        names = local_table(spark, _NAMES_SCHEMA, [*outputs.items()])
-        this_run = _quarantine(spark, folder.root.path).output(uuid4().hex)
-        rejects.join(names, "file_name", "left_semi").write.parquet(this_run.path)
+        rejects = rejects.join(manifest, "file_name", "left_semi")
+        records = {
+            _manifests_of(spark, folder.root.path): manifest,
+            quarantine_of(spark, folder.root.path): rejects,
+        }
+        map_concurrently(spark, lambda at: records[at].write.parquet(at.output(run).path), records)
 
         layouts: dict[Header, dict[str, str]] = defaultdict(dict)
-        for file_name, output_name in outputs.items():
-            layouts[self._columns(file_name)][file_name] = output_name
+        for file_name, output_name, columns in entries:
+            layouts[columns][file_name] = output_name
         map_concurrently(spark, lambda layout: self._publish(*layout, folder), layouts.items())
 
     def _publish(self, columns: Header, outputs: Mapping[str, str], folder: OutputFolder) -> None:
+        entries = [(name, outputs[name], is_job_output(self._files[name])) for name in outputs]
+        names = local_table(folder.spark, f"{_NAMES_SCHEMA}, escaped boolean", entries)
+        unescaped = {
+            field: F.when(F.col("escaped"), name_in(F.col(field))).otherwise(F.col(field))
+            for field in ("sample", "target")
+        }
         table = (
             self._rows([*outputs])
-            .join(local_table(folder.spark, _NAMES_SCHEMA, [*outputs.items()]), "file_name")
+            .join(names, "file_name")
+            .withColumns(unescaped)
             .select(*FIELDS, "output_name")
             .toDF(*columns, "output_name")
         )
-        receipts = {outputs[name]: {"file_name": name, "columns": columns} for name in outputs}
-        with folder.staging(receipts) as staged:
+        with folder.staging() as staged:
             table.write.parquet(staged.path, partitionBy="output_name", compression="snappy")
-            expected = {folder.output(name).name for name in receipts}
+            expected = {folder.output(name).name for name in outputs.values()}
             for rowless in expected.difference(staged.glob("*")):
                 part = staged / rowless / "part-00000.parquet"
                 part.write_bytes(empty_parquet(_schema(columns)))
 
 
+def storable_names(header: Sequence[str]) -> Header:
+    """The header's names, with its number added to one that is empty, repeated or reserved."""
+    taken, names = {"", "output_name", "_metadata"}, []
+    for number, name in enumerate(header, 1):
+        while name.lower() in taken:
+            name = f"{name}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return tuple(names)
+
+
 def _schema(columns: Sequence[str]) -> str:
     quoted = (name.replace("`", "``") for name in columns)
     return ", ".join(f"`{name}` {kind}" for name, kind in zip(quoted, FIELD_TYPES))
@@ -154,15 +174,22 @@ def _schema(columns: Sequence[str]) -> str:
 def read_converted(spark: SparkSession, output_folder: str) -> DataFrame:
     """All finished outputs as (file_name, sample, probe, target, intensity_value), by position."""
     folder = OutputFolder(spark, output_folder)
-    receipts = folder.receipts()
-    layouts: dict[Header, list[str]] = defaultdict(list, {FIELDS: []})
-    for name, receipt in receipts.items():
-        layouts[tuple(receipt["columns"])].append(name)
+    # A file that a stopped run had begun is in two manifests, and the later one holds.
+    manifest = (
+        _manifests_of(spark, output_folder)
+        .read(_MANIFEST_SCHEMA)
+        .groupBy("file_name", "output_name")
+        .agg(F.max_by("columns", "run"))
+    )
+    finished, layouts, sources = set(folder.finished()), defaultdict(list, {FIELDS: []}), []
+    for file_name, output_name, columns in manifest.collect():
+        if output_name in finished:
+            layouts[tuple(columns)].append(output_name)
+            sources.append((file_name, output_name))
     tables = (
         folder.read(_schema(columns), names).toDF(*FIELDS, "output_name")
         for columns, names in layouts.items()
     )
-    sources = [(receipt["file_name"], name) for name, receipt in receipts.items()]
     return (
         reduce(DataFrame.union, tables)
         .join(local_table(spark, _NAMES_SCHEMA, sources), "output_name")
@@ -170,32 +197,15 @@ def read_converted(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
-def _quarantine(spark: SparkSession, output_folder: str) -> OutputFolder:
+def _manifests_of(spark: SparkSession, output_folder: str) -> OutputFolder:
+    return OutputFolder(spark, f"{output_folder}/_manifest", "run")
+
+
+def quarantine_of(spark: SparkSession, output_folder: str) -> OutputFolder:
     return OutputFolder(spark, f"{output_folder}/_rejected", "run")
 
 
 def read_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
     """The lines that conversions into this folder have set aside, each once, with its reason."""
-    runs = _quarantine(spark, output_folder).read(f"{TABLE_SCHEMAS['flat_lines']}, reason string")
-    return runs.drop("run").distinct()
-
-
-def table_conversion_job(
-    spark: SparkSession, input_path: str, output_folder: str, delimiter: Delimiter | str = "tab"
-) -> dict[str, DataFrame]:
-    """Convert delimited tables of any layout, such as sample sheets, inferring column types.
-
-    Each file becomes `<name>.parquet` unless that is finished already. Returns them by file name.
-    """
-    separator = "\t" if Delimiter(delimiter) is Delimiter.TAB else ","
-    options = {"header": True, "inferSchema": True, "nullValue": "NA", "escape": '"'}
-    files = list_text_files(spark, input_path)
-
-    def convert(name: str) -> tuple[str, DataFrame]:
-        def write(path: str) -> None:
-            table = spark.read.csv(files[name].literal, sep=separator, mode="FAILFAST", **options)
-            write_table(table, path)
-
-        return name, run_stage(spark, table_path(output_folder, name), write)
-
-    return dict(map_concurrently(spark, convert, files))
+    schema = f"{TABLE_SCHEMAS['flat_lines']}, reason string"
+    return quarantine_of(spark, output_folder).read(schema).drop("run").distinct()

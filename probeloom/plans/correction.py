@@ -11,7 +11,9 @@ from probeloom.functions.numeric import whole_quotient
 from probeloom.functions.text import base_name, portable_file_name, unique_file_name
 from probeloom.operators.background.correction import background_correct
 from probeloom.operators.groups import GroupSizes, sizes_from_counts
+from probeloom.operators.joins import lookup_table
 from probeloom.operators.ordering import distribute, with_position
+from probeloom.operators.scans import first_scans
 from probeloom.plans.annotation import load_annotation
 from probeloom.schema import Level
 from probeloom.settings import OUTPUTS_PER_STEP
@@ -89,11 +91,20 @@ def correction_job(
     annotation_folder: str,
     level: Level | str,
     output_format: TextFormat | str = "text",
+    keep_rescans: bool = True,
 ) -> DataFrame:
-    """Correct a Parquet table of raw scans at level 'tc' or 'ps' into 'text' or 'gzip' outputs."""
+    """Correct a Parquet table of raw scans at level 'tc' or 'ps' into 'text' or 'gzip' outputs.
+
+    Later stages would pool scans with the same file name into one sample. For them, turn off
+    `keep_rescans`: then only the one with the smallest path is corrected, as in a whole run.
+    """
     level, output_format = Level(level), TextFormat(output_format)
     annotation = load_annotation(spark, annotation_folder, level)
-    return correct_to_text(read_table(spark, input_path), annotation, output_folder, output_format)
+    raw = read_table(spark, input_path)
+    if not keep_rescans:
+        first = lookup_table(first_scans(raw.select("cel_path").distinct()))
+        raw = raw.join(first, "cel_path", "left_semi")
+    return correct_to_text(raw, annotation, output_folder, output_format)
 
 
 def correct_to_text(

@@ -1,26 +1,87 @@
-"""Decode a folder of scanner files into the table that background correction reads."""
+"""Decode a growing collection of scanner files into the table that background correction reads."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeloom.sources.scan_files import read_scan_files
-from probeloom.sources.tables import require_absent
+from probeloom.operators.joins import broadcast_if_small
+from probeloom.schema import TABLE_SCHEMAS
+from probeloom.settings import OUTPUTS_PER_STEP
+from probeloom.sources.outputs import OutputFolder
+from probeloom.sources.scan_files import ScanFiles
+from probeloom.sources.scratch import materialize, scratch_scope
+from probeloom.sources.tables import local_table
+
+log = logging.getLogger(__name__)
+
+_READINGS_SCHEMA = TABLE_SCHEMAS["raw_intensities"]
+_REPORT_SCHEMA = "cel_path string, scanned_at timestamp, error string"
+_REPORT = "_report/files"
+
+
+class DecodedScans:
+    """A folder that Spark reads as one table of raw readings, and that grows in finished steps.
+
+    Each step holds the readings of a limited number of files and a hidden report on them, so a
+    stop loses at most one step. A scan's time is that at which its file was last modified.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._steps = OutputFolder(spark, folder, "step")
+
+    def readings(self) -> DataFrame:
+        return self._steps.read(_READINGS_SCHEMA).drop("step")
+
+    def files(self) -> DataFrame:
+        """(cel_path, scanned_at, error) of every file seen, with an error where it is corrupt."""
+        reports = self._steps.read(_REPORT_SCHEMA, subfolder=_REPORT)
+        last = F.max_by(F.struct("scanned_at", "error"), "step").alias("last")
+        return reports.groupBy("cel_path").agg(last).select("cel_path", "last.*")
+
+    def update(self, source: ScanFiles) -> None:
+        """Decode the files not seen before. A corrupt one is tried again once it has changed."""
+        spark, unchanged = self._steps.spark, F.col("scanned_at").eqNullSafe(F.col("modified_at"))
+        self._steps.set_aside_unfinished()
+        while True:
+            with scratch_scope(spark):
+                done = F.col("seen").isNotNull() & (F.col("error").isNull() | unchanged)
+                seen = self.files().withColumn("seen", F.lit(True))
+                pending = source.listing.join(seen, "cel_path", "left").where(~done)
+                step = materialize(
+                    pending.select("cel_path", F.col("modified_at").alias("scanned_at"))
+                    .orderBy("cel_path")
+                    .limit(OUTPUTS_PER_STEP.get(spark))
+                )
+                if paths := [row.cel_path for row in step.select("cel_path").collect()]:
+                    log.info("decoding %d files into %s", len(paths), self._steps.root.path)
+                    self._publish(source.decode(paths), step)
+            if len(paths) < OUTPUTS_PER_STEP.get(spark):
+                return
+
+    def _publish(self, decoded: DataFrame, step: DataFrame) -> None:
+        spark, number = self._steps.spark, 1 + max(map(int, self._steps.finished()), default=-1)
+        name = self._steps.output(f"{number:09d}").name
+        status = F.when(F.isnull("error"), "decoded").otherwise("corrupt")
+        rows = decoded.join(broadcast_if_small(step), "cel_path").withColumn("status", status)
+        with self._steps.staging() as staged:
+            rows.write.parquet((staged / "rows").path, partitionBy="status")
+            stored = spark.read.schema(rows.schema).parquet((staged / "rows").path)
+            found = stored.select("cel_path", "status", "error").distinct()
+            outcomes = step.join(found, "cel_path", "left")
+            error = F.when(F.isnull("status"), "empty file").otherwise(F.col("error"))
+            report = materialize(outcomes.select(*step.columns, error.alias("error")))
+            if (staged / "rows/status=decoded").exists():
+                (staged / "rows/status=decoded").move_to(staged / name)
+            else:
+                local_table(spark, _READINGS_SCHEMA).write.parquet((staged / name).path)
+            report.write.parquet((staged / name / _REPORT).path)
 
 
 def decoding_job(
     spark: SparkSession, input_path: str, output_folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Decode every file once; return the stored readings and the files that were set aside.
-
-    The readings land in `<output_folder>/status=decoded`, and the paths of corrupt files with
-    their error in `<output_folder>/status=corrupt`.
-    """
-    require_absent(spark, output_folder)
-    status = F.when(F.isnull("error"), "decoded").otherwise("corrupt")
-    rows = read_scan_files(spark, input_path).withColumn("status", status)
-    rows.write.parquet(output_folder, partitionBy="status")
-    stored = spark.read.schema(rows.schema).parquet(output_folder)
-    return (
-        stored.where("status = 'decoded'").select("cel_path", "probe", "intensity"),
-        stored.where("status = 'corrupt'").select("cel_path", "error"),
-    )
+    """Decode the new files below a path; return all stored readings and the corrupt files."""
+    scans = DecodedScans(spark, output_folder)
+    scans.update(ScanFiles.in_folder(spark, input_path))
+    return scans.readings(), scans.files().where(F.isnotnull("error")).select("cel_path", "error")

@@ -10,25 +10,36 @@ from probeloom.operators.normalization.frozen import learn_distribution, normali
 from probeloom.operators.summarization.frozen import learn_probe_effects, summarize_with_effects
 from probeloom.schema import upper_case_headers
 from probeloom.sources.scratch import materialize, scratch_scope
-from probeloom.sources.tables import read_table, require_absent, run_stage, table_path, write_table
+from probeloom.sources.tables import (
+    content_digest,
+    read_table,
+    require_absent,
+    run_stage,
+    table_path,
+    write_table,
+)
 
 _DISTRIBUTION = "distribution"
 _PROBE_EFFECTS = "probe_effects"
 
 
 def freezing_job(corrected: DataFrame, model_folder: str) -> None:
-    """Store the distribution and probe effects of corrected arrays, keeping finished tables."""
-    spark = corrected.sparkSession
+    """Store the distribution and probe effects of corrected arrays, keeping finished tables.
+
+    A folder that holds the model of other arrays is an error.
+    """
+    spark, recipe = corrected.sparkSession, {"arrays": content_digest(corrected)}
 
     def store_distribution(path: str) -> None:
         write_table(learn_distribution(corrected), path)
 
-    distribution = run_stage(spark, table_path(model_folder, _DISTRIBUTION), store_distribution)
+    distribution_path = table_path(model_folder, _DISTRIBUTION)
+    distribution = run_stage(spark, distribution_path, store_distribution, recipe)
 
     def store_effects(path: str) -> None:
         write_table(learn_probe_effects(normalize_to(corrected, distribution)), path)
 
-    run_stage(spark, table_path(model_folder, _PROBE_EFFECTS), store_effects)
+    run_stage(spark, table_path(model_folder, _PROBE_EFFECTS), store_effects, recipe)
 
 
 def frozen_expression_job(corrected: DataFrame, model_folder: str, output_path: str) -> DataFrame:

@@ -4,25 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import portable_file_name
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.operators.normalization.exact import quantile_normalize
 from probeloom.operators.samples import with_sample_facts
-from probeloom.schema import upper_case_headers
-from probeloom.sources.scratch import scratch_scope
-from probeloom.sources.tables import read_table, require_absent, write_table
+from probeloom.schema import (
+    HeaderError,
+    Level,
+    find_column,
+    lower_case_headers,
+    resolve_level,
+    upper_case_headers,
+)
+from probeloom.sources.scratch import materialize, scratch_scope
+from probeloom.sources.tables import require_absent, write_table
 
 DEFAULT_OUTPUT = "quantile_normalized.parquet"
 
+_USUAL_COLUMNS = ("sample", "probe", "intensity_value", "output_name")
+
+
+def read_corrected(spark: SparkSession, path: str, level: Level | str | None = None) -> DataFrame:
+    """Corrected arrays of one level from a Parquet file or folder.
+
+    Files without that level's targets must never be normalized along with the others. They are
+    left out if the `level` is given, and are an error if it is inferred.
+    """
+    table = lower_case_headers(spark.read.parquet(path, mergeSchema=True))
+    target = find_column(table, resolve_level(table, level).column)
+    if not set(table.columns) - {*_USUAL_COLUMNS, target}:
+        return table
+    rows = table.drop(*(each.column for each in Level if each.column != target))
+    rows = rows.withColumn("_file", F.input_file_name())
+    files = rows.groupBy("_file").agg(F.count(target).alias("n_targets"))
+    foreign = materialize(files.where("n_targets = 0").select("_file"))
+    if (example := foreign.first()) is None:
+        return rows.drop("_file")
+    if level is None:
+        raise HeaderError(f"{example[0]} has no {target}, but other files have; name the level")
+    return rows.join(broadcast_if_small(foreign), "_file", "left_anti").drop("_file")
+
 
 def normalization_job(
-    spark: SparkSession, input_path: str, output_path: str = DEFAULT_OUTPUT, ties: str = "first"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str = DEFAULT_OUTPUT,
+    ties: str = "first",
+    level: Level | str | None = None,
 ) -> DataFrame:
-    """Normalize a Parquet file or folder of corrected arrays, at the level its headers imply.
+    """Normalize the arrays that `read_corrected` finds at a path.
 
     The output has the headers SAMPLE, PROBE, the target and NORMALIZED_INTENSITY_VALUE.
     """
     require_absent(spark, output_path)
     with scratch_scope(spark):
-        normalized = quantile_normalize(read_table(spark, input_path), ties)
+        normalized = quantile_normalize(read_corrected(spark, input_path, level), ties)
         return write_table(upper_case_headers(normalized), output_path)
 
 

@@ -27,9 +27,10 @@ def summarization_job(
     """Summarize a Parquet file or folder of normalized probes into (target, SAMPLE, VALUE).
 
     The level comes from the headers that are not ignored, so a table with both levels yields
-    probesets once `transcript_cluster` is ignored. `partitions` sets the number of polish tasks and
-    output files and defaults to `n_samples`; without either it follows from the size of the input.
-    Neither hint changes a value. Without `allow_gaps`, a value that has no logarithm is an error.
+    probesets once `transcript_cluster` is ignored. `n_samples` sets the number of output files,
+    and `partitions` that of polish tasks, by default the same; without either, both follow from the
+    size of the input. Neither hint changes a value. Without `allow_gaps`, a value that has no
+    logarithm is an error.
     """
     require_absent(spark, output_path)
     normalized = read_table(spark, input_path).drop(*ignore_columns)
@@ -37,4 +38,10 @@ def summarization_job(
         require_logarithms(normalized)
     with scratch_scope(spark):
         expression = summarize(normalized, options=options, tasks=partitions or n_samples)
-        return write_table(upper_case_headers(expression), output_path)
+        return write_expression(expression, output_path, n_samples if partitions else None)
+
+
+def write_expression(expression: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
+    """Store a table with upper-case headers, in a given number of files or one for each task."""
+    table = upper_case_headers(expression)
+    return write_table(table.repartition(n_files) if n_files else table, path)

@@ -1,6 +1,7 @@
 """Whole runs. Each stage reads the stored output of the one before it in a work folder.
 
 Calling a workflow again with the same folder keeps finished stages and redoes an unfinished one.
+If the input, chip or level has changed in the meantime, it fails rather than mix two runs.
 """
 
 from functools import partial
@@ -13,22 +14,33 @@ from probeloom.operators.groups import sizes_from_counts
 from probeloom.operators.normalization.exact import quantile_normalize
 from probeloom.operators.scans import first_scans
 from probeloom.plans import normalization, summarization
-from probeloom.plans.annotation import annotation_job, load_annotation
+from probeloom.plans.annotation import annotation_job, chip_recipe, load_annotation
 from probeloom.plans.conversion import Header, conversion_job, read_converted
 from probeloom.schema import Level, upper_case_headers
 from probeloom.sources.scratch import materialize
+from probeloom.sources.storage import Location
 from probeloom.sources.tables import read_table, run_stage, table_path, write_table
 
 
-def corrected_to_expression(spark: SparkSession, input_path: str, work_folder: str) -> DataFrame:
-    """Normalize corrected arrays and summarize them; return the expression table."""
+def corrected_to_expression(
+    spark: SparkSession, input_path: str, work_folder: str, level: Level | str | None = None
+) -> DataFrame:
+    """Normalize corrected arrays and summarize them; return the expression table.
+
+    A `level` picks its files from a folder that holds both.
+    """
+    recipe = {"input": Location(spark, input_path).describe(), "level": level and Level(level).name}
+    return _normalize_and_summarize(spark, input_path, work_folder, level, recipe)
+
+
+def _normalize_and_summarize(
+    spark: SparkSession, input_path: str, work_folder: str, level: Level | str | None, recipe: dict
+) -> DataFrame:
     normalized_path = f"{work_folder}/{normalization.DEFAULT_OUTPUT}"
-    run_stage(spark, normalized_path, partial(normalization.normalization_job, spark, input_path))
-    return run_stage(
-        spark,
-        f"{work_folder}/{summarization.DEFAULT_OUTPUT}",
-        partial(summarization.summarization_job, spark, normalized_path),
-    )
+    normalize = partial(normalization.normalization_job, spark, input_path, level=level)
+    run_stage(spark, normalized_path, normalize, recipe)
+    polish = partial(summarization.summarization_job, spark, normalized_path)
+    return run_stage(spark, f"{work_folder}/{summarization.DEFAULT_OUTPUT}", polish, recipe)
 
 
 def scans_to_expression(
@@ -39,6 +51,8 @@ def scans_to_expression(
     Where several scans have the same file name, only the one with the smallest path is used.
     """
     level = Level(level)
+    scans = Location(spark, input_path).describe()
+    recipe = {"input": scans, "level": level.name, **chip_recipe(chip)}
     annotation_job(chip, work_folder, [level])
 
     def correct(path: str) -> None:
@@ -50,8 +64,8 @@ def scans_to_expression(
         write_table(corrected.drop("cel_path"), path)
 
     corrected_path = table_path(work_folder, "background_corrected")
-    run_stage(spark, corrected_path, correct)
-    return corrected_to_expression(spark, corrected_path, work_folder)
+    run_stage(spark, corrected_path, correct, recipe)
+    return _normalize_and_summarize(spark, corrected_path, work_folder, level, recipe)
 
 
 def text_to_normalized(
@@ -64,6 +78,7 @@ def text_to_normalized(
     """
     level = Level(level)
     converted_folder = f"{work_folder}/converted"
+    recipe = {"input": Location(spark, input_folder).describe(), "level": level.name}
 
     def has_level(file_name: str, header: Header) -> bool:
         target = [name.lower() for name in header[2:3]]
@@ -71,12 +86,13 @@ def text_to_normalized(
 
     def convert(report_path: str) -> None:
         actions = conversion_job(spark, input_folder, converted_folder, accept=has_level)
-        write_table(actions.where("action = 'left_out'").select("file_name"), report_path)
+        others = actions.where("action NOT IN ('converted', 'skipped')")
+        write_table(others.select("file_name"), report_path)
 
     def normalize(path: str) -> None:
         rows = read_converted(spark, converted_folder).dropna(subset=["sample", "target"])
         corrected = rows.drop("file_name").withColumnRenamed("target", level.column)
         write_table(upper_case_headers(quantile_normalize(corrected)), path)
 
-    run_stage(spark, table_path(work_folder, "left_out"), convert)
-    return run_stage(spark, f"{work_folder}/{normalization.DEFAULT_OUTPUT}", normalize)
+    run_stage(spark, table_path(work_folder, "left_out"), convert, recipe)
+    return run_stage(spark, f"{work_folder}/{normalization.DEFAULT_OUTPUT}", normalize, recipe)

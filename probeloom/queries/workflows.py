@@ -1,15 +1,24 @@
 """Whole runs that end in an expression table."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from probeloom.operators.annotation import Chip
+from probeloom.operators.annotation import Chip, build_annotation
 from probeloom.operators.samples import split_by_reference
+from probeloom.plans.decoding import DecodedScans
 from probeloom.plans.frozen import freezing_job, frozen_expression_job
+from probeloom.plans.scan_archive import update_expression
+from probeloom.plans.screening import screened_expression_job
 from probeloom.plans.workflows import corrected_to_expression, scans_to_expression
 from probeloom.schema import lower_case_headers
+from probeloom.sources.scan_files import ScanFiles
 from probeloom.sources.scratch import scratch_path
 from probeloom.sources.tables import load_table, table_path
 
+_FIRST_DELIVERY_END = datetime(2024, 3, 11, tzinfo=timezone.utc)
+
 
 def scans_to_expression_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw scans and the chip's annotation to the expression of transcript clusters."""
@@ -44,3 +53,30 @@ def corrected_to_frozen_expression(spark: SparkSession, data_dir: str) -> DataFr
     model = scratch_path(spark, "model")
     freezing_job(known, model)
     return lower_case_headers(frozen_expression_job(new, model, scratch_path(spark, "expression")))
+
+
+def scan_files_to_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the early scanner files to expression, then bring that up to date with all files."""
+    files, output = load_table(spark, data_dir, "scan_files"), scratch_path(spark, "archive")
+    annotation = build_annotation(Chip.load(spark, data_dir), "tc")
+    early = files.where(F.col("modified_at") < _FIRST_DELIVERY_END)
+    update_expression(ScanFiles.in_table(early), annotation, "tc", output)
+    return update_expression(ScanFiles.in_table(files), annotation, "tc", output)
+
+
+def scan_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode all scanner files; list each with its number of cells, or with why it is corrupt."""
+    scans = DecodedScans(spark, scratch_path(spark, "decoded"))
+    scans.update(ScanFiles.in_table(load_table(spark, data_dir, "scan_files")))
+    cells = scans.readings().groupBy("cel_path").agg(F.count("*").alias("n_cells"))
+    return scans.files().join(cells, "cel_path", "left").fillna(0)
+
+
+def exclude_poor_arrays_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cluster and sample with the sample's status, and its expression among kept arrays."""
+    corrected, work = table_path(data_dir, "corrected_transcripts"), scratch_path(spark, "work")
+    report, expression = screened_expression_job(spark, corrected, work)
+    pair = ["transcript_cluster", "sample"]
+    pairs = load_table(spark, data_dir, "corrected_transcripts").select(*pair).distinct()
+    judged = pairs.join(expression, pair, "left").join(report, "sample")
+    return judged.select(*pair, "status", "value")

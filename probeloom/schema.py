@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
         "is_reference boolean, note string"
     ),
     "raw_intensities": "cel_path string, probe bigint, intensity double, scanned_at timestamp",
+    "scan_files": "cel_path string, modified_at timestamp, content binary",
     "flat_lines": "file_name string, line_no bigint, line string",
     "corrected_transcripts": (
         "sample string, probe bigint, transcript_cluster string, intensity_value double"

@@ -28,11 +28,5 @@ MAX_SORT_ROWS = Limit("spark.probeloom.maxSortRows", 16_000_000)
 # The largest table, in measured row bytes, that is copied to every executor.
 MAX_BROADCAST_BYTES = Limit("spark.probeloom.maxBroadcastBytes", 512 * 1024 * 1024)
 
-# The most clusters that a sample's expression vector, and so a fitted model, may have.
-MAX_VECTOR_LENGTH = Limit("spark.probeloom.maxVectorLength", 1_000_000)
-
-# The largest scanner file, after decompression, that a task decodes. Larger ones are reported.
-MAX_SCAN_BYTES = Limit("spark.probeloom.maxScanBytes", 1024 * 1024 * 1024)
-
 # Per-array jobs publish their outputs in steps of this many, so a stop loses at most one step.
 OUTPUTS_PER_STEP = Limit("spark.probeloom.outputsPerStep", 10_000)

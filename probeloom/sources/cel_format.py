@@ -1,10 +1,14 @@
-"""The cells of one CEL file, in its text, binary or generic container form."""
+"""The cells of one CEL file, in its text, binary or generic container form.
+
+A file is read as a stream, a chunk at a time, and only its mean intensities are kept.
+"""
 
 import gzip
 import io
-import re
 import struct
 import zlib
+from itertools import islice, takewhile
+from typing import BinaryIO
 
 import numpy as np
 
@@ -15,81 +19,138 @@ _BINARY_MAGIC = struct.pack("<ii", 64, 4)
 _GENERIC_MAGIC = bytes([59, 1])
 
 _BINARY_CELL = np.dtype([("mean", "<f4"), ("deviation", "<f4"), ("pixels", "<i2")])
+_GENERIC_CELL = np.dtype([("mean", ">f4")])
 
-# The mean intensity and the number of pixels of every cell, along the rows of the chip.
-Grid = tuple[np.ndarray, np.ndarray]
+_CELLS_PER_CHUNK = 1 << 18
+_BYTES_PER_CHUNK = 1 << 22
 
 
 class CorruptScan(ValueError):
     """A file is no CEL file, or is damaged."""
 
 
-def decode_readings(content: bytes, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The probe numbers, from 1, and the intensities of the cells that have any scanned pixel.
+def decode_means(content: bytes) -> np.ndarray:
+    """The mean intensity of every cell, along the rows of the chip.
 
     Compression is told from the content, not from the name.
     """
+    stream = io.BytesIO(content)
+    if content.startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        if content.startswith(_GZIP_MAGIC):
-            content = gzip.GzipFile(fileobj=io.BytesIO(content)).read(max_bytes + 1)
-        if len(content) > max_bytes:
-            raise ValueError(f"larger than {max_bytes} bytes")
-        means, pixels = _decode_grid(content)
-        scanned = np.flatnonzero(pixels)
-        return scanned + 1, means[scanned].astype(float)
+        means = _decode(stream)
+        # A gzip stream's checksum is at its very end.
+        while stream.read(_BYTES_PER_CHUNK):
+            pass
+        return means
     except (ValueError, LookupError, EOFError, OSError, struct.error, zlib.error) as error:
         raise CorruptScan(str(error)) from error
 
 
-def _decode_grid(content: bytes) -> Grid:
-    if content.startswith(_BINARY_MAGIC):
-        return _decode_binary(io.BytesIO(content))
-    if content.startswith(_GENERIC_MAGIC):
-        return _data_set(content, "Intensity", ">f4"), _data_set(content, "Pixel", ">i2")
-    if content.startswith(_TEXT_MAGIC):
-        return _decode_text(content)
+def _decode(stream: BinaryIO) -> np.ndarray:
+    start = stream.read(len(_BINARY_MAGIC))
+    stream.seek(0)
+    if start == _BINARY_MAGIC:
+        return _decode_binary(stream)
+    if start.startswith(_GENERIC_MAGIC):
+        return _decode_generic(stream)
+    if start.startswith(_TEXT_MAGIC):
+        return _decode_text(stream)
     raise ValueError("not a CEL file")
 
 
-def _unpack(stream: io.BytesIO, layout: str) -> tuple:
-    return struct.unpack(layout, stream.read(struct.calcsize(layout)))
+def _read(stream: BinaryIO, n_bytes: int) -> bytes:
+    data = stream.read(n_bytes)
+    if len(data) < n_bytes:
+        raise EOFError("the file is cut short")
+    return data
+
+
+def _skip(stream: BinaryIO, n_bytes: int) -> None:
+    if n_bytes < 0:
+        raise ValueError("a position points backwards")
+    for done in range(0, n_bytes, _BYTES_PER_CHUNK):
+        _read(stream, min(_BYTES_PER_CHUNK, n_bytes - done))
+
+
+def _unpack(stream: BinaryIO, layout: str) -> tuple:
+    return struct.unpack(layout, _read(stream, struct.calcsize(layout)))
 
 
-def _decode_binary(stream: io.BytesIO) -> Grid:
+def _read_means(stream: BinaryIO, cell: np.dtype, count: int) -> np.ndarray:
+    if not count:
+        raise ValueError("there are no cells")
+    sizes = (min(_CELLS_PER_CHUNK, count - done) for done in range(0, count, _CELLS_PER_CHUNK))
+    chunks = (np.frombuffer(_read(stream, size * cell.itemsize), cell) for size in sizes)
+    return np.concatenate([chunk["mean"].astype(np.float32) for chunk in chunks])
+
+
+def _decode_binary(stream: BinaryIO) -> np.ndarray:
     columns, rows, count = _unpack(stream, "<8x3I")
-    if not count or columns * rows != count:
+    if columns * rows != count:
         raise ValueError(f"{count} cells do not fill a grid of {columns} by {rows}")
     for _text in ("header", "algorithm", "parameters"):
-        stream.read(*_unpack(stream, "<I"))
-    _margin, _outliers, _masked, _subgrids = _unpack(stream, "<4i")
-    cells = np.frombuffer(stream.getvalue(), _BINARY_CELL, count, stream.tell())
-    return cells["mean"], cells["pixels"]
-
-
-def _data_set(content: bytes, name: str, kind: str) -> np.ndarray:
-    """Follow the generic container's offsets to a one-column data set of its first group."""
-    stream = io.BytesIO(content)
-    stream.seek(*_unpack(stream, ">6xI"))
-    next_set, n_sets = _unpack(stream, ">4xIi")
+        _skip(stream, *_unpack(stream, "<I"))
+    _margin, outliers, masked, _subgrids = _unpack(stream, "<4I")
+    means = _read_means(stream, _BINARY_CELL, count)
+    _skip(stream, 4 * (outliers + masked))
+    return means
+
+
+def _decode_generic(stream: BinaryIO) -> np.ndarray:
+    """Walk the data sets of the first group, which must all be complete."""
+    (group,) = _unpack(stream, ">6xI")
+    _skip(stream, group - stream.tell())
+    next_set, n_sets = _unpack(stream, ">4xII")
+    means = None
     for _ in range(n_sets):
-        if next_set < stream.tell():
-            break
-        stream.seek(next_set)
-        first_value, next_set, name_length = _unpack(stream, ">III")
-        if stream.read(2 * name_length).decode("utf-16-be") == name:
-            stream.seek(first_value - 4)
-            return np.frombuffer(content, kind, *_unpack(stream, ">I"), first_value)
-    raise ValueError(f"no data set named {name}")
-
-
-def _decode_text(content: bytes) -> Grid:
-    width = re.search(rb"^Cols=(\d{1,9})", content, re.MULTILINE)
-    section = re.search(rb"\[INTENSITY\]\s+NumberCells=(\d+)\s+CellHeader=.*\n([^\[]+)", content)
-    if not width or not section:
+        _skip(stream, next_set - stream.tell())
+        first_row, next_set, name_length = _unpack(stream, ">III")
+        name = _read(stream, min(2 * name_length, _BYTES_PER_CHUNK)).decode("utf-16-be")
+        row_bytes = _row_bytes(stream)
+        (n_rows,) = _unpack(stream, ">I")
+        _skip(stream, first_row - stream.tell())
+        if name == "Intensity":
+            means = _read_means(stream, _GENERIC_CELL, n_rows)
+        else:
+            _skip(stream, n_rows * row_bytes)
+    if means is None:
+        raise ValueError("no data set is named Intensity")
+    return means
+
+
+def _row_bytes(stream: BinaryIO) -> int:
+    """Pass over a data set's parameters and columns, adding up the sizes of the columns."""
+
+    def skip_text(unit_bytes: int) -> None:
+        _skip(stream, unit_bytes * _unpack(stream, ">I")[0])
+
+    for _parameter in range(*_unpack(stream, ">I")):
+        for unit_bytes in (2, 1, 2):
+            skip_text(unit_bytes)
+    total = 0
+    for _column in range(*_unpack(stream, ">I")):
+        skip_text(2)
+        total += _unpack(stream, ">xI")[0]
+    return total
+
+
+def _decode_text(stream: BinaryIO) -> np.ndarray:
+    before_cells = takewhile(lambda line: not line.startswith(b"CellHeader="), stream)
+    entries = (line.partition(b"=") for line in before_cells)
+    sizes = {key: int(value) for key, _, value in entries if key in (b"Cols", b"NumberCells")}
+    if len(sizes) < 2 or not all(0 < size < 2**32 for size in sizes.values()):
         raise ValueError("no grid width or no intensity section")
-    x, y, means, _deviations, pixels = np.loadtxt(io.BytesIO(section[2]), ndmin=2).T
-    places = y * int(width[1]) + x
+    count, places, means = sizes[b"NumberCells"], [], []
+    for done in range(0, count, _CELLS_PER_CHUNK):
+        lines = list(islice(stream, min(_CELLS_PER_CHUNK, count - done)))
+        if not lines or not lines[-1].endswith(b"\n"):
+            raise EOFError("the file is cut short")
+        x, y, mean, _deviation, _pixels = np.loadtxt(lines, ndmin=2, comments=None).T
+        places.append(y * sizes[b"Cols"] + x)
+        means.append(mean.copy())
+    places = np.concatenate(places)
     order = np.argsort(places)
-    if len(means) != int(section[1]) or (places[order] != np.arange(len(means))).any():
+    if len(places) != count or (places[order] != np.arange(count)).any():
         raise ValueError("cells are missing or repeated")
-    return means[order], pixels[order]
+    return np.concatenate(means)[order]

@@ -1,13 +1,12 @@
 """A folder of separately finished outputs, such as one per array."""
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.session import map_concurrently
-from probeloom.sources.storage import SUCCESS_MARKER, Location
+from probeloom.sources.storage import Location
 from probeloom.sources.tables import local_table
 
 
@@ -27,12 +26,14 @@ class OutputFolder:
     def output(self, name: str) -> Location:
         return self.root / f"{self.key}={name}"
 
-    def _names(self, folder: Location, below: str = "") -> list[str]:
-        matches = folder.glob(f"{self.key}=*{below}")
-        return [match.removeprefix(f"{self.key}=").removesuffix(below) for match in matches]
-
     def finished(self) -> list[str]:
-        return self._names(self.root, f"/{SUCCESS_MARKER}")
+        prefix, children = f"{self.key}=", self.root.finished_children()
+        return sorted(child.removeprefix(prefix) for child in children if child.startswith(prefix))
+
+    def set_aside_unfinished(self) -> None:
+        """Hide what a stopped run has moved into place but not marked."""
+        for child in set(self.root.glob(f"{self.key}=*")) - self.root.finished_children():
+            (self.root / child).set_aside()
 
     def finished_table(self) -> DataFrame:
         """The names that are finished at this moment, as a frame."""
@@ -42,33 +43,17 @@ class OutputFolder:
         """The rows of a frame whose key names no finished output."""
         return frame.join(self.finished_table(), self.key, "left_anti")
 
-    def receipts(self) -> dict[str, dict]:
-        """What was recorded about each finished output when it was published."""
-
-        def read(name: str) -> tuple[str, dict]:
-            return name, json.loads((self.output(name) / SUCCESS_MARKER).read_bytes())
-
-        return dict(map_concurrently(self.spark, read, self.finished()))
-
     @contextmanager
-    def staging(self, receipts: Mapping[str, dict] | None = None) -> Iterator[Location]:
+    def staging(self) -> Iterator[Location]:
         """Yield a path to write to, partitioned by the key; publish it if the block succeeds."""
         with self.root.temporary_folder("_staging") as folder:
             staged = folder / "outputs"
             yield staged
 
-            def publish(name: str) -> None:
-                output = self.output(name)
-                if output.exists():
-                    if output.is_finished():
-                        return
-                    output.set_aside()
-                marker = folder / output.name
-                marker.write_bytes(json.dumps((receipts or {}).get(name, {})).encode())
-                (staged / output.name).move_to(output)
-                marker.move_to(output / SUCCESS_MARKER)
-
-            map_concurrently(self.spark, publish, self._names(staged))
+            def publish(child: str) -> None:
+                (staged / child).publish_as(self.root / child)
+
+            map_concurrently(self.spark, publish, staged.glob(f"{self.key}=*"))
 
     def read(
         self,

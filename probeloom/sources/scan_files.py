@@ -1,34 +1,55 @@
-"""Scanner files as a table of readings. Tasks decode whole files of a checked size."""
+"""Scanner files, which can be listed without being read, and their readings."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.functions.text import decode_uri
-from probeloom.settings import MAX_SCAN_BYTES
-from probeloom.sources.cel_format import CorruptScan, decode_readings
+from probeloom.sources.cel_format import CorruptScan, decode_means
+from probeloom.sources.storage import Location
 from probeloom.sources.tables import local_table
 
 _SCHEMA = "cel_path string, probe bigint, intensity double, error string"
 _CELLS_PER_BATCH = 1 << 18
 
 
-def read_scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """(cel_path, probe, intensity, error) for one CEL file or all files below a folder.
+@dataclass(frozen=True)
+class ScanFiles:
+    """A `listing` of (cel_path, modified_at), and a way to `fetch` the `content` of some paths."""
 
-    Probes count from 1 along the rows of the chip. A file that cannot be decoded yields a single
-    row with the `error`, and none of its readings.
-    """
-    limit = MAX_SCAN_BYTES.get(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    decoded = files.where(F.col("length") <= limit).select("path", "content")
-    oversized = files.where(F.col("length") > limit).select(
-        F.col("path").alias("cel_path"), F.lit(f"larger than {limit} bytes").alias("error")
-    )
-    readings = decoded.mapInArrow(lambda batches: _decode_files(batches, limit), _SCHEMA)
-    return readings.unionByName(oversized.union(_empty_files(files)), allowMissingColumns=True)
+    listing: DataFrame
+    fetch: Callable[[Sequence[str]], DataFrame]
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str) -> "ScanFiles":
+        """One CEL file, or all files below a folder."""
+
+        def fetch(paths: Sequence[str]) -> DataFrame:
+            named = spark.read.load([Location(spark, each).literal for each in paths], "binaryFile")
+            return named.withColumnRenamed("path", "cel_path")
+
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        listing = files.select("path", "modificationTime").toDF("cel_path", "modified_at")
+        return cls(listing.unionByName(_empty_files(files), allowMissingColumns=True), fetch)
+
+    @classmethod
+    def in_table(cls, files: DataFrame) -> "ScanFiles":
+        """Files that are archived as rows of (cel_path, modified_at, content)."""
+        listing = files.select("cel_path", "modified_at")
+        return cls(listing, lambda paths: files.where(F.col("cel_path").isin(list(paths))))
+
+    def decode(self, paths: Sequence[str]) -> DataFrame:
+        """(cel_path, probe, intensity, error), with probes counted from 1 along the chip's rows.
+
+        A file that cannot be decoded yields a single row with the `error`, and none of its
+        readings. A file without bytes yields nothing.
+        """
+        files = self.fetch(paths).select("cel_path", "content").where(F.length("content") > 0)
+        return files.mapInArrow(_decode_files, _SCHEMA)
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
@@ -36,20 +57,20 @@ def _empty_files(files: DataFrame) -> DataFrame:
     listed = local_table(files.sparkSession, "uri string", [(uri,) for uri in files.inputFiles()])
     unread = listed.join(files.select(F.input_file_name().alias("uri")), "uri", "left_anti")
     path = F.replace(decode_uri(F.col("uri")), F.lit(":///"), F.lit(":/"))
-    return unread.select(path.alias("cel_path"), F.lit("empty file").alias("error"))
+    return unread.select(path.alias("cel_path"))
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["cel_path"], batch["content"]):
             try:
-                probes, intensities = decode_readings(content.as_py(), limit)
+                means = decode_means(content.as_py())
             except CorruptScan as error:
                 yield _rows(path, pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64()), str(error))
                 continue
-            for start in range(0, len(probes), _CELLS_PER_BATCH):
-                chunk = slice(start, start + _CELLS_PER_BATCH)
-                yield _rows(path, probes[chunk], intensities[chunk], None)
+            for start in range(0, len(means), _CELLS_PER_BATCH):
+                chunk = means[start : start + _CELLS_PER_BATCH].astype(float)
+                yield _rows(path, start + 1 + np.arange(len(chunk)), chunk, None)
 
 
 def _rows(path: pa.Scalar, probes, intensities, error: str | None) -> pa.RecordBatch:

@@ -20,11 +20,18 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        # Every lookup is a call into the JVM, and these two are the same for all children.
+        child._path_class, child._files = self._path_class, self._files
+        return child
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def _files(self):
@@ -59,10 +66,27 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
-        matches = self._files.globStatus(Location(self.spark, f"{self.literal}/{pattern}")._handle)
-        paths = (match.getPath().toString() for match in matches or ())
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        matches = self._files.globStatus(self._path_class(f"{self.literal}/{pattern}"))
+        if not matches:
+            return []
+        jvm, depth = self.spark._jvm, pattern.count("/") + 1
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        # One text for all paths, since fetching each would take several calls into the JVM.
+        each = getattr(jvm, "org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(each, "\0\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0\0"))
+
+    def finished_children(self) -> set[str]:
+        return {match.rpartition("/")[0] for match in self.glob(f"*/{SUCCESS_MARKER}")}
+
+    def describe(self) -> str:
+        """The full path with the number, size and age of its files, which a change alters."""
+        content = self._files.getContentSummary(self._handle)
+        status = self._files.getFileStatus(self._handle)
+        return (
+            f"{status.getPath().toString()} ({content.getFileCount()} files, "
+            f"{content.getLength()} bytes, modified at {status.getModificationTime()})"
+        )
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
@@ -73,16 +97,25 @@ class Location:
         if not self._files.rename(self._handle, destination._handle):
             raise OSError(f"could not move {self.path} to {destination.path}")
 
-    def set_aside(self) -> None:
-        """Free this name, keeping what a stopped run left there in a hidden folder beside it."""
-        shelf = self.parent / "_unfinished" / uuid4().hex
+    def publish_as(self, output: "Location") -> None:
+        """Move this folder into place and mark it, unless a finished one is there already."""
+        if output.exists():
+            if output.is_finished():
+                return
+            output.set_aside()
+        self.move_to(output)
+        self._files.createNewFile((output / SUCCESS_MARKER)._handle)
+
+    def set_aside(self, reason: str = "unfinished") -> None:
+        """Free this name, keeping what an earlier run left there in a hidden folder beside it."""
+        shelf = self.parent / f"_{reason}" / uuid4().hex
         shelf.make_folder()
         self.move_to(shelf / self.name)
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._handle)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 

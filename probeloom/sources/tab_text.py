@@ -10,19 +10,25 @@ from probeloom.sources.outputs import OutputFolder
 
 NULL_TEXT = "NA"
 
-# Unquoted fields cannot hold tabs or line breaks. They are written as their Unicode pictures.
-_SEPARATORS = "\t\n\r"
-_PICTURES = "␉␊␍"
-
-
-def _swap(text: Column, old: str, new: str) -> Column:
-    affected = F.greatest(*(text.contains(character) for character in old))
-    return F.when(affected, F.translate(text, old, new)).otherwise(text)
+# Unquoted fields cannot hold tabs or line breaks. Each is written as the escape symbol and a
+# letter, and so is the symbol itself. Names without any of the four are written as they are.
+_ESCAPE = "␛"
+_ESCAPED = {_ESCAPE: "␛e", "\t": "␛t", "\n": "␛n", "\r": "␛r"}
 
 
 def text_field(name: Column) -> Column:
     """A name as it is written between tabs."""
-    return _swap(name, _SEPARATORS, _PICTURES)
+    for plain, escaped in _ESCAPED.items():
+        name = F.replace(name, F.lit(plain), F.lit(escaped))
+    return name
+
+
+def name_in(field: Column) -> Column:
+    """The reverse of `text_field`."""
+    name = field
+    for plain, escaped in reversed(_ESCAPED.items()):
+        name = F.replace(name, F.lit(escaped), F.lit(plain))
+    return F.when(field.contains(_ESCAPE), name).otherwise(field)
 
 
 def write_tab_text(frame: DataFrame, path: str, partition_by: str, compression: str) -> None:
@@ -48,7 +54,7 @@ def read_tab_text(
     struct = StructType.fromDDL(schema)
     fields = F.col("fields")
     columns = [
-        _swap(fields[index], _PICTURES, _SEPARATORS).alias(field.name)
+        name_in(fields[index]).alias(field.name)
         if field.dataType == StringType()
         else F.nullif(fields[index], F.lit(NULL_TEXT)).cast(field.dataType).alias(field.name)
         for index, field in enumerate(struct)

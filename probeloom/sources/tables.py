@@ -1,12 +1,16 @@
 """Parquet tables: the named inputs, stage outputs, and stages that survive a restart."""
 
+import hashlib
 import io
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +20,12 @@ from probeloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+_RECIPE = "_recipe.json"
+
+
+class StaleStageError(ValueError):
+    """A work folder holds a finished stage that was made from other inputs or options."""
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -57,15 +67,48 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def run_stage(spark: SparkSession, path: str, write: Callable[[str], object]) -> DataFrame:
-    """Return the table at a path, calling `write(path)` first unless an earlier run finished it."""
-    output = Location(spark, path)
-    if output.is_finished():
-        log.info("keeping finished table %s", path)
-    else:
-        if output.exists():
-            log.warning("setting aside unfinished table %s", path)
-            output.set_aside()
-        with scratch_scope(spark):
-            write(path)
+def content_digest(frame: DataFrame) -> str:
+    """A short name for a frame's rows in any order. It costs one pass over them."""
+    total = F.sum(F.xxhash64(F.struct("*"), *map(F.isnull, frame.columns)).cast("decimal(38, 0)"))
+    return _digest([frame.dtypes, frame.agg(total).first()[0]])
+
+
+def source_digest(frame: DataFrame) -> str:
+    """A short name for the files behind a whole stored table, or else its `content_digest`."""
+    files = (Location(frame.sparkSession, unquote(uri)) for uri in sorted(frame.inputFiles()))
+    return _digest([file.describe() for file in files] or content_digest(frame))
+
+
+def _digest(facts: object) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:20]
+
+
+def run_stage(
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], object],
+    recipe: Mapping[str, object],
+    renew: bool = False,
+) -> DataFrame:
+    """Return the table at a path, calling `write(path)` first unless an earlier run finished it.
+
+    The `recipe` names the stage's inputs and options, and is stored with it. A table made by
+    another recipe is an error, or with `renew` is set aside and made again.
+    """
+    output, wanted = Location(spark, path), json.dumps(recipe, sort_keys=True)
+    if output.is_finished() and (output / _RECIPE).exists():
+        stored = (output / _RECIPE).read_bytes().decode()
+        if stored == wanted:
+            log.info("keeping finished table %s", path)
+            return read_table(spark, path)
+        if not renew:
+            raise StaleStageError(f"{path} was made from {stored}, not {wanted}; use a new folder")
+        output.set_aside("superseded")
+    elif output.exists():
+        log.warning("setting aside unfinished table %s", path)
+        output.set_aside()
+    with scratch_scope(spark):
+        write(path)
+    (output / f"{_RECIPE}.part").write_bytes(wanted.encode())
+    (output / f"{_RECIPE}.part").move_to(output / _RECIPE)
     return read_table(spark, path)

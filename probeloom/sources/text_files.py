@@ -4,7 +4,11 @@ A file that is too long for one task is a folder of parts, which count as one fi
 their names. Files ending in .gz are decompressed.
 """
 
+import logging
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,29 +22,56 @@ from probeloom.sources.scratch import materialize
 from probeloom.sources.storage import Location
 from probeloom.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 _OUTPUT_PREFIX = "output_name="
+_PARQUET_MAGIC = b"PAR1\x15"
+_BOOKKEEPING = re.compile(r"_SUCCESS|_staging-\w+|_unfinished|_rejected|_manifest|\..+\.crc")
 _HIDDEN_PREFIXES = ("_", ".")
 _BLOCK = ["file_path", "file_block_start"]
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
-def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
-    """The file at a path, or the files in that folder, by name.
+def sort_out_files(spark: SparkSession, path: str) -> tuple[dict[str, Location], dict[str, str]]:
+    """The text files at a path or in that folder by name, and why each other entry is none.
 
-    Per-array text outputs of other jobs count as files once they are finished.
+    An entry is 'hidden' if its name keeps Spark from reading it, 'unfinished' if another job has
+    not completed it, and 'parquet' by its content. Markers and checksums are not listed.
     """
     source = Location(spark, path)
-    if source.is_file():
-        return {source.name: source}
     if not source.exists():
         raise FileNotFoundError(path)
-    return {
-        name.removeprefix(_OUTPUT_PREFIX): source / name
-        for name in source.glob("*")
-        if not name.startswith(_HIDDEN_PREFIXES)
-        and not name.endswith(".parquet")
-        and (not name.startswith(_OUTPUT_PREFIX) or (source / name).is_finished())
-    }
+    folder = source.parent if source.is_file() else source
+    names = source.glob("*") if folder is source else [source.name]
+    finished, files, others = folder.finished_children(), {}, {}
+    for name in filterfalse(_BOOKKEEPING.fullmatch, names):
+        file_name = name.removeprefix(_OUTPUT_PREFIX)
+        if name.startswith(_HIDDEN_PREFIXES):
+            others[file_name] = "hidden"
+        elif is_job_output(folder / name) and name not in finished:
+            others[file_name] = "unfinished"
+        elif name.endswith(".parquet") and _holds_parquet(folder / name):
+            others[file_name] = "parquet"
+        else:
+            files[file_name] = folder / name
+    if others:
+        log.warning("%s has entries that are not read: %s", path, dict(Counter(others.values())))
+    return files, others
+
+
+def list_text_files(spark: SparkSession, path: str) -> dict[str, Location]:
+    return sort_out_files(spark, path)[0]
+
+
+def is_job_output(file: Location) -> bool:
+    """Whether a job of this library wrote the file, and so may have escaped names in it."""
+    return file.name.startswith(_OUTPUT_PREFIX)
+
+
+def _holds_parquet(entry: Location) -> bool:
+    if entry.is_file():
+        return entry.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+    return entry.is_finished() or bool(entry.glob("*.parquet"))
 
 
 class TextScan:

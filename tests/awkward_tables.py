@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -32,7 +33,7 @@ def _chip() -> dict[str, list[tuple]]:
     pmfeature = [(probe, probe % 14, probe % 25 - 4, probe // 5) for probe in range(1, 71)]
     pmfeature += [(3, 4, 3, 0), (5, 6, None, 1), (80, 1, None, None)]
     pmfeature += [(81, 99, 0, 0), (2**40, 2, 1, 1)]
-    names = ["P0", "P1", "P1", "p1", None, "NA", "", "P\t7", "P8", "P9", "P10", None, "P12", "P13"]
+    names = ["P0", "P1", "P1", "p1", None, "NA", "", "P\t7", "P8", "␉␛t", "P10", None, "Q", "R"]
     types = ["main"] * 8 + ["background", "background", "Main", "background", None, "spike"]
     core_mps = [(fsetid, CLUSTERS[fsetid % 5]) for fsetid in range(12)]
     core_mps += [(4, ""), (2, "t1"), (12, None), (99, "orphan"), (99, None), (98, "unused")]
@@ -97,6 +98,7 @@ def _flat_lines() -> list[tuple]:
         "packed.gz": ["probe\tsample\ta.b `c`\tvalue (x)", "z\t1\tT1\t8"],
         "no header": ["h\t1\tT\t1", "h\t1\tT\t1", "h\t2\tT\t2"],
         "blank first line": ["", "h\t3\tT\t3"],
+        "b.parquet": [header, "b\t1\tT1\t4"],
         "only header.tsv": [header],
         "": ["x\tX\ttranscript_cluster", "e\t1\tT\t1"],
         "quoted.csv": ['"Sample","probe","probeset","intensity_value"', *quoted],

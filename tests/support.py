@@ -12,20 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from probeloom.schema import TABLE_SCHEMAS
-
 NAN, INF = float("nan"), float("inf")
 
 
 def sql_rows(data_dir: str | Path, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the standard tables that a folder holds."""
+    """Run a statement in DuckDB over the tables that a folder holds."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -2,28 +2,44 @@ import pytest
 from pyspark.sql import functions as F
 
 from probeloom.cli import build_parser, main
-from probeloom.operators.scans import first_scans
 from probeloom.queries.sql import statement
-from probeloom.sources.tables import read_table
+from probeloom.schema import HeaderError
+from probeloom.sources.tables import StaleStageError, read_table
 from tests.support import assert_same_rows, sql_rows
 
 
-def test_single_commands_add_up_to_a_whole_run(spark, small_dir, tmp_path):
-    raw = spark.read.parquet(f"{small_dir}/raw_intensities.parquet")
-    raw.join(first_scans(raw), "cel_path").write.parquet(f"{tmp_path}/raw")
+def test_single_commands_add_up_to_a_whole_run(spark, medium_dir, tmp_path):
+    raw = f"{medium_dir}/raw_intensities.parquet"
     steps = [
-        f"annotation -i {small_dir} -o {tmp_path}/annotation",
-        f"correct -i {tmp_path}/raw -o {tmp_path}/text -p {tmp_path}/annotation -a ps -f gzip",
+        f"annotation -i {medium_dir} -o {tmp_path}/annotation",
+        f"correct -i {raw} -o {tmp_path}/text -p {tmp_path}/annotation -a ps -f gzip",
         f"convert -i {tmp_path}/text -o {tmp_path}/corrected",
         f"normalize -i {tmp_path}/corrected -o {tmp_path}/normalized",
-        f"summarize -i {tmp_path}/normalized -o {tmp_path}/expression -ns 6",
+        f"summarize -i {tmp_path}/normalized -o {tmp_path}/expression -ns 3 -rn 7",
         f"run -i {tmp_path}/corrected -o {tmp_path}/work",
     ]
     for step in steps:
         main(step.split())
-    expected = sql_rows(small_dir, statement("scans_to_expression_probeset"))
+    expected = sql_rows(medium_dir, statement("scans_to_expression_probeset"))
     assert_same_rows(read_table(spark, f"{tmp_path}/expression"), expected)
     assert_same_rows(read_table(spark, f"{tmp_path}/work/expression.parquet"), expected)
+    assert len(list(tmp_path.glob("expression/part-*"))) == 3
+
+
+def test_a_folder_of_both_levels_needs_a_choice_that_a_restart_cannot_change(spark, tmp_path):
+    (tmp_path / "text").mkdir()
+    for name, target in (("a", "transcript_cluster"), ("b", "PROBESET")):
+        lines = f"sample\tprobe\t{target}\tintensity_value\n{name}\t1\tX\t{ord(name) - 95}\n"
+        (tmp_path / "text" / name).write_text(lines)
+    main(f"convert -i {tmp_path}/text -o {tmp_path}/both".split())
+    with pytest.raises(HeaderError, match="name the level"):
+        main(f"normalize -i {tmp_path}/both -o {tmp_path}/pooled".split())
+
+    main(f"run -i {tmp_path}/both -o {tmp_path}/work -a tc".split())
+    assert read_table(spark, f"{tmp_path}/work/expression.parquet").collect() == [("X", "a", 1.0)]
+    for changed in ("both -a ps", "both/output_name=a.parquet -a tc"):
+        with pytest.raises(StaleStageError):
+            main(f"run -o {tmp_path}/work -i {tmp_path}/{changed}".split())
 
 
 def test_a_frozen_model_treats_each_array_alone(spark, small_dir, tmp_path):

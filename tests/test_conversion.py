@@ -4,14 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from probeloom.plans.conversion import (
-    conversion_job,
-    read_converted,
-    read_rejected,
-    table_conversion_job,
-)
+from probeloom.plans.conversion import conversion_job, read_converted, read_rejected
+from probeloom.plans.table_conversion import describe_tables, table_conversion_job
 from probeloom.plans.workflows import text_to_normalized
 from probeloom.settings import OUTPUTS_PER_STEP
+from probeloom.sources.outputs import OutputFolder
+from probeloom.sources.tab_text import read_tab_text, write_tab_text
 from probeloom.sources.text_files import TextScan, list_text_files
 from tests.support import file_stamps, settings
 
@@ -86,11 +84,64 @@ def test_unknown_delimiter_and_missing_input_are_errors(spark, tmp_path):
         conversion_job(spark, f"{tmp_path}/absent", f"{tmp_path}/out")
 
 
-def test_any_table_can_be_converted_with_inferred_types(spark, tmp_path):
+def test_every_entry_of_a_folder_gets_an_action(spark, tmp_path):
+    row, long_name = "s\t1\tP\t2\n", "x" * 500
+    files = {"text.parquet": HEADER.replace("probeset", long_name) + row, "_a": row, ".b": row}
+    folder = deliver(tmp_path / "in", files)
+    spark.range(1).write.parquet(f"{folder}/folder.parquet")
+    pq.write_table(spark.range(1).toArrow(), f"{folder}/file.parquet")
+    assert dict(conversion_job(spark, folder, f"{tmp_path}/out").collect()) == {
+        "text.parquet": "converted",
+        "_a": "hidden",
+        ".b": "hidden",
+        "folder.parquet": "parquet",
+        "file.parquet": "parquet",
+    }
+    assert spark.read.parquet(f"{tmp_path}/out").first()[long_name] == "P"
+
+
+def test_any_name_survives_text_and_conversion(spark, tmp_path):
+    names = ["a\tb", "a\r\nb", "␉␊␍", "␛t", "␛e␛", "\\t", "␛\t"]
+    schema = "sample string, probe bigint, probeset string, intensity_value double"
+    rows = sorted((name, 1, name, 2.0) for name in names)
+    table = spark.createDataFrame(rows, schema).withColumn("output_name", F.lit("a"))
+    texts = OutputFolder(spark, f"{tmp_path}/text")
+    with texts.staging() as staged:
+        write_tab_text(table, staged.path, "output_name", "none")
+    assert sorted(read_tab_text(texts, schema).drop("output_name").collect()) == rows
+    conversion_job(spark, f"{tmp_path}/text", f"{tmp_path}/out")
+    assert sorted(read_converted(spark, f"{tmp_path}/out").drop("file_name").collect()) == rows
+
+
+def test_one_table_of_any_layout_goes_to_the_named_path(spark, tmp_path):
     folder = deliver(tmp_path / "in", {"sheet.csv": 'name,age,dose\n"a ""b""",3,NA\nc,4,0.5\n'})
-    table_conversion_job(spark, folder, f"{tmp_path}/out", "comma")
-    table = spark.read.parquet(f"{tmp_path}/out/sheet.csv.parquet")
+    table_conversion_job(spark, f"{folder}/sheet.csv", f"{tmp_path}/new/doses", "comma")
+    table = spark.read.parquet(f"{tmp_path}/new/doses")
     assert sorted(table.collect()) == [('a "b"', 3, None), ("c", 4, 0.5)]
+    with pytest.raises(FileExistsError):
+        table_conversion_job(spark, f"{folder}/sheet.csv", folder, "comma")
+
+
+def test_types_come_from_whole_files_and_a_restart_adds_only_new_ones(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    mixed = f"n\tN\t\tbig\tnone\n+1\t0\tTRUE\t1\n\n1\t-0.0\tfalse\t{2**63}\r\n2\n1\t2\t3\t4\t5\t6\n"
+    folder = deliver(tmp_path / "in", {"a b": mixed, "headless": "\n1\t2\n"})
+    table_conversion_job(spark, folder, output := f"{tmp_path}/out")
+    finished = file_stamps(tmp_path / "out")
+    deliver(tmp_path / "in", {"rowless": '"x"\n'})
+    outputs = table_conversion_job(spark, folder, output)
+
+    assert finished.items() <= file_stamps(tmp_path / "out").items()
+    assert sorted(describe_tables(spark, outputs).collect()) == [
+        ("a b", 1, "n", "bigint", 3, 0, 2),
+        ("a b", 2, "N", "double", 3, 1, 1),
+        ("a b", 3, "", "boolean", 3, 1, 2),
+        ("a b", 4, "big", "double", 3, 1, 2),
+        ("a b", 5, "none", "double", 3, 3, 0),
+        ("rowless", 1, '"x"', "string", 0, 0, 0),
+    ]
+    rejected = read_rejected(spark, output).select("file_name", "line_no", "reason")
+    assert sorted(rejected.collect()) == [("a b", 6, "field_count"), ("headless", 2, "no_header")]
 
 
 def test_files_of_another_level_are_reported(spark, tmp_path):

@@ -15,6 +15,7 @@ from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import materialize, scratch_scope, shared_folder
 from probeloom.sources.tab_text import write_tab_text
+from probeloom.sources.tables import StaleStageError
 from tests.support import assert_same_rows, file_stamps, settings, sql_rows
 
 
@@ -83,6 +84,8 @@ def test_workflow_keeps_finished_stages_and_redoes_the_last(spark, small_dir, tm
     assert_same_rows(scans_to_expression(spark, *arguments), expected)
     assert all(before) and before == [file_stamps(tmp_path / f"{s}.parquet") for s in stages]
     assert list(tmp_path.glob("_unfinished/*/expression.parquet/part-*"))
+    with pytest.raises(StaleStageError, match="PROBESET"):
+        scans_to_expression(spark, scans, chip, "ps", str(tmp_path))
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):

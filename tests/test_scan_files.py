@@ -1,21 +1,29 @@
 """Exact round trips through scanner files. All files here, the damaged ones too, are made up."""
 
 import gzip
+import os
 import struct
+from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from probeloom.plans.decoding import decoding_job
-from probeloom.settings import MAX_SCAN_BYTES
-from probeloom.sources.cel_format import CorruptScan, decode_readings
-from tests.support import settings
+from probeloom.plans.incremental import CurrentScans
+from probeloom.plans.scan_archive import update_expression
+from probeloom.queries.sql import statement
+from probeloom.queries.workflows import scan_file_report, scan_files_to_expression
+from probeloom.settings import OUTPUTS_PER_STEP
+from probeloom.sources.cel_format import CorruptScan, decode_means
+from tests.awkward_tables import write_rows
+from tests.support import assert_same_rows, file_stamps, settings, sql_rows
 
-# A chip of 3 by 2 cells as (mean, pixels). The fifth cell was not scanned.
-CELLS = [(101.0, 9), (65535.0, 9), (0.0, 9), (7.5, 4), (0.0, 0), (88.25, 9)]
-READINGS = [(1, 101.0), (2, 65535.0), (3, 0.0), (4, 7.5), (6, 88.25)]
+# A chip of 3 by 2 cells as (mean, pixels).
+CELLS = [(101.0, 9), (65535.0, 9), (0.0, 9), (7.5, 4), (3.0, 0), (88.25, 9)]
+READINGS = [(probe, mean) for probe, (mean, _) in enumerate(CELLS, 1)]
 
 
 def binary_file():
@@ -41,7 +49,8 @@ def generic_file():
     content = struct.pack(">BBiI", 59, 1, 1, 30) + bytes(20)
     content += struct.pack(">IIi", 0, 46, len(data_sets)) + wide("")
     for name, code, values in data_sets:
-        header = wide(name) + struct.pack(">iI", 0, 1) + wide(name) + struct.pack(">biI", 6, 4, 6)
+        column = wide(name) + struct.pack(">bi", 6, struct.calcsize(code))
+        header = wide(name) + struct.pack(">iI", 0, 1) + column + struct.pack(">I", 6)
         data = struct.pack(f">6{code}", *values)
         start = len(content) + 8 + len(header)
         content += struct.pack(">II", start, start + len(data)) + header + data
@@ -54,16 +63,15 @@ FORMS |= {f"{name}.gz": gzip.compress(content, mtime=0) for name, content in FOR
 
 def test_every_form_is_decoded_and_corrupt_files_are_set_aside(spark, tmp_path):
     corrupt = {f"cut {name}": content[:-30] for name, content in FORMS.items()}
-    corrupt |= {"letter": b"Dear all", "large": bytes(5000), "empty + 1": b""}
-    corrupt["inflating"] = gzip.compress(bytes(5000))
+    corrupt |= {"letter": b"Dear all", "empty + 1": b""}
+    corrupt["checksum"] = FORMS["text.gz"][:-8] + bytes(4) + FORMS["text.gz"][-4:]
     (folder := tmp_path / "in" / "day 1").mkdir(parents=True)
     for name, content in (FORMS | corrupt).items():
         (folder / name).write_bytes(content)
 
-    with settings(spark, {MAX_SCAN_BYTES.key: 1000}):
-        readings, failures = decoding_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    readings, failures = decoding_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     expected = [(f"file:{folder}/{name}", *reading) for name in FORMS for reading in READINGS]
-    assert sorted(readings.collect()) == sorted(expected)
+    assert sorted(readings.drop("scanned_at").collect()) == sorted(expected)
     reported = sorted(path for path, _ in failures.collect())
     assert reported == sorted(f"file:{folder}/{name}" for name in corrupt)
 
@@ -76,7 +84,74 @@ def test_damage_never_raises_anything_but_corrupt_scan(form, place, noise):
     place %= len(content)
     content[place : place + max(len(noise), 1)] = noise
     try:
-        probes, intensities = decode_readings(bytes(content), 10_000)
+        means = decode_means(bytes(content))
     except CorruptScan:
         return
-    assert len(probes) == len(intensities)
+    assert len(means)
+
+
+def put(path, content, seconds):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (seconds, seconds))
+
+
+def test_a_later_run_reads_only_new_mended_and_torn_files(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    for name, content in {"a": FORMS["text"], "b": FORMS["binary"], "c": b"[CEL]"}.items():
+        put(folder / name, content, 1000)
+    with settings(spark, {OUTPUTS_PER_STEP.key: 1}):
+        decoding_job(spark, str(folder), str(output))
+    (output / "step=000000001" / "_SUCCESS").unlink()
+    put(folder / "a", b"must not be read again", 1000)
+    for name in "cd":
+        put(folder / name, FORMS["generic"], 2000)
+
+    readings, failures = decoding_job(spark, str(folder), str(output))
+    assert failures.isEmpty() and spark.read.parquet(str(output)).count() == 4 * len(CELLS)
+    current = CurrentScans(spark, f"{tmp_path}/current")
+    current.merge(readings)
+    stored = current.read().select("sample", "probe", "intensity")
+    assert sorted(stored.collect()) == [(name, *reading) for name in "abcd" for reading in READINGS]
+
+
+def test_rescans_and_another_level_renew_the_expression_table(spark, tmp_path):
+    rows = [(probe, "T", "P") for probe in range(1, 7)]
+    annotation = spark.createDataFrame(rows, ["probe", "transcript_cluster", "probeset"])
+
+    def update(level):
+        expression = update_expression(f"{tmp_path}/in", annotation, level, f"{tmp_path}/out", 3, 1)
+        return [row[:3] for row in expression.collect()]
+
+    put(tmp_path / "in/first/s", FORMS["text"], 1000)
+    assert update("tc") == [("T", "s", f"file:{tmp_path}/in/first/s")]
+    before = file_stamps(tmp_path)
+    assert update("tc") and file_stamps(tmp_path) == before
+    put(tmp_path / "in/second/s", FORMS["binary"], 2000)
+    put(tmp_path / "in/third/s", b"[CEL]", 3000)
+    assert update("ps") == [("P", "s", f"file:{tmp_path}/in/second/s")]
+
+
+def test_two_updates_equal_one_run_on_the_newest_sound_files(spark, medium_dir, tmp_path):
+    report = {row.cel_path: row for row in scan_file_report(spark, medium_dir).collect()}
+    files = pq.read_table(f"{medium_dir}/scan_files.parquet").sort_by([("cel_path", "descending")])
+    assert len(report) == len(files) and sum(bool(row.error) for row in report.values()) == 10
+
+    never = datetime.min.replace(tzinfo=timezone.utc)
+    sound = [file for file in files.to_pylist() if report[file["cel_path"]].n_cells]
+    sound.sort(key=lambda file: file["modified_at"] or never)
+    newest = {file["cel_path"].rpartition("/")[2]: file for file in sound}
+    readings = [
+        (file["cel_path"], probe, mean, None)
+        for file in newest.values()
+        for probe, mean in enumerate(decode_means(file["content"]).tolist(), 1)
+    ]
+    write_rows(tmp_path / "raw_intensities.parquet", "raw_intensities", readings)
+    for name in ("pmfeature", "featureset", "core_mps"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+
+    expression = scan_files_to_expression(spark, medium_dir)
+    expected = sql_rows(tmp_path, statement("scans_to_expression_transcript"))
+    assert_same_rows(expression.drop("cel_path"), expected)
+    used = dict(expression.select("sample", "cel_path").collect())
+    assert used == {sample: file["cel_path"] for sample, file in newest.items()}
