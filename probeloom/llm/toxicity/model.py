@@ -1,5 +1,6 @@
 """Training a toxicity model on a corpus, and scoring or filtering documents with it."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,8 @@ from probeloom.sources.scratch import materialize
 THRESHOLD = 0.7
 
 # A learned term is in at least this many toxic documents, and this many times as common in them.
-_MIN_TOXIC_DOCUMENTS = 2
+# Ten times the labelled rows offer about ten times the chance terms, and so ask for one more.
+_MIN_TOXIC_DOCUMENTS = 3
 _MIN_LIFT = 12.0
 
 _READ_AT_ONCE_BYTES = 2 * 1024 * 1024
@@ -125,13 +127,14 @@ def _learn_lexicon(labelled: DataFrame, n_terms: int) -> tuple[str, ...]:
     if not n_toxic or not n_clean:
         return ()
     lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
+    enough = max(_MIN_TOXIC_DOCUMENTS, round(math.log10(n_toxic + n_clean)))
     best = (
         labelled.join(originals, "doc_id", "left_semi")
         .mapInArrow(list_terms, "label int, terms array<string>")
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(in_toxic.alias("toxic"), in_clean.alias("clean"))
-        .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (lift >= _MIN_LIFT))
+        .where((F.col("toxic") >= enough) & (lift >= _MIN_LIFT))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
         .limit(n_terms)
     )

@@ -28,7 +28,7 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!!",
 }
 
-# Voters on the learned lexicon: several of its terms at two densities, and many close together.
+# Voters on the learned lexicon: several uses at two densities, and many terms close together.
 _LEARNED_VOTERS = ("learned_sparse", "learned_dense", "learned_burst")
 VOTERS = (*SEED_LEXICONS, *_LEARNED_VOTERS, *PATTERNS)
 
@@ -116,7 +116,8 @@ class _Usage:
 
     def __init__(self, places: np.ndarray, numbers: np.ndarray, bounds: np.ndarray):
         n_texts, owners = len(bounds) - 1, np.searchsorted(bounds, places, "right") - 1
-        self.share = np.bincount(owners, minlength=n_texts) / np.maximum(np.diff(bounds), 1)
+        self.count = np.bincount(owners, minlength=n_texts)
+        self.share = self.count / np.maximum(np.diff(bounds), 1)
         firsts = np.sort(np.unique(owners << 32 | numbers, return_index=True)[1])
         places, owners = places[firsts], owners[firsts]
         self.distinct = np.bincount(owners, minlength=n_texts)
@@ -126,7 +127,7 @@ class _Usage:
 
     def reaches(self, share: float) -> np.ndarray:
         """Whether the whole text is that dense, or a passage of it is a burst."""
-        return (self.distinct >= 2) & (self.share >= share) | (self.burst >= _BURST_STEPS[-1])
+        return (self.count >= 2) & (self.share >= share) | (self.burst >= _BURST_STEPS[-1])
 
     def features(self) -> list[np.ndarray]:
         return [

@@ -82,7 +82,7 @@ def test_each_voter_fires_on_its_own_evidence():
         "sh*t, just shut up": {"masked_word", "dismissal"},
         "STOP THAT!! or I'll hurt you": {"shouting", "threat"},
         "grozk blurping": {"learned_sparse", "learned_dense"},
-        "grozk grozk": set(),
+        "one grozk": set(),
     }
     texts = pa.array(list(expected))
     votes, _ = Panel(("grozk", "blurp*")).examine(texts, Words.of_letters(texts))
