@@ -51,6 +51,9 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _WORDS = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)(?:[/_-](?:[A-Z]?[a-z]+|[A-Z]+))*")
 _WORD_MARGIN = 0.8
 
+# Merging takes quadratic time in one unbroken run, so a long one is encoded in slices.
+_SLICE = 512
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -100,7 +103,8 @@ class _EfficiencyTest:
                 "secret_scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
         limit = self.limit * (_WORD_MARGIN if _WORDS.fullmatch(candidate) else 1)
-        return len(candidate) < limit * len(self.encoding.encode_ordinary(candidate))
+        slices = (candidate[start : start + _SLICE] for start in range(0, len(candidate), _SLICE))
+        return len(candidate) < limit * sum(map(len, map(self.encoding.encode_ordinary, slices)))
 
 
 def _spans_of(text: str, is_random: Callable[[str], bool]) -> list[tuple[str, int, int]]:

@@ -58,5 +58,6 @@ def test_digests_identifiers_and_words_are_not_called_random(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    assert [row.spans for row in scan(spark, ODD_ROWS).collect()] == [[]] * len(ODD_ROWS)
+    rows = [*ODD_ROWS, (10, "x" * 2_000_000)]
+    assert [row.spans for row in scan(spark, rows).collect()] == [[]] * len(rows)
     assert scan(spark, []).isEmpty()
