@@ -44,7 +44,8 @@ def write_shards(
     )
     # A partitioned write of no rows would leave no file to tell the schema.
     folders = [] if docs.isEmpty() else ["shard"]
-    records.write.partitionBy(*folders).parquet(f"{path}/records", compression="zstd")
+    one_file_per_part = records.write.option("maxRecordsPerFile", 0).partitionBy(*folders)
+    one_file_per_part.parquet(f"{path}/records", compression="zstd")
 
     counts = spark.read.parquet(f"{path}/records").groupBy("shard", "part").count()
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
