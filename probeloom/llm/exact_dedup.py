@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.llm.corpus import ids_and_texts, matching
+from probeloom.llm.corpus import ids_and_texts, matching, one_row_per_id, without_ids
 from probeloom.operators.joins import lookup_table
 from probeloom.sources.scratch import materialize
 
@@ -72,6 +72,18 @@ def exact_duplicates(
     return unique.unionByName(_elect(materialize(copies)))
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, normalize: Callable[[Column], Column] = without_white_space
+) -> DataFrame:
+    """The documents that `exact_duplicates` keeps, with all their columns.
+
+    Of rows that share an id, the longest text stands for the document. Rows without an id all stay.
+    """
+    docs = one_row_per_id(docs)
+    copies = exact_duplicates(docs, normalize).where("NOT kept")
+    return without_ids(docs, copies.select("doc_id").dropna())
+
+
 def _ids_with_shared_digest(digests: DataFrame) -> DataFrame:
     per_salt = digests.groupBy("digest", "salt").count()
     shared = (

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from probeloom.llm.exact_dedup import exact_duplicates, sha256
+from probeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from tests.llm.support import ODD_ROWS, documents, in_order, rows_of
 from tests.support import plan_of
 
@@ -40,5 +40,11 @@ def test_shuffled_lookups_give_the_same_groups(spark, everything_is_large):
     assert rows_of(groups, "doc_id", "keep_id", "group_size", "kept") == by_brute_force(ODD_ROWS)
 
 
+def test_dropping_copies_keeps_all_columns(spark):
+    docs = documents(spark, ODD_ROWS)
+    kept = in_order({row for row in rows_of(docs) if row[0] not in (1, 2, 8)})
+    assert rows_of(drop_exact_duplicates(docs)) == kept
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
