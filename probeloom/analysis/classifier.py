@@ -64,7 +64,7 @@ def _descend(
     `arrays` has each array's label, its share of the loss, and its product with each direction.
     """
     zeros = vectors.features.selectExpr("index", "array(0D) AS values")
-    directions, intercept = Tall(zeros, vectors.n_features, 1), 0.0
+    directions, intercept, least = Tall(zeros, vectors.n_features, 1), 0.0, np.inf
     arrays, chance = targets.times(np.eye(2, 3)), np.random.default_rng(0)
     while True:
         gradients = vectors.transposed_times(_errors_by_part(arrays, intercept, chance.random()))
@@ -74,7 +74,11 @@ def _descend(
         if n_earlier > 1 and gradient @ gram @ gradient <= small_gradient**2:
             return directions, intercept
         arrays = arrays.beside(vectors.times(gradients)).stored()
-        mix, intercept = _best_mix(arrays, gram, intercept, penalty)
+        mix, new_intercept, loss = _best_mix(arrays, gram, intercept, penalty)
+        # The gradient is among the directions, so only rounding can keep the loss from falling.
+        if not loss < least:
+            return directions, intercept
+        intercept, least = new_intercept, loss
 
         newest_first = np.roll(np.eye(len(mix)), _PARTS, axis=1)
         kept = np.column_stack([mix, newest_first[:, :_KEPT_DIRECTIONS]])
@@ -96,8 +100,8 @@ def _with_mixed_products(arrays: Tall, mixes: np.ndarray) -> Tall:
 
 def _best_mix(
     arrays: Tall, gram: np.ndarray, intercept: float, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The mix of directions and the intercept of least loss, starting from the first direction."""
+) -> tuple[np.ndarray, float, float]:
+    """The best mix of directions with its intercept and loss, starting from the first direction."""
     basis = orthonormalizer(gram)
     point = np.r_[intercept, basis.T @ gram[:, 0]]
     ridge = np.r_[0, np.full(len(point) - 1, 2 * penalty)]
@@ -120,7 +124,7 @@ def _best_mix(
             point, (loss, slope, step) = point - step, outcome
         else:
             step = step / 2
-    return basis @ (point - step)[1:], float((point - step)[0])
+    return basis @ (point - step)[1:], float((point - step)[0]), loss
 
 
 def score_arrays(expression: DataFrame, stored_model: DataFrame) -> DataFrame:

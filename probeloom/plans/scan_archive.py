@@ -31,7 +31,7 @@ def update_expression(
 
     Only new files are decoded and corrected. Corrupt ones are listed with their reason in the
     `DecodedScans` at `decoded`. Of a sample's sound files the newest counts. Whenever that choice,
-    the level or the annotation differs from the last run's, all arrays are normalized and summarized
+    the level or the annotation differs from the last run's, all arrays are normalized and polished
     together again, and the earlier tables are set aside. The two counts never change a value.
     """
     spark, level = annotation.sparkSession, Level(level)

@@ -80,6 +80,14 @@ def test_two_arrays_have_one_neighbor_each(spark):
     assert sorted(neighbors.collect()) == [("s0", 1, "s1", 5.0), ("s1", 1, "s0", 5.0)]
 
 
+@pytest.mark.parametrize("n_arrays", [1, 3])
+def test_equal_arrays_have_no_components_and_no_distance(spark, tmp_path, n_arrays):
+    expression = long_form(spark, [[1, 2]] * n_arrays)
+    assert principal_components(expression, f"{tmp_path}/model").isEmpty()
+    distances = [row.distance for row in nearest_neighbors(expression).collect()]
+    assert distances == [0] * (n_arrays * (n_arrays - 1))
+
+
 def check_modules(modules, folder):
     matrix = wide(folder)
     linked = (matrix.corr(min_periods=10).abs() >= 0.7).to_numpy()
