@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from probeloom.llm.linking import PairTest
 from probeloom.llm.words import bounds_of, list_array, scramble
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.joins import broadcast_if_small
 from probeloom.sources.scratch import materialize
 
 
@@ -83,13 +83,23 @@ class SignatureScheme:
 
 
 def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
-    """(group, id, n_bytes) for the keys that several of the (id, signature) rows have in common."""
+    """(group, id, n_bytes), so that any (id, signature) rows with a common key share a group.
+
+    Near copies meet under dozens of keys. So all buckets with the same first member are one group,
+    named after it. Counting a bucket of two already names both, and only larger ones are looked up.
+    """
     masks = F.lit(scheme.masks()).cast("array<long>")
     key = F.xxhash64("pos", "mask", F.col("col").bitwiseAND(F.col("mask")))
     keys = (
         signatures.select("id", F.posexplode("signature"))
         .withColumn("mask", F.explode(masks))
-        .select(key.alias("group"), "id", F.lit(8 * scheme.chunks).alias("n_bytes"))
+        .select(key.alias("key"), "id")
+    )
+    counted = keys.groupBy("key").agg(
+        F.count("*").alias("count"), F.min("id").alias("group"), F.max("id").alias("last")
     )
-    shared = lookup_table(keys.groupBy("group").count().where("count > 1").select("group"))
-    return materialize(keys.join(shared, "group", "left_semi"))
+    shared = materialize(counted.where("count > 1"))
+    pairs = shared.where("count = 2").select("group", F.explode(F.array("group", "last")))
+    larger = broadcast_if_small(shared.where("count > 2").select("key", "group"))
+    members = keys.join(larger, "key").select("group", "id").union(pairs)
+    return materialize(members.distinct().withColumn("n_bytes", F.lit(8 * scheme.chunks)))
