@@ -14,6 +14,9 @@ from probeloom.sources.scratch import materialize
 
 _FIELD_BYTES = 8
 
+# A broadcast table is built and held in several times its size, and a plan may have several.
+_HEAP_BYTES_PER_BROADCAST_BYTE = 100
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """Size in Spark's row format of a row of numbers, strings, lists of numbers and structs."""
@@ -32,8 +35,14 @@ def row_bytes(frame: DataFrame) -> Column:
 
 
 def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table of known size for broadcast. Beyond the limit it stays a shuffle join."""
-    return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else frame
+    """Mark a table of known size for broadcast, if the setting and the submitting JVM allow it.
+
+    Otherwise it stays a shuffle join.
+    """
+    spark = frame.sparkSession
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    limit = min(MAX_BROADCAST_BYTES.get(spark), heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
+    return F.broadcast(frame) if n_bytes <= limit else frame
 
 
 def broadcast_numbers(frame: DataFrame, n_rows: int) -> DataFrame:
