@@ -11,7 +11,6 @@ from probeloom.functions.numeric import whole_quotient
 from probeloom.functions.text import base_name, portable_file_name, unique_file_name
 from probeloom.operators.background.correction import background_correct
 from probeloom.operators.groups import GroupSizes, sizes_from_counts
-from probeloom.operators.joins import lookup_table
 from probeloom.operators.ordering import distribute, with_position
 from probeloom.operators.scans import first_scans
 from probeloom.plans.annotation import load_annotation
@@ -20,7 +19,7 @@ from probeloom.settings import OUTPUTS_PER_STEP
 from probeloom.sources.outputs import OutputFolder
 from probeloom.sources.scratch import materialize, scratch_scope
 from probeloom.sources.tab_text import read_tab_text, write_tab_text
-from probeloom.sources.tables import read_table
+from probeloom.sources.tables import StaleStageError, read_table
 
 log = logging.getLogger(__name__)
 
@@ -101,19 +100,21 @@ def correction_job(
     level, output_format = Level(level), TextFormat(output_format)
     annotation = load_annotation(spark, annotation_folder, level)
     raw = read_table(spark, input_path)
-    if not keep_rescans:
-        first = lookup_table(first_scans(raw.select("cel_path").distinct()))
-        raw = raw.join(first, "cel_path", "left_semi")
-    return correct_to_text(raw, annotation, output_folder, output_format)
+    return correct_to_text(raw, annotation, output_folder, output_format, keep_rescans)
 
 
 def correct_to_text(
-    raw: DataFrame, annotation: DataFrame, output_folder: str, text_format: TextFormat
+    raw: DataFrame,
+    annotation: DataFrame,
+    output_folder: str,
+    text_format: TextFormat,
+    keep_rescans: bool = True,
 ) -> DataFrame:
     """Correct the arrays that have no finished output yet.
 
-    Returns (cel_path, output_name, action) for every array, the action being 'corrected' or
-    'skipped'. Names carry a digest of the whole path, as a rescan shares its file name.
+    Returns (cel_path, output_name, action) for every array, the action being 'corrected',
+    'skipped', or 'rescan' for one that is not kept. A folder that holds the output of such a rescan
+    is an error. Names carry a digest of the whole path, as a rescan shares its file name.
     """
     folder = OutputFolder(raw.sparkSession, output_folder)
     name = F.concat(unique_file_name(_scan_stem(), F.col("cel_path")), F.lit(text_format.suffix))
@@ -125,10 +126,21 @@ def correct_to_text(
         .join(finished, "output_name", "left")
         .fillna("corrected", "action")
     )
+    if not keep_rescans:
+        arrays = _with_rescans_marked(arrays)
     _write_text(raw, annotation, arrays.where("action = 'corrected'"), folder, text_format)
     return arrays.select("cel_path", "output_name", "action")
 
 
+def _with_rescans_marked(arrays: DataFrame) -> DataFrame:
+    first = first_scans(arrays)
+    rescans = arrays.join(first, "cel_path", "left_anti")
+    if stored := rescans.where("action = 'skipped'").first():
+        raise StaleStageError(f"{stored.output_name} would be a second scan of its sample")
+    kept = arrays.join(first, "cel_path", "left_semi")
+    return materialize(kept.union(rescans.withColumn("action", F.lit("rescan"))))
+
+
 def read_corrected_text(spark: SparkSession, folder: str, level: Level | str) -> DataFrame:
     """The rows of all finished text outputs, with their `output_name`."""
     return read_tab_text(OutputFolder(spark, folder), corrected_schema(Level(level)))

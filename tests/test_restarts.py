@@ -41,6 +41,8 @@ def test_correction_redoes_only_a_half_written_array(spark, small_dir, annotatio
         read_corrected_text(spark, str(tmp_path), "ps").drop("output_name"),
         sql_rows(small_dir, statement("background_correct_probeset")),
     )
+    with pytest.raises(StaleStageError, match="second scan"):
+        correction_job(spark, *arguments, keep_rescans=False)
 
 
 def test_a_stop_keeps_the_steps_before_it(spark, small_dir, annotation, tmp_path, monkeypatch):
