@@ -11,7 +11,6 @@ from probeloom.functions.numeric import whole_quotient
 from probeloom.operators.groups import GroupSizes
 from probeloom.operators.joins import join_matching_nulls
 from probeloom.operators.ordering import with_running_sums
-from probeloom.sources.scratch import materialize
 
 
 def apply_to_bundles(
@@ -41,7 +40,7 @@ def _pack(sizes: GroupSizes, key: str, tasks: int) -> DataFrame:
     A group that fills a step is then alone in its bundle, and no other bundle fills two.
     """
     step = max(1, min(sizes.memory_limit // 2, math.ceil(sizes.rows / tasks)))
-    counts = materialize(sizes.counts.where(F.col("count") <= sizes.memory_limit))
+    counts = sizes.stored_counts.where(F.col("count") <= sizes.memory_limit)
     laid_out = with_running_sums(counts, [], [F.desc("count"), key], {"so_far": F.col("count")})
     bundle = whole_quotient(F.col("so_far") - F.col("count"), step)
     return laid_out.select(key, bundle.cast("int").alias("bundle"))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from probeloom.operators.joins import (
     row_bytes,
 )
 from probeloom.settings import MAX_MEMORY_ROWS, MAX_SORT_ROWS
+from probeloom.sources.scratch import materialize
 
 # Tasks aim at this many rows. Fewer than the minimum are not worth a task of their own, and more
 # tasks than the maximum only load the scheduler.
@@ -48,6 +50,11 @@ class GroupSizes:
     key_bytes: int
     _large_keys: dict[int, DataFrame] = field(default_factory=dict)
 
+    @cached_property
+    def stored_counts(self) -> DataFrame:
+        """The counts for plans that need more than their totals, so that all share one pass."""
+        return materialize(self.counts)
+
     @property
     def tasks(self) -> int:
         return task_count(self.counts.sparkSession, self.rows)
@@ -94,7 +101,7 @@ class GroupSizes:
         if self.smallest > limit:
             return large(frame)
         if limit not in self._large_keys:
-            oversized = self.counts.where(F.col("count") > limit).drop("count")
+            oversized = self.stored_counts.where(F.col("count") > limit).drop("count")
             self._large_keys[limit] = lookup_table(oversized)
         keys = self._large_keys[limit]
         usual_rows = join_matching_nulls(frame, keys, keys.columns, "left_anti")

@@ -7,12 +7,8 @@ from probeloom.functions.bitmaps import collect_bits, word_of
 from probeloom.functions.numeric import denoised, has_logarithm, is_finite
 from probeloom.operators.groups import measure_groups
 from probeloom.operators.joins import broadcast_numbers, lookup_table
-from probeloom.operators.normalization.ranks import (
-    conform_corrected,
-    count_values,
-    mean_by_rank,
-    ranked_values,
-)
+from probeloom.operators.normalization.ranks import conform_corrected, count_values, value_runs
+from probeloom.operators.ordering import expand_ranges
 from probeloom.operators.quantiles import QUARTILES, group_quantiles, with_median_removed
 from probeloom.schema import infer_level
 from probeloom.sources.scratch import materialize
@@ -100,10 +96,11 @@ def find_duplicate_arrays(corrected: DataFrame) -> DataFrame:
 def measure_normalization_shift(corrected: DataFrame) -> DataFrame:
     """How far normalization moves each array's values, in log2 units."""
     sizes = measure_groups(corrected, ["sample"])
-    means = mean_by_rank(corrected, sizes=sizes).select("rank_no", "mean_intensity")
+    runs = materialize(value_runs(count_values(corrected), sizes))
+    ranked = expand_ranges(runs, "first_rank", "last_rank", "rank_no", sizes.rows)
+    means = ranked.groupBy("rank_no").agg(F.avg("intensity_value").alias("mean_intensity"))
     shifts = (
-        ranked_values(count_values(corrected), sizes)
-        .join(broadcast_numbers(means, sizes.largest), "rank_no")
+        ranked.join(broadcast_numbers(means, sizes.largest), "rank_no")
         .where(has_logarithm("intensity_value") & has_logarithm("mean_intensity"))
         .select("sample", (F.log2("mean_intensity") - F.log2("intensity_value")).alias("shift"))
     )

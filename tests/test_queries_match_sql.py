@@ -47,14 +47,25 @@ def test_plans_for_hot_groups_give_the_same_rows(spark, awkward_dir, everything_
     assert_same_rows(QUERIES[name](spark, awkward_dir), sql_rows(awkward_dir, statement(name)))
 
 
+def test_approximate_background_does_not_depend_on_the_plan(spark, small_dir, request):
+    usual = QUERIES["approx_background_parameters"](spark, small_dir).toArrow()
+    request.getfixturevalue("everything_is_large")
+    assert_same_rows(QUERIES["approx_background_parameters"](spark, small_dir), usual)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "background_correct_transcript",
         "cluster_arrays",
+        "coexpression_modules",
+        "differential_splicing",
+        "exclude_poor_arrays_and_rerun",
         "expression_principal_components",
         "flat_files_to_normalized",
         "frozen_quantile_normalize",
+        "nearest_arrays",
+        "scan_files_to_expression",
         "scans_to_expression_probeset",
         "stream_rank_means",
     ],
