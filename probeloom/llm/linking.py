@@ -3,15 +3,17 @@
 Tasks compare the members of a tile in memory, skip pairs that are already connected, and return
 only a spanning forest. A group of usual size is one tile. A crowded group is handled in two steps:
 
-1. It is cut into blocks that all get the group's first member. That connects a mass of near copies
-   with work in proportion to their number.
+1. It is dealt out into random blocks that all get one member of its largest component, and dealt
+   anew while that halves what is left outside. This connects a mass of near copies with work in
+   proportion to their number.
 2. The members left outside its largest component meet all blocks, so that no link is lost. The
    caller may first rule out those that provably match nobody.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +47,23 @@ class Linker:
 
         `members` is a stored table of (group, id, n_bytes), and `payloads` has (id, payload).
         """
-        totals = members.groupBy("group").agg(
-            self._blocks(F.sum("n_bytes")).alias("n_blocks"), F.min("id").alias("first")
-        )
-        crowded = materialize(totals.where("n_blocks > 1"))
-        unlabelled = members.withColumn("label", F.col("id"))
-        if crowded.isEmpty():
-            return self._connect(unlabelled.withColumn("tile", F.col("group")), payloads)
-
-        crowded, n_blocks = broadcast_if_small(crowded), F.coalesce("n_blocks", F.lit(1))
-        blocks = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), n_blocks - 1))
-        in_blocks = (
-            unlabelled.join(crowded, "group", "left")
-            .withColumn("block", F.explode(blocks.otherwise(F.array(_block_of(n_blocks)))))
-            .withColumn("tile", F.xxhash64("group", "block"))
-        )
-        known = self._connect(in_blocks, payloads)
-        labelled = (
-            members.join(crowded, "group", "left_semi")
-            .join(broadcast_if_small(known), F.col("id") == F.col("node"), "left")
-            .select(*members.columns, F.coalesce("component", "id").alias("label"))
-        )
-        unsettled = _unsettled(labelled)
-        if self.hopeless and not unsettled.isEmpty():
+        unsettled = members.withColumns({"label": F.col("id"), "main": F.col("id")})
+        known, n_outsiders = None, math.inf
+        for deal in count():
+            crowded = self._crowded(unsettled)
+            if crowded.isEmpty():
+                return self._connect(unsettled.withColumn("tile", F.col("group")), payloads, known)
+            crowded = broadcast_if_small(crowded)
+            known = self._connect(_deal_out(unsettled, crowded, deal), payloads, known)
+            unsettled = _unsettled(
+                unsettled.join(crowded, "group", "left_semi")
+                .join(broadcast_if_small(known), F.col("id") == F.col("node"), "left")
+                .select(*members.columns, F.coalesce("component", "id").alias("label"))
+            )
+            before, n_outsiders = n_outsiders, unsettled.where("label != main").count()
+            if not 0 < n_outsiders < before / 2:
+                break
+        if self.hopeless and n_outsiders:
             ruled_out = lookup_table(self.hopeless(unsettled.select("id").distinct()))
             unsettled = _unsettled(unsettled.drop("main").join(ruled_out, "id", "left_anti"))
         if unsettled.isEmpty():
@@ -77,6 +73,14 @@ class Linker:
     def _blocks(self, n_bytes: Column) -> Column:
         return F.ceil(n_bytes / self.block_bytes)
 
+    def _crowded(self, members: DataFrame) -> DataFrame:
+        """(group, n_blocks, pivot) of the groups that need several blocks."""
+        totals = members.groupBy("group").agg(
+            self._blocks(F.sum("n_bytes")).alias("n_blocks"),
+            F.min(F.when(F.col("label") == F.col("main"), F.col("id"))).alias("pivot"),
+        )
+        return materialize(totals.where("n_blocks > 1"))
+
     def _remaining_tiles(self, unsettled: DataFrame) -> DataFrame:
         """Pair every block of outsiders with every block of its group."""
         inside, size = F.col("label") == F.col("main"), F.col("n_bytes")
@@ -113,8 +117,18 @@ class Linker:
         return materialize(connected_components(materialize(edges)))
 
 
-def _block_of(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "id"), n_blocks)
+def _block_of(n_blocks: Column, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("group", "id", F.lit(deal)), n_blocks)
+
+
+def _deal_out(members: DataFrame, crowded: DataFrame, deal: int) -> DataFrame:
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    every_block = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1))
+    return (
+        members.join(crowded, "group", "left")
+        .withColumn("block", F.explode(every_block.otherwise(F.array(_block_of(n_blocks, deal)))))
+        .withColumn("tile", F.xxhash64("group", "block"))
+    )
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:

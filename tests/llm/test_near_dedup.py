@@ -56,11 +56,12 @@ def test_splitting_crowded_groups_loses_no_link(spark, everything_is_large):
 def test_a_shared_passage_and_a_mass_of_near_copies_need_no_pairs_of_blocks(spark, monkeypatch):
     monkeypatch.delattr(linking.Linker, "_remaining_tiles")
     base, passage = prose(1, 300), prose(2, 60)
-    texts = [edited(base, seed, 1) for seed in range(200)]
+    # The first text is close enough to meet the variants, but has too much of its own for a link.
+    texts = [f"{base} {prose(3, 80)}", *(edited(base, seed, 1) for seed in range(199))]
     texts += [f"{passage} {prose(seed, 30)}" for seed in range(100, 300)]
     docs = documents(spark, list(enumerate(texts)))
     groups = near_duplicates(docs, NearCopyOptions(block_bytes=4000))
-    assert rows_of(groups, "component_id") == [(0,)] * 200 + [(n,) for n in range(200, 400)]
+    assert rows_of(groups, "component_id") == [(n,) for n in (0, *[1] * 199, *range(200, 400))]
 
 
 @pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(2, 12, 5, 2)])
