@@ -20,9 +20,10 @@ def write_shards(
     """Write all documents into `n_shards` folders below a new path, and return `read_shards`.
 
     Documents are ordered by a seeded hash of their text and cut at sampled splitters, so a shard's
-    `record_size` is within about 2%, or one document, of the mean. Equal texts are neighbours, and
-    share a shard unless they overfill a range. A shard is written by many tasks, as files of about
-    `part_bytes` of text, by default the size of a task's input. The texts are shuffled once.
+    `record_size` is within one range or one document of the mean; up to 655 shards, that is 2%.
+    Equal texts are neighbours, and share a shard unless they overfill a range. A shard is written
+    by many tasks, as files of about `part_bytes` of text, by default the size of a task's input.
+    The texts are shuffled once.
 
     A null text counts as empty. Rows with null or repeated ids are written like any other. All
     columns are kept, whatever their names. With fewer documents than shards, some stay empty.

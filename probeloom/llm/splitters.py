@@ -29,7 +29,7 @@ _RANGES_PER_SHARD = 100
 _RANGES_PER_PART = 8
 
 # Together these bound the sample that the submitting process holds, whatever the table's size.
-_MAX_RANGES = 200_000
+_MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 24
 
 _SIGN = 1 << 63
