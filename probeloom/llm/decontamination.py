@@ -24,7 +24,7 @@ from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import local_table
 
 _LEAK_SCHEMA = "doc_key bigint, doc_id bigint, item_id bigint, first_word bigint, similarity double"
-_SEARCHED_AT_ONCE_BYTES = 2 * 1024 * 1024
+_SEARCHED_AT_ONCE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)

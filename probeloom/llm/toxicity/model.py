@@ -20,7 +20,7 @@ from probeloom.llm.toxicity.voters import (
     distinct_terms,
     word_features,
 )
-from probeloom.llm.words import Words, chunk_slices, list_array, text_chunks
+from probeloom.llm.words import Words, list_array, text_chunks
 from probeloom.operators.joins import lookup_table
 from probeloom.sources.scratch import materialize
 
@@ -31,8 +31,6 @@ THRESHOLD = 0.7
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_LIFT = 12.0
 
-_READ_AT_ONCE_BYTES = 2 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class TrainingBounds:
@@ -59,13 +57,13 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = np.empty(len(texts))
-            for rows in chunk_slices(texts, _READ_AT_ONCE_BYTES):
-                words = Words.of_letters(texts[rows])
-                _, dense = panel.examine(texts[rows], words)
+            scores = [np.empty(0)]
+            for chunk in text_chunks([pa.record_batch({"text": texts})]):
+                words = Words.of_letters(chunk["text"])
+                _, dense = panel.examine(chunk["text"], words)
                 features = Features(dense, word_features(words), N_WORD_FEATURES)
-                scores[rows] = classifier.probabilities(features)
-            return pa.array(scores)
+                scores.append(classifier.probabilities(features))
+            return pa.array(np.concatenate(scores))
 
         return toxicity(text)
 
@@ -160,7 +158,7 @@ def _one_of_each_family(labelled: DataFrame) -> DataFrame:
 
 def _ballots(texts: DataFrame, panel: Panel) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _READ_AT_ONCE_BYTES):
+        for chunk in text_chunks(batches):
             votes, _ = panel.examine(chunk["text"], Words.of_letters(chunk["text"]))
             yield chunk.drop_columns("text").append_column("votes", pa.array(votes))
 
@@ -179,7 +177,7 @@ def _draw_sample(ballots: DataFrame, bounds: TrainingBounds) -> pa.Table:
 
 def _sample_features(texts: DataFrame, draws: np.ndarray, panel: Panel) -> Features:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _READ_AT_ONCE_BYTES):
+        for chunk in text_chunks(batches):
             words = Words.of_letters(chunk["text"])
             _, dense = panel.examine(chunk["text"], words)
             rows = list_array(np.arange(len(chunk) + 1) * N_DENSE_FEATURES, dense.ravel())

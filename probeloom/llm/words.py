@@ -1,7 +1,7 @@
 """Words and shingles of many texts at once, as flat NumPy arrays over Arrow's buffers."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,9 +27,13 @@ def chunk_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]
 
 
 def text_chunks(
-    batches: Iterator[pa.RecordBatch], n_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], n_bytes))
+    """The rows of batches in runs of `chunk_slices`, returning each run's memory to the system."""
+    for batch in batches:
+        for rows in chunk_slices(batch["text"], n_bytes):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
