@@ -38,6 +38,12 @@ TABLES = {
         ("c", 2, "T", 8.0),
         ("d", 1, "T", None),
     ],
+    "corrected_probesets": [
+        ("a", 1, "P", 2.0),
+        ("a", 2, "P", 4.0),
+        ("b", 1, "P", 8.0),
+        ("b", 2, "P", 64.0),
+    ],
     # In log2, the probes lie 1, 3 and 7 above their array, and the arrays at 0, 1 and 3.
     "normalized_probes": [
         (sample, probe, probeset, "T", brightness * affinity)
@@ -76,6 +82,11 @@ EXPECTED = {
         ("/x/a", 2, 2.0, 3.0, 4.0, 5.0, 6.0, 4.0, 8**0.5),
         ("/x/b", 0, *[None] * 7),
     ],
+    "array_intensity_histogram": [("/x/a", 8, 1, 1.0)],
+    "spatial_artifact_tiles": [("/x/a", 0, 0, 1, 0.0)],
+    "detection_above_background": [("/x/a", "P", 1, 0, 1.0), ("/x/a", "Q", 1, 0, 1.0)],
+    # In log2, the median array is 2 and 4.
+    "array_deviation_from_median": [("a", 2, -1.5, 0.5, -2 / 3), ("b", 2, 1.5, 0.5, 0.4)],
     "infer_file_levels": [
         ("a.csv", "PROBESET", "", True, 2),
         ("b", "TRANSCRIPT_CLUSTER", "SAMPLE,INTENSITY_VALUE", False, 1),
@@ -104,6 +115,13 @@ EXPECTED = {
     ],
     "frozen_summarize": [("T", "c", 3, 6.0)],
     "misaligned_target_samples": [],
+    "array_residual_quality": [(sample, 3, 0.0, None) for sample in "abc"],
+    "target_size_profile": [
+        (CLUSTER, "T", 9, 3, 3, 3, 1.0, 1),
+        (PROBESET, "P", 6, 3, 2, 2, 2 / 3, 1),
+        (PROBESET, "Q", 3, 3, 1, 1, 1 / 3, 2),
+    ],
+    "expression_release_drift": [("a", LATE, EARLY, 1, 0, 1, 99.0, 99.0)],
     "remove_batch_offsets": [("T", "a", "b1", 3.0), ("T", "b", "b1", 5.0), ("T", "c", "b2", 8.0)],
     "top_variable_targets": [("skin", 1, "T", 3, 4.0, 13.0)],
     "relative_log_expression": [("a", 1, -2.0, 0.0), ("b", 1, 0.0, 0.0), ("c", 1, 5.0, 0.0)],
@@ -111,6 +129,8 @@ EXPECTED = {
 
 
 def rounded(value):
+    if isinstance(value, datetime):
+        return value.timestamp()
     if isinstance(value, (tuple, list)):
         return [rounded(item) for item in value]
     return round(value, 9) + 0.0 if isinstance(value, float) else value
