@@ -14,6 +14,9 @@ CORPUS_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
+
 
 def load_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(folder, name))
@@ -24,6 +27,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times over, mostly outside the heap that Spark accounts for.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 

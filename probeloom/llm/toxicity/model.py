@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.llm.corpus import ids_and_texts, whole_text
+from probeloom.llm.corpus import ids_and_texts, use_small_batches, whole_text
 from probeloom.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
 from probeloom.llm.toxicity.linear import Features, LinearClassifier, fit_classifier
 from probeloom.llm.toxicity.voters import (
@@ -77,6 +77,7 @@ def train_toxicity_model(
     classes. Labels with a null in either column are unused, and of several for one id, toxic wins.
     A model trained on no documents finds nothing toxic.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     known = lookup_table(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = ids_and_texts(docs)
