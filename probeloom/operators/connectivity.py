@@ -1,12 +1,15 @@
 """Connected components by alternating star contractions (Kiveris et al. 2014).
 
 The number of passes grows with the logarithm of a component's size rather than with the length of
-its longest chain. Minima are combined before each shuffle, so a hub never gathers its neighbours.
+its longest chain. Minima are combined before each shuffle, and a hub's minimum travels to its
+edges, so a hub never gathers its neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from probeloom.operators.groups import join_lookup
+from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize
 
 
@@ -16,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by its smallest node.
     """
     links = _downward(edges)
-    while not _forms_stars(links):
-        links = materialize(_attach_smaller(_attach_larger(links)))
+    while (shape := _shape_of(links)).tangled:
+        links = materialize(_attach_smaller(_attach_larger(links, shape.has_hubs), shape.has_hubs))
     centers = links.select(F.col("other").alias("node"), "other").distinct()
     return links.union(centers).withColumnRenamed("other", "component")
 
@@ -29,25 +32,37 @@ def _downward(edges: DataFrame) -> DataFrame:
     return directed.where("node != other").distinct()
 
 
-def _smallest_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("smallest"))
+def _with_smallest_neighbor(links: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add the `smallest` node that one end of each edge points to, or null if there is none."""
+    if has_hubs:
+        links = materialize(links)
+    smallest = links.groupBy("node").agg(F.min("other")).toDF(end, "smallest")
+    if has_hubs:
+        return join_lookup(links, materialize(smallest), [end], "left")
+    return links.join(smallest, end, "left")
 
 
-def _attach_larger(links: DataFrame) -> DataFrame:
+def _attach_larger(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node around it."""
-    smallest = _smallest_neighbors(links).withColumnRenamed("node", "other")
-    moved = links.join(smallest, "other", "left")
+    moved = _with_smallest_neighbor(links, "other", has_hubs)
     return moved.select("node", F.coalesce("smallest", "other").alias("other"))
 
 
-def _attach_smaller(links: DataFrame) -> DataFrame:
+def _attach_smaller(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    around = links.join(_smallest_neighbors(links), "node")
+    around = _with_smallest_neighbor(links, "node", has_hubs)
     return _downward(around.select(F.explode(F.array("node", "other")), "smallest"))
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node either points to exactly one other, or is only pointed to."""
+def _shape_of(links: DataFrame) -> Row:
+    """Whether the graph is still `tangled`, and `has_hubs` with too many edges for one task.
+
+    It is untangled once every node either points to exactly one other, or is only pointed to.
+    """
     roles = links.unpivot([], ["node", "other"], "role", "member").groupBy("member")
-    tangled = (F.count_if(F.col("role") == "node") > 0) & (F.count("*") > 1)
-    return roles.agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    points, degree = F.bool_or(F.col("role") == "node"), F.count("*")
+    members = roles.agg(
+        (points & (degree > 1)).alias("tangled"),
+        (degree > MAX_MEMORY_ROWS.get(links.sparkSession)).alias("has_hubs"),
+    )
+    return members.agg(*(F.bool_or(name).alias(name) for name in ("tangled", "has_hubs"))).first()

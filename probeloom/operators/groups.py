@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probeloom.operators.joins import (
+    broadcast_limit,
     broadcast_within_limit,
     join_matching_nulls,
     lookup_table,
     row_bytes,
+    table_bytes,
 )
 from probeloom.settings import MAX_MEMORY_ROWS, MAX_SORT_ROWS
 from probeloom.sources.scratch import materialize
@@ -94,16 +96,20 @@ class GroupSizes:
         """`broadcast_within_limit` for a table with at most one row for each of these groups."""
         return broadcast_within_limit(per_group, self.key_bytes + self.groups * value_bytes)
 
+    def keys_beyond(self, limit: int) -> DataFrame:
+        """The keys of the groups of more than `limit` rows, ready to be joined to."""
+        if limit not in self._large_keys:
+            oversized = self.stored_counts.where(F.col("count") > limit).drop("count")
+            self._large_keys[limit] = lookup_table(oversized)
+        return self._large_keys[limit]
+
     def route(self, frame: DataFrame, limit: int, small: Transform, large: Transform) -> DataFrame:
         """Handle the groups of up to `limit` rows in one way, and any larger ones in another."""
         if self.largest <= limit:
             return small(frame)
         if self.smallest > limit:
             return large(frame)
-        if limit not in self._large_keys:
-            oversized = self.stored_counts.where(F.col("count") > limit).drop("count")
-            self._large_keys[limit] = lookup_table(oversized)
-        keys = self._large_keys[limit]
+        keys = self.keys_beyond(limit)
         usual_rows = join_matching_nulls(frame, keys, keys.columns, "left_anti")
         hot_rows = join_matching_nulls(frame, keys, keys.columns, "left_semi")
         return small(usual_rows).unionByName(large(hot_rows))
@@ -121,3 +127,33 @@ def sizes_from_counts(table: DataFrame, keys: Sequence[str], count: str) -> Grou
 def measure_groups(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Group sizes from one pass over the key columns, combined before the shuffle."""
     return sizes_from_counts(frame.groupBy(*keys).count(), keys, "count")
+
+
+def join_lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    count: str | None = None,
+) -> DataFrame:
+    """Join to a stored table with few rows per key, without gathering a hot key in one task.
+
+    A small table is broadcast whole. Of a larger one, only the entries of hot keys are, and there
+    can be few of those. So the rows of hot keys stay where they lie, and only the others shuffle.
+
+    `how` is 'inner' or 'left', and a null key matches a null key. `count` names a column of the
+    table that tells how many rows have each key, which spares the pass that counts them.
+    """
+    if table_bytes(stored) <= broadcast_limit(rows.sparkSession):
+        return join_matching_nulls(rows, F.broadcast(stored), keys, how)
+    sizes = sizes_from_counts(stored, keys, count) if count else measure_groups(rows, keys)
+
+    def shuffled(usual: DataFrame) -> DataFrame:
+        return join_matching_nulls(usual, stored, keys, how)
+
+    def in_place(hot: DataFrame) -> DataFrame:
+        hot_keys = sizes.keys_beyond(sizes.sort_limit)
+        entries = join_matching_nulls(stored, hot_keys, keys, "left_semi")
+        return join_matching_nulls(hot, lookup_table(entries), keys, how)
+
+    return sizes.route(rows, sizes.sort_limit, shuffled, in_place)

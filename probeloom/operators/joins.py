@@ -1,11 +1,11 @@
 """Joins to smaller tables: broadcast after a check of their size, shuffled beyond it.
 
-Hot keys of the shuffled joins are split by Spark's adaptive execution.
+The shuffled joins leave hot keys to Spark's adaptive execution; `groups.join_lookup` splits them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -34,15 +34,19 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join([f"{_FIELD_BYTES}L", *fields]))
 
 
-def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table of known size for broadcast, if the setting and the submitting JVM allow it.
+def table_bytes(stored: DataFrame) -> int:
+    return stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+
 
-    Otherwise it stays a shuffle join.
-    """
-    spark = frame.sparkSession
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a broadcast table that the setting and the submitting JVM allow."""
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-    limit = min(MAX_BROADCAST_BYTES.get(spark), heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
-    return F.broadcast(frame) if n_bytes <= limit else frame
+    return min(MAX_BROADCAST_BYTES.get(spark), heap // _HEAP_BYTES_PER_BROADCAST_BYTE)
+
+
+def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table of known size for broadcast. Beyond the limit it stays a shuffle join."""
+    return F.broadcast(frame) if n_bytes <= broadcast_limit(frame.sparkSession) else frame
 
 
 def broadcast_numbers(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -52,7 +56,7 @@ def broadcast_numbers(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a table that is cheap to read, and mark it for broadcast if it is small enough."""
-    return broadcast_within_limit(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+    return broadcast_within_limit(stored, table_bytes(stored))
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:

@@ -66,6 +66,21 @@ def everything_is_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def only_hot_keys_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Limits under which 1,000 rows are a hot key, and Spark evens out no tasks by itself."""
+    limits = {
+        MAX_MEMORY_ROWS.key: 500,
+        MAX_SORT_ROWS.key: 500,
+        MAX_BROADCAST_BYTES.key: 1000,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.files.minPartitionNum": 8,
+    }
+    with settings(spark, limits):
+        yield
+
+
 @pytest.fixture(params=["usual", "split"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test with the usual plans, and again with those for hot groups."""

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NAN, INF = float("nan"), float("inf")
 
@@ -33,6 +34,15 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def rows_with_tasks(frame: DataFrame) -> pd.DataFrame:
+    """A frame's rows, each with the number of the `task` that produced it."""
+    return to_pandas(frame.withColumn("task", F.spark_partition_id()))
+
+
+def busiest_share(rows: pd.DataFrame) -> float:
+    return rows.task.value_counts(normalize=True).max()
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()
