@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.operators.connectivity import connected_components
+from probeloom.operators.groups import join_lookup
 from probeloom.operators.joins import broadcast_if_small, lookup_table
 from probeloom.sources.scratch import materialize
 
@@ -53,10 +54,10 @@ class Linker:
             crowded = self._crowded(unsettled)
             if crowded.isEmpty():
                 return self._connect(unsettled.withColumn("tile", F.col("group")), payloads, known)
-            crowded = broadcast_if_small(crowded)
-            known = self._connect(_deal_out(unsettled, crowded, deal), payloads, known)
+            sized = join_lookup(unsettled, crowded, ["group"], "left")
+            known = self._connect(_deal_out(sized, deal), payloads, known)
             unsettled = _unsettled(
-                unsettled.join(crowded, "group", "left_semi")
+                sized.where("n_blocks IS NOT NULL")
                 .join(broadcast_if_small(known), F.col("id") == F.col("node"), "left")
                 .select(*members.columns, F.coalesce("component", "id").alias("label"))
             )
@@ -92,7 +93,7 @@ class Linker:
         block = F.when(inside, outer + _block_of(inner)).otherwise(_block_of(outer))
         n_partners = F.when(inside, outer).otherwise(outer + inner)
         return (
-            unsettled.join(lookup_table(shape), "group")
+            join_lookup(unsettled, materialize(shape), ["group"])
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .withColumn("tile", F.xxhash64("group", F.least(*pair), F.greatest(*pair)))
@@ -121,14 +122,12 @@ def _block_of(n_blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "id", F.lit(deal)), n_blocks)
 
 
-def _deal_out(members: DataFrame, crowded: DataFrame, deal: int) -> DataFrame:
+def _deal_out(members: DataFrame, deal: int) -> DataFrame:
+    """Give members their `tile`. Those of a crowded group come with its `n_blocks` and `pivot`."""
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     every_block = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1))
-    return (
-        members.join(crowded, "group", "left")
-        .withColumn("block", F.explode(every_block.otherwise(F.array(_block_of(n_blocks, deal)))))
-        .withColumn("tile", F.xxhash64("group", "block"))
-    )
+    block = F.explode(every_block.otherwise(F.array(_block_of(n_blocks, deal))))
+    return members.withColumn("block", block).withColumn("tile", F.xxhash64("group", "block"))
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
@@ -137,8 +136,8 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
     groups = components.groupBy("group").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("count")
     )
-    divided = lookup_table(groups.where("count > 1").drop("count"))
-    return materialize(labelled.join(divided, "group"))
+    divided = materialize(groups.where("count > 1").drop("count"))
+    return materialize(join_lookup(labelled, divided, ["group"]))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from probeloom.llm.linking import PairTest
 from probeloom.llm.words import bounds_of, list_array, scramble
-from probeloom.operators.joins import broadcast_if_small
+from probeloom.operators.groups import join_lookup
 from probeloom.sources.scratch import materialize
 
 
@@ -100,6 +100,6 @@ def shared_buckets(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
     )
     shared = materialize(counted.where("count > 1"))
     pairs = shared.where("count = 2").select("group", F.explode(F.array("group", "last")))
-    larger = broadcast_if_small(shared.where("count > 2").select("key", "group"))
-    members = keys.join(larger, "key").select("group", "id").union(pairs)
+    larger = shared.where("count > 2").drop("last")
+    members = join_lookup(keys, larger, ["key"], count="count").select("group", "id").union(pairs)
     return materialize(members.distinct().withColumn("n_bytes", F.lit(8 * scheme.chunks)))

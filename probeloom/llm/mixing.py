@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probeloom.llm.corpus import whole_text
-from probeloom.operators.joins import broadcast_if_small, join_matching_nulls, lookup_table
+from probeloom.operators.groups import join_lookup
+from probeloom.operators.joins import join_matching_nulls
 from probeloom.operators.ordering import with_position
 from probeloom.sources.scratch import materialize
 
@@ -111,9 +112,9 @@ def _plan(sizes: DataFrame, weights: DataFrame, options: MixOptions) -> DataFram
         )
     )
     design = materialize(_allocate(strata, _targets(strata, weights, options)))
-    ranked = join_matching_nulls(classed, broadcast_if_small(design), _STRATUM).where("n_drawn > 0")
+    ranked = join_lookup(classed, design, _STRATUM, count="n_docs").where("n_drawn > 0")
     cutoffs = _cutoffs(ranked.select(*_STRATUM, "n_docs", "n_drawn", _rank(options).alias("rank")))
-    return lookup_table(join_matching_nulls(design, cutoffs, _STRATUM, "left"))
+    return materialize(join_matching_nulls(design, cutoffs, _STRATUM, "left"))
 
 
 def _targets(strata: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
@@ -188,8 +189,8 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     # Ranks of exactly 0 or 1 may be many, and are binned by their tie-break on either side.
     spread = F.when(order.isin(0.0, 1.0), 2 * order - 0.5 + F.col("rank.tie") / 2.0**65)
     binned = ranked.withColumn("bin", F.floor(F.coalesce(spread, order) * n_bins))
-    bins = lookup_table(_holder_of_nth(binned, "bin"))
-    finalists = join_matching_nulls(binned.drop("n_drawn"), bins, [*_STRATUM, "bin"])
+    bins = materialize(_holder_of_nth(binned, "bin"))
+    finalists = join_lookup(binned.drop("n_drawn"), bins, [*_STRATUM, "bin"])
     return _holder_of_nth(finalists, "rank").select(*_STRATUM, F.col("rank").alias("cutoff"))
 
 
@@ -203,5 +204,5 @@ def _holder_of_nth(rows: DataFrame, value: str) -> DataFrame:
 
 def _with_copies(sizes: DataFrame, plan: DataFrame, options: MixOptions) -> DataFrame:
     sampled = F.coalesce(_rank(options) <= F.col("cutoff"), F.lit(False))
-    planned = join_matching_nulls(_with_size_class(sizes), plan, _STRATUM)
+    planned = join_lookup(_with_size_class(sizes), plan, _STRATUM, count="n_docs")
     return planned.withColumn("copies", F.col("copies") + sampled.cast("int"))

@@ -27,6 +27,7 @@ from probeloom.llm.words import (
     sorted_distinct,
     text_chunks,
 )
+from probeloom.operators.groups import join_lookup
 from probeloom.operators.joins import broadcast_if_small, lookup_table
 from probeloom.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def _near_duplicates(docs: DataFrame, options: NearCopyOptions) -> DataFrame:
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     counts = sketches.where(linkable).groupBy("digest").agg(F.min("id"), F.count("*"))
     copied = counts.toDF("digest", "original", "count").where("count > 1").drop("count")
-    sketches = sketches.join(lookup_table(copied), "digest", "left").withColumn(
+    sketches = join_lookup(sketches, materialize(copied), ["digest"], "left").withColumn(
         "node", F.coalesce(F.when(linkable, F.col("original")), "id")
     )
     originals = sketches.where(linkable & (F.col("id") == F.col("node")))
@@ -100,7 +101,7 @@ def _near_duplicates(docs: DataFrame, options: NearCopyOptions) -> DataFrame:
     components = by_shingles.components(members, texts.toDF("id", "payload"))
 
     component = F.coalesce("component", "node")
-    return sketches.join(broadcast_if_small(components), "node", "left").select(
+    return join_lookup(sketches, components, ["node"], "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),

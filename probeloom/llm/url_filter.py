@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from probeloom.llm.urls import address_of, ascii_lower, declared_targets, host_of, path_of, resolve
 from probeloom.operators.connectivity import connected_components
-from probeloom.operators.joins import broadcast_if_small, lookup_table
+from probeloom.operators.groups import join_lookup
 from probeloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,9 +46,9 @@ def judge_pages(
 
     linked = edges.select(F.explode(F.array("node", "other")).alias("url"))
     urls = materialize(_with_best_rule(slim.select("url").union(linked).distinct(), rules))
-    verdicts = lookup_table(_with_alias_rule(urls, connected_components(edges)))
+    verdicts = materialize(_with_alias_rule(urls, connected_components(edges)))
     allowed = F.coalesce("own.allows", "alias.allows", F.lit(True))
-    return slim.join(verdicts, "url", "left").select(
+    return join_lookup(slim, verdicts, ["url"], "left").select(
         "page_id",
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),
@@ -73,15 +73,14 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     equi-join however many rules a host has.
     """
     depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
-    lengths = lookup_table(rules.select("suffix", F.length("prefix").alias("length")).distinct())
+    lengths = materialize(rules.select("suffix", F.length("prefix").alias("length")).distinct())
     suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
     rule = F.struct("allows", F.concat("suffix", "prefix").alias("name"))
+    parts = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    hosts = parts.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    cuts = join_lookup(hosts, lengths, ["suffix"]).withColumn("prefix", F.left("path", "length"))
     fitting = (
-        urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-        .join(lengths, "suffix")
-        .withColumn("prefix", F.left("path", "length"))
-        .join(broadcast_if_small(rules), ["suffix", "prefix"])
+        join_lookup(cuts, rules, ["suffix", "prefix"])
         .groupBy("url")
         .agg(F.max(F.struct(F.length(rule["name"]), rule.alias("rule")))["rule"].alias("own"))
     )
@@ -90,7 +89,7 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _with_alias_rule(urls: DataFrame, components: DataFrame) -> DataFrame:
     """(url, own, alias) for the URLs that some rule reaches."""
-    grouped = urls.where("node IS NOT NULL").join(lookup_table(components), "node", "left")
+    grouped = join_lookup(urls.where("node IS NOT NULL"), materialize(components), ["node"], "left")
     grouped = grouped.select("url", "own", F.coalesce("component", "node").alias("component"))
     decided = grouped.where("own IS NOT NULL").groupBy("component").agg(F.max("own").alias("alias"))
-    return grouped.join(lookup_table(decided), "component").drop("component")
+    return join_lookup(grouped, materialize(decided), ["component"]).drop("component")
