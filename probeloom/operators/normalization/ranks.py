@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from probeloom.operators.groups import GroupSizes, measure_groups
 from probeloom.operators.joins import broadcast_if_small, join_matching_nulls
-from probeloom.operators.ordering import expand_ranges, with_position, with_running_sums
+from probeloom.operators.ordering import (
+    aggregate_ranges,
+    expand_ranges,
+    with_position,
+    with_running_sums,
+)
 from probeloom.schema import conform, infer_level
 from probeloom.sources.scratch import materialize
 
@@ -60,15 +65,13 @@ def rank_totals(
     Tables of different samples can be added up, which is how stored means are extended.
     """
     sizes = sizes or measure_groups(corrected, ["sample"])
-    return (
-        ranked_values(count_values(corrected, within), sizes)
-        .groupBy(*within, "rank_no")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.count("intensity_value").alias("n_values"),
-            F.sum("intensity_value").alias("total"),
-        )
-    )
+    runs = value_runs(count_values(corrected, within), sizes)
+    totals = [
+        F.count("*").alias("n_samples"),
+        F.count("intensity_value").alias("n_values"),
+        F.sum("intensity_value").alias("total"),
+    ]
+    return aggregate_ranges(runs, "first_rank", "last_rank", [*within, "rank_no"], totals, sizes)
 
 
 def mean_intensity() -> Column:

@@ -18,7 +18,9 @@ from probeloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_RANGE_BLOCK = 4096
+# Numbers per block of a range: if tasks share a block, and if one task takes it from all groups.
+_SHARED_BLOCK = 4096
+_WHOLE_BLOCK = 256
 
 
 def distribute(
@@ -152,14 +154,46 @@ def expand_ranges(frame: DataFrame, first: str, last: str, name: str, n_rows: in
     very long range is shared by many tasks, and each task sees few distinct numbers, which lets a
     following aggregation by number shrink the rows before its own shuffle.
     """
-    tasks = task_count(frame.sparkSession, n_rows)
-    blocks = F.sequence(*(whole_quotient(F.col(end), _RANGE_BLOCK) for end in (first, last)))
-    start = F.col("_block") * _RANGE_BLOCK
-    numbers = F.sequence(F.greatest(first, start), F.least(last, start + (_RANGE_BLOCK - 1)))
+    blocks, numbers = _blocks_and_numbers(first, last, _SHARED_BLOCK)
     return (
         frame.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_block", F.explode(blocks))
-        .repartition(tasks, "_block", F.col("_origin") % 256)
-        .withColumn(name, F.explode(numbers))
+        .withColumn("_block", blocks)
+        .repartition(task_count(frame.sparkSession, n_rows), "_block", F.col("_origin") % 256)
+        .withColumn(name, numbers)
         .drop("_block", "_origin", first, last)
     )
+
+
+def aggregate_ranges(
+    frame: DataFrame,
+    first: str,
+    last: str,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    sizes: GroupSizes,
+) -> DataFrame:
+    """Aggregate the rows of `expand_ranges` by keys, the last of which names the number.
+
+    `sizes` tells of groups within which no ranges overlap. While one task can take a block from
+    all groups, the shuffle that spreads the blocks also serves the aggregation.
+    """
+    if sizes.groups * _WHOLE_BLOCK > sizes.sort_limit:
+        expanded = expand_ranges(frame, first, last, keys[-1], sizes.rows)
+        return expanded.groupBy(*keys).agg(*aggregates)
+    blocks, numbers = _blocks_and_numbers(first, last, _WHOLE_BLOCK)
+    return (
+        frame.withColumn("_block", blocks)
+        .repartition(sizes.tasks, "_block")
+        .withColumn(keys[-1], numbers)
+        .groupBy("_block", *keys)
+        .agg(*aggregates)
+        .drop("_block")
+    )
+
+
+def _blocks_and_numbers(first: str, last: str, width: int) -> tuple[Column, Column]:
+    """Generators of the blocks that a range touches, and of its numbers within one `_block`."""
+    blocks = F.sequence(*(whole_quotient(F.col(end), width) for end in (first, last)))
+    start = F.col("_block") * width
+    numbers = F.sequence(F.greatest(first, start), F.least(last, start + (width - 1)))
+    return F.explode(blocks), F.explode(numbers)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from probeloom import HeaderError, quantile_normalize
 from probeloom.operators.normalization.frozen import learn_distribution, normalize_to
+from probeloom.operators.normalization.ranks import mean_by_rank
 from probeloom.plans.normalization import normalization_job, study_normalization_job
 from probeloom.queries.normalization import approx_array_quantiles, approx_quantile_normalize
 from probeloom.sources.tables import load_table
@@ -71,6 +72,18 @@ def test_rank_means_reach_the_rows_without_a_second_shuffle(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Python" not in plan
 
 
+def test_runs_of_ties_that_span_blocks_of_ranks_count_at_every_rank(spark, either_plan):
+    intensities = [[1] * 255 + [2] * 2 + [3] * 343, [4] * 600, list(range(600))]
+    means = to_pandas(mean_by_rank(arrays(spark, intensities))).sort_values("rank_no")
+    assert means.rank_no.tolist() == list(range(1, 601))
+    np.testing.assert_allclose(means.mean_intensity, np.mean(intensities, axis=0))
+
+
+def test_ranks_are_averaged_where_their_block_lies(spark):
+    plan = plan_of(mean_by_rank(arrays(spark, TEXTBOOK)))
+    assert plan.count("Exchange") == 3 and "hashpartitioning(rank_no" not in plan
+
+
 def test_job_infers_the_level_in_any_case_and_never_overwrites(spark, tmp_path):
     both = arrays(spark, TEXTBOOK).withColumn("probeset", F.lit("P"))
     both.toDF("Sample", "PROBE", "Transcript_Cluster", "intensity_value", "ProbeSet").write.parquet(
