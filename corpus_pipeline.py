@@ -5,6 +5,10 @@ All but the last return rows of their input with all its columns. How a stage tr
 rows and empty tables is told by the operator that it calls.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from probeloom.llm.corpus import load_corpus_table
@@ -13,8 +17,14 @@ from probeloom.llm.mixing import mix_sources, repeating_weights
 from probeloom.llm.near_dedup import drop_near_duplicates
 from probeloom.llm.queries import MIX, SOURCE_WEIGHTS, token_checksums, training_labels
 from probeloom.llm.toxicity.model import drop_toxic, train_toxicity_model
-from probeloom.sources.scratch import scratch_path, scratch_scope
-from probeloom.sources.tables import write_table
+from probeloom.session import start_session
+from probeloom.sources.scratch import scratch_path
+from probeloom.sources.storage import Location
+from probeloom.sources.tables import run_stage, table_path, write_table
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +67,45 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents, each reading what the one before it wrote.
 
     A table for each stage, and the token files in `tokens`, are written below `output`. Without
-    one they go to a scratch folder that ends with the application.
+    one they go to a scratch folder that ends with the application. A run into the output of a
+    stopped one keeps its finished stages, and is an error if an input table has changed since.
     """
-    output = output or scratch_path(spark, "corpus")
+    recipe = _describe_inputs(spark, sf_dir) if output else {}
+    folder = Location(spark, output or scratch_path(spark, "corpus"))
+
+    def stored(name: str, stage: Stage, docs: DataFrame) -> DataFrame:
+        def write(path: str) -> None:
+            write_table(stage(spark, docs, sf_dir), path)
+
+        return run_stage(spark, (folder / name).path, write, recipe)
+
     docs = load_corpus_table(spark, sf_dir, "documents")
     *selections, (last_name, encode) = STAGES
     for name, select in selections:
-        with scratch_scope(spark):
-            docs = write_table(select(spark, docs, sf_dir), f"{output}/{name}")
-    return write_table(encode(spark, docs, sf_dir, f"{output}/tokens"), f"{output}/{last_name}")
+        docs = stored(name, select, docs)
+    return stored(last_name, partial(_encode_anew, encode, folder / "tokens"), docs)
+
+
+def _describe_inputs(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    return {name: Location(spark, table_path(sf_dir, name)).describe() for name in INPUT_TABLES}
+
+
+def _encode_anew(
+    encode: Callable, tokens: Location, spark: SparkSession, docs: DataFrame, sf_dir: str
+) -> DataFrame:
+    """Token files count as finished only with their listing, so any others may be torn."""
+    if tokens.exists():
+        tokens.set_aside()
+    return encode(spark, docs, sf_dir, tokens.path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("-i", "--input", required=True, help=f"folder of {', '.join(INPUT_TABLES)}")
+    parser.add_argument("-o", "--output", required=True, help="a new folder, or one to resume")
+    args = parser.parse_args(argv)
+    run(start_session("corpus pipeline"), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
