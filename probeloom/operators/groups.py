@@ -141,8 +141,9 @@ def join_lookup(
     A small table is broadcast whole. Of a larger one, only the entries of hot keys are, and there
     can be few of those. So the rows of hot keys stay where they lie, and only the others shuffle.
 
-    `how` is 'inner' or 'left', and a null key matches a null key. `count` names a column of the
-    table that tells how many rows have each key, which spares the pass that counts them.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti', and a null key matches a null key. `count`
+    names a column of the table that tells how many rows have each key, which spares the pass that
+    counts them.
     """
     if table_bytes(stored) <= broadcast_limit(rows.sparkSession):
         return join_matching_nulls(rows, F.broadcast(stored), keys, how)
