@@ -34,14 +34,14 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 
 # Strings that look random but are public: digests from MD5 to SHA-512, integrity hashes, UUIDs,
 # ULIDs, content addresses, and numbers or rulers without any letter.
-_HARMLESS = re.compile(
+_IDENTIFIER = (
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-    r"|sha(?:1|256|384|512)-.+"
     r"|(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
     r"|Qm[1-9A-HJ-NP-Za-km-z]{44}"
-    r"|[^A-Za-z]+"
 )
+_HARMLESS = re.compile(rf"{_IDENTIFIER}|sha(?:1|256|384|512)-.+|[^A-Za-z]+")
+_IDENTIFIER_IN_NAME = re.compile(rf"(?<![^/_-])(?:{_IDENTIFIER})(?![^/_-])")
 _EMBEDDED_FILE = ";base64,"
 
 # The split pattern that belongs to the byte-level BPE rank files.
@@ -128,7 +128,8 @@ def _spans_of(text: str, is_random: Callable[[str], bool]) -> list[tuple[str, in
 
 
 def _without_harmless_parts(candidate: str) -> str:
-    """Digests and identifiers also come as steps of a path."""
+    """Digests and identifiers also come as steps of a path, or as parts of a longer name."""
     if _HARMLESS.fullmatch(candidate):
         return ""
-    return "/".join(step for step in candidate.split("/") if not _HARMLESS.fullmatch(step))
+    steps = (step for step in candidate.split("/") if not _HARMLESS.fullmatch(step))
+    return _IDENTIFIER_IN_NAME.sub("", "/".join(steps))

@@ -57,6 +57,15 @@ def test_digests_identifiers_and_words_are_not_called_random(spark):
     assert not [span for spans in findings(spark, harmless) for span in spans if span[0] != "hex"]
 
 
+def test_an_identifier_within_a_name_is_harmless_but_hides_no_key_beside_it(spark):
+    name, digest = uuid.uuid5(uuid.NAMESPACE_DNS, "example.org"), hashlib.sha1(b"a").hexdigest()
+    harmless = [f"request-{name}", f"build_{digest.upper()}_x86", "user_01ARZ3NDEKTSV4RRFFQ69G5FAV"]
+    # This key is made up for the test.
+    keyed = f"{name}_q7Zk2XwP9vLb4RtJ8mYc3NdG"
+    *clean, found = findings(spark, [*harmless, keyed])
+    assert clean == [[]] * len(harmless) and found == [("random", keyed)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (10, "x" * 2_000_000)]
     assert [row.spans for row in scan(spark, rows).collect()] == [[]] * len(rows)
