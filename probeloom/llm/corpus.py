@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probeloom.operators.joins import broadcast_if_small, lookup_table
+from probeloom.operators.groups import join_lookup
 from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import table_path
 
@@ -40,18 +40,18 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join with a one-column table, in which a null matches a null.
+    """Semi- or anti-join with a stored one-column table, in which a null matches a null.
 
-    The documents travel as one struct, so that none of their names can clash with the key's.
+    The documents travel as one struct, so that none of their names can clash with the key's. Those
+    of a much-repeated key, such as a missing id, stay in the tasks that read them.
     """
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    same = F.col("key").eqNullSafe(F.col("listed"))
-    return packed.join(keys.toDF("listed"), same, how).select("row.*")
+    return join_lookup(packed, keys.toDF("key"), ["key"], how).select("row.*")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the listed documents. Texts are shuffled only if the list is too large to broadcast."""
-    return matching(docs, F.col("doc_id"), lookup_table(ids), "left_anti")
+    return matching(docs, F.col("doc_id"), materialize(ids), "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = materialize(counts.where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
-    repeated, key = broadcast_if_small(repeated), F.col("doc_id")
+    key = F.col("doc_id")
     rivals = matching(docs, key, repeated, "left_semi").select(F.struct("*").alias("row"))
     longest = F.max_by("row", F.struct(F.length("row.text"), F.to_json("row")))
     winners = rivals.groupBy("row.doc_id").agg(longest.alias("row")).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from probeloom.llm.corpus import matching, whole_text
 from probeloom.llm.simhash import FULL_WEIGHT, ItemIndex
 from probeloom.llm.words import Words, list_array, text_chunks
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.groups import join_lookup
 from probeloom.operators.ordering import with_running_sums
 from probeloom.sources.scratch import materialize
 from probeloom.sources.tables import local_table
@@ -80,9 +80,9 @@ def flag_leaks(
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
         F.max("similarity").alias("similarity"),
     )
+    keyed = docs.select("doc_id", _document_key().alias("doc_key"))
     return (
-        docs.select("doc_id", _document_key().alias("doc_key"))
-        .join(lookup_table(summary), "doc_key", "left")
+        join_lookup(keyed, materialize(summary), ["doc_key"], "left")
         .fillna({"n_items": 0, "similarity": 0.0})
         .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "similarity")
     )
@@ -93,7 +93,7 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows that `flag_leaks` finds clean, with all their columns."""
     leaking = _leaks(docs, benchmark, options).select("doc_key").distinct()
-    return matching(docs, _document_key(), lookup_table(leaking), "left_anti")
+    return matching(docs, _document_key(), materialize(leaking), "left_anti")
 
 
 def _document_key() -> Column:
@@ -129,14 +129,12 @@ def _weighted_shingles(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
     numbered = with_running_sums(items, [], items.columns, {"item": F.size("shingles")})
     block = F.expr(f"(item - size(shingles)) div {options.shingles_per_pass}").alias("block")
     holders = items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
-    common = lookup_table(holders.groupBy("shingle").count().where("count > 1"))
+    common = materialize(holders.groupBy("shingle").count().where("count > 1"))
     weight = F.ceil(FULL_WEIGHT / (1 + F.log(F.coalesce("count", F.lit(1)))))
-    return materialize(
-        numbered.select(block, "item", "item_id", "width", F.explode("shingles").alias("shingle"))
-        .join(common, "shingle", "left")
-        .withColumn("weight", weight)
-        .drop("count")
-    )
+    each = F.explode("shingles").alias("shingle")
+    shingles = numbered.select(block, "item", "item_id", "width", each)
+    counted = join_lookup(shingles, common, ["shingle"], "left")
+    return materialize(counted.withColumn("weight", weight).drop("count"))
 
 
 def _search(texts: DataFrame, block: pa.Table, options: LeakOptions) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probeloom.llm.corpus import ids_and_texts, matching, one_row_per_id, without_ids
-from probeloom.operators.joins import lookup_table
 from probeloom.sources.scratch import materialize
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -44,12 +43,16 @@ def exact_duplicates(
     their own, so exactly one row of each group is kept. Other columns are ignored, and an empty
     table gives no rows.
     """
+    # Copies may share their id too, so a row's place goes into its salt. Salts are stored before
+    # any shuffle, so that a task that runs again sends each row to the same place.
     n_salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_salts)).alias("salt")
+    draw = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    salt = F.pmod(draw, F.lit(n_salts)).alias("salt")
     rows, doc_id = ids_and_texts(docs), F.col("doc_id")
 
-    digests = materialize(rows.select(doc_id, digest(normalize(F.col("text"))).alias("digest")))
-    suspects = lookup_table(_ids_with_shared_digest(digests.select("*", salt)))
+    text_digest = digest(normalize(F.col("text"))).alias("digest")
+    digests = materialize(rows.select(doc_id, salt, text_digest))
+    suspects = materialize(_ids_with_shared_digest(digests))
     unique = matching(digests, doc_id, suspects, "left_anti").select(
         doc_id,
         doc_id.alias("keep_id"),

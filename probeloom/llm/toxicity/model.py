@@ -21,7 +21,7 @@ from probeloom.llm.toxicity.voters import (
     word_features,
 )
 from probeloom.llm.words import Words, list_array, text_chunks
-from probeloom.operators.joins import lookup_table
+from probeloom.operators.groups import join_lookup
 from probeloom.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -79,12 +79,12 @@ def train_toxicity_model(
     """
     use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    known = lookup_table(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = materialize(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = ids_and_texts(docs)
-    panel = Panel(_learn_lexicon(texts.join(known, "doc_id"), bounds.lexicon_terms))
+    panel = Panel(_learn_lexicon(join_lookup(texts, known, ["doc_id"]), bounds.lexicon_terms))
 
     ballots = materialize(_ballots(texts, panel))
-    ballots = ballots.join(known, "doc_id", "left").fillna({"label": UNLABELLED})
+    ballots = join_lookup(ballots, known, ["doc_id"], "left").fillna({"label": UNLABELLED})
     tally = ballots.groupBy("votes", "label").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     label_model = fit_label_model(*(column.to_numpy() for column in tally.columns), len(VOTERS))
@@ -120,7 +120,7 @@ def _learn_lexicon(labelled: DataFrame, n_terms: int) -> tuple[str, ...]:
             terms = distinct_terms(Words.of_letters(chunk["text"]))
             yield pa.record_batch({"label": chunk["label"], "terms": terms})
 
-    originals = lookup_table(_one_of_each_family(labelled))
+    originals = materialize(_one_of_each_family(labelled))
     in_toxic, in_clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     n_toxic, n_clean = originals.agg(in_toxic, in_clean).first()
     if not n_toxic or not n_clean:
@@ -128,7 +128,7 @@ def _learn_lexicon(labelled: DataFrame, n_terms: int) -> tuple[str, ...]:
     lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
     enough = max(_MIN_TOXIC_DOCUMENTS, round(math.log10(n_toxic + n_clean)))
     best = (
-        labelled.join(originals, "doc_id", "left_semi")
+        join_lookup(labelled, originals, ["doc_id"], "left_semi")
         .mapInArrow(list_terms, "label int, terms array<string>")
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")

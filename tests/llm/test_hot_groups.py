@@ -2,6 +2,9 @@
 
 import pytest
 
+from probeloom.llm.corpus import without_ids
+from probeloom.llm.decontamination import flag_leaks
+from probeloom.llm.exact_dedup import exact_duplicates
 from probeloom.llm.mixing import MixOptions, mix_decisions
 from probeloom.llm.near_dedup import near_duplicates
 from probeloom.llm.url_filter import BLOCK, RULE_SCHEMA, judge_pages
@@ -40,3 +43,27 @@ def test_documents_of_one_source_are_not_gathered(keyed):
     assert sorted(decisions.doc_id) == list(range(3000))
     assert set(decisions.groupby("source").copies.mean()) == {1.5}
     assert busiest_share(decisions[decisions.source == "0"]) < 0.3
+
+
+def test_documents_without_an_id_are_not_gathered_when_others_are_dropped(spark, keyed):
+    docs = keyed.selectExpr("nullif(key, 0) AS doc_id", "'text' AS text", "key")
+    kept = rows_with_tasks(without_ids(docs, spark.range(1, 1500)))
+    assert sorted(kept.key) == [0] * 1000 + sorted([*range(1501, 3000, 3)] * 2)
+    assert busiest_share(kept[kept.key == 0]) < 0.3
+
+
+def test_exact_copies_that_also_share_their_id_are_not_gathered(keyed):
+    docs = keyed.selectExpr("key AS doc_id", "concat('text number ', key) AS text")
+    groups = rows_with_tasks(exact_duplicates(docs))
+    copies = groups[groups.doc_id == 0]
+    assert len(groups) == 3000 and set(groups.groupby("doc_id").kept.sum()) == {1}
+    assert copies.group_size.tolist() == [1000] * 1000
+    assert busiest_share(copies) < 0.5
+
+
+def test_rows_of_one_leaking_document_are_not_gathered(spark, keyed):
+    docs = keyed.selectExpr("key AS doc_id", "if(key < 1500, 'name a prime', 'clean') AS text")
+    benchmark = local_table(spark, "item_id bigint, text string", [(7, "Name a prime.")])
+    flags = rows_with_tasks(flag_leaks(docs, benchmark))
+    assert len(flags) == 3000 and (flags.contaminated == (flags.doc_id < 1500)).all()
+    assert busiest_share(flags[flags.doc_id == 0]) < 0.3
