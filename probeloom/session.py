@@ -13,15 +13,25 @@ Result = TypeVar("Result")
 
 _THREADS = 8
 
+# Spark lists paths with a task for each, up to 10,000, and a task costs far more than one listing.
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 64
+
 
 def start_session(name: str) -> SparkSession:
-    """A session whose joins split hot keys even where that costs one more shuffle."""
-    return (
+    """A session whose joins split hot keys even where that costs one more shuffle.
+
+    Unless a number is set, it lists folders of many outputs in about one task per core.
+    """
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .getOrCreate()
     )
+    listing_tasks = max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_LISTING_SETTING, spark.conf.get(_LISTING_SETTING, str(listing_tasks)))
+    return spark
 
 
 def map_concurrently(
