@@ -28,10 +28,10 @@ _MAX_TASKS = 100_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
+def task_count(spark: SparkSession, n_rows: int, task_rows: int = _TASK_ROWS) -> int:
     """Enough tasks to use all cores and to keep each task's share of the rows moderate."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(n_rows / _TASK_ROWS / cores)
+    waves = math.ceil(n_rows / task_rows / cores)
     # Spark forgets the keys of a single partition, so two keep plans alike at every size.
     return max(2, min(waves * cores, math.ceil(n_rows / _MIN_TASK_ROWS), _MAX_TASKS))
 

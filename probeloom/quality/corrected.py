@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from probeloom.functions.bitmaps import collect_bits, word_of
 from probeloom.functions.numeric import denoised, has_logarithm, is_finite
-from probeloom.operators.groups import measure_groups
-from probeloom.operators.joins import broadcast_numbers, lookup_table
+from probeloom.operators.groups import measure_groups, sizes_from_counts, task_count
+from probeloom.operators.joins import broadcast_if_small, broadcast_numbers, lookup_table
 from probeloom.operators.normalization.ranks import conform_corrected, count_values, value_runs
 from probeloom.operators.ordering import expand_ranges
 from probeloom.operators.quantiles import QUARTILES, group_quantiles, with_median_removed
@@ -20,23 +20,41 @@ _SKETCH_BITS = 16
 _ROUNDING = 1e-12
 
 
+def _count_layouts(rows: DataFrame, target: str, samples: DataFrame) -> DataFrame:
+    """(sample_id, n_pairs, n_targets) for a stored table of (sample, sample_id, n_rows).
+
+    Nearly all rows are distinct, so merging repeats before the shuffle would only fill a hash table
+    with a task's whole input. Rows are dealt out first, to tasks of about the memory limit. Arrays
+    too long for one task are still merged first, as they may consist of copies or of one target.
+    """
+    sizes = sizes_from_counts(samples, ["sample_id"], "n_rows")
+    tasks = task_count(rows.sparkSession, sizes.rows, sizes.memory_limit)
+
+    def count(cells: DataFrame) -> DataFrame:
+        pairs = cells.distinct().groupBy("sample_id", target).count().groupBy("sample_id")
+        return pairs.agg(F.sum("count").alias("n_pairs"), F.count(target).alias("n_targets"))
+
+    def deal_and_count(cells: DataFrame) -> DataFrame:
+        return count(cells.repartition(tasks, "sample_id", target))
+
+    ids = broadcast_if_small(samples.select("sample", "sample_id"))
+    numbered = rows.join(ids, "sample").select("sample_id", "probe", target)
+    return sizes.route(numbered, sizes.sort_limit, deal_and_count, count)
+
+
 def validate_arrays(corrected: DataFrame) -> DataFrame:
     """Per sample: its length against the usual one, and values that spoil ranks or logarithms."""
     rows, target = conform_corrected(corrected)
     finite = is_finite("intensity_value")
     values = materialize(
-        rows.groupBy("sample").agg(
+        rows.groupBy("sample")
+        .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull("intensity_value")).alias("n_null"),
             F.count_if(~finite).alias("n_not_finite"),
             F.count_if(finite & (F.col("intensity_value") <= 0)).alias("n_not_positive"),
         )
-    )
-    layouts = (
-        rows.select("sample", "probe", target)
-        .distinct()
-        .groupBy("sample")
-        .agg(F.count("*").alias("n_pairs"), F.count_distinct(target).alias("n_targets"))
+        .withColumn("sample_id", F.monotonically_increasing_id())
     )
     probes = (
         rows.groupBy("sample", word_of("probe"))
@@ -48,7 +66,7 @@ def validate_arrays(corrected: DataFrame) -> DataFrame:
     usual_rows = lengths.agg(F.max_by("n_rows", F.struct("count", "n_rows"))).scalar()
     faults = ("n_null", "n_not_finite", "n_not_positive")
     return (
-        values.join(layouts, "sample")
+        values.join(_count_layouts(rows, target, values), "sample_id")
         .join(probes, "sample")
         .select(
             "sample",
