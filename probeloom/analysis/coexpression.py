@@ -22,7 +22,7 @@ from probeloom.operators.connectivity import connected_components
 from probeloom.operators.expression import number_names
 from probeloom.operators.groups import task_count
 from probeloom.operators.joins import broadcast_if_small
-from probeloom.session import map_concurrently
+from probeloom.session import arrow_batches_of, map_concurrently
 from probeloom.settings import MAX_MEMORY_ROWS
 from probeloom.sources.scratch import materialize, scratch_path
 
@@ -32,6 +32,9 @@ _EDGE_SCHEMA = "node bigint, other bigint, n_links bigint"
 # With this many arrays per cluster of a block, a task's sums are a twentieth of what it reads.
 _ARRAYS_PER_CLUSTER_AND_TASK = 60
 
+# Bands reach Python in batches of this size, so its memory does not depend on the number of arrays.
+_BATCH_BYTES = 4 * 1024 * 1024
+
 # The tasks' sums are added up in stripes of this many clusters.
 _STRIPE = 50
 
@@ -39,12 +42,12 @@ _STRIPE = 50
 _CONSTANT = 1e-12
 
 
-def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _moments(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
     """The six sums of Pearson's formula over the rows that both columns have, for all columns."""
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
     x, y = np.nan_to_num(x), np.nan_to_num(y)
     factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-    return np.hstack([left.T @ right for left, right in factors])
+    return (left.T @ right for left, right in factors)
 
 
 def _links(sums: list[np.ndarray], min_samples: int, min_correlation: float) -> np.ndarray:
@@ -74,11 +77,14 @@ def _bands(values: DataFrame, nodes: DataFrame, n_blocks: int, side: int) -> Dat
     samples, _ = number_names(values.select("sample").distinct(), "sample", "row")
     band_rows = max(1, side // n_blocks)
 
-    def pack(cells: pa.Table) -> pa.Table:
-        rows, nodes = cells["row"].to_numpy() % band_rows, cells["node"].to_numpy()
-        band = np.full((n_blocks, rows.max() + 1, side), np.nan)
-        band[nodes // side, rows, nodes % side] = cells["value"].to_numpy()
-        return pa.table({f"block_{n}": as_lists(band[n].reshape(1, -1)) for n in range(n_blocks)})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band, n_rows = np.full((n_blocks, band_rows, side), np.nan), 0
+        for cells in batches:
+            rows, nodes = cells["row"].to_numpy() % band_rows, cells["node"].to_numpy()
+            band[nodes // side, rows, nodes % side] = cells["value"].to_numpy()
+            n_rows = max(n_rows, rows.max() + 1)
+        blocks = (as_lists(block[:n_rows].reshape(1, -1)) for block in band)
+        yield pa.record_batch({f"block_{n}": block for n, block in enumerate(blocks)})
 
     return materialize(
         values.join(broadcast_if_small(nodes), _CLUSTER)
@@ -97,8 +103,9 @@ def _partial_sums(bands: DataFrame, low: int, high: int, side: int) -> DataFrame
         sums = np.zeros((side, 6 * side))
         for batch in batches:
             x, y = (block.flatten().to_numpy().reshape(-1, side) for block in batch.columns)
-            sums += _moments(x, y)
-        yield pa.record_batch({"left": np.arange(side), "sums": as_lists(sums)})
+            for total, moment in zip(np.hsplit(sums, 6), _moments(x, y)):
+                total += moment
+        yield from pa.table({"left": np.arange(side), "sums": as_lists(sums)}).to_batches(_STRIPE)
 
     pair = bands.select(f"block_{low}", f"block_{high}").toDF("low", "high")
     return pair.mapInArrow(add_up, "left bigint, sums array<double>")
@@ -143,7 +150,8 @@ def find_modules(
             .write.parquet(f"{path}/blocks={low}-{high}")
         )
 
-    map_concurrently(spark, link, combinations_with_replacement(range(n_blocks), 2))
+    with arrow_batches_of(spark, _BATCH_BYTES):
+        map_concurrently(spark, link, combinations_with_replacement(range(n_blocks), 2))
     return _describe_modules(clusters, nodes, spark.read.schema(_EDGE_SCHEMA).parquet(path))
 
 

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark jobs side by side in one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -17,6 +18,8 @@ _THREADS = 8
 _LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def start_session(name: str) -> SparkSession:
     """A session whose joins split hot keys even where that costs one more shuffle.
@@ -34,6 +37,20 @@ def start_session(name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Let the jobs that run inside the block send rows to Python about `n_bytes` at a time."""
+    earlier = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, earlier)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

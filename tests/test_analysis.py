@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from probeloom.analysis import coexpression
 from probeloom.analysis import neighbors as neighbor_search
 from probeloom.analysis.batches import shrink_batch_effects
 from probeloom.analysis.classifier import fit_classifier, score_arrays
@@ -108,6 +109,27 @@ def test_modules_across_many_tiles(spark, awkward_dir, everything_is_large):
     check_modules(analysis.coexpression_modules(spark, awkward_dir), awkward_dir)
 
 
+def test_modules_take_many_arrays_a_few_megabytes_at_a_time(spark, monkeypatch):
+    moments, setting = coexpression._moments, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def bounded_moments(x, y):
+        if x.nbytes + y.nbytes > 5_000_000:
+            raise MemoryError(f"{len(x)} arrays at once")
+        return moments(x, y)
+
+    monkeypatch.setattr(coexpression, "_moments", bounded_moments)
+    # Clusters whose numbers end in the same digit have the same values.
+    expression = spark.range(600_000).selectExpr(
+        "format_string('c%02d', id % 100) AS transcript_cluster",
+        "string(id div 100) AS sample",
+        "double(hash(id div 100, id % 10)) AS value",
+    )
+    with settings(spark, {MAX_MEMORY_ROWS.key: 10_000, setting: "100m"}):
+        modules = coexpression.find_modules(expression).collect()
+        assert spark.conf.get(setting) == "100m"
+    assert sorted(modules) == [(f"c{n:02}", f"c{n % 10:02}", 10, 9) for n in range(100)]
+
+
 @pytest.fixture
 def small_tiles(spark):
     with settings(spark, {MAX_MEMORY_ROWS.key: 200}):
