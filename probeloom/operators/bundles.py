@@ -30,11 +30,12 @@ def apply_to_bundles(
     if sizes.rows <= sizes.memory_limit:
         bundled = frame.withColumn("bundle", F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int"))
     else:
-        bundled = join_matching_nulls(frame, sizes.broadcast(_pack(sizes, key, tasks), 8), [key])
+        bundles = sizes.broadcast(pack_groups(sizes, key, tasks), 8)
+        bundled = join_matching_nulls(frame, bundles, [key])
     return bundled.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(function, schema)
 
 
-def _pack(sizes: GroupSizes, key: str, tasks: int) -> DataFrame:
+def pack_groups(sizes: GroupSizes, key: str, tasks: int) -> DataFrame:
     """Lay the groups end to end, largest first, and start a new bundle at every step.
 
     A group that fills a step is then alone in its bundle, and no other bundle fills two.

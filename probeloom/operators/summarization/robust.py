@@ -2,7 +2,8 @@
 
 Every target is fitted until its loss is provably near the least possible, however long that takes.
 Inside a task, sample and probe effects take turns in making a Newton step. Larger targets, for
-which a step is a Spark job, follow conjugate gradients instead and so need far fewer steps.
+which a turn is a Spark job, move all the way to the best effects in each turn and so need far
+fewer. Where thin matrices slow that down, conjugate gradients take over.
 """
 
 import math
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probeloom.operators.bundles import apply_to_bundles
-from probeloom.operators.groups import measure_groups
+from probeloom.operators.bundles import apply_to_bundles, pack_groups
+from probeloom.operators.groups import measure_groups, sizes_from_counts
 from probeloom.operators.joins import broadcast_numbers, lookup_table
 from probeloom.operators.summarization.matrix import LargeMatrices, log2_readings, probe_means
 from probeloom.operators.summarization.small_targets import encode, pair_codes
@@ -22,6 +23,7 @@ from probeloom.sources.scratch import materialize
 
 _SCHEMA = "target string, kind string, member string, n_cells bigint, effect double"
 _MEMBER = ["target_id", "is_sample", "member"]
+_TURN_SCHEMA = "member_id bigint, step double, loss double, pull double, pull_left double"
 
 # A fit may exceed the least loss by this share of its own, plus this amount.
 _RELATIVE_GAP, _ABSOLUTE_GAP = 9e-4, 9e-7
@@ -30,6 +32,10 @@ _RELATIVE_GAP, _ABSOLUTE_GAP = 9e-4, 9e-7
 _MAX_STRIDE = 1.8
 _MOMENTUM_DELAY = 5
 
+# A member's turn ends at this share of its pull, at rounding noise, or after this many steps.
+# Whatever pull is left counts against the fit, and is taken up in the next turn.
+_PULL_LEFT, _NOISE_PER_CELL, _STEPS_PER_TURN = 1e-3, 1e-15, 200
+
 
 def fit_robust_model(
     normalized: DataFrame, level: Level | str | None = None, threshold: float = 0.25
@@ -92,9 +98,11 @@ class _Members:
         self._previous = self.effects.copy()
         self._move(steps, residuals)
 
+    def pull(self, clipped: np.ndarray) -> np.ndarray:
+        return np.abs(np.bincount(self.of_cell, clipped, len(self.effects)))
+
     def total_pull(self, clipped: np.ndarray) -> np.ndarray:
-        pull = np.bincount(self.of_cell, clipped, len(self.effects))
-        return np.bincount(self.target, np.abs(pull))
+        return np.bincount(self.target, self.pull(clipped))
 
     def step(self, residuals: np.ndarray, threshold: float) -> None:
         """Move the effects, and update the residuals."""
@@ -148,6 +156,80 @@ def _fit_bundle(readings: pa.Table, threshold: float) -> pa.Table:
     return pa.concat_tables([samples.table(cells, centers), probes.table(cells, -centers)])
 
 
+def _best_steps(cells: pa.Table, threshold: float) -> pa.Table:
+    """Each member's `step` to its best effect, its `loss` and `pull` before, and its pull after."""
+    members = _Members(cells, "member_id", np.zeros(len(cells), np.int64))
+    residuals = cells["residual"].to_numpy().copy()
+    clipped = np.clip(residuals, -threshold, threshold)
+    loss = np.bincount(members.of_cell, clipped * (residuals - clipped / 2))
+    left = pull = members.pull(clipped)
+    goal = np.maximum(_PULL_LEFT * pull, _NOISE_PER_CELL * members.n_cells)
+    for _ in range(_STEPS_PER_TURN):
+        unsettled = left > goal
+        if not unsettled.any():
+            break
+        moving = unsettled[members.of_cell]
+        members.of_cell, residuals = members.of_cell[moving], residuals[moving]
+        members.step(residuals, threshold)
+        left = np.where(unsettled, members.pull(np.clip(residuals, -threshold, threshold)), left)
+    figures = {"step": members.effects, "loss": loss, "pull": pull, "pull_left": left}
+    return pa.table({"member_id": cells["member_id"].take(members.a_cell), **figures})
+
+
+class _Side:
+    """The samples, or the probes, of all large targets, in bundles that fit in memory."""
+
+    def __init__(self, members: DataFrame, is_sample: bool):
+        own = members.where(F.col("is_sample") == is_sample)
+        self._key = "row_id" if is_sample else "probe"
+        self._sizes = sizes_from_counts(own, ["member_id"], "n_cells")
+        bundles = pack_groups(self._sizes, "member_id", self._sizes.tasks)
+        self.state = materialize(own.join(bundles, "member_id"))
+
+    def _subtract(self, cells: DataFrame, *labels: str) -> DataFrame:
+        own = self.state.selectExpr("target_id", f"member AS {self._key}", "effect", *labels)
+        cells = cells.join(broadcast_numbers(own, self._sizes.groups), ["target_id", self._key])
+        return cells.withColumn("value", F.col("value") - F.col("effect")).drop("effect")
+
+    def take_turn(self, cells: DataFrame, other: "_Side", threshold: float) -> None:
+        """Move to the best effects for those of the other side, in one shuffle of the residuals."""
+        steps = (
+            self._subtract(other._subtract(cells), "member_id", "bundle")
+            .selectExpr("bundle", "member_id", "value AS residual")
+            .repartitionById(self._sizes.tasks, "bundle")
+            .groupBy("bundle")
+            .applyInArrow(lambda bundle: _best_steps(bundle, threshold), _TURN_SCHEMA)
+        )
+        own = self.state.select(*_MEMBER, "member_id", "bundle", "effect")
+        moved = steps.join(broadcast_numbers(own, self._sizes.groups), "member_id")
+        self.state = materialize(moved.withColumn("effect", F.col("effect") + F.col("step")))
+
+
+def _alternate(
+    matrices: LargeMatrices, members: DataFrame, threshold: float
+) -> tuple[DataFrame, bool]:
+    """Let samples and probes take turns for as long as two turns halve the unsettled pull.
+
+    Returns (target_id, is_sample, member, effect), and whether all targets are settled.
+    """
+    if not (matrices.rows.sizes.fit_in_memory and matrices.columns.sizes.fit_in_memory):
+        return members.select(*_MEMBER, "effect"), False
+    samples, probes, last_pull = _Side(members, True), _Side(members, False), math.inf
+    while True:
+        samples.take_turn(matrices.cells, probes, threshold)
+        probes.take_turn(matrices.cells, samples, threshold)
+        # These figures describe the fit between the two turns, and the second only improved it.
+        between = samples.state.selectExpr("target_id", "0D AS loss", "pull_left AS pull").union(
+            probes.state.select("target_id", "loss", "pull")
+        )
+        unsettled = _is_unsettled(F.sum("loss"), F.sum("pull"), F.count("*"), threshold)
+        pulls = between.groupBy("target_id").agg(F.when(unsettled, F.sum("pull")).alias("pull"))
+        pull = pulls.agg(F.sum("pull")).first()[0]
+        if pull is None or not pull < last_pull / 2:
+            return samples.state.unionByName(probes.state).select(*_MEMBER, "effect"), pull is None
+        last_pull = pull
+
+
 class _ConjugateDescent:
     """Preconditioned Polak-Ribière steps for all large targets at once.
 
@@ -240,11 +322,16 @@ def _once_per_member(cells: DataFrame) -> DataFrame:
 def _fit_distributed(matrices: LargeMatrices, threshold: float) -> DataFrame:
     by_member = _once_per_member(matrices.cells).groupBy(*_MEMBER)
     start = F.when(F.col("is_sample"), 0.0).otherwise(F.avg("value"))
-    members = materialize(by_member.agg(F.count("*").alias("n_cells"), start.alias("effect")))
-    # Least squares come first: there, conjugate gradients cross even a chain of cells in one go.
-    effects = members.drop("n_cells")
-    for limit in (math.inf, threshold):
-        effects = _ConjugateDescent(matrices, limit).run(effects)
+    members = by_member.agg(F.count("*").alias("n_cells"), start.alias("effect"))
+    members = materialize(members.withColumn("member_id", F.monotonically_increasing_id()))
+    effects, settled = _alternate(matrices, members, threshold)
+    if not settled:
+        # With least squares, conjugate gradients cross even a chain of cells in one go.
+        effects = _ConjugateDescent(matrices, math.inf).run(effects)
+        restarted = members.drop("effect").join(effects, _MEMBER)
+        effects, settled = _alternate(matrices, restarted, threshold)
+    if not settled:
+        effects = _ConjugateDescent(matrices, threshold).run(effects)
 
     probes = effects.where(~F.col("is_sample"))
     centers = lookup_table(probes.groupBy("target_id").agg(F.avg("effect").alias("center")))

@@ -1,9 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from probeloom import HeaderError, Level, PolishOptions, PolishTable, median_polish, summarize
+from probeloom.operators.summarization import robust
 from probeloom.operators.summarization.large_targets import DistributedPolish
 from probeloom.operators.summarization.matrix import log2_readings
 from probeloom.operators.summarization.polish import polish_readings
@@ -178,3 +181,28 @@ def test_robust_model_fits_a_chain_of_cells_exactly(spark, length, limit):
 def test_distributed_robust_model_reaches_the_least_loss(spark, medium_dir):
     with settings(spark, {MAX_MEMORY_ROWS.key: 2000}):
         check_robust_model(robust_probe_model(spark, medium_dir), medium_dir)
+
+
+def noisy_cluster(spark, folder, n_samples, n_probes):
+    """Store one cluster whose probes range from precise to very noisy."""
+    chance = np.random.default_rng(5)
+    noise = chance.normal(0, np.geomspace(0.05, 3, n_probes), (n_samples, n_probes))
+    levels = chance.normal(8, 1, (n_samples, 1)) + chance.normal(0, 1, n_probes) + noise
+    rows = matrix(spark, 2**levels, "transcript_cluster")
+    path = f"{folder}/normalized_probes.parquet"
+    rows.withColumnRenamed("value", "normalized_intensity_value").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_large_noisy_cluster_settles_in_few_passes(spark, tmp_path, monkeypatch):
+    normalized = noisy_cluster(spark, tmp_path, 60, 40)
+    monkeypatch.setattr(robust, "materialize", Mock(wraps=robust.materialize))
+    with settings(spark, {MAX_MEMORY_ROWS.key: 500}):
+        check_robust_model(fit_robust_model(normalized), tmp_path)
+    assert robust.materialize.call_count <= 24
+
+
+def test_robust_model_fits_samples_beyond_the_memory_limit(spark, tmp_path):
+    normalized = noisy_cluster(spark, tmp_path, 2, 6)
+    with settings(spark, {MAX_MEMORY_ROWS.key: 5}):
+        check_robust_model(fit_robust_model(normalized), tmp_path)
