@@ -6,7 +6,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from probeloom.llm.words import bounds_of, chunk_slices, joined_ranges, string_array, utf8_bytes
 
@@ -43,6 +43,7 @@ class Encoder:
             and tokenizer.normalizer is None
         )
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.token_bytes = _token_bytes(tokenizer) if self.may_cut else None
         self.pieces = pa.array([], pa.large_string())
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -76,17 +77,52 @@ class Encoder:
             half = _MAX_REMEMBERED_PIECES // 2
             self.pieces, self.bounds = self.pieces[:half], self.bounds[: half + 1]
             self.ids = self.ids[: self.bounds[-1]]
-        n_known = len(self.pieces)
-        numbered = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
-        self.pieces = numbered.dictionary
-        ids, counts = [self.ids], [np.diff(self.bounds)]
-        for first in range(n_known, len(self.pieces), _PIECES_PER_CALL):
-            new = self.pieces[first : first + _PIECES_PER_CALL].to_numpy(False).tolist()
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        self.ids, self.bounds = np.concatenate(ids), bounds_of(np.concatenate(counts))
-        return numbered.indices.to_numpy()[n_known:]
+        # Only the pieces at hand fill hash tables: one of the whole memory takes long to build.
+        numbered = pieces.dictionary_encode()
+        places = pc.index_in(self.pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        numbers = np.full(len(numbered.dictionary), -1)
+        numbers[places[known]] = known
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            new = numbered.dictionary.take(unknown)
+            ids, bounds = self._encode_pieces(new)
+            numbers[unknown] = len(self.pieces) + np.arange(len(new))
+            self.pieces = pa.concat_arrays([self.pieces, new])
+            self.bounds = np.concatenate([self.bounds, len(self.ids) + bounds[1:]])
+            self.ids = np.concatenate([self.ids, ids])
+        return numbers[numbered.indices.to_numpy()]
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_whole`, with many pieces in one encoding, told apart by their lengths."""
+        if self.token_bytes is None:
+            return self._encode_whole(pieces)
+        words, parts = pieces.to_numpy(False).tolist(), []
+        for first in range(0, len(words), _PIECES_PER_CALL):
+            some = words[first : first + _PIECES_PER_CALL]
+            (encoding,) = self.tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            parts.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(parts)
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), utf8_bytes(pieces)[1])
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for, if ids spell texts exactly."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if (
+        not isinstance(model, models.BPE)
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or any(model.token_to_id(byte) is None for byte in pre_tokenizers.ByteLevel.alphabet())
+        or any(token.lstrip or token.rstrip or not token.content.isascii() for token in added)
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

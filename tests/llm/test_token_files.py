@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from probeloom.llm import tokenizing
 from probeloom.llm.token_files import TokenLayout, write_token_files
@@ -46,6 +47,31 @@ def test_forgetting_pieces_changes_no_id(encoder, monkeypatch):
         assert_same_ids(encoder, [prose(seed, 200)])
 
 
+def test_only_new_pieces_are_encoded_and_without_offsets(vocabulary):
+    encoder = Encoder(Path(vocabulary).read_text(encoding="utf-8"))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    for text in ("one two two", "one two three", "one three"):
+        encoder.encode(pa.array([text]))
+    encoder.tokenizer.encode.assert_not_called()
+    asked = [call.args[0] for call in encoder.tokenizer.encode_batch_fast.call_args_list]
+    assert asked == [[["one", " two"]], [[" three"]]]
+
+
+@pytest.mark.parametrize("oddity", ["missing byte", "suffix", "stripping token", "wide token"])
+def test_ids_that_do_not_spell_the_text_keep_to_their_pieces(oddity):
+    symbols = sorted(pre_tokenizers.ByteLevel.alphabet())
+    if oddity == "missing byte":
+        symbols.remove("b")
+    suffix = "</w>" if oddity == "suffix" else ""
+    tokens = dict.fromkeys(symbols + [symbol + suffix for symbol in symbols])
+    ids = {token: number for number, token in enumerate(tokens)}
+    tokenizer = Tokenizer(models.BPE(ids, [], end_of_word_suffix=suffix))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    added = "中" if oddity == "wide token" else "<x>"
+    tokenizer.add_tokens([AddedToken(added, lstrip=oddity == "stripping token")])
+    assert_same_ids(Encoder(tokenizer.to_str()), ["a bb cab", "b", f"a  {added} c", "", "c a"])
+
+
 def test_odd_rows_survive_the_round_trip(spark, tmp_path, vocabulary):
     stored = write_token_files(documents(spark, ODD_ROWS), str(tmp_path / "ids"), vocabulary, 0)
     rows, tokenizer = stored.orderBy("start").collect(), Tokenizer.from_file(vocabulary)
